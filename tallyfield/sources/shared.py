@@ -1,0 +1,46 @@
+"""Working storage that every executor can reach and that outlives any of them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset; it is then given a temporary folder.
+    """
+    folder = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="tallyfield-")
+        spark.conf.set(SETTING, folder)
+    return folder.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder and cut its lineage."""
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors while it is read repeatedly. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
