@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +37,10 @@ def one_of(value: Column, choices: Sequence) -> Factor:
 
 
 def banded(value: Column, starts: Sequence[int]) -> Factor:
-    return Factor(sum((value >= start).cast("int") for start in starts), len(starts) + 1)
+    """How many of the ascending, positive ``starts`` a value has reached, looked up in a table up to the last."""
+    levels = np.searchsorted(starts, np.arange(starts[-1] + 1), side="right").astype(np.int32)
+    place = F.least(F.greatest(value, F.lit(0)), F.lit(starts[-1])).cast("int")
+    return Factor(F.when(value.isNotNull(), F.get(F.lit(levels), place)), len(starts) + 1)
 
 
 def amount_of(question: str) -> Column:

@@ -1,5 +1,6 @@
 """Recodes of a single answer: integer casts, blanks, outliers and mixed units."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,9 +21,10 @@ CENTIMETRES_PER_INCH = 2.54
 def to_integer(number: Column) -> Column:
     """Round a double half away from zero to a BIGINT.
 
-    Doubling is exact in binary, so this equals ``round`` without its detour through a decimal for each value.
+    Adding the largest double below one half and truncating equals ``round`` for every double, without its detour
+    through a decimal for each value.
     """
-    return (number * 2).cast("long") - number.cast("long")
+    return (number + F.signum(number) * math.nextafter(0.5, 0)).cast("long")
 
 
 def is_metric(measure: Column) -> Column:

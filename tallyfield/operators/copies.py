@@ -69,14 +69,25 @@ def agreed_answers(frames: Sequence[DataFrame], key: Sequence[str] = KEY) -> Dat
     """One row per key of any frame, with each answer on which all copies that give it agree.
 
     ``entity_count`` says how many frames have the key and ``disputed_answers`` how many answers were left null
-    because copies disagree. One aggregate over the union takes the place of a chain of outer joins.
+    because copies disagree. Each frame is shuffled once, with its own columns only; the union keeps that
+    partitioning, so merging it takes the place of a chain of outer joins and needs no further shuffle.
     """
-    answers = [answer for frame in frames for answer in _others(frame, key)]
-    together = union_all(frame.withColumn("_source", F.lit(1 << index)) for index, frame in enumerate(frames))
-    return together.groupBy(*key).agg(
-        *[F.when(F.min(answer) == F.max(answer), F.min(answer)).alias(answer) for answer in answers],
-        F.bit_count(F.bit_or("_source")).cast("long").alias("entity_count"),
-        _how_many([F.min(answer) != F.max(answer) for answer in answers]).alias("disputed_answers"),
+
+    def settled(frame: DataFrame) -> DataFrame:
+        own = _others(frame, key)
+        return frame.groupBy(*key).agg(
+            *[F.when(F.min(answer) == F.max(answer), F.min(answer)).alias(answer) for answer in own],
+            _how_many([F.min(answer) != F.max(answer) for answer in own]).alias("disputed_answers"),
+        )
+
+    return (
+        union_all(map(settled, frames))
+        .groupBy(*key)
+        .agg(
+            *[F.max(answer).alias(answer) for frame in frames for answer in _others(frame, key)],
+            F.count("*").alias("entity_count"),
+            F.sum("disputed_answers").alias("disputed_answers"),
+        )
     )
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 MISSING = -1
 
+# A block this small stays in the processor's cache, and its counts are exact in single precision.
+_BLOCK_ROWS = 1_024
+
 
 class LevelSpace:
     """Numbers the levels of several columns one after another. Each column holds 0 to size - 1, or ``MISSING``."""
@@ -29,11 +32,14 @@ class LevelSpace:
 
     def crosstab(self, levels: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         """How many rows hold each pair of levels; the diagonal counts each level alone."""
-        indicators = np.zeros((len(levels), self.size), np.float32)
-        rows, columns = np.nonzero(levels != MISSING)
-        indicators[rows, levels[rows, columns] + self.starts[columns]] = 1
-        weighted = indicators if weights is None else indicators * weights.astype(np.float32)[:, None]
-        return indicators.T @ weighted
+        places = np.where(levels == MISSING, self.size, levels + self.starts)
+        total = np.zeros((self.size + 1, self.size + 1))
+        for start in range(0, len(levels), _BLOCK_ROWS):
+            block = slice(start, start + _BLOCK_ROWS)
+            indicators = np.zeros((len(places[block]), self.size + 1), np.float32)
+            np.put_along_axis(indicators, places[block], 1, axis=1)
+            total += indicators.T @ (indicators if weights is None else indicators * np.float32(weights[block, None]))
+        return total[:-1, :-1]
 
 
 def sum_over_batches(frame: DataFrame, count: Callable[[pd.DataFrame], np.ndarray], shape: Sequence[int]) -> np.ndarray:

@@ -51,12 +51,16 @@ class _Equations:
 
     def complete(self, levels: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         filled = levels.copy()
-        gaps = {column: np.flatnonzero(gap) for column, gap in enumerate((levels == MISSING).T) if gap.any()}
+        missing = levels == MISSING
+        # A row's only gap has its final distribution after one sweep.
+        entangled = missing.sum(axis=1) > 1
+        gaps = {column: np.flatnonzero(gap) for column, gap in enumerate(missing.T) if gap.any()}
         for sweep in range(1 + (_SWEEPS if self.effects else 0)):
             for column, rows in gaps.items():
+                rows = rows[entangled[rows]] if sweep > 1 else rows
                 scores = self.frequencies[column]
                 if sweep:
-                    scores = self.effects[column][filled[rows] + self.space.starts].sum(axis=1)
+                    scores = self.effects[column].take((filled[rows] + self.space.starts).T, axis=0).sum(axis=0)
                 filled[rows, column] = _draw(scores, _uniform(seeds[rows], self.number, sweep, column))
         return filled
 
@@ -68,17 +72,18 @@ class _Equations:
         return np.linalg.solve(others + _RIDGE * np.eye(self.space.size), targets)
 
 
-def _refit(rows: DataFrame, space: LevelSpace, imputations: int, models: Sequence[_Equations]) -> list[_Equations]:
+def _refit(rows: DataFrame, space: LevelSpace, models: Sequence[_Equations]) -> list[_Equations]:
     def crosstabs(batch: pd.DataFrame) -> np.ndarray:
         levels, seeds = space.levels(batch), _seeds(batch)
         tables = []
-        for number in range(imputations):
-            completed = models[number].complete(levels, seeds) if models else levels
-            tables.append(space.crosstab(completed, np.searchsorted(_POISSON_STEPS, _uniform(seeds, number))))
+        for model in models:
+            weights = np.searchsorted(_POISSON_STEPS, _uniform(seeds, model.number))
+            drawn = weights > 0
+            tables.append(space.crosstab(model.complete(levels[drawn], seeds[drawn]), weights[drawn]))
         return np.stack(tables)
 
-    totals = sum_over_batches(rows, crosstabs, (imputations, space.size, space.size))
-    return [_Equations(space, number, table, conditional=bool(models)) for number, table in enumerate(totals)]
+    totals = sum_over_batches(rows, crosstabs, (len(models), space.size, space.size))
+    return [_Equations(space, number, table, conditional=True) for number, table in enumerate(totals)]
 
 
 def impute(rows: DataFrame, space: LevelSpace, keep: Sequence[str], imputations: int, passes: int) -> DataFrame:
@@ -87,9 +92,10 @@ def impute(rows: DataFrame, space: LevelSpace, keep: Sequence[str], imputations:
     ``rows`` holds the columns of ``space`` and a BIGINT ``seed``. It is read ``passes + 2`` times, so it should be
     stored. With a share f of an answer missing, about f ** passes of its relations is still unlearned at the end.
     """
-    models: list[_Equations] = []
-    for _ in range(1 + passes):
-        models = _refit(rows, space, imputations, models)
+    given = sum_over_batches(rows, lambda batch: space.crosstab(space.levels(batch)), (space.size, space.size))
+    models = [_Equations(space, number, given, conditional=False) for number in range(imputations)]
+    for _ in range(passes):
+        models = _refit(rows, space, models)
 
     def copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

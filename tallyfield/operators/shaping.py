@@ -27,6 +27,15 @@ def without_codes(frame: DataFrame, codes: Mapping[str, Sequence[int]]) -> DataF
     return frame
 
 
+def where_afterwards(frame: DataFrame, condition: Column) -> DataFrame:
+    """Filter on a computed column, without Spark copying that column's expression into the filter.
+
+    For an expression over dozens of columns the copy is evaluated a second time, and deriving constraints from it
+    takes the optimiser time that doubles with every renamed column.
+    """
+    return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def as_integers(frame: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Round the given columns, by default all doubles, half away from zero. Text such as '48.0' is accepted."""
     if columns is None:

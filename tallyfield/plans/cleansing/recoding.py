@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.operators.codebook import Codebook, kind_of
+from tallyfield.functions.recodes import to_integer
+from tallyfield.functions.wide import compiled_in_pieces
+from tallyfield.operators.codebook import Codebook
 from tallyfield.operators.shaping import as_integers
 from tallyfield.schema import CARE, HEALTH, TOBACCO
 
@@ -20,10 +22,10 @@ RECODED_QUESTIONS = (
 
 def recode_answers(interviews: DataFrame, codebook: Codebook, questions: Sequence[str] = RECODED_QUESTIONS) -> DataFrame:
     """Keep real answers, turn "none" into 0, and make unknown, refused and unlisted codes null."""
-
-    def recoded(question: str) -> Column:
-        kind = kind_of(question)
-        return F.when(kind == "answer", F.col(question)).when(kind == "none", 0).alias(question)
-
-    labelled = codebook.with_kinds(interviews, questions)
-    return as_integers(labelled.select("seqno", "_state", "survey_year", *map(recoded, questions)))
+    labelled, kinds = codebook.kinds(interviews, questions)
+    recoded = [
+        F.when(kind == "answer", to_integer(F.col(question))).when(kind == "none", 0).alias(question)
+        for question, kind in kinds.items()
+    ]
+    year = compiled_in_pieces(F.col("survey_year")).alias("survey_year")
+    return as_integers(labelled.select("seqno", "_state", year, *recoded))

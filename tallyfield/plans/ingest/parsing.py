@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.csv_fields import blank_out, column_names, holds_only_numbers, split_fields, unquote
+from tallyfield.functions.wide import compiled_in_pieces
 from tallyfield.schema import INTERVIEWS
 from tallyfield.sources.deliveries import Deliveries
 
@@ -59,7 +60,7 @@ def parse_lines(deliveries: Deliveries, lines: DataFrame) -> DataFrame:
     return judged.select(
         "survey_year",
         "file_name",
-        "outcome",
+        compiled_in_pieces(F.col("outcome")).alias("outcome"),
         F.when(F.col("outcome") == HEADER, F.col("file_path")).alias("file_path"),
         F.when(~loaded, line).alias("line_text"),
         F.when(F.col("remark") != "", F.col("remark")).alias("remark"),

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfield.functions.factors import BAND_STARTS, Factor, factor_of, one_of
-from tallyfield.operators.codebook import Codebook, kind_of
+from tallyfield.functions.wide import compiled_in_pieces
+from tallyfield.operators.codebook import Codebook, bad_questions
 from tallyfield.operators.crosstabs import MISSING, LevelSpace, sum_over_batches
 from tallyfield.operators.ranking import first_rows_per_group
-from tallyfield.operators.shaping import melt
+from tallyfield.operators.shaping import melt, where_afterwards
 from tallyfield.sources.shared import checkpoint
 
 # Answers clash from this ratio of expected to observed rows on.
@@ -39,15 +40,15 @@ def _band_names(question: str) -> list[str]:
 
 def _real_answers(interviews: DataFrame, codebook: Codebook, questions: list[str]) -> DataFrame:
     """The interviews without an unlisted code, with unknown and refused as null and wide ranges in bands."""
+    labelled, kinds = codebook.kinds(interviews, questions)
 
     def answer(question: str) -> Column:
         value = factor_of(question).level if question in BAND_STARTS else F.col(question)
-        return F.when(kind_of(question).isin("answer", "none"), value.cast("long")).alias(question)
+        is_real = (kinds[question] == "answer") | (kinds[question] == "none")
+        return F.when(is_real, value.cast("long")).alias(question)
 
-    allowed = codebook.with_kinds(interviews, questions)
-    for question in questions:
-        allowed = allowed.where(F.col(question).isNull() | kind_of(question).isNotNull())
-    return allowed.select(*_IDENTITY, *map(answer, questions))
+    answers = labelled.select(*_IDENTITY, *map(answer, questions), bad_questions(kinds))
+    return where_afterwards(answers, F.col("bad_questions") == "").drop("bad_questions")
 
 
 def _frequent_codes(answers: DataFrame, questions: list[str]) -> dict[str, list[int]]:
@@ -103,7 +104,7 @@ def score_interviews(interviews: DataFrame, codebook: Codebook) -> DataFrame:
         labels = [_band_names(question)[code] for code in codes] if question in BAND_STARTS else codes
         names += [f"{question} {label}" for label in [*labels, "rare code"]]
     space = LevelSpace({question: factor.size for question, factor in factors.items()})
-    rows = answers.select(*_IDENTITY, *[factor.level.cast("byte").alias(name) for name, factor in factors.items()])
+    rows = answers.withColumns({name: compiled_in_pieces(factor.level.cast("byte")) for name, factor in factors.items()})
 
     observed = sum_over_batches(rows, lambda batch: space.crosstab(space.levels(batch)), (space.size, space.size))
     clashes = _Clashes(space, names, observed, answers.count())

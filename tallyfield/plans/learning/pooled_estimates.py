@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfield.functions.factors import SMOKING_LEVELS, factor_of
 from tallyfield.functions.moments import Z_95
+from tallyfield.functions.wide import compiled_in_pieces
 from tallyfield.operators.crosstabs import MISSING, LevelSpace
 from tallyfield.operators.imputation import impute
 from tallyfield.operators.shaping import aggregate_rows
@@ -66,7 +67,7 @@ def imputed_state_estimates(interviews: DataFrame, imputations: int = 5, passes:
         raise ValueError("The spread between imputations needs at least two of them.")
     factors = {question: factor_of(question) for question in IMPUTED_QUESTIONS}
     answers = [F.coalesce(factor.level, F.lit(MISSING)).cast("byte").alias(name) for name, factor in factors.items()]
-    seeded = interviews.withColumn("seed", F.xxhash64(F.lit(seed), *interviews.columns))
+    seeded = interviews.withColumn("seed", compiled_in_pieces(F.xxhash64(F.lit(seed), *interviews.columns)))
     rows = checkpoint(mend_renames(seeded).select("_state", "survey_year", "seed", *answers))
 
     settings = {"state_level": learned_factor(rows, "_state"), "year_level": learned_factor(rows, "survey_year")}

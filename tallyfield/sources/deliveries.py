@@ -21,7 +21,8 @@ _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 def _header_candidate() -> Column:
     """The text of lines that name the key column. Only these few are compared to find a file's header."""
-    return F.when(F.col("line_text").ilike("%seqno%"), F.col("line_text")).alias("header")
+    line = F.col("line_text")
+    return F.when(line.ilike("%seqno%"), line).alias("header")
 
 
 def _first_lines(lines: DataFrame, file: Sequence[str], position: Column) -> DataFrame:
@@ -112,9 +113,10 @@ class Deliveries:
             *self._year_and_name(F.col("file_path")),
             "header",
             *[column.alias(name) for name, column in per_file.items()],
-        ).dropna(subset=["survey_year"])
+        )
         placed = lines.withColumn("stretch", F.floor(F.col("file_block_start") / _STRETCH_BYTES))
-        return placed.join(broadcast_if_small(stretches), ["file_path", "stretch"])
+        # Filtering any earlier would let Spark infer the same filter for the lines, and parse the path of each.
+        return placed.join(broadcast_if_small(stretches), ["file_path", "stretch"]).dropna(subset=["survey_year"])
 
     def _year_and_name(self, file_url: Column) -> list[Column]:
         steps = F.split(F.parse_url(file_url, F.lit("PATH")), "/")
