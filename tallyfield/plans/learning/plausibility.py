@@ -52,6 +52,8 @@ def _real_answers(interviews: DataFrame, codebook: Codebook, questions: list[str
 
 
 def _frequent_codes(answers: DataFrame, questions: list[str]) -> dict[str, list[int]]:
+    if not questions:
+        return {}
     codes = melt(answers, [], {question: F.col(question) for question in questions}, "question", "code").dropna()
     counts = codes.groupBy("question", "code").agg((-F.count("*")).alias("rarity"))
     frequent = first_rows_per_group(counts, ["question"], ["rarity", "code"], _MOST_CODES)
@@ -93,8 +95,6 @@ class _Clashes:
 def score_interviews(interviews: DataFrame, codebook: Codebook) -> DataFrame:
     """Score every interview that the codebook allows, naming its worst pair of answers and that pair's counts."""
     questions = [question for question in codebook.questions_in(interviews) if question not in _IDENTITY]
-    if len(questions) < 2:
-        raise ValueError("The codebook has to describe at least two of the interviews' questions.")
     answers = checkpoint(_real_answers(interviews, codebook, questions))
 
     factors, names = {}, []

@@ -30,12 +30,15 @@ def merge_messages(target: DataFrame, feed: DataFrame) -> DataFrame:
     values = [column for column in target.columns if column not in (*KEY, *MESSAGE_ORDER, "origin")]
     messages = as_integers(feed.select(*KEY, *MESSAGE_ORDER, *values))
     touched = broadcast_if_small(messages.select(*KEY).distinct())
-    candidates = union_all([target.join(touched, key, "left_semi"), messages.withColumn("origin", F.lit("inserted"))])
+    # With the null check spelled out, both joins read the same plan and share one shuffle of the target.
+    has_key = F.col("_state").isNotNull() & F.col("seqno").isNotNull()
+    contested, untouched = (target.where(has_key).join(touched, key, how) for how in ("left_semi", "left_anti"))
+    candidates = union_all([contested, messages.withColumn("origin", F.lit("inserted"))])
     winners = candidates.groupBy(*KEY).agg(
         F.max(F.struct(*MESSAGE_ORDER, *values)).alias("newest"),
         F.when(F.bool_or(F.col("origin") != "inserted"), "updated").otherwise("inserted").alias("origin"),
     )
-    merged = union_all([target.join(touched, key, "left_anti"), winners.select(*KEY, "newest.*", "origin")])
+    merged = union_all([target.where(~has_key), untouched, winners.select(*KEY, "newest.*", "origin")])
     return merged.select(*target.columns)
 
 

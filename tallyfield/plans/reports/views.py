@@ -68,8 +68,8 @@ class SmokingIn:
                            AS average_smokday2_{self.cohort}
             FROM (SELECT _state, seqno, sum(double(smokday2)) AS total, count(*) AS answers
                   FROM {tables[TOBACCO]} GROUP BY ALL)
-            LEFT JOIN (SELECT DISTINCT _state, seqno, true AS belongs FROM {tables[DEMOGRAPHIC]} WHERE sex = {self.sex})
-                 USING (_state, seqno)
+            LEFT JOIN (SELECT _state, seqno, true AS belongs FROM {tables[DEMOGRAPHIC]}
+                       WHERE sex = {self.sex} GROUP BY _state, seqno) USING (_state, seqno)
             GROUP BY _state
         """
 

@@ -40,7 +40,8 @@ class Layer:
         forgetful = lasting and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         self._definitions = Definitions(spark, name, folder) if forgetful else None
         if not spark.catalog.databaseExists(name):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{folder}}", folder=self.folder)
+            # Dropping a database deletes its own folder, so the tables lie beside that and not in it.
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{own}}", own=f"{self.folder}/_database")
             if self._definitions:
                 self._definitions.restore()
 
