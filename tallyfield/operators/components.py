@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.sources.shared import checkpoint
+from tallyfield.shared import checkpoint
 
 MOST_LINKS_PER_TASK = 500_000
 

@@ -64,4 +64,5 @@ def least_squares_by(
         **{name: _cell(index, last) for index, name in enumerate(inputs)},
         "r_squared": 1 - F.try_divide(_cell(last, last), spreads[last]),
     }
-    return fits.select(*by, "row_count", *[F.when(F.col("_solvable"), value).alias(name) for name, value in results.items()])
+    solved = [F.when(F.col("_solvable"), value).alias(name) for name, value in results.items()]
+    return fits.select(*by, "row_count", *solved)

@@ -46,7 +46,9 @@ def draw_exactly(frame: DataFrame, stratum: str, unit: str, one_in: int, seed: i
     )
 
 
-def rows_of_sample(frames: Sequence[DataFrame], drawn: DataFrame, stratum: str, unit: str, seed: int = 0) -> list[DataFrame]:
+def rows_of_sample(
+    frames: Sequence[DataFrame], drawn: DataFrame, stratum: str, unit: str, seed: int = 0
+) -> list[DataFrame]:
     """All rows of each frame that belong to a unit which ``draw_exactly`` drew with the same seed.
 
     Rows with a lot above their stratum's highest winning one are dropped at the scan, so only the sample is shuffled.

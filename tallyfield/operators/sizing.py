@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.sources.shared import checkpoint
+from tallyfield.shared import checkpoint
 
 ROW_LIMIT_SETTING = "spark.tallyfield.broadcastRowLimit"
 DEFAULT_ROW_LIMIT = 500_000

@@ -21,8 +21,8 @@ def _outcomes() -> dict[str, Column]:
 def factor_associations(interviews: DataFrame, factors: Sequence[str] = RISK_FACTORS) -> DataFrame:
     """Pearson's chi-square and Cramér's V of each factor with each of three two-class health outcomes."""
     outcomes = _outcomes()
-    flagged = interviews.withColumns({f"bad_{name}": flag for name, flag in outcomes.items()})
-    codes = melt(flagged, [f"bad_{name}" for name in outcomes], {name: valid(name) for name in factors}, "factor", "code")
+    flags = {f"bad_{name}": flag for name, flag in outcomes.items()}
+    codes = melt(interviews.withColumns(flags), list(flags), {name: valid(name) for name in factors}, "factor", "code")
     counts = {name: {"rows": F.count(f"bad_{name}"), "bad": F.count_if(f"bad_{name}")} for name in outcomes}
     tables = aggregate_rows(codes.dropna(subset=["code"]), ["factor", "code"], counts, "outcome").where("rows > 0")
 
@@ -33,9 +33,9 @@ def factor_associations(interviews: DataFrame, factors: Sequence[str] = RISK_FAC
     every_table = [(factor, outcome, 0) for factor in factors for outcome in outcomes]
     freedom = F.when(F.count("term") >= 2, F.count("term") - 1)
     chi_square = F.when(freedom.isNotNull(), F.sum("term"))
-    terms = [tables.withColumn("term", term), literal_rows(tables.sparkSession, every_table, "factor", "outcome", "rows")]
+    empty_tables = literal_rows(tables.sparkSession, every_table, "factor", "outcome", "rows")
     return (
-        union_all(terms)
+        union_all([tables.withColumn("term", term), empty_tables])
         .groupBy("factor", "outcome")
         .agg(
             F.sum("rows").alias("row_count"),

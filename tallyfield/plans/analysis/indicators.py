@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfield.functions.answers import has_poor_health, is_smoker, valid
 from tallyfield.functions.moments import Z_95, share
 from tallyfield.operators.shaping import aggregate_rows
-from tallyfield.sources.shared import checkpoint
+from tallyfield.shared import checkpoint
 
 COMPARED_MEASURES = ("genhlth", "educa", "income2", "physhlth", "menthlth")
 PREVENTION_QUESTIONS = ("hivtst6", "flushot6", "seatbelt")
@@ -44,13 +44,13 @@ def smoking_prevalence(interviews: DataFrame) -> DataFrame:
 
 def state_differences(interviews: DataFrame, measures: Sequence[str] = COMPARED_MEASURES) -> DataFrame:
     """For each measure and two states, whether their means lie further apart than chance explains at 95%."""
-    moments = {
-        measure: {"rows": F.count(valid(measure)), "mean": F.avg(valid(measure)), "variance": F.var_samp(valid(measure))}
-        for measure in measures
-    }
-    states = checkpoint(aggregate_rows(interviews, ["_state"], moments, "measure").where(F.col("rows") >= 2))
-    a, b = (states.toDF(f"state_{side}", "measure", f"rows_{side}", f"mean_{side}", "variance") for side in "ab")
-    a, b = a.withColumn("noise_a", a.variance / a.rows_a), b.withColumn("noise_b", b.variance / b.rows_b)
+
+    def moments(value: Column) -> dict[str, Column]:
+        return {"rows": F.count(value), "mean": F.avg(value), "noise": F.try_divide(F.var_samp(value), F.count(value))}
+
+    per_state = aggregate_rows(interviews, ["_state"], {name: moments(valid(name)) for name in measures}, "measure")
+    states = checkpoint(per_state.where(F.col("rows") >= 2))
+    a, b = (states.toDF(f"state_{side}", "measure", f"rows_{side}", f"mean_{side}", f"noise_{side}") for side in "ab")
     error = F.sqrt(F.col("noise_a") + F.col("noise_b"))
     return (
         a.join(b, "measure")

@@ -43,7 +43,7 @@ def _yes_and_no(rows: DataFrame, flag: Column, yes: str, no: str) -> DataFrame:
 
 
 def smoking_odds_ratios(demographic: DataFrame, health: DataFrame, tobacco: DataFrame) -> DataFrame:
-    """Per state, smokers' odds of poor health over non-smokers': crude, and by Mantel-Haenszel for sex and schooling."""
+    """Each state's odds ratio of poor health for smokers: crude, and by Mantel-Haenszel over sex and schooling."""
     table = {"a": ("poor", "smokers"), "b": ("well", "smokers"), "c": ("poor", "others"), "d": ("well", "others")}
     strata = (
         demographic.where(answers.is_valid("sex") & answers.is_valid("educa"))

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.operators.colocation import distinct_for_pairing
 from tallyfield.plans.analysis import associations, indicators, paired
 from tallyfield.plans.analysis.cube import health_cube
 from tallyfield.sources.tables import read_distinct_interviews, read_table
 
 
 def _distinct(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name).distinct() for name in names]
+    return distinct_for_pairing(*[read_table(spark, data_dir, name) for name in names])
 
 
 def health_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,17 +64,21 @@ _PREVENTION = each(
 
 STATE_VERSUS_REST = f"""
     WITH {_ONCE},
-    states AS (SELECT question, survey_year, _state, count(*) AS n, count(*) FILTER (yes) AS y FROM ({_PREVENTION}) GROUP BY ALL)
+    states AS (
+        SELECT question, survey_year, _state, count(*) AS n, count(*) FILTER (yes) AS y
+        FROM ({_PREVENTION}) GROUP BY ALL)
     SELECT s.question, s.survey_year, s._state, s.n AS answered, s.y / s.n AS state_share,
            coalesce(sum(r.n), 0)::BIGINT AS rest_answered, sum(r.y) / sum(r.n) AS rest_share
-    FROM states s LEFT JOIN states r ON r.question = s.question AND r.survey_year = s.survey_year AND r._state <> s._state
+    FROM states s
+    LEFT JOIN states r ON r.question = s.question AND r.survey_year = s.survey_year AND r._state <> s._state
     GROUP BY ALL
 """
 
 COMPARISON_BY_ATTEMPTS = f"""
     WITH {_ONCE}
-    SELECT survey_year, _state, nattmpts >= 5 AS many_attempts, count(*) AS row_count, avg({_ORDERED["age"]}) AS mean_age,
-           {_POOR_HEALTH_SHARE} AS poor_health_share, {share("smoke100 = 1", "smoke100 = 2")} AS ever_smoked_share
+    SELECT survey_year, _state, nattmpts >= 5 AS many_attempts, count(*) AS row_count,
+           avg({_ORDERED["age"]}) AS mean_age, {_POOR_HEALTH_SHARE} AS poor_health_share,
+           {share("smoke100 = 1", "smoke100 = 2")} AS ever_smoked_share
     FROM once WHERE nattmpts IS NOT NULL GROUP BY ALL
 """
 
@@ -150,7 +154,8 @@ SMOKING_ODDS_RATIOS = f"""
         FROM {_pairs("demographic", "health_status", "tobacco_use")}
         WHERE sex IN (1, 2) AND educa BETWEEN 1 AND 6 AND genhlth BETWEEN 1 AND 5 AND smoker IS NOT NULL),
     strata AS (
-        SELECT _state, count(*) AS n, count(*) FILTER (poor AND smoker) AS a, count(*) FILTER (NOT poor AND smoker) AS b,
+        SELECT _state, count(*) AS n, count(*) FILTER (poor AND smoker) AS a,
+               count(*) FILTER (NOT poor AND smoker) AS b,
                count(*) FILTER (poor AND NOT smoker) AS c, n - a - b - c AS d
         FROM records GROUP BY _state, sex, educa)
     SELECT _state, sum(n)::BIGINT AS record_count, sum(a) * sum(d) / nullif(sum(b) * sum(c), 0) AS crude_odds_ratio,

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfield.operators.shaping import as_integers, stack
 from tallyfield.plans.modelling.entities import rebuild_entity
 from tallyfield.schema import CARE, DEMOGRAPHIC, HEALTH, MEMBER
+from tallyfield.shared import fresh_folder
 from tallyfield.sources.catalog import Warehouse, read_source
-from tallyfield.sources.shared import fresh_folder
 from tallyfield.sources.snapshots import new_run_folder, read_snapshot, write_snapshot
 from tallyfield.sources.tables import attach_table, read_table
 

@@ -9,8 +9,8 @@ from tallyfield.operators.shaping import as_integers
 from tallyfield.plans.cleansing.rules import cleanse
 from tallyfield.schema import Entity
 from tallyfield.session import side_by_side
-from tallyfield.sources.catalog import Layer, read_source
-from tallyfield.sources.shared import checkpoint
+from tallyfield.shared import checkpoint
+from tallyfield.sources.catalog import Layer, buckets_of, is_query, read_source
 from tallyfield.sources.snapshots import new_run_folder, write_snapshot
 
 TRIAL_ROWS = 50
@@ -35,15 +35,19 @@ def run_cleansing(
 ) -> CleansingRun:
     """Cleanse ``source``, a table name, a SQL query or a frame, into ``target`` (by default ``<entity>_cleansed``).
 
-    The table is only replaced once both snapshots are complete. Snapshots of earlier runs are kept. The source is
-    read once for each of the three outputs, so a query has to give the same rows every time.
+    The table is only replaced once both snapshots are complete, and snapshots of earlier runs are kept. A query is
+    run only once, so that all three outputs hold the same rows. A source table passes its bucketing on.
     """
-    rows = _entity_rows(layer, entity, source)
+    rows, buckets = _entity_rows(layer, entity, source), None
+    if isinstance(source, str) and is_query(source):
+        rows = checkpoint(rows)
+    elif isinstance(source, str):
+        buckets = buckets_of(layer.spark, source)
     cleansed = cleanse(rows, entity).to(entity.schema)
     folder = new_run_folder(snapshot_folder)
     snapshots = {f"{folder}/input": rows, f"{folder}/output": cleansed}
     side_by_side(layer.spark, lambda path: write_snapshot(snapshots[path], path), snapshots)
-    return CleansingRun(layer.replace(target or entity.cleansed_name, cleansed), *snapshots)
+    return CleansingRun(layer.replace(target or entity.cleansed_name, cleansed, buckets), *snapshots)
 
 
 def run_trial(

@@ -20,7 +20,9 @@ RECODED_QUESTIONS = (
 )
 
 
-def recode_answers(interviews: DataFrame, codebook: Codebook, questions: Sequence[str] = RECODED_QUESTIONS) -> DataFrame:
+def recode_answers(
+    interviews: DataFrame, codebook: Codebook, questions: Sequence[str] = RECODED_QUESTIONS
+) -> DataFrame:
     """Keep real answers, turn "none" into 0, and make unknown, refused and unlisted codes null."""
     labelled, kinds = codebook.kinds(interviews, questions)
     recoded = [

@@ -17,8 +17,10 @@ def trial(entity) -> str:
 
 DEMOGRAPHIC_TRIAL = trial(DEMOGRAPHIC)
 
+_ANSWER = "SELECT _state, '{0}' AS question, {0} AS v FROM demographic"
+
 CHANGES_PER_RULE = f"""
-    WITH answers AS ({each("SELECT _state, '{0}' AS question, {0} AS v FROM demographic", DEMOGRAPHIC.answers, " UNION ALL ")}),
+    WITH answers AS ({each(_ANSWER, DEMOGRAPHIC.answers, " UNION ALL ")}),
     judged AS (
         SELECT _state, question, count(*) OVER (PARTITION BY _state, question) AS state_rows,
                CASE WHEN v IS NULL THEN 'null_filled'
@@ -60,7 +62,8 @@ REPAIRED_MEASURES = f"""
 """
 
 _RECODED = """
-    CASE (SELECT arg_min(code_kind, entry_id) FROM codebook WHERE question = '{0}' AND i.{0} BETWEEN code_low AND code_high)
+    CASE (SELECT arg_min(code_kind, entry_id) FROM codebook
+          WHERE question = '{0}' AND i.{0} BETWEEN code_low AND code_high)
          WHEN 'answer' THEN i.{0}::BIGINT WHEN 'none' THEN 0 END AS {0}"""
 
 RECODED_INTERVIEWS = f"""

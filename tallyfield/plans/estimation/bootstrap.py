@@ -32,7 +32,8 @@ def smoking_intervals(
         total = pairs.sum()
         generator = np.random.default_rng([int(part) % 2**64 for part in (seed, *group)])
         means = generator.multinomial(total, pairs / total, resamples) @ codes / total
-        return pd.DataFrame([(*group, total, pairs @ codes / total, means.std(ddof=1), *np.percentile(means, [2.5, 97.5]))])
+        low, high = np.percentile(means, [2.5, 97.5])
+        return pd.DataFrame([(*group, total, pairs @ codes / total, means.std(ddof=1), low, high)])
 
     counts = _pairs_per_code(without_codes(answers, {question: LEFT_OUT[question]}), tobacco, question)
     return counts.groupBy("_state", question).applyInPandas(

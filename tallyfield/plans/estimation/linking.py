@@ -7,7 +7,7 @@ from tallyfield.operators.components import MOST_LINKS_PER_TASK, connected_compo
 from tallyfield.operators.shaping import as_integers
 from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.schema import KEY
-from tallyfield.sources.shared import checkpoint
+from tallyfield.shared import checkpoint
 
 
 def link_cases(interviews: DataFrame, most_links_per_task: int = MOST_LINKS_PER_TASK) -> DataFrame:

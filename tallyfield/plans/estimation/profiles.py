@@ -25,16 +25,17 @@ def estimate_key_counts(interviews: DataFrame) -> DataFrame:
     identifiers = {"seqno_estimate": "seqno", "psu_estimate": "_psu", "respondent_estimate": F.xxhash64(*KEY)}
     sketches = [F.hll_sketch_agg(identifier, _SKETCH_BITS).alias(name) for name, identifier in identifiers.items()]
 
-    def estimate(sketch: Column) -> Column:
+    def estimate(name: str) -> Column:
+        sketch = F.hll_union_agg(name)
         # A sketch that was never merged estimates from the order of its input; merging it with itself ends that.
-        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(name)
 
     return (
         as_integers(interviews, [*KEY, "_psu"])
         .groupBy("survey_year", "_state")
         .agg(F.count("*").alias("row_count"), *sketches)
         .cube("survey_year", "_state")
-        .agg(F.sum("row_count").alias("row_count"), *[estimate(F.hll_union_agg(name)).alias(name) for name in identifiers])
+        .agg(F.sum("row_count").alias("row_count"), *map(estimate, identifiers))
     )
 
 

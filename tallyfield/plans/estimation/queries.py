@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfield.plans.estimation import profiles
+from tallyfield.plans.estimation import like_for_like, profiles
 from tallyfield.plans.estimation.bootstrap import smoking_intervals
 from tallyfield.plans.estimation.linking import link_cases
 from tallyfield.plans.estimation.raking import rake
@@ -11,7 +11,7 @@ from tallyfield.plans.estimation.trimming import trim_weights
 from tallyfield.plans.reports.inputs import prepared
 from tallyfield.schema import ANSWER_ENTITIES, HEALTH, TOBACCO
 from tallyfield.sources.catalog import Warehouse
-from tallyfield.sources.tables import read_entities, read_table
+from tallyfield.sources.tables import read_distinct_interviews, read_entities, read_table
 
 _SAMPLE_COLUMNS = {
     "demographic": "demographic_rows",
@@ -52,6 +52,17 @@ def rake_state_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return rake(read_table(spark, data_dir, "demographic"))
 
 
+def raked_poor_health_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's share in poor health before and after weighting it to the nationwide mix of respondents."""
+    health = read_table(spark, data_dir, "health_status").distinct()
+    return like_for_like.weighted_poor_health(rake_state_weights(spark, data_dir), health)
+
+
+def age_adjusted_smoking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's yearly share of smokers, as found and as if it had the nationwide mix of ages."""
+    return like_for_like.age_adjusted_smoking_rates(read_distinct_interviews(spark, data_dir))
+
+
 def trim_weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reasonable weight range for each state and sex, from removing outliers until none is left."""
     return trim_weights(read_table(spark, data_dir, "demographic"))

@@ -1,6 +1,6 @@
 """What the estimation queries with an exact result return, in DuckDB SQL."""
 
-from tallyfield.plans.sql import POUNDS, each
+from tallyfield.plans.sql import INTERVIEWS_ONCE, IS_SMOKER, POUNDS, each
 
 BODY_PERCENTILES = f"""
     WITH measures AS (
@@ -8,13 +8,15 @@ BODY_PERCENTILES = f"""
         WHERE weight2 BETWEEN 1 AND 9998 AND weight2 NOT IN (7777, 9000)
         UNION ALL
         SELECT _state, 'inches', height3 // 100 * 12 + height3 % 100 FROM demographic WHERE height3 BETWEEN 200 AND 711)
-    SELECT _state, measure, pct::BIGINT AS pct, len(sorted) AS row_count, sorted[(len(sorted) * pct + 99) // 100] AS estimate
+    SELECT _state, measure, pct::BIGINT AS pct, len(sorted) AS row_count,
+           sorted[(len(sorted) * pct + 99) // 100] AS estimate
     FROM (SELECT _state, measure, list(v ORDER BY v) AS sorted, unnest([1, 5, 25, 50, 75, 95, 99]) AS pct
           FROM measures GROUP BY _state, measure)
 """
 
 FREQUENT_PROFILES = f"""
-    SELECT {each("coalesce({0}, 0) AS {0}", ["sex", "marital", "educa", "employ", "income2"])}, count(*) AS estimated_rows
+    SELECT {each("coalesce({0}, 0) AS {0}", ["sex", "marital", "educa", "employ", "income2"])},
+           count(*) AS estimated_rows
     FROM demographic GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= 0.005 * (SELECT count(*) FROM demographic)
 """
 
@@ -27,3 +29,15 @@ LINKED_CASES = """
     SELECT r._state::BIGINT AS _state, r.seqno::BIGINT AS seqno, min(node)::BIGINT AS case_id, count(*) AS case_size
     FROM reach r JOIN people p ON p._state = r._state AND p.seqno = node GROUP BY 1, 2
 """
+
+AGE_ADJUSTED_SMOKING = f"""
+    WITH people AS (
+        SELECT survey_year, _state::BIGINT AS _state, least((age::INT - 15) // 10, 7) AS band, ({IS_SMOKER})::INT AS y
+        FROM {INTERVIEWS_ONCE} WHERE age BETWEEN 18 AND 99 AND y IS NOT NULL),
+    weighted AS (
+        SELECT *, count(*) OVER (PARTITION BY band) / count(*) OVER cell AS w, avg(y) OVER cell AS rate
+        FROM people WINDOW cell AS (PARTITION BY survey_year, _state, band))
+    SELECT survey_year, _state, count(*) AS known_rows, avg(y) AS crude_rate, sum(w * y) / sum(w) AS adjusted_rate,
+           sqrt(sum((w * (y - rate)) ** 2)) / sum(w) AS standard_error
+    FROM weighted GROUP BY ALL
+"""

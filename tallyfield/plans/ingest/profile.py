@@ -52,7 +52,10 @@ def profile_columns(archive: DataFrame) -> DataFrame:
     column = Window.partitionBy("column_name")
     first_seen = F.min(F.when(present, year)).over(column)
     detected_type = (
-        F.when(~present, "absent").when(numbers + texts == 0, "blank").when(numbers > texts, "double").otherwise("string")
+        F.when(~present, "absent")
+        .when(numbers + texts == 0, "blank")
+        .when(numbers > texts, "double")
+        .otherwise("string")
     )
     return counts.withColumns(
         {"detected_type": detected_type, "is_new": present & (year == first_seen) & (year > F.min(year).over(column))}

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyfield.operators.shaping import as_integers
 from tallyfield.plans.ingest.profile import profile_columns
 from tallyfield.plans.ingest.staging import Staging, ingest, ledger_of
+from tallyfield.shared import fresh_folder
 from tallyfield.sources.catalog import Warehouse
 from tallyfield.sources.deliveries import Deliveries, restore_files
-from tallyfield.sources.shared import fresh_folder
 from tallyfield.sources.tables import read_table
 
 
@@ -22,14 +22,24 @@ def restored_deliveries(spark: SparkSession, data_dir: str, years: Sequence[int]
     return restore_files(archive, fresh_folder(spark, "deliveries"))
 
 
+def _loaded(spark: SparkSession, data_dir: str) -> Staging:
+    return ingest(Warehouse.fresh(spark).staging, restored_deliveries(spark, data_dir).folder)
+
+
 def ingest_yearly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every year's CSV files into staging, set unreadable lines aside, and return the staged interviews."""
-    return ingest(Warehouse.fresh(spark).staging, restored_deliveries(spark, data_dir).folder).interviews()
+    return _loaded(spark, data_dir).interviews()
 
 
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV files and account for the lines of each: loaded, rejected or empty."""
-    return ledger_of(ingest(Warehouse.fresh(spark).staging, restored_deliveries(spark, data_dir).folder).lines())
+    return ledger_of(_loaded(spark, data_dir).lines())
+
+
+def rejected_lines_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV files and count each one's rejected lines by what is wrong with them, to tell its sender."""
+    rejected = _loaded(spark, data_dir).rejected_lines()
+    return rejected.groupBy("survey_year", "file_name", "reason").agg(F.sum("copies").alias("line_count"))
 
 
 def replace_staged_year(spark: SparkSession, data_dir: str, year: int = 2013) -> DataFrame:

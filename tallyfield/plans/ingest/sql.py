@@ -45,6 +45,21 @@ LOAD_LEDGER = f"""
     FROM lines LEFT JOIN loaded USING (survey_year, file_name)
 """
 
+REJECTS_BY_REASON = f"""
+    WITH {_LATER_LINES},
+    verdicts AS (
+        SELECT survey_year, file_name, line_no,
+               CASE WHEN NOT bool_and(name = 'remark' OR field = '' OR regexp_full_match(field, {_NUMBER}))
+                    THEN 'not_a_number'
+                    WHEN bool_or(name IN ('seqno', '_state') AND field = '') THEN 'missing_key' END AS verdict
+        FROM cells GROUP BY ALL)
+    SELECT survey_year, file_name,
+           CASE WHEN line_text = header THEN 'header' WHEN fields IS NULL THEN 'broken_quotes'
+                WHEN len(fields) <> len(names) THEN 'field_count' ELSE verdict END AS reason, count(*) AS line_count
+    FROM later LEFT JOIN verdicts USING (survey_year, file_name, line_no)
+    WHERE line_text <> '' AND reason IS NOT NULL GROUP BY ALL
+"""
+
 STAGING_TOTALS_AFTER_REPLACEMENT = f"""
     WITH {GOOD_LINES}
     SELECT survey_year, round(_state)::BIGINT AS _state, count(*) AS row_count, count(DISTINCT seqno) AS key_count,

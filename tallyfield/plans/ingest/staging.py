@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyfield.operators.shaping import union_all
-from tallyfield.plans.ingest.parsing import EMPTY, HEADER, LOADED, parse_lines
+from tallyfield.plans.ingest.parsing import EMPTY, LOADED, parse_lines
 from tallyfield.schema import INTERVIEWS
 from tallyfield.sources.catalog import Layer
 from tallyfield.sources.deliveries import Deliveries

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.factors import Factor, one_of
-from tallyfield.sources.shared import cached, checkpoint
+from tallyfield.shared import cached, checkpoint
 
 MOST_LEARNED_LEVELS = 250
 
@@ -35,7 +35,9 @@ def weighted_cells(rows: DataFrame, inputs: Mapping[str, Column], target: Column
     return checkpoint(complete.groupBy(*inputs).agg(label, F.count("*").alias("rows")))
 
 
-def fit_cells(cells: DataFrame, inputs: Sequence[str], family: str, ridge: float = 0.0, tolerance: float = 1e-9) -> list[float]:
+def fit_cells(
+    cells: DataFrame, inputs: Sequence[str], family: str, ridge: float = 0.0, tolerance: float = 1e-9
+) -> list[float]:
     """The intercept and then the coefficients of the input columns."""
     features = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(cells)
     estimator = GeneralizedLinearRegression(family=family, weightCol="rows", regParam=ridge, tol=tolerance)
@@ -57,7 +59,9 @@ def additive_score(rows: DataFrame, factors: Mapping[str, Factor], target: Colum
         cells = cells.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": factor.size + 1}})
     indicators = [f"{name}_indicators" for name in factors]
     encoded = OneHotEncoder(inputCols=list(factors), outputCols=indicators, dropLast=False).fit(cells).transform(cells)
-    intercept, *effects = fit_cells(encoded, indicators, family, _RIDGE, tolerance=1e-3)
+    fitted = fit_cells(encoded, indicators, family, _RIDGE, tolerance=1e-3)
+    # The last digits depend on the order in which tasks finish. Without them, reruns give identical scores.
+    intercept, *effects = (round(value, 6) for value in fitted)
     score = F.lit(intercept)
     for name, factor in factors.items():
         own, effects = effects[: factor.size + 1], effects[factor.size + 1 :]

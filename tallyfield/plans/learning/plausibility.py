@@ -5,25 +5,28 @@ Two answers clash if they occur together far less often than their frequencies w
 """
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfield.functions.factors import BAND_STARTS, Factor, factor_of, one_of
+from tallyfield.functions.factors import BAND_STARTS, factor_of, one_of
 from tallyfield.functions.wide import compiled_in_pieces
 from tallyfield.operators.codebook import Codebook, bad_questions
 from tallyfield.operators.crosstabs import MISSING, LevelSpace, sum_over_batches
 from tallyfield.operators.ranking import first_rows_per_group
 from tallyfield.operators.shaping import melt, where_afterwards
-from tallyfield.sources.shared import checkpoint
+from tallyfield.operators.sizing import broadcast_if_small
+from tallyfield.operators.summaries import histogram
+from tallyfield.shared import checkpoint
 
 # Answers clash from this ratio of expected to observed rows on.
 CLASH_RATIO = 4.0
 # Added to both counts, so that a pair of rare answers does not clash by chance.
 _SMOOTHING_ROWS = 3.0
+# A question's further codes share one level, which bounds the table of pairs for any codebook.
 _MOST_CODES = 60
 _IDENTITY = ["seqno", "_state", "survey_year"]
 _SCORES = (
@@ -34,7 +37,7 @@ _SCORES = (
 
 def _band_names(question: str) -> list[str]:
     starts = BAND_STARTS[question]
-    middle = [f"{start}-{following - 1}" for start, following in zip(starts, starts[1:])]
+    middle = [f"{start}-{end - 1}" if end - start > 1 else str(start) for start, end in pairwise(starts)]
     return [f"under {starts[0]}", *middle, f"{starts[-1]} or more"]
 
 
@@ -97,22 +100,27 @@ def score_interviews(interviews: DataFrame, codebook: Codebook) -> DataFrame:
     questions = [question for question in codebook.questions_in(interviews) if question not in _IDENTITY]
     answers = checkpoint(_real_answers(interviews, codebook, questions))
 
-    factors, names = {}, []
+    levels, sizes, names = {}, {}, []
     for question, codes in _frequent_codes(answers, questions).items():
         level = F.coalesce(one_of(F.col(question), codes).level, F.lit(len(codes)))
-        factors[question] = Factor(F.when(F.col(question).isNull(), MISSING).otherwise(level), len(codes) + 1)
+        levels[question] = compiled_in_pieces(F.when(F.col(question).isNull(), MISSING).otherwise(level).cast("byte"))
+        sizes[question] = len(codes) + 1
         labels = [_band_names(question)[code] for code in codes] if question in BAND_STARTS else codes
         names += [f"{question} {label}" for label in [*labels, "rare code"]]
-    space = LevelSpace({question: factor.size for question, factor in factors.items()})
-    rows = answers.withColumns({name: compiled_in_pieces(factor.level.cast("byte")) for name, factor in factors.items()})
+    space, rows = LevelSpace(sizes), answers.withColumns(levels)
 
     observed = sum_over_batches(rows, lambda batch: space.crosstab(space.levels(batch)), (space.size, space.size))
     clashes = _Clashes(space, names, observed, answers.count())
     return rows.mapInPandas(lambda batches: clashes.score(batches), _SCORES)
 
 
-def least_plausible(scores: DataFrame, count: int) -> DataFrame:
-    """The interviews to look at first, numbered in ``position``."""
-    order = [F.desc("implausibility"), "_state", "seqno", "survey_year", "answer_a", "answer_b"]
-    position = F.row_number().over(Window.orderBy(*order)).cast("long").alias("position")
-    return scores.orderBy(*order).limit(count).select(position, "*")
+def ranked(scores: DataFrame) -> DataFrame:
+    """All scored interviews, least plausible first. Scores are rounded to two places, and equal ones share a rank.
+
+    Ranks are read from the histogram of the scores, which has a few thousand rows however many interviews there are.
+    """
+    rounded = checkpoint(scores.withColumn("implausibility", F.rint(F.col("implausibility") * 100) / 100))
+    at_least_as_high = F.sum("rows").over(Window.orderBy(F.desc("implausibility")))
+    ranks = histogram(rounded, [], "implausibility").withColumn("rank", at_least_as_high - F.col("rows") + 1)
+    listed = rounded.join(broadcast_if_small(ranks), "implausibility").select("rank", *scores.columns)
+    return listed.orderBy("rank", "_state", "seqno", "survey_year")

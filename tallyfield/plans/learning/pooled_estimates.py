@@ -11,7 +11,7 @@ from tallyfield.operators.imputation import impute
 from tallyfield.operators.shaping import aggregate_rows
 from tallyfield.plans.learning.fitting import learned_factor
 from tallyfield.plans.modelling.entities import mend_renames
-from tallyfield.sources.shared import checkpoint
+from tallyfield.shared import checkpoint
 
 # The questions that everyone is asked in every year. A blank follow-up question is not a missing answer.
 IMPUTED_QUESTIONS = (
@@ -53,8 +53,8 @@ def pool(estimates: DataFrame, imputations: int) -> DataFrame:
         F.coalesce(F.try_divide(between, within + between), F.lit(0.0)).alias("nonresponse_variance_share"),
     )
     reach = _t_95(F.col("nonresponse_variance_share") ** 2 / (imputations - 1)) * F.col("standard_error")
-    share = F.col("pooled_share")
-    return pooled.withColumns({"ci_low": F.greatest(share - reach, F.lit(0.0)), "ci_high": F.least(share + reach, F.lit(1.0))})
+    low, high = F.col("pooled_share") - reach, F.col("pooled_share") + reach
+    return pooled.withColumns({"ci_low": F.greatest(low, F.lit(0.0)), "ci_high": F.least(high, F.lit(1.0))})
 
 
 def imputed_state_estimates(interviews: DataFrame, imputations: int = 5, passes: int = 3, seed: int = 0) -> DataFrame:

@@ -8,8 +8,6 @@ from tallyfield.plans.learning.pooled_estimates import imputed_state_estimates
 from tallyfield.plans.learning.segments import segment_health
 from tallyfield.sources.tables import read_distinct_interviews, read_table
 
-LISTED_INTERVIEWS = 1_000
-
 
 def fit_poor_health_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How smoking, insurance and social factors each bear on the odds of poor health, the others held equal."""
@@ -42,7 +40,6 @@ def multiply_imputed_state_estimates(spark: SparkSession, data_dir: str) -> Data
 
 
 def score_implausible_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all interviews with allowed answers, and list the thousand whose answers go together least."""
+    """All interviews with allowed answers, ranked by how badly those go together, with the worst pair of each."""
     codebook = Codebook(read_table(spark, data_dir, "codebook"))
-    scores = plausibility.score_interviews(read_distinct_interviews(spark, data_dir), codebook)
-    return plausibility.least_plausible(scores, LISTED_INTERVIEWS)
+    return plausibility.ranked(plausibility.score_interviews(read_distinct_interviews(spark, data_dir), codebook))

@@ -10,7 +10,7 @@ from tallyfield.functions.moments import comoment
 from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.schema import HEALTH
 from tallyfield.session import side_by_side
-from tallyfield.sources.shared import cached, checkpoint
+from tallyfield.shared import cached, checkpoint
 
 
 def _standardised(points: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfield.operators.colocation import distinct_by_respondent, respondent_partitions
 from tallyfield.operators.shaping import as_integers, in_states, stack
 from tallyfield.plans.quality.keys import check_primary_keys
 from tallyfield.schema import ENTITIES, ENTITY_ANSWERS, RENAMES, Entity, Rename
@@ -48,9 +49,9 @@ def modelled_rows(interviews: DataFrame, states: Sequence[int], years: Sequence[
     return unite_years(in_states(interviews, states).where(F.col("survey_year").isin(*years)))
 
 
-def model_entity(layer: Layer, rows: DataFrame, entity: Entity) -> DataFrame:
+def model_entity(layer: Layer, rows: DataFrame, entity: Entity, buckets: int | None = None) -> DataFrame:
     """Replace an entity's table with its columns of ``rows``, each distinct row once."""
-    return layer.replace(entity.name, rows.select(*entity.columns).distinct())
+    return layer.replace(entity.name, distinct_by_respondent(rows.select(*entity.columns), buckets), buckets)
 
 
 def model_entities(
@@ -58,20 +59,22 @@ def model_entities(
 ) -> dict[Entity, DataFrame]:
     """Replace the five entity tables, and ``entity_keys`` with their row and key counts per state."""
     rows = modelled_rows(interviews, states, years)
-    tables = side_by_side(layer.spark, lambda entity: model_entity(layer, rows, entity), ENTITIES)
+    buckets = respondent_partitions([rows])
+    tables = side_by_side(layer.spark, lambda entity: model_entity(layer, rows, entity, buckets), ENTITIES)
     layer.replace(KEY_REPORT_TABLE, check_primary_keys(tables))
     return tables
 
 
-def rebuild_entity(layer: Layer, upstream: DataFrame, entity: Entity) -> DataFrame:
+def rebuild_entity(layer: Layer, upstream: DataFrame, entity: Entity, buckets: int | None = None) -> DataFrame:
     """Drop an entity's table and model it anew. It is not read, so a rerun restores it if a stop left it missing."""
     layer.drop(entity.name)
-    return model_entity(layer, upstream, entity)
+    return model_entity(layer, upstream, entity, buckets)
 
 
 def rebuild_without_repeats(layer: Layer, upstream: Mapping[Entity, DataFrame]) -> DataFrame:
     """Rebuild entity tables without exact repeats, and report rows before and after and whether the key holds."""
-    rebuilt = side_by_side(layer.spark, lambda entity: rebuild_entity(layer, upstream[entity], entity), upstream)
+    buckets = respondent_partitions(upstream.values())
+    rebuilt = side_by_side(layer.spark, lambda each: rebuild_entity(layer, upstream[each], each, buckets), upstream)
     before = stack_entities(upstream).groupBy("entity", "_state").agg(F.count("*").alias("rows_before"))
     after = check_primary_keys(rebuilt).withColumnRenamed("row_count", "rows_after").drop("repeated_keys")
     return before.join(after, ["entity", "_state"])

@@ -33,7 +33,8 @@ HEALTH_AFTER_MERGE = f"""
     WITH target AS (SELECT DISTINCT {_HEALTH_ROW} FROM interviews),
     newest AS (
         SELECT {_HEALTH_ROW}, message_id FROM interview_feed
-        QUALIFY row_number() OVER (PARTITION BY _state, seqno ORDER BY recorded_at DESC NULLS LAST, message_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY _state, seqno ORDER BY recorded_at DESC NULLS LAST, message_id DESC) = 1)
     SELECT *, NULL::BIGINT AS message_id, 'kept' AS origin FROM target ANTI JOIN newest USING (_state, seqno)
     UNION ALL SELECT *, 'updated' FROM newest SEMI JOIN target USING (_state, seqno)
     UNION ALL SELECT *, 'inserted' FROM newest ANTI JOIN target USING (_state, seqno)
@@ -43,7 +44,8 @@ MOST_COMPLETE_COPIES = f"""
     SELECT *, count(*) OVER (PARTITION BY _state, seqno) AS copies FROM demographic
     QUALIFY row_number() OVER (
         PARTITION BY _state, seqno
-        ORDER BY {each("({0} IS NULL)::INT", DEMOGRAPHIC.answers, " + ")}, {each("{0} NULLS FIRST", DEMOGRAPHIC.answers)}
+        ORDER BY {each("({0} IS NULL)::INT", DEMOGRAPHIC.answers, " + ")},
+                 {each("{0} NULLS FIRST", DEMOGRAPHIC.answers)}
     ) = 1
 """
 

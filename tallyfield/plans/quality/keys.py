@@ -1,6 +1,6 @@
 """Primary keys, foreign keys and coverage of the entity tables, and the search for a key in staging.
 
-The entity checks all start from one aggregate that counts each respondent's rows in every table. None joins.
+Checks across tables start from one aggregate that counts each respondent's rows in every table. None joins.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyfield.functions.moments import sum_where
 from tallyfield.operators.copies import rows_per_key
-from tallyfield.operators.shaping import aggregate_rows, literal_rows, union_all
-from tallyfield.schema import DEMOGRAPHIC, Entity
+from tallyfield.operators.shaping import aggregate_rows, literal_rows, stack, union_all
+from tallyfield.schema import DEMOGRAPHIC, KEY, Entity
 
 
 def _rows_per_respondent(tables: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -24,16 +24,16 @@ def _rows_per_respondent(tables: Mapping[Entity, DataFrame]) -> DataFrame:
 def check_primary_keys(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per entity and state: rows, distinct respondents, respondents on several rows, and whether there is none."""
 
-    def counts(rows: Column) -> dict[str, Column]:
-        return {"row_count": F.sum(rows), "key_count": F.count_if(rows > 0), "repeated_keys": F.count_if(rows > 1)}
+    def counts(table: DataFrame) -> DataFrame:
+        respondents = table.groupBy(*KEY).count()
+        return respondents.groupBy("_state").agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("key_count"),
+            F.count_if(F.col("count") > 1).alias("repeated_keys"),
+        )
 
-    per_entity = {entity.name: counts(F.col(entity.name)) for entity in tables}
-    return (
-        aggregate_rows(_rows_per_respondent(tables), ["_state"], per_entity, "entity")
-        .where(F.col("row_count") > 0)
-        .select("entity", "_state", "row_count", "key_count", "repeated_keys")
-        .withColumn("is_unique", F.col("repeated_keys") == 0)
-    )
+    report = stack({entity.name: counts(table) for entity, table in tables.items()}, "entity")
+    return report.withColumn("is_unique", F.col("repeated_keys") == 0)
 
 
 def check_foreign_keys(tables: Mapping[Entity, DataFrame], parent: Entity = DEMOGRAPHIC) -> DataFrame:

@@ -11,7 +11,11 @@ from tallyfield.sources.catalog import Warehouse
 from tallyfield.sources.tables import read_distinct_interviews, read_entities, read_table
 
 CANDIDATE_KEYS = (("seqno",), ("_psu",), ("_state", "seqno"))
-LINK_PROBES = (keys.Probe("asthnow", 2011, 2015), keys.Probe("pregnant", 2012, 2013), keys.Probe("lastsmk2", 2011, 2014))
+LINK_PROBES = (
+    keys.Probe("asthnow", 2011, 2015),
+    keys.Probe("pregnant", 2012, 2013),
+    keys.Probe("lastsmk2", 2011, 2014),
+)
 
 
 def _codebook(spark: SparkSession, data_dir: str) -> Codebook:
@@ -74,3 +78,8 @@ def answer_frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_nonresponse_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many answers are blank, unknown or refused, for each question, state and year."""
     return answers.nonresponse_rates(read_table(spark, data_dir, "interviews"), _codebook(spark, data_dir))
+
+
+def answer_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each question's answers moved from the year before, which shows renamed and recoded columns."""
+    return answers.drift_between_years(answer_frequency_tables(spark, data_dir))

@@ -71,7 +71,8 @@ def answers_with_entries(source: str, keep: str, questions) -> str:
     columns = ["seqno", "_state", *questions]
     return f"""(
         SELECT a.*, entry_id, code_kind, meaning
-        FROM (SELECT row_id, {keep}, unnest([{each("'{0}'", columns)}]) AS question, unnest([{", ".join(columns)}]) AS code
+        FROM (SELECT row_id, {keep}, unnest([{each("'{0}'", columns)}]) AS question,
+                     unnest([{", ".join(columns)}]) AS code
               FROM (SELECT row_number() OVER () AS row_id, * FROM {source})) a
         LEFT JOIN codebook c ON a.question = c.question AND code BETWEEN code_low AND code_high
         WHERE a.question IN (SELECT question FROM codebook))"""
@@ -100,8 +101,22 @@ ANSWER_FREQUENCIES = f"""
 NONRESPONSE_RATES = f"""
     SELECT _state::BIGINT AS _state, survey_year, question,
            count(*) FILTER (code_kind IN ('answer', 'none')) AS answered,
-           count(*) FILTER (code_kind = 'unknown') AS unknown_rows, count(*) FILTER (code_kind = 'refused') AS refused_rows,
+           count(*) FILTER (code_kind = 'unknown') AS unknown_rows,
+           count(*) FILTER (code_kind = 'refused') AS refused_rows,
            count(*) FILTER (code IS NULL) AS blank_rows, count(code) FILTER (entry_id IS NULL) AS unlisted_rows,
            (unknown_rows + refused_rows) / nullif(answered + unknown_rows + refused_rows, 0) AS nonresponse_rate
     FROM {_ANSWERS} GROUP BY 1, 2, 3
 """
+
+ANSWER_DRIFT = f"""
+    WITH shares AS (SELECT * REPLACE (coalesce(entry_id, -1) AS entry_id) FROM ({ANSWER_FREQUENCIES})),
+    changes AS (
+        SELECT survey_year, question, meaning, coalesce(n.row_share, 0) - coalesce(b.row_share, 0) AS change
+        FROM shares n FULL JOIN (SELECT * REPLACE (survey_year + 1 AS survey_year) FROM shares) b
+        USING (survey_year, question, entry_id, meaning))
+    SELECT survey_year, question, sum(abs(change)) OVER w / 2 AS drift, meaning AS most_changed, change AS its_change
+    FROM changes
+    WHERE survey_year IN (SELECT survey_year FROM shares INTERSECT SELECT survey_year + 1 FROM shares)
+    WINDOW w AS (PARTITION BY survey_year, question)
+    QUALIFY row_number() OVER (w ORDER BY round(abs(change), 12) DESC, meaning DESC, change DESC) = 1
+"""

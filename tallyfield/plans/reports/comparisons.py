@@ -21,7 +21,9 @@ class Comparison(NamedTuple):
     means: Mapping[str, str]
 
 
-DEMOGRAPHICS = Comparison("demographics", DEMOGRAPHIC, {"education": "educa", "income": "income2", "employment": "employ"})
+DEMOGRAPHICS = Comparison(
+    "demographics", DEMOGRAPHIC, {"education": "educa", "income": "income2", "employment": "employ"}
+)
 HEALTH_STATUS = Comparison("health", HEALTH, {answer: answer for answer in HEALTH.answers})
 TOBACCO_USE = Comparison("tobacco", TOBACCO, {answer: answer for answer in TOBACCO.answers})
 COMPARISONS = (DEMOGRAPHICS, HEALTH_STATUS, TOBACCO_USE)

@@ -1,9 +1,10 @@
-"""The cleansed entities that reports read."""
+"""The entities as reports read them: without exact repeats, and then cleansed. A blank and a 0 are no repeats."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tallyfield.operators.colocation import distinct_by_respondent, distinct_for_pairing, respondent_partitions
 from tallyfield.plans.cleansing.rules import cleanse
 from tallyfield.schema import Entity
 from tallyfield.session import side_by_side
@@ -11,10 +12,15 @@ from tallyfield.sources.catalog import Layer
 
 
 def prepared(tables: Mapping[Entity, DataFrame]) -> dict[Entity, DataFrame]:
-    """Entity tables without exact repeats and cleansed, in that order: a blank and a 0 are different rows."""
-    return {entity: cleanse(table.distinct(), entity) for entity, table in tables.items()}
+    """Prepare entity tables for one report that pairs them."""
+    return {entity: cleanse(rows, entity) for entity, rows in zip(tables, distinct_for_pairing(*tables.values()))}
 
 
-def store_cleansed(layer: Layer, cleansed: Mapping[Entity, DataFrame]) -> None:
-    """Replace the cleansed table of each entity."""
-    side_by_side(layer.spark, lambda entity: layer.replace(entity.cleansed_name, cleansed[entity]), cleansed)
+def store_prepared(layer: Layer, tables: Mapping[Entity, DataFrame]) -> None:
+    """Replace each entity's cleansed table. Where the tables can be bucketed, no view has to shuffle their rows."""
+    buckets = respondent_partitions(tables.values())
+
+    def store(entity: Entity) -> None:
+        layer.replace(entity.cleansed_name, cleanse(distinct_by_respondent(tables[entity], buckets), entity), buckets)
+
+    side_by_side(layer.spark, store, tables)

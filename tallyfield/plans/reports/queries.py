@@ -5,11 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.operators.ranking import first_rows_per_group
+from tallyfield.operators.shaping import in_states
+from tallyfield.plans.cleansing.rules import cleanse
 from tallyfield.plans.reports import comparisons, views
-from tallyfield.plans.reports.inputs import prepared, store_cleansed
+from tallyfield.plans.reports.inputs import prepared, store_prepared
 from tallyfield.schema import DEMOGRAPHIC, HEALTH, MODELLED_STATES, TOBACCO, Entity
 from tallyfield.sources.catalog import Warehouse
-from tallyfield.sources.tables import read_entities
+from tallyfield.sources.tables import read_entities, read_table
 
 LOWEST_DAY_COUNTS = 12
 
@@ -18,6 +20,15 @@ def _cleansed(spark: SparkSession, data_dir: str, entities: Iterable[Entity]) ->
     return prepared(read_entities(spark, data_dir, entities))
 
 
+def _cleansed_alone(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    return cleanse(read_table(spark, data_dir, entity.name).distinct(), entity)
+
+
+def _cleansed_in_modelled_states(spark: SparkSession, data_dir: str, *entities: Entity) -> Iterable[DataFrame]:
+    tables = read_entities(spark, data_dir, entities)
+    return prepared({entity: in_states(table, MODELLED_STATES) for entity, table in tables.items()}).values()
+
+
 def _evaluated(spark: SparkSession, data_dir: str, report: views.Report) -> DataFrame:
     return views.evaluate(report, _cleansed(spark, data_dir, report.reads))
 
@@ -25,7 +36,7 @@ def _evaluated(spark: SparkSession, data_dir: str, report: views.Report) -> Data
 def _published(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     warehouse = Warehouse.fresh(spark)
     entities = {entity for name in names for entity in views.VIEWS[name].reads}
-    store_cleansed(warehouse.modelled, _cleansed(spark, data_dir, entities))
+    store_prepared(warehouse.modelled, read_entities(spark, data_dir, entities))
     return views.publish_views(warehouse.modelled, warehouse.reporting, names)
 
 
@@ -39,7 +50,7 @@ def _lowest_day_counts(spark: SparkSession, data_dir: str, question: str) -> Dat
 
 
 def _comparison(spark: SparkSession, data_dir: str, comparison: comparisons.Comparison) -> DataFrame:
-    (rows,) = _cleansed(spark, data_dir, [comparison.entity]).values()
+    rows = _cleansed_alone(spark, data_dir, comparison.entity)
     return comparisons.publish_comparison(Warehouse.fresh(spark).reporting, comparison, rows)
 
 
@@ -122,18 +133,18 @@ def compare_tobacco(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_by_education_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelled states' mean income code at each level of schooling."""
-    (demographic,) = _cleansed(spark, data_dir, [DEMOGRAPHIC]).values()
+    demographic = _cleansed_alone(spark, data_dir, DEMOGRAPHIC)
     return comparisons.compare_within(demographic, "educa", {"average_income2": "income2"}, MODELLED_STATES)
 
 
 def health_by_sex_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelled states' mean general, physical and mental health codes by sex."""
-    demographic, health = _cleansed(spark, data_dir, [DEMOGRAPHIC, HEALTH]).values()
+    demographic, health = _cleansed_in_modelled_states(spark, data_dir, DEMOGRAPHIC, HEALTH)
     return comparisons.compare_across(demographic, health, "sex", comparisons.HEALTH_STATUS.means, MODELLED_STATES)
 
 
 def smoking_by_income_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelled states' mean ever-smoked code in each income bracket."""
-    demographic, tobacco = _cleansed(spark, data_dir, [DEMOGRAPHIC, TOBACCO]).values()
+    demographic, tobacco = _cleansed_in_modelled_states(spark, data_dir, DEMOGRAPHIC, TOBACCO)
     means = {"average_smoke100": "smoke100"}
     return comparisons.compare_across(demographic, tobacco, "income2", means, MODELLED_STATES)

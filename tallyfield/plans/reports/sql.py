@@ -27,7 +27,9 @@ def _smoking_in(*cohorts: tuple[str, int]) -> str:
 
 def _two_states(source: str, by: str, answers, prefix: str = "") -> str:
     means = [
-        f"avg({answer}) FILTER (_state = {state}) AS {prefix}{answer}_{state}" for state in (48, 25) for answer in answers
+        f"avg({answer}) FILTER (_state = {state}) AS {prefix}{answer}_{state}"
+        for state in (48, 25)
+        for answer in answers
     ]
     return f"""
         SELECT {by}, {", ".join(means)} FROM {source} WHERE _state IN (48, 25)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyfield.operators.colocation import respondent_partitions
 from tallyfield.plans.cleansing.job import run_cleansing
 from tallyfield.plans.ingest.staging import LINES_TABLE, Staging
 from tallyfield.plans.modelling.entities import model_entity, modelled_rows
@@ -57,10 +58,11 @@ def refresh_state(
 
     step(staging.layer, LINES_TABLE, files, lambda: staging.load(deliveries, years, allow_missing))
     rows = modelled_rows(staging.interviews(), [state], years)
+    buckets, source = respondent_partitions([rows]), f"state {state}, {files}"
 
     def model_and_cleanse(entity: Entity) -> DataFrame:
-        source, snapshots = f"state {state}, {files}", f"{warehouse.snapshot_folder}/{entity.name}"
-        table = step(modelled, entity.name, source, lambda: model_entity(modelled, rows, entity))
+        table, snapshots = modelled.qualified(entity.name), f"{warehouse.snapshot_folder}/{entity.name}"
+        step(modelled, entity.name, source, lambda: model_entity(modelled, rows, entity, buckets))
         return step(modelled, entity.cleansed_name, source, lambda: run_cleansing(modelled, entity, table, snapshots))
 
     return Refresh(side_by_side(warehouse.spark, model_and_cleanse, entities), built)

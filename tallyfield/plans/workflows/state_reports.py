@@ -26,10 +26,11 @@ def build_state_reports(
     """
     staging, modelled, reporting = warehouse.open()
     interviews = ingest(staging, input_folder, years, allow_missing).interviews()
-    entities = model_entities(modelled, interviews, states, years)
+    model_entities(modelled, interviews, states, years)
 
     def cleanse_and_compare(entity: Entity) -> DataFrame:
-        table = run_cleansing(modelled, entity, entities[entity], f"{warehouse.snapshot_folder}/{entity.name}").table
+        snapshots = f"{warehouse.snapshot_folder}/{entity.name}"
+        table = run_cleansing(modelled, entity, modelled.qualified(entity.name), snapshots).table
         for comparison in COMPARISONS:
             if comparison.entity == entity:
                 publish_comparison(reporting, comparison, table)

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyfield.schema import KEY
+from tallyfield.shared import fresh_folder
 from tallyfield.sources.definitions import Definitions
 from tallyfield.sources.files import Folder
-from tallyfield.sources.shared import fresh_folder
 
 _STAMP = "tallyfield.built_from"
 
@@ -22,9 +22,25 @@ def _identifier(name: str) -> str:
     return name
 
 
+def is_query(source: str) -> bool:
+    """Whether a source is SQL text and not a name."""
+    return len(source.split()) > 1
+
+
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """Read a table or view by its one- to three-part name, or the result of a SQL query."""
-    return spark.sql(source) if len(source.split()) > 1 else spark.table(source)
+    return spark.sql(source) if is_query(source) else spark.table(source)
+
+
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+
+
+def buckets_of(spark: SparkSession, table: str) -> int | None:
+    """The number of buckets of a table that is bucketed by respondent, or None."""
+    details = _details(spark, table)
+    by_respondent = tuple(re.findall(r"\w+", details.get("Bucket Columns", ""))) == KEY
+    return int(details["Num Buckets"]) if by_respondent else None
 
 
 class Layer:
@@ -66,12 +82,15 @@ class Layer:
         self._remember(table)
         return self.read(table)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create or replace a table that can be rebuilt from upstream, and read it back."""
+    def replace(self, table: str, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Create or replace a table that can be rebuilt from upstream, and read it back.
+
+        Give ``buckets`` for rows that lie in so many partitions by respondent; readers then keep that partitioning.
+        """
         if self._definitions:
             self._definitions.forget(table)
         try:
-            writer = rows.write.partitionBy(*partition_by)
+            writer = rows.write.bucketBy(buckets, *KEY) if buckets else rows.write
             writer.saveAsTable(self.qualified(table), "parquet", "overwrite", path=self._path(table))
         finally:
             self._remember(table)
@@ -84,7 +103,7 @@ class Layer:
         stop at any moment leaves either all old rows or all new ones.
         """
         name = self.qualified(table)
-        location = self.spark.sql(f"DESCRIBE EXTENDED {name}").where(F.col("col_name") == "Location").first()[1]
+        location = _details(self.spark, name)["Location"]
         idle = self._path(table) if location.endswith(".swap") else f"{self._path(table)}.swap"
         rows.to(self.read(table).schema).write.parquet(idle, mode="overwrite")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{idle}}", idle=idle)

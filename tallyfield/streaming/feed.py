@@ -12,8 +12,8 @@ from tallyfield.plans.cleansing.rules import cleanse
 from tallyfield.plans.modelling.corrections import MESSAGE_ORDER
 from tallyfield.schema import ANSWER_ENTITIES, ENTITY_ANSWERS, KEY, Entity
 from tallyfield.session import side_by_side
+from tallyfield.shared import cached
 from tallyfield.sources.catalog import Layer
-from tallyfield.sources.shared import cached
 from tallyfield.streaming.running import first_deliveries, start
 from tallyfield.streaming.tables import FOLD_EVERY, AppendedTable, MergedTable
 
@@ -35,7 +35,9 @@ def cleanse_arriving(feed: DataFrame, layer: Layer, every: str | None = None) ->
     def part(rows: DataFrame, entity: Entity) -> DataFrame:
         return cleanse(rows.select(*_MESSAGE, *entity.answers), entity)
 
-    tables = {entity: AppendedTable(layer, feed_table(entity), part(messages, entity).schema) for entity in ANSWER_ENTITIES}
+    tables = {
+        entity: AppendedTable(layer, feed_table(entity), part(messages, entity).schema) for entity in ANSWER_ENTITIES
+    }
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
@@ -58,11 +60,17 @@ def newest_per_respondent(messages: DataFrame, layer: Layer, name: str, fold_eve
     return MergedTable(layer, name, messages.schema, merge, fold_every)
 
 
-def upsert_arriving(feed: DataFrame, layer: Layer, every: str | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
+def upsert_arriving(
+    feed: DataFrame, layer: Layer, every: str | None = None, fold_every: int = FOLD_EVERY
+) -> StreamingQuery:
     """Keep ``latest_interviews`` at each respondent's newest message. An older one that comes later loses."""
     messages = as_integers(feed.select("seqno", "_state", "message_id", "recorded_at", "survey_year", *ENTITY_ANSWERS))
     table = newest_per_respondent(messages, layer, LATEST_INTERVIEWS, fold_every)
-    return start(messages, lambda batch, batch_id: table.upsert(table.merged(batch), batch_id), layer, LATEST_INTERVIEWS, every)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(table.merged(batch), batch_id)
+
+    return start(messages, write_batch, layer, LATEST_INTERVIEWS, every)
 
 
 def raise_alerts(feed: DataFrame, codebook: Codebook, layer: Layer, every: str | None = None) -> StreamingQuery:

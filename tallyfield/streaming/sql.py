@@ -30,8 +30,8 @@ CURRENT_HEALTH_AVERAGES = f"""
 ROLLING_SMOKING_RATES = f"""
     SELECT _state, monday - days_before AS period_start, count(*) AS message_count, count(smoker) AS known_rows,
            avg(smoker::INT) AS smoking_rate
-    FROM (SELECT _state, {IS_SMOKER} AS smoker, date_trunc('week', make_timestamp(epoch_us(recorded_at)))::DATE AS monday,
-                 unnest([0, 7, 14, 21]) AS days_before
+    FROM (SELECT _state, {IS_SMOKER} AS smoker, unnest([0, 7, 14, 21]) AS days_before,
+                 date_trunc('week', make_timestamp(epoch_us(recorded_at)))::DATE AS monday
           FROM {_MESSAGES} WHERE recorded_at IS NOT NULL)
     GROUP BY ALL
 """

@@ -10,8 +10,8 @@ from tallyfield.operators.shaping import union_all
 from tallyfield.operators.sizing import fits_broadcast
 from tallyfield.schema import KEY
 from tallyfield.session import side_by_side
+from tallyfield.shared import cached
 from tallyfield.sources.catalog import Layer
-from tallyfield.sources.shared import cached
 
 FOLD_EVERY = 16
 

@@ -33,7 +33,9 @@ _CODES = {
     "smoke100": _YES_NO,
     "hlthpln1": _YES_NO,
 }
-_REMARKS = [None] * 8 + ['said "no", twice', " back\\slash ", "naïve 電話 📞", ",", '"', "7.0", "seqno?", 'a,"b" ' * 4000]
+_REMARKS = [None] * 8 + ['said "no", twice', " back\\slash ", "naïve 電話 📞", ",", '"', "7.0", "seqno?"]
+_REMARKS.append('a,"b" ' * 4000)
+_NEAR_NUMBERS = ("n/a", " 1.0", "1,5", "1.", "1e3", "+1", "1" * 16, "-0.5", "٣")
 _YEARS = [2011, 2011, 2012, 2012, 2013, 2014, 2015]
 _MONDAY = datetime(2012, 1, 2, tzinfo=timezone.utc)
 
@@ -105,10 +107,11 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
         draw.shuffle(columns)
         header = csv_line([draw.choice([column, column.upper()]) for column in columns], draw.choice([0, 1]))
         rows = _with_fractions(_interviews(draw, 40))
-        rows += [rows[0] | {"genhlth": junk} for junk in ("n/a", " 1.0", "1,5", "1.", "1e3", "+1", "1" * 16, "-0.5", "٣")]
+        rows += [rows[0] | {"genhlth": junk} for junk in _NEAR_NUMBERS]
         rows += [rows[1] | change for change in ({"seqno": None}, {"_state": None}, {"_state": 24.5}, {"extra": "x"})]
         texts = [csv_line([row.get(column) for column in columns], draw.choice([0, 0, 1])) for row in rows]
-        texts += ["", "", " ", header, header, header.swapcase(), texts[0] + ",1", "1,2", texts[1] + '"', '"' + texts[2]]
+        texts += ["", "", " ", header, header, header.swapcase()]
+        texts += [texts[0] + ",1", "1,2", texts[1] + '"', '"' + texts[2]]
         draw.shuffle(texts)
         lines += [(name, year, 5 + 2 * number, text) for number, text in enumerate([header, *texts])]
     lines.append(("header_only.csv", 2014, 1, "SEQNO,_STATE,NOTE"))
@@ -117,7 +120,8 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
 
 
 def _feed(draw: random.Random) -> list[dict]:
-    times = [None, _MONDAY, _MONDAY - timedelta(microseconds=1), _MONDAY + timedelta(days=28), _MONDAY.replace(year=1969)]
+    times = [None, _MONDAY, _MONDAY - timedelta(microseconds=1), _MONDAY + timedelta(days=28)]
+    times.append(_MONDAY.replace(year=1969))
     messages = [
         row | {"message_id": 7 * number, "recorded_at": draw.choice(times), "received_at": _MONDAY}
         for number, row in enumerate(_with_fractions(_interviews(draw, 150, (48, 25, 9))))
@@ -131,7 +135,8 @@ def _codebook() -> list[tuple]:
     entries = [("genhlth", code, code, "answer", f"Level {code}") for code in range(1, 6)]
     entries += [("genhlth", 7, 7, "unknown", "Unsure"), ("genhlth", 9, 9, "refused", "Declined")]
     for days in ("physhlth", "menthlth", "drinkday"):
-        entries += [(days, 1, 13, "answer", "Few, ≤ 13"), (days, 14, 30, "answer", "Many"), (days, 88, 88, "none", "blank")]
+        entries += [(days, 1, 13, "answer", "Few, ≤ 13"), (days, 14, 30, "answer", "Many")]
+        entries.append((days, 88, 88, "none", "blank"))
     entries += [("weight2", 50, 150, "answer", "Light"), ("weight2", 151, 9998, "answer", "Heavy")]
     entries += [("sex", 1, 1, "answer", "Man"), ("sex", 2, 2, "answer", "Woman"), ("AGE", 1, 2, "answer", "Other case")]
     return [(100 - number, *entry) for number, entry in enumerate(entries[:3])] + [

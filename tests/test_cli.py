@@ -23,7 +23,8 @@ def run(spark, tmp_path, capsys, request):
 
 
 def test_single_steps_lead_to_a_report(run, tmp_path):
-    write_file(tmp_path, "csv/2011/a.csv", "SEQNO,_STATE,GENHLTH,SMOKDAY2", "1,48,2,3", "1,48,2,3", "2,48,2,", "3,1,1,1")
+    lines = ["SEQNO,_STATE,GENHLTH,SMOKDAY2", "1,48,2,3", "1,48,2,3", "2,48,2,", "3,1,1,1"]
+    write_file(tmp_path, "csv/2011/a.csv", *lines)
     assert "|2011|a.csv|4|0|0|" in run("ingest", "--input", str(tmp_path / "csv"))
     assert "|health_status|48|2|2|0|true|" in run("model", "--states", "48", "--years", "2011")
     assert "|tobacco_use|48|2|0|0|true|" in run("check", "foreign")
@@ -33,9 +34,9 @@ def test_single_steps_lead_to_a_report(run, tmp_path):
     assert "|general_health|48|2|1.5|" in run("publish")
 
     name = "test_single_steps_lead_to_a_report"
-    arguments = ["--warehouse", tmp_path / "warehouse", "--name", name, "show", f"{name}_reporting.smoking_by_general_health"]
+    view = f"{name}_reporting.smoking_by_general_health"
     later_process = subprocess.run(
-        [sys.executable, "-m", "tallyfield", *arguments],
+        [sys.executable, "-m", "tallyfield", "--warehouse", tmp_path / "warehouse", "--name", name, "show", view],
         cwd=Path(tallyfield.__file__).parent.parent,
         capture_output=True,
         text=True,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyfield.operators.sampling import draw_exactly
 from tallyfield.plans.estimation import queries, sql
+from tallyfield.plans.estimation.like_for_like import weighted_poor_health
 from tallyfield.plans.estimation.linking import link_cases
 from tallyfield.plans.estimation.profiles import estimate_key_counts
 from tallyfield.plans.estimation.trimming import trim_weights
@@ -67,11 +68,13 @@ def test_the_draw_is_exact_within_a_band_and_ignores_repeats(spark):
     drawn = rows_of(draw_exactly(units, "stratum", "id", 10))
     assert len(drawn) == 6_001
     assert_same_rows(draw_exactly(units.union(units.where("id < 900")).repartition(3), "stratum", "id", 10), drawn)
-    assert len(set(drawn) & set(rows_of(draw_exactly(units, "stratum", "id", 10, seed=1)))) == pytest.approx(600, abs=100)
+    with_other_seed = rows_of(draw_exactly(units, "stratum", "id", 10, seed=1))
+    assert len(set(drawn) & set(with_other_seed)) == pytest.approx(600, abs=100)
 
 
 def test_bootstrap_intervals_agree_with_theory_and_with_a_rerun(spark, data_dir, setting):
-    health, tobacco = (read_pandas(data_dir, name).drop_duplicates().fillna(0) for name in ("health_status", "tobacco_use"))
+    health = read_pandas(data_dir, "health_status").drop_duplicates().fillna(0)
+    tobacco = read_pandas(data_dir, "tobacco_use").drop_duplicates().fillna(0)
     groups = health[~health.genhlth.isin([7, 9])].merge(tobacco, on=KEY).groupby(["_state", "genhlth"]).smokday2
     intervals = rows_of(queries.bootstrap_smoking_intervals(spark, data_dir))
     assert len(intervals) == len(groups)
@@ -104,6 +107,14 @@ def test_raking_equals_fitting_row_by_row(spark, data_dir):
     assert_same_rows(queries.rake_state_weights(spark, data_dir), expected)
 
 
+def test_weighted_shares_count_each_respondent_once(spark):
+    weights = [(48, 1, 2.0), (48, 1, 4.0), (48, 2, 1.0), (48, 3, 9.0), (48, 4, 9.0), (25, 1, 1.0)]
+    health = [(1, 48, 5), (1, 48, 1), (1, 48, 9), (2, 48, 2), (3, 48, None), (5, 48, 4), (1, 25, 4)]
+    weighted = frame_of(spark, "_state long, seqno long, raked_weight double", weights)
+    shares = weighted_poor_health(weighted, frame_of(spark, "health_status", health))
+    assert_same_rows(shares, [(48, 2, 0.25, 1.5 / 4, 16 / 10), (25, 1, 1.0, 1.0, 1.0)])
+
+
 def trimmed(values: list[int]) -> tuple:
     kept, removals = values, 0
     while len(kept) > 1:
@@ -120,7 +131,8 @@ def test_trimming_equals_a_loop_over_the_values(spark, data_dir):
     for row in read_rows(data_dir, "demographic"):
         weight = row["weight2"] or 0
         if row["sex"] in (1, 2) and 1 <= weight <= 9998 and weight not in (7777, 9000):
-            groups.setdefault((row["_state"], row["sex"]), []).append((weight - 9000) * 22 // 10 if weight > 9000 else weight)
+            pounds = (weight - 9000) * 22 // 10 if weight > 9000 else weight
+            groups.setdefault((row["_state"], row["sex"]), []).append(pounds)
     expected = [(*group, *trimmed(values)) for group, values in groups.items()]
     assert_same_rows(queries.trim_weight_outliers(spark, data_dir), expected)
 
@@ -137,9 +149,9 @@ def test_linking_follows_long_chains_stars_and_cycles(spark, tmp_path, most_link
     numbers = random.Random(5).sample(range(1, 1_000), 301)
     through_units = [(48, numbers[at], numbers[at + step]) for at in range(1, 300, 2) for step in (-1, 1)]
     star = [(48, leaf, 5_000) for leaf in range(2_000, 2_100)]
-    other_state = [(25, numbers[1], numbers[3]), (25, 1_001, 1_002), (25, 1_002, 1_003), (25, 1_003, 1_001), (25, 7, None)]
-    links = through_units + star + other_state * 2
-    write_table(tmp_path, "interviews", [{"_state": state, "seqno": seqno, "_psu": unit} for state, seqno, unit in links])
+    cycle = [(25, 1_001, 1_002), (25, 1_002, 1_003), (25, 1_003, 1_001)]
+    links = through_units + star + cycle * 2 + [(25, numbers[1], numbers[3]), (25, 7, None)]
+    write_table(tmp_path, "interviews", [dict(zip(("_state", "seqno", "_psu"), link)) for link in links])
     cases = link_cases(read_table(spark, str(tmp_path), "interviews"), most_links_per_task)
     assert_matches_sql(cases, str(tmp_path), sql.LINKED_CASES)
 
@@ -151,6 +163,7 @@ def test_linking_follows_long_chains_stars_and_cycles(spark, tmp_path, most_link
         queries.sample_respondents_by_state,
         queries.bootstrap_smoking_intervals,
         queries.rake_state_weights,
+        queries.raked_poor_health_by_state,
         queries.trim_weight_outliers,
     ],
     ids=lambda query: query.__name__,

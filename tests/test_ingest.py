@@ -70,7 +70,9 @@ def test_a_missing_year_is_only_emptied_on_request(warehouse, tmp_path):
     assert staging.interviews().isEmpty() and staging.rejected_lines().isEmpty()
 
 
-def test_long_files_are_restored_in_parts_and_read_in_splits(spark, warehouse, awkward_dir, tmp_path, setting, monkeypatch):
+def test_long_files_are_restored_in_parts_and_read_in_splits(
+    spark, warehouse, awkward_dir, tmp_path, setting, monkeypatch
+):
     folder = tmp_path / "restored"
     deliveries.restore_files(read_table(spark, awkward_dir, "survey_csv_lines"), str(folder), lines_per_part=100)
     assert len(list(folder.glob("survey_year=2012/*/part=*"))) > 1

@@ -82,7 +82,9 @@ def test_later_tobacco_answers_do_not_reach_the_probabilities(spark, awkward_dir
     assert first == pytest.approx(second) and 0 <= first[0] < first[-1] <= 1
 
 
-@pytest.mark.parametrize("early", [[], [{"smoke100": 2}], [{"smoke100": 1, "smokday2": 1, "sex": sex} for sex in (1, 2)]])
+@pytest.mark.parametrize(
+    "early", [[], [{"smoke100": 2}], [{"smoke100": 1, "smokday2": 1, "sex": sex} for sex in (1, 2)]]
+)
 def test_smokers_are_scored_with_next_to_nothing_to_learn_from(spark, early):
     rows = [row | {"survey_year": 2011} for row in early] + [{"survey_year": 2014, "age": 7}]
     assert 0 <= score_smokers(frame_of(spark, "interviews", rows)).first().probability <= 1
@@ -137,7 +139,8 @@ def test_few_points_use_as_many_segments_as_they_can(spark, points):
 
 def test_pooling_follows_rubins_rules(spark):
     counts = [(48, "m", 0, 10, 50), (48, "m", 1, 20, 100), (48, "m", 2, 30, 100), (48, "m", 3, 40, 100)]
-    pooled = pool(frame_of(spark, "_state long, measure string, imputation int, yes long, rows long", counts), 3).first()
+    estimates = frame_of(spark, "_state long, measure string, imputation int, yes long, rows long", counts)
+    pooled = pool(estimates, 3).first()
     within, between = (0.16 + 0.21 + 0.24) / 300, 0.01 * 4 / 3
     assert pooled[2:8] == pytest.approx((100, 50, 0.2, 0.3, (within + between) ** 0.5, between / (within + between)))
     assert pooled.ci_low == 0 and pooled.ci_high > 0.3 + 3 * pooled.standard_error
@@ -160,7 +163,8 @@ def test_imputation_removes_the_bias_of_selective_refusal(spark):
     assert refusing.ci_low < truth < refusing.ci_high and refusing.pooled_share == pytest.approx(truth, abs=0.02)
     assert refusing.standard_error > complete.standard_error and complete.nonresponse_variance_share == 0
     assert complete.pooled_share == pytest.approx(smokes[state == 25].mean())
-    assert_same_rows(imputed_state_estimates(interviews.repartition(3)).where("measure = 'current_smoker'"), [complete, refusing])
+    repartitioned = imputed_state_estimates(interviews.repartition(3))
+    assert_same_rows(repartitioned.where("measure = 'current_smoker'"), [complete, refusing])
 
 
 def test_imputation_covers_every_state_of_awkward_tables(spark, awkward_dir):
@@ -180,8 +184,8 @@ def test_planted_clashes_are_ranked_first_with_their_reason(spark, small_dir):
     interviews = frame_of(spark, "interviews", [*usual, pregnant_man, also_aged, unlisted, refused])
     scores = plausibility.score_interviews(interviews, Codebook(read_table(spark, small_dir, "codebook")))
 
-    first, second, third = plausibility.least_plausible(scores, 3).collect()
-    assert [(row.position, row.seqno, row.clashes) for row in (first, second)] == [(1, 5_002, 2), (2, 5_000, 1)]
+    first, second, third = plausibility.ranked(scores).take(3)
+    assert [(row.rank, row.seqno, row.clashes) for row in (first, second)] == [(1, 5_002, 2), (2, 5_000, 1)]
     assert (second.answer_a, second.answer_b, second.observed_rows) == ("pregnant 1", "sex 1", 2)
     assert second.expected_rows == pytest.approx(502 * 1_003 / 2_003)
     assert second.implausibility == pytest.approx(np.log((second.expected_rows + 3) / (2 + 3)))

@@ -21,7 +21,8 @@ def message(number: int, seqno: int, day: int | None, genhlth: int | None) -> di
 
 def test_modelling_stores_five_tables_and_a_rerun_replaces_them(spark, warehouse):
     layer = warehouse.modelled
-    rows = [interview(1, weight2=150.5), interview(1, weight2=151, genhlth=1), interview(1, 25), interview(2, year=2014)]
+    rows = [interview(1, weight2=150.5), interview(1, weight2=151, genhlth=1)]
+    rows += [interview(1, 25), interview(2, year=2014)]
     interviews = frame_of(spark, "interviews", rows)
     entities.model_entities(layer, interviews, [48, 25], [2011, 2014])
     entities.model_entities(layer, interviews, [48], [2011])
@@ -34,14 +35,16 @@ def test_a_rebuild_restores_a_table_that_was_left_dropped(spark, warehouse):
     upstream = {HEALTH: frame_of(spark, HEALTH.name, [(1, 48, None), (1, 48, None), (1, 48, 0)])}
     warehouse.modelled.create(HEALTH.name, upstream[HEALTH])
     warehouse.modelled.drop(HEALTH.name)
-    assert_same_rows(entities.rebuild_without_repeats(warehouse.modelled, upstream), [(HEALTH.name, 48, 3, 2, 1, False)])
+    report = entities.rebuild_without_repeats(warehouse.modelled, upstream)
+    assert_same_rows(report, [(HEALTH.name, 48, 3, 2, 1, False)])
     assert warehouse.modelled.read(HEALTH.name).schema == HEALTH.schema
 
 
 def test_uniting_years_notices_lost_rows(spark, warehouse, monkeypatch):
+    interviews = frame_of(spark, "interviews", [interview(1), interview(2, year=2012)])
     monkeypatch.setattr(entities, "unite_years", lambda rows: rows.where("survey_year = 2011"))
     with pytest.raises(entities.RowCountMismatch, match="2012"):
-        entities.store_united_years(warehouse.modelled, frame_of(spark, "interviews", [interview(1), interview(2, year=2012)]))
+        entities.store_united_years(warehouse.modelled, interviews)
 
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0, 1)])

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from tallyfield.operators.sizing import ROW_LIMIT_SETTING, broadcast_if_small
 from tallyfield.plans.analysis import queries as analysis
 from tallyfield.plans.basics import totals, values
+from tallyfield.plans.cleansing.job import run_cleansing
 from tallyfield.plans.exploration import queries as exploration
 from tallyfield.plans.ingest.parsing import parse_lines
-from tallyfield.plans.modelling.entities import modelled_rows
+from tallyfield.plans.modelling.entities import model_entities, modelled_rows
 from tallyfield.plans.quality import queries as quality
+from tallyfield.plans.quality.keys import check_primary_keys
 from tallyfield.plans.reports import queries as reports
-from tallyfield.schema import HEALTH
+from tallyfield.plans.reports.views import publish_views
+from tallyfield.schema import HEALTH, MODELLED_YEARS, REPORTED_ENTITIES
 from tallyfield.sources.deliveries import Deliveries
 from tallyfield.sources.tables import read_table
 from tests.inputs import write_file
@@ -39,12 +42,12 @@ def plan_of(capsys, setting):
         (exploration.explore_state, 0),
         (exploration.join_years_in_state, 1),
         (quality.tobacco_skip_check, 1),
-        (quality.primary_key_check, 2),
         (quality.foreign_key_check, 2),
         (quality.key_coverage, 2),
         (analysis.answer_correlations, 2),
-        (analysis.care_access_by_general_health, 6),
-        (reports.smoking_in_men, 4),
+        (analysis.care_access_by_general_health, 3),
+        (reports.smoking_in_men, 3),
+        (reports.smoking_by_general_health, 2),
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
@@ -54,6 +57,21 @@ def test_shuffles_are_few_and_python_is_not_involved(spark, small_dir, plan_of,
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
 
+def test_a_hot_respondent_is_reduced_before_every_shuffle(spark, awkward_dir, plan_of):
+    plan = plan_of(analysis.care_access_by_general_health(spark, awkward_dir))
+    below_shuffles = re.findall(r"\bExchange .*\n(.*)", plan)
+    assert len(below_shuffles) == 6 and all("HashAggregate" in step for step in below_shuffles)
+
+
+def test_modelled_and_cleansed_tables_are_never_shuffled_by_respondent_again(spark, warehouse, small_dir, plan_of):
+    layer = warehouse.modelled
+    tables = model_entities(layer, read_table(spark, small_dir, "interviews"), range(1, 60), MODELLED_YEARS)
+    for entity in REPORTED_ENTITIES:
+        run_cleansing(layer, entity, layer.qualified(entity.name), warehouse.snapshot_folder)
+    for result in (check_primary_keys(tables), *publish_views(layer, warehouse.reporting).values()):
+        assert not re.search(r"\bExchange .*seqno", plan_of(result))
+
+
 def test_modelling_reads_only_its_states_years_and_columns(spark, small_dir, plan_of):
     plan = plan_of(modelled_rows(read_table(spark, small_dir, "interviews"), [48], [2011]).select(*HEALTH.columns))
     pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: struct<(.*)>", plan).groups()

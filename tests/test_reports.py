@@ -8,7 +8,7 @@ from tallyfield.plans.basics.rows import order_by
 from tallyfield.plans.exploration import queries as exploration
 from tallyfield.plans.reports import queries as reports
 from tallyfield.plans.reports import views
-from tallyfield.plans.reports.inputs import store_cleansed
+from tallyfield.plans.reports.inputs import store_prepared
 from tallyfield.schema import DEMOGRAPHIC, HEALTH, TOBACCO
 from tallyfield.sources.tables import read_table
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -25,7 +25,12 @@ ORDERS = {
     reports.income_health_married: ["_state", "income2"],
     order_by: ["genhlth"],
 }
-LISTINGS = [exploration.explore_state, exploration.explore_attempts, exploration.explore_flu_shot, exploration.explore_seatbelt]
+LISTINGS = [
+    exploration.explore_state,
+    exploration.explore_attempts,
+    exploration.explore_flu_shot,
+    exploration.explore_seatbelt,
+]
 
 
 @pytest.mark.parametrize("query", ORDERS, ids=lambda query: query.__name__)
@@ -44,13 +49,14 @@ def test_the_divorced_are_ordered_by_general_health_which_is_not_shown(spark):
     demographic = [{"seqno": seqno, "_state": 48, "marital": 2, "income2": seqno} for seqno in (1, 2, 3)]
     health = [(1, 48, 9, 0, 10), (2, 48, 1, 0, 30), (3, 48, 5, 0, 20)]
     tables = {DEMOGRAPHIC: frame_of(spark, DEMOGRAPHIC.name, demographic), HEALTH: frame_of(spark, HEALTH.name, health)}
-    assert rows_of(views.evaluate(views.VIEWS["income_mental_divorced"], tables)) == [(48, 2, 30), (48, 3, 20), (48, 1, 10)]
+    report = views.evaluate(views.VIEWS["income_mental_divorced"], tables)
+    assert rows_of(report) == [(48, 2, 30), (48, 3, 20), (48, 1, 10)]
 
 
 def test_views_follow_a_replaced_table_and_can_be_published_again(spark, warehouse):
     def store(entity, code: int) -> None:
         row = (1, 48, *[code] * len(entity.answers))
-        store_cleansed(warehouse.modelled, {entity: frame_of(spark, entity.name, [row])})
+        store_prepared(warehouse.modelled, {entity: frame_of(spark, entity.name, [row])})
 
     for entity in (DEMOGRAPHIC, HEALTH, TOBACCO):
         store(entity, 1)

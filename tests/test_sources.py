@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfield.sources import shared
+from tallyfield import shared
 from tallyfield.sources.catalog import Layer, read_source
 from tallyfield.sources.tables import attach_table
 from tests.comparing import assert_same_rows

@@ -120,7 +120,8 @@ def test_each_file_is_loaded_once(warehouse, tmp_path: Path, run_with_a_stop):
     assert_same_rows(loading.read_ledger(warehouse.staging), ledger)
     staging = Staging(warehouse.staging, streamed=True)
     assert_same_rows(staging.interviews().select("seqno", "_state"), [(1, 48), (2, 25), (2, 25)])
-    assert_same_rows(staging.rejected_lines().select("file_name", "line_text"), [("a.csv", "damaged"), ("b.csv", "_state,seqno")])
+    rejected = staging.rejected_lines().select("file_name", "line_text")
+    assert_same_rows(rejected, [("a.csv", "damaged"), ("b.csv", "_state,seqno")])
 
 
 @pytest.mark.parametrize("fold_every", [2, 16])

@@ -22,10 +22,10 @@ def run(warehouse, folder: str, state: int = 25, **options) -> refresh.Refresh:
 def test_a_restart_runs_only_what_a_failure_left_undone(warehouse, folder, monkeypatch):
     model_entity = refresh.model_entity
 
-    def fail_for_health(layer, rows, entity):
+    def fail_for_health(layer, rows, entity, buckets):
         if entity == HEALTH:
             raise OSError("stopped")
-        return model_entity(layer, rows, entity)
+        return model_entity(layer, rows, entity, buckets)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(refresh, "model_entity", fail_for_health)
