@@ -80,11 +80,13 @@ def _merge(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _publish(warehouse: Warehouse, options: Options) -> DataFrame:
     """Create or replace the eight report views over the cleansed tables."""
-    source, reporting = (
-        Layer(warehouse.spark, name, f"{warehouse.root}/{name}") if name and name != own.name else own
-        for name, own in ((options.source_layer, warehouse.modelled), (options.reporting_layer, warehouse.reporting))
-    )
-    return smoking_overview(publish_views(source, reporting))
+
+    def layer(name: str | None, default: Layer) -> Layer:
+        own = {known.name: known for known in warehouse.open()}
+        return own.get(name or default.name) or Layer(warehouse.spark, name, f"{warehouse.root}/{name}")
+
+    source = layer(options.source_layer, warehouse.modelled)
+    return smoking_overview(publish_views(source, layer(options.reporting_layer, warehouse.reporting)))
 
 
 def _refresh(warehouse: Warehouse, options: Options) -> DataFrame:

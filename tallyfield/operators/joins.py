@@ -49,4 +49,4 @@ def _salted_join(left: DataFrame, right: DataFrame) -> DataFrame:
     pairs = versions(left, "left_rows", one_salt).join(versions(right, "right_rows", every_salt), [*KEY, "salt"])
     columns = list(dict.fromkeys(left.columns + right.columns))
     counted = pairs.select(*columns, (F.col("left_rows") * F.col("right_rows")).alias("pair_count"))
-    return spark.sql(spelled_out_sql(spark, "{counted}", columns, columns), counted=counted)
+    return spark.sql(spelled_out_sql(spark, "{counted}", columns), counted=counted)

@@ -13,7 +13,8 @@ from tallyfield.operators.ranking import first_rows_per_group
 from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.schema import KEY
 
-ROWS_PER_CHUNK = 100_000
+ROWS_PER_CHUNK = 1_000
+_MOST_CHUNKS_PER_ROW = 1_000_000
 
 
 def paired_totals_sql(left: str, right: str, by: Sequence[str], summed: Sequence[str]) -> str:
@@ -69,18 +70,18 @@ def first_pairs(
     return first_rows_per_group(pairs, per, order, count).select(*per, *order)
 
 
-def spelled_out_sql(spark: SparkSession, counted: str, columns: Sequence[str], order: Sequence[str]) -> str:
-    """SQL that repeats each row of ``counted`` ``pair_count`` times, by ascending ``order``.
+def spelled_out_sql(spark: SparkSession, counted: str, columns: Sequence[str], order: Sequence[str] = ()) -> str:
+    """SQL that repeats each row of ``counted`` ``pair_count`` times, by ascending ``order`` if one is given.
 
     Rows are sorted while they are still counts. Large counts are cut into chunks, which are spread over a fixed
     number of tasks because adaptive execution would judge them by their small size before the repeat.
     """
-    sort_key = ", ".join([*order, "chunk_start"])
-    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    key = ", ".join([*(order or columns), "chunk_start"])
+    spread, sort = ("REPARTITION_BY_RANGE", f"SORT BY {key}") if order else ("REPARTITION", "")
+    chunk = f"greatest({ROWS_PER_CHUNK}, pair_count DIV {_MOST_CHUNKS_PER_ROW})"
     return f"""
         SELECT {", ".join(columns)}
-        FROM (SELECT /*+ REPARTITION_BY_RANGE({tasks}, {sort_key}) */ *
-              FROM {counted} LATERAL VIEW explode(sequence(0L, pair_count - 1, {ROWS_PER_CHUNK}L)) AS chunk_start
-              SORT BY {sort_key})
-        LATERAL VIEW explode(sequence(1L, least(pair_count - chunk_start, {ROWS_PER_CHUNK}L))) AS copy
+        FROM (SELECT /*+ {spread}({spark.conf.get("spark.sql.shuffle.partitions")}, {key}) */ *
+              FROM {counted} LATERAL VIEW explode(sequence(0L, pair_count - 1, {chunk})) AS chunk_start {sort})
+        LATERAL VIEW explode(sequence(1L, least(pair_count - chunk_start, {chunk}))) AS copy
     """

@@ -13,8 +13,8 @@ from tallyfield.schema import KEY
 REPORTED_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 PROFILE_QUESTIONS = ("sex", "marital", "educa", "employ", "income2")
 
-# 2 ** 15 registers give a standard error of 0.6%.
-_SKETCH_BITS = 15
+# 2 ** 14 registers give a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def estimate_key_counts(interviews: DataFrame) -> DataFrame:

@@ -119,6 +119,7 @@ class Layer:
 
     def declare(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
         """Create an empty table that is filled partition by partition, unless it exists."""
+        Folder(self.spark, self._path(table)).create()
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet "

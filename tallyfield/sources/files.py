@@ -19,6 +19,9 @@ class Folder:
         """How many levels the folder lies below the root of its file system."""
         return self._path.depth()
 
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """What the folder holds directly; nothing if it does not exist."""
         if not self._system.exists(self._path):

@@ -2,19 +2,28 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfield.sources.catalog import Layer
 
-# State has to remember every message, so it is kept on disk unless the session has chosen otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _unchosen_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream runs with, as far as the session has not chosen otherwise.
+
+    State has to remember every message, so it is kept on disk. Its partitions are fixed for good and never
+    coalesced, so there is one per core if the number of cores is fixed too.
+    """
+    preferred = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {setting: value for setting, value in preferred.items() if spark.conf.get(setting, None) is None}
 
 
 def start(
@@ -24,8 +33,7 @@ def start(
 
     Progress is kept in the layer's folder, beside the tables that it belongs to, and a restart resumes from there.
     """
-    settings = rows.sparkSession.conf
-    unset = [setting for setting in _STATE_SETTINGS if settings.get(setting, None) is None]
+    settings, unchosen = rows.sparkSession.conf, _unchosen_settings(rows.sparkSession)
     writer = (
         rows.writeStream.foreachBatch(write_batch)
         .outputMode("update")
@@ -33,12 +41,13 @@ def start(
         .option("checkpointLocation", f"{layer.folder}/_progress/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
+    # The stream copies the session's settings as it starts, after which the session is put back as it was.
     try:
-        for setting in unset:
-            settings.set(setting, _STATE_SETTINGS[setting])
+        for setting, value in unchosen.items():
+            settings.set(setting, value)
         return writer.start()
     finally:
-        for setting in unset:
+        for setting in unchosen:
             settings.unset(setting)
 
 

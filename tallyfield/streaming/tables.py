@@ -9,7 +9,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tallyfield.operators.shaping import union_all
 from tallyfield.operators.sizing import fits_broadcast
 from tallyfield.schema import KEY
-from tallyfield.session import side_by_side
 from tallyfield.shared import cached
 from tallyfield.sources.catalog import Layer
 
@@ -128,11 +127,7 @@ def keep_current(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(facts.merged(batch)) as changes, cached(facts.earlier_rows(changes, batch_id)) as before:
-            after = facts.merged(before, changes)
-            writes = [
-                lambda: totals.update(batch_id, contribution(after), contribution(before)),
-                lambda: facts.upsert(changes, batch_id),
-            ]
-            side_by_side(batch.sparkSession, lambda write: write(), writes)
+            totals.update(batch_id, contribution(facts.merged(before, changes)), contribution(before))
+            facts.upsert(changes, batch_id)
 
     return write_batch

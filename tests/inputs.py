@@ -79,7 +79,7 @@ def csv_line(fields: Sequence, quoting: int = csv.QUOTE_MINIMAL) -> str:
     return text.getvalue().removesuffix("\r\n")
 
 
-def _interviews(draw: random.Random, count: int, states: Sequence[int] = (48, 48, 25, 25, 1, 6)) -> list[dict]:
+def awkward_interviews(draw: random.Random, count: int, states: Sequence[int] = (48, 48, 25, 25, 1, 6)) -> list[dict]:
     """Interviews with exact repeats, disagreeing copies and one respondent who has a fifth of all rows."""
     rows = []
     for _ in range(count):
@@ -106,7 +106,7 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
         columns = [c for c in ("seqno", "_state", "_psu", "remark", "extra", *STAGED_ANSWERS) if c not in absent]
         draw.shuffle(columns)
         header = csv_line([draw.choice([column, column.upper()]) for column in columns], draw.choice([0, 1]))
-        rows = _with_fractions(_interviews(draw, 40))
+        rows = _with_fractions(awkward_interviews(draw, 40))
         rows += [rows[0] | {"genhlth": junk} for junk in _NEAR_NUMBERS]
         rows += [rows[1] | change for change in ({"seqno": None}, {"_state": None}, {"_state": 24.5}, {"extra": "x"})]
         texts = [csv_line([row.get(column) for column in columns], draw.choice([0, 0, 1])) for row in rows]
@@ -124,7 +124,7 @@ def _feed(draw: random.Random) -> list[dict]:
     times.append(_MONDAY.replace(year=1969))
     messages = [
         row | {"message_id": 7 * number, "recorded_at": draw.choice(times), "received_at": _MONDAY}
-        for number, row in enumerate(_with_fractions(_interviews(draw, 150, (48, 25, 9))))
+        for number, row in enumerate(_with_fractions(awkward_interviews(draw, 150, (48, 25, 9))))
     ]
     messages += draw.choices(messages, k=40) + [messages[0]] * 100
     draw.shuffle(messages)
@@ -148,11 +148,11 @@ def write_awkward_tables(folder: Path) -> None:
     """Small versions of all input tables, full of nulls, boundary codes, repeats, orphans and damaged lines."""
     draw = random.Random(11)
     lone = {"seqno": 999999999999999, "_state": 72, "survey_year": 2016}
-    write_table(folder, "interviews", [*_with_fractions(_interviews(draw, 500)), lone])
+    write_table(folder, "interviews", [*_with_fractions(awkward_interviews(draw, 500)), lone])
     for number, entity in enumerate(ENTITIES):
         only_here = {"seqno": 1, "_state": 70 + number}
         single_pair = {"seqno": 1, "_state": 9, **dict.fromkeys(entity.answers, 2)}
-        write_table(folder, entity.name, [*_interviews(draw, 200), only_here, single_pair])
+        write_table(folder, entity.name, [*awkward_interviews(draw, 200), only_here, single_pair])
     write_table(folder, "survey_csv_lines", _csv_lines(draw))
     write_table(folder, "interview_feed", _feed(draw))
     write_table(folder, "codebook", _codebook())

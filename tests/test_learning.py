@@ -1,5 +1,7 @@
 """Models against NumPy fits, held-out rows, and planted answers in made-up interviews."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,11 +15,19 @@ from tallyfield.plans.learning.regressions import poor_health_odds
 from tallyfield.plans.learning.segments import segment_health
 from tallyfield.sources.tables import read_distinct_interviews, read_table
 from tests.comparing import assert_same_rows, rows_of
-from tests.inputs import frame_of, read_pandas
+from tests.inputs import awkward_interviews, frame_of, read_pandas, write_table
 
 HEALTH_ANSWERS = ["genhlth", "physhlth", "menthlth"]
 
 
+@pytest.fixture(scope="module")
+def many_awkward_dir(tmp_path_factory) -> str:
+    """So few awkward interviews answer everything that a regression needs thousands to have a unique fit."""
+    folder = tmp_path_factory.mktemp("many_awkward")
+    write_table(folder, "interviews", [row | {"remark": None} for row in awkward_interviews(random.Random(4), 8_000)])
+    return str(folder)
+
+
 def labelled_interviews(data_dir: str) -> pd.DataFrame:
     rows = read_pandas(data_dir, "interviews").drop_duplicates()
     known = (rows.smoke100 == 2) | ((rows.smoke100 == 1) & rows.smokday2.isin([1, 2, 3]))
@@ -29,8 +39,10 @@ def with_real_days(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[rows.physhlth.isin(days) & rows.menthlth.isin(days)]
 
 
-def test_poor_health_odds_maximise_the_likelihood(spark, medium_dir):
-    rows = labelled_interviews(medium_dir).query(
+@pytest.mark.parametrize("tables", ["medium_dir", "many_awkward_dir"])
+def test_poor_health_odds_maximise_the_likelihood(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = labelled_interviews(data_dir).query(
         "1 <= genhlth <= 5 and 1 <= sex <= 2 and 1 <= hlthpln1 <= 2 "
         "and 18 <= age <= 99 and 1 <= educa <= 6 and 1 <= income2 <= 8"
     )
@@ -41,7 +53,7 @@ def test_poor_health_odds_maximise_the_likelihood(spark, medium_dir):
         chance = 1 / (1 + np.exp(-design @ fit))
         fit += np.linalg.solve((design.T * chance * (1 - chance)) @ design, design.T @ (poor - chance))
     expected = [(name, len(rows), coefficient, np.exp(coefficient)) for name, coefficient in zip(names, fit)]
-    assert_same_rows(queries.fit_poor_health_odds(spark, medium_dir), expected)
+    assert_same_rows(queries.fit_poor_health_odds(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("health", [[], [1], [1, 1, 1], [1, 1, 5, 5]])
@@ -51,7 +63,7 @@ def test_poor_health_odds_keep_their_rows_without_a_unique_fit(spark, health):
     assert [row[1] for row in rows_of(poor_health_odds(frame_of(spark, "interviews", rows)))] == [len(health)] * 7
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "many_awkward_dir"])
 def test_state_models_equal_least_squares_on_their_rows(spark, request, tables):
     data_dir, expected = request.getfixturevalue(tables), []
     used = with_real_days(labelled_interviews(data_dir).query("1 <= income2 <= 8"))
@@ -114,7 +126,7 @@ def test_income_is_predicted_with_next_to_nothing_to_learn_from(spark, incomes,
     assert set(fill_income(frame_of(spark, "demographic", rows)).toPandas().predicted_income2) == {predicted}
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "medium_dir"])
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_segments_are_tight_settled_and_repeatable(spark, request, setting, tables):
     data_dir = request.getfixturevalue(tables)
     rows = queries.cluster_health_profiles(spark, data_dir).toPandas()
@@ -188,7 +200,9 @@ def test_planted_clashes_are_ranked_first_with_their_reason(spark, small_dir):
     assert [(row.rank, row.seqno, row.clashes) for row in (first, second)] == [(1, 5_002, 2), (2, 5_000, 1)]
     assert (second.answer_a, second.answer_b, second.observed_rows) == ("pregnant 1", "sex 1", 2)
     assert second.expected_rows == pytest.approx(502 * 1_003 / 2_003)
-    assert second.implausibility == pytest.approx(np.log((second.expected_rows + 3) / (2 + 3)))
+    surprise = np.log((second.expected_rows + 3) / (2 + 3))
+    assert scores.where("seqno = 5000").first().implausibility == pytest.approx(surprise)
+    assert second.implausibility == round(surprise, 2)
     assert (third.implausibility, third.answer_a, scores.count()) == (0, None, 2_003)
 
 

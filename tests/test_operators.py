@@ -25,8 +25,9 @@ def test_salting_hot_respondents_changes_no_pair(spark, awkward_dir, monkeypatch
 
 
 def test_pairs_of_one_hot_respondent_are_spread_over_tasks(spark):
-    copies = spark.range(1_500).select(F.lit(48).alias("_state"), F.lit(1).alias("seqno"))
-    joined = join_respondents(copies.withColumn("a", F.lit(1)), copies.withColumn("b", F.lit(2)))
+    copies = spark.range(1_500).withColumns({"_state": F.lit(48), "seqno": F.lit(1)})
+    mostly_alike = F.when(F.col("id") < 100, F.col("id"))
+    joined = join_respondents(*(copies.withColumn(name, mostly_alike).drop("id") for name in "ab"))
     sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 1_500**2
     assert max(sizes) < sum(sizes) / 3
