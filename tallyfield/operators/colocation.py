@@ -14,8 +14,8 @@ from tallyfield.operators.shaping import union_all
 from tallyfield.schema import KEY
 
 ROWS_PER_PARTITION = 5_000_000
-_FEWEST_ROWS_PER_CORE = 100_000
-_FEWEST_PARTITIONS, _MOST_PARTITIONS = 8, 100_000
+_FEWEST_ROWS_PER_CORE = 25_000
+_FEWEST_PARTITIONS, _MOST_PARTITIONS = 2, 100_000
 _BINS = 1_024
 
 

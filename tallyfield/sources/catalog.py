@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,13 +33,13 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
     return spark.sql(source) if is_query(source) else spark.table(source)
 
 
-def _details(spark: SparkSession, table: str) -> dict[str, str]:
-    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+def _details(spark: SparkSession, subject: str) -> dict[str, str]:
+    return {detail: value for detail, value, *_ in spark.sql(f"DESCRIBE {subject}").collect()}
 
 
 def buckets_of(spark: SparkSession, table: str) -> int | None:
     """The number of buckets of a table that is bucketed by respondent, or None."""
-    details = _details(spark, table)
+    details = _details(spark, f"EXTENDED {table}")
     by_respondent = tuple(re.findall(r"\w+", details.get("Bucket Columns", ""))) == KEY
     return int(details["Num Buckets"]) if by_respondent else None
 
@@ -55,11 +56,14 @@ class Layer:
         self.folder = Folder(spark, folder).url()
         forgetful = lasting and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         self._definitions = Definitions(spark, name, folder) if forgetful else None
+        # Dropping a database deletes its own folder, so the tables lie beside that and not in it.
+        own = f"{self.folder}/_database"
         if not spark.catalog.databaseExists(name):
-            # Dropping a database deletes its own folder, so the tables lie beside that and not in it.
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{own}}", own=f"{self.folder}/_database")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{own}}", own=own)
             if self._definitions:
                 self._definitions.restore()
+        elif not own.endswith(unquote(urlparse(_details(spark, f"DATABASE {name}")["Location"]).path)):
+            raise ValueError(f"The database {name} belongs to another folder than {folder}; choose another name.")
 
     def qualified(self, table: str) -> str:
         """The name under which SQL finds a table or view of this layer."""
@@ -78,9 +82,9 @@ class Layer:
 
     def create(self, table: str, rows: DataFrame) -> DataFrame:
         """Store rows as a new table and read it back. Fails if the table exists."""
-        rows.write.saveAsTable(self.qualified(table), "parquet", "errorifexists", path=self._path(table))
-        self._remember(table)
-        return self.read(table)
+        if self.has(table):
+            raise FileExistsError(f"The table {self.qualified(table)} exists already.")
+        return self.replace(table, rows)
 
     def replace(self, table: str, rows: DataFrame, buckets: int | None = None) -> DataFrame:
         """Create or replace a table that can be rebuilt from upstream, and read it back.
@@ -103,7 +107,7 @@ class Layer:
         stop at any moment leaves either all old rows or all new ones.
         """
         name = self.qualified(table)
-        location = _details(self.spark, name)["Location"]
+        location = _details(self.spark, f"EXTENDED {name}")["Location"]
         idle = self._path(table) if location.endswith(".swap") else f"{self._path(table)}.swap"
         rows.to(self.read(table).schema).write.parquet(idle, mode="overwrite")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{idle}}", idle=idle)
@@ -112,7 +116,7 @@ class Layer:
         return self.read(table)
 
     def drop(self, table: str) -> None:
-        """Take a table out of the catalog, if it is there."""
+        """Take a table out of the catalog, if it is there. Its files stay until the name is used again."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
         if self._definitions:
             self._definitions.forget(table)

@@ -14,8 +14,8 @@ from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.sources.files import Folder
 from tallyfield.sources.tables import file_stream
 
-LINES_PER_PART = 250_000
-_STRETCH_BYTES = 128 * 1024 * 1024
+_FEWEST_LINES_PER_PART, _MOST_LINES_PER_PART = 10_000, 2_000_000
+_STRETCH_BYTES = 1024**3
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
@@ -37,12 +37,15 @@ def archived_headers(archive: DataFrame) -> DataFrame:
     return _first_lines(archive, ["survey_year", "file_name"], F.col("line_no")).drop("line_no")
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> "Deliveries":
+def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> "Deliveries":
     """Lay a table of numbered lines out as CSV files in a new delivery folder.
 
-    A long file is written as several parts, each with the header, so that no task writes more than one part's lines
-    of it.
+    A long file is written by several tasks, as parts that each begin with the header. By default the parts are
+    short enough to give every core a few.
     """
+    if lines_per_part is None:
+        even_share = archive.count() // (4 * archive.sparkSession.sparkContext.defaultParallelism)
+        lines_per_part = min(max(even_share, _FEWEST_LINES_PER_PART), _MOST_LINES_PER_PART)
     part = ["survey_year", "file_name", "part"]
     lines = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     in_file = Window.partitionBy("survey_year", "file_name").orderBy("part")

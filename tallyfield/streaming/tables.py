@@ -50,7 +50,7 @@ class MergedTable:
     """A table of respondents' rows into which batches are upserted, read through the view ``name``.
 
     ``merge`` is SQL that reduces ``{rows}`` to those that count, such as each respondent's newest. A batch writes only
-    its own changes to ``<name>_batches``, instead of rewriting the table.
+    its own changes to ``<name>_batches``, instead of rewriting the table. ``fold_every`` must never change.
     """
 
     def __init__(self, layer: Layer, name: str, schema: StructType, merge: str, fold_every: int = FOLD_EVERY):

@@ -11,10 +11,17 @@ from tallyfield.operators.codebook import Codebook
 from tallyfield.operators.joins import join_respondents
 from tallyfield.operators.least_squares import least_squares_by
 from tallyfield.operators.ranking import any_rows_per_group
+from tallyfield.operators.sizing import ROW_LIMIT_SETTING
+from tallyfield.plans.cleansing.queries import repair_implausible_measures
 from tallyfield.plans.cleansing.recoding import recode_answers
+from tallyfield.plans.estimation.queries import link_repeat_interviews
+from tallyfield.plans.exploration.queries import join_years_on_children
+from tallyfield.plans.ingest.queries import csv_schema_profile
+from tallyfield.plans.modelling.queries import upsert_health_from_feed
 from tallyfield.sources.tables import read_table
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.inputs import frame_of
+from tests.stated_results import STATED_RESULTS
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -80,3 +87,20 @@ def test_least_squares_fits_and_refuses_degenerate_groups(spark):
     coefficients, (residual,), *_ = np.linalg.lstsq(design, target)
     assert fits.pop("fine") == pytest.approx([*coefficients, 1 - residual / target.var() / len(target)])
     assert list(fits.values()) == [[None] * 4] * 4
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        csv_schema_profile,
+        upsert_health_from_feed,
+        repair_implausible_measures,
+        join_years_on_children,
+        link_repeat_interviews,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_results_hold_when_nothing_may_be_broadcast(spark, awkward_dir, setting, query):
+    setting(ROW_LIMIT_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATED_RESULTS[query])

@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +16,18 @@ from tests.inputs import frame_of, read_rows, write_table
 
 def test_create_refuses_an_existing_table(spark, warehouse):
     warehouse.modelled.create("numbers", spark.range(2))
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         warehouse.modelled.create("numbers", spark.range(3))
     assert warehouse.modelled.read("numbers").count() == 2
+    warehouse.modelled.drop("numbers")
+    assert warehouse.modelled.create("numbers", spark.range(3)).count() == 3
+
+
+def test_a_layer_name_belongs_to_one_folder(spark, tmp_path):
+    for _ in range(2):
+        Layer(spark, "claimed", str(tmp_path / "first 100% é"))
+    with pytest.raises(ValueError, match="claimed"):
+        Layer(spark, "claimed", str(tmp_path / "second"))
 
 
 @pytest.mark.parametrize("name", ["", "../elsewhere", "a.b", "two words"])
