@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyfield.functions import recodes
+
 # The lowest and highest code of each question that is a real answer.
 ANSWER_RANGES = {
     "age": (18, 99),
@@ -31,10 +33,17 @@ ANSWER_RANGES = {
 COUNT_QUESTIONS = ("children", "physhlth", "menthlth", "poorhlth")
 NONE_CODE = 88
 
+# Whether someone smokes follows from these two together.
+SMOKING_QUESTIONS = ("smoke100", "smokday2")
+
 PLAUSIBLE_POUNDS = (50, 700)
 PLAUSIBLE_INCHES = (36, 95)
 MANY_BAD_DAYS = 14
 
+# The body mass index is this factor times pounds over inches squared.
+IMPERIAL_INDEX_FACTOR = 703
+OBESE_INDEX = 30
+
 
 def valid(question: str) -> Column:
     """The answer as a number, with "none" as 0 and without special or unlisted codes."""
@@ -61,18 +70,31 @@ def smoking_status() -> Column:
 
 
 def is_smoker() -> Column:
+    """Whether someone smokes now, daily or at times."""
     return smoking_status() == "current"
 
 
 def has_poor_health() -> Column:
+    """Whether general health is at one of the two worst of its five levels."""
     return valid("genhlth") >= 4
 
 
-def has_many_bad_days(question: str) -> Column:
-    return valid(question) >= MANY_BAD_DAYS
+def bad_health_flags() -> dict[str, Column]:
+    """For each health question, whether its answer is bad: poor general health, or many bad days."""
+    return {"genhlth": has_poor_health(), **{days: valid(days) >= MANY_BAD_DAYS for days in ("physhlth", "menthlth")}}
+
+
+def body_mass_index() -> Column:
+    """The index of a plausible weight and a plausible height, each given in either unit."""
+    height = F.col("height3")
+    pounds, inches = recodes.pounds(F.col("weight2")), recodes.inches(height)
+    has_unit = recodes.is_imperial_height(height) | recodes.is_metric(height)
+    is_plausible = has_unit & pounds.between(*PLAUSIBLE_POUNDS) & inches.between(*PLAUSIBLE_INCHES)
+    return F.when(is_plausible, IMPERIAL_INDEX_FACTOR * pounds / (inches * inches))
 
 
 def is_uninsured() -> Column:
+    """Whether someone has no health plan."""
     return valid("hlthpln1") == 2
 
 

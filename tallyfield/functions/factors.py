@@ -30,8 +30,15 @@ class Factor(NamedTuple):
     level: Column
     size: int
 
+    def or_other(self) -> "Factor":
+        """The factor with one more level, which takes the rows that had none."""
+        return Factor(F.coalesce(self.level, F.lit(self.size)), self.size + 1)
+
 
 def one_of(value: Column, choices: Sequence) -> Factor:
+    """The place of a value among ``choices``."""
+    if not choices:
+        return Factor(F.lit(None).cast("int"), 0)
     position = F.array_position(F.lit(list(choices)), value).cast("int")
     return Factor(F.when(position > 0, position - 1), len(choices))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.operators.shaping import union_all
+from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.schema import KEY
 
 
@@ -46,14 +47,18 @@ def newest(frame: DataFrame, order: Sequence[str], key: Sequence[str] = KEY) ->
 
 
 def conflicting_copies(frame: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Keys with several different rows: their ``copies``, ``versions`` and ``differing_questions``."""
+    """Keys with several different rows: their ``copies``, ``versions`` and ``differing_questions``.
+
+    The keys alone show who has copies at all, so only the answers of those few respondents are compared.
+    """
 
     def differs(answer: str) -> Column:
         partly_blank = F.count(answer).between(1, F.count("*") - 1)
         return partly_blank | (F.min(answer) != F.max(answer))
 
     differing = [F.when(differs(answer), answer) for answer in sorted(_others(frame, key))]
-    versions = frame.groupBy(*frame.columns).count()
+    repeated = broadcast_if_small(frame.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+    versions = frame.join(repeated, list(key), "left_semi").groupBy(*frame.columns).count()
     return (
         versions.groupBy(*key)
         .agg(

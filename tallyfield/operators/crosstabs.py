@@ -1,57 +1,117 @@
-"""All two-way tables of many categorical columns in one pass.
+"""All two-way tables of many categorical answers in one pass.
 
-Exploding a row into its pairs of answers would multiply the data several hundred times. Each task multiplies
-indicator matrices instead, and only its table of counts is shuffled.
+Exploding a row into its pairs of answers would multiply the data several hundred times. Each task counts the pairs
+of its own rows with NumPy instead, and only its table of counts is shuffled.
+
+A row's answers lie in one array column, ``levels``, which reaches NumPy without a conversion.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, combinations_with_replacement, pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfield.functions.factors import Factor
+from tallyfield.functions.wide import compiled_in_pieces
+
 MISSING = -1
 
-# A block this small stays in the processor's cache, and its counts are exact in single precision.
-_BLOCK_ROWS = 1_024
+# Enough rows to make the cost of a NumPy call negligible, and few enough to need only some megabytes.
+_CHUNK_ROWS = 50_000
+# The table of counts of two bundles this large still fits the processor's cache.
+_MOST_COMBINATIONS = 200
+
+
+def levels_column(factors: Iterable[Factor]) -> Column:
+    """The array ``levels``: each factor's level, or ``MISSING``."""
+    levels = F.array(*[F.coalesce(factor.level, F.lit(MISSING)).cast("short") for factor in factors])
+    return compiled_in_pieces(levels.cast("array<short>")).alias("levels")
+
+
+class _Bundle(NamedTuple):
+    """Neighbouring factors that are counted as one, by the combination of their levels."""
+
+    factors: slice
+    levels: slice
+    shape: tuple[int, ...]
+
+    def combinations_of(self, levels: np.ndarray) -> np.ndarray:
+        return np.ravel_multi_index(levels[self.factors], self.shape, mode="wrap")
+
+    def indicators(self) -> np.ndarray:
+        """A row for each combination, with a 1 for each level in it. The last choice of a factor is ``MISSING``."""
+        choices = np.indices(self.shape).reshape(len(self.shape), -1)
+        return np.hstack([np.eye(size)[chosen, :-1] for size, chosen in zip(self.shape, choices)])
 
 
 class LevelSpace:
-    """Numbers the levels of several columns one after another. Each column holds 0 to size - 1, or ``MISSING``."""
+    """Numbers the levels of several factors one after another; ``spans`` says which numbers each factor has."""
 
-    def __init__(self, sizes: dict[str, int]):
-        self.columns = list(sizes)
-        ends = np.cumsum(list(sizes.values()), dtype=np.int64)
-        self.starts = ends - np.array(list(sizes.values()), dtype=np.int64)
-        self.spans = [slice(start, end) for start, end in zip(self.starts, ends)]
-        self.size = sum(sizes.values())
+    def __init__(self, factors: Mapping[str, Factor]):
+        sizes = [factor.size for factor in factors.values()]
+        bounds = [0, *accumulate(sizes)]
+        self.names = list(factors)
+        self.size = bounds[-1]
+        self.spans = [slice(start, end) for start, end in pairwise(bounds)]
+        self.starts = np.array(bounds[:-1], np.int16)[:, None]
 
-    def levels(self, batch: pd.DataFrame) -> np.ndarray:
-        return batch[self.columns].to_numpy(np.int64)
+        self._bundles, first = [], 0
+        choices = [size + 1 for size in sizes]
+        for end in range(1, len(sizes) + 1):
+            if end == len(sizes) or math.prod(choices[first : end + 1]) > _MOST_COMBINATIONS:
+                levels = slice(bounds[first], bounds[end])
+                self._bundles.append(_Bundle(slice(first, end), levels, tuple(choices[first:end])))
+                first = end
+
+    def levels(self, chunk: pa.Table) -> np.ndarray:
+        """The chunk's ``levels`` as a matrix with a line for each factor."""
+        flat = chunk["levels"].combine_chunks().flatten().to_numpy()
+        return np.ascontiguousarray(flat.reshape(len(chunk), len(self.names)).T)
 
     def crosstab(self, levels: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         """How many rows hold each pair of levels; the diagonal counts each level alone."""
-        places = np.where(levels == MISSING, self.size, levels + self.starts)
-        total = np.zeros((self.size + 1, self.size + 1))
-        for start in range(0, len(levels), _BLOCK_ROWS):
-            block = slice(start, start + _BLOCK_ROWS)
-            indicators = np.zeros((len(places[block]), self.size + 1), np.float32)
-            np.put_along_axis(indicators, places[block], 1, axis=1)
-            total += indicators.T @ (indicators if weights is None else indicators * np.float32(weights[block, None]))
-        return total[:-1, :-1]
+        table = np.zeros((self.size, self.size))
+        bundled = [(bundle.levels, bundle.combinations_of(levels), bundle.indicators()) for bundle in self._bundles]
+        for (span_a, found_a, in_a), (span_b, found_b, in_b) in combinations_with_replacement(bundled, 2):
+            counts = np.bincount(found_a * len(in_b) + found_b, weights, len(in_a) * len(in_b))
+            table[span_a, span_b] = in_a.T @ counts.reshape(len(in_a), len(in_b)) @ in_b
+            table[span_b, span_a] = table[span_a, span_b].T
+        return table
+
 
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's Arrow batches, gathered into chunks of a size that suits NumPy."""
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= _CHUNK_ROWS:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered)
 
-def sum_over_batches(frame: DataFrame, count: Callable[[pd.DataFrame], np.ndarray], shape: Sequence[int]) -> np.ndarray:
-    """The sum of ``count`` over all batches of a frame. What is collected is bounded by ``shape``."""
 
-    def partition_total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum(map(count, batches), np.zeros(shape)).ravel()
+def sum_over_chunks(frame: DataFrame, count: Callable[[pa.Table], np.ndarray], shape: Sequence[int]) -> np.ndarray:
+    """The sum of ``count`` over all chunks of a frame. What is collected is bounded by ``shape``."""
+
+    def partition_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(count, in_chunks(batches)), np.zeros(shape)).ravel()
         cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "amount": total[cells]})
+        yield pa.record_batch({"cell": cells, "amount": total[cells]})
 
-    parts = frame.mapInPandas(partition_total, "cell long, amount double")
+    parts = frame.mapInArrow(partition_total, "cell long, amount double")
     sums = parts.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
     result = np.zeros(shape)
     result.flat[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
     return result
+
+
+def count_pairs_of_levels(rows: DataFrame, space: LevelSpace) -> np.ndarray:
+    """``LevelSpace.crosstab`` over all rows of a frame."""
+    shape = (space.size, space.size)
+    return sum_over_chunks(rows.select("levels"), lambda chunk: space.crosstab(space.levels(chunk)), shape)

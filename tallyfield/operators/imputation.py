@@ -7,14 +7,14 @@ rows by its own Poisson bootstrap, so that the spread between imputations includ
 Every random number is a hash of the row's ``seed`` column. A retried task or another partitioning draws the same.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import ShortType, StructField, StructType
 
-from tallyfield.operators.crosstabs import MISSING, LevelSpace, sum_over_batches
+from tallyfield.operators.crosstabs import MISSING, LevelSpace, count_pairs_of_levels, in_chunks, sum_over_chunks
 
 _RIDGE = 5.0
 _SWEEPS = 3
@@ -23,22 +23,20 @@ _POISSON_STEPS = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
 
 def _uniform(seeds: np.ndarray, *purpose: int) -> np.ndarray:
     """A number in [0, 1) for each seed and purpose, by the SplitMix64 mixing function."""
-    mixed = seeds
-    for part in purpose:
-        mixed = mixed + np.uint64((part + 1) * 0x9E3779B97F4A7C15 % 2**64)
-        mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-        mixed = mixed ^ (mixed >> 31)
-    return (mixed >> 11) / 2**53
+    mixed = seeds + np.random.SeedSequence([len(purpose), *purpose]).generate_state(1, np.uint64)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return ((mixed ^ (mixed >> 31)) >> 11) / 2**53
 
 
 def _draw(scores: np.ndarray, uniform: np.ndarray) -> np.ndarray:
-    steps = np.cumsum(np.maximum(scores, 1e-9), axis=-1)
-    return (steps[..., :-1] <= uniform[:, None] * steps[..., -1:]).sum(axis=-1)
+    """A level for each uniform number, with chances in proportion to the positive scores in its column."""
+    steps = np.cumsum(np.maximum(scores, 1e-9), axis=0)
+    return (steps[:-1] <= uniform * steps[-1]).sum(axis=0)
 
 
-def _seeds(batch: pd.DataFrame) -> np.ndarray:
-    return batch["seed"].to_numpy(np.int64).view(np.uint64)
+def _seeds(chunk: pa.Table) -> np.ndarray:
+    return chunk["seed"].to_numpy().view(np.uint64)
 
 
 class _Equations:
@@ -46,64 +44,69 @@ class _Equations:
 
     def __init__(self, space: LevelSpace, number: int, crosstab: np.ndarray, conditional: bool):
         self.space, self.number = space, number
-        self.frequencies = [crosstab.diagonal()[span] for span in space.spans]
+        self.frequencies = [crosstab.diagonal()[span, None] for span in space.spans]
         self.effects = [self._regress(crosstab, span) for span in space.spans] if conditional else None
 
     def complete(self, levels: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        filled = levels.copy()
-        missing = levels == MISSING
+        """The levels with a draw in every gap."""
+        numbered, missing = levels + self.space.starts, levels == MISSING
         # A row's only gap has its final distribution after one sweep.
-        entangled = missing.sum(axis=1) > 1
-        gaps = {column: np.flatnonzero(gap) for column, gap in enumerate(missing.T) if gap.any()}
+        entangled = missing.sum(axis=0) > 1
+        gaps = {factor: np.flatnonzero(gap) for factor, gap in enumerate(missing) if gap.any()}
         for sweep in range(1 + (_SWEEPS if self.effects else 0)):
-            for column, rows in gaps.items():
+            for factor, rows in gaps.items():
                 rows = rows[entangled[rows]] if sweep > 1 else rows
-                scores = self.frequencies[column]
-                if sweep:
-                    scores = self.effects[column].take((filled[rows] + self.space.starts).T, axis=0).sum(axis=0)
-                filled[rows, column] = _draw(scores, _uniform(seeds[rows], self.number, sweep, column))
-        return filled
+                scores = self._scores(factor, numbered.take(rows, axis=1)) if sweep else self.frequencies[factor]
+                drawn = _draw(scores, _uniform(seeds[rows], self.number, sweep, factor))
+                numbered[factor, rows] = self.space.starts[factor] + drawn
+        return numbered - self.space.starts
+
+    def _scores(self, factor: int, numbered: np.ndarray) -> np.ndarray:
+        return sum(self.effects[factor].take(answers, axis=0) for answers in numbered).T.copy()
 
     def _regress(self, crosstab: np.ndarray, span: slice) -> np.ndarray:
         others = crosstab.copy()
         others[span, :] = 0
         targets = others[:, span].copy()
         others[:, span] = 0
-        return np.linalg.solve(others + _RIDGE * np.eye(self.space.size), targets)
+        return np.linalg.solve(others + _RIDGE * np.eye(self.space.size), targets).astype(np.float32)
 
 
 def _refit(rows: DataFrame, space: LevelSpace, models: Sequence[_Equations]) -> list[_Equations]:
-    def crosstabs(batch: pd.DataFrame) -> np.ndarray:
-        levels, seeds = space.levels(batch), _seeds(batch)
+    def crosstabs(chunk: pa.Table) -> np.ndarray:
+        levels, seeds = space.levels(chunk), _seeds(chunk)
         tables = []
         for model in models:
-            weights = np.searchsorted(_POISSON_STEPS, _uniform(seeds, model.number))
-            drawn = weights > 0
-            tables.append(space.crosstab(model.complete(levels[drawn], seeds[drawn]), weights[drawn]))
+            weights = np.searchsorted(_POISSON_STEPS, _uniform(seeds, model.number)).astype(float)
+            drawn = np.flatnonzero(weights)
+            tables.append(space.crosstab(model.complete(levels.take(drawn, axis=1), seeds[drawn]), weights[drawn]))
         return np.stack(tables)
 
-    totals = sum_over_batches(rows, crosstabs, (len(models), space.size, space.size))
+    totals = sum_over_chunks(rows.select("levels", "seed"), crosstabs, (len(models), space.size, space.size))
     return [_Equations(space, number, table, conditional=True) for number, table in enumerate(totals)]
 
 
-def impute(rows: DataFrame, space: LevelSpace, keep: Sequence[str], imputations: int, passes: int) -> DataFrame:
-    """Copies of the ``keep`` columns, numbered in ``imputation``: 0 is the input, and the others have no gaps.
+def impute(
+    rows: DataFrame, space: LevelSpace, keep: Sequence[str], wanted: Sequence[str], imputations: int, passes: int
+) -> DataFrame:
+    """Copies of the ``keep`` columns with the levels of the ``wanted`` factors, numbered in ``imputation``.
 
-    ``rows`` holds the columns of ``space`` and a BIGINT ``seed``. It is read ``passes + 2`` times, so it should be
-    stored. With a share f of an answer missing, about f ** passes of its relations is still unlearned at the end.
+    Copy 0 is the input, and the others have no gaps. ``rows`` holds the ``levels`` of ``space`` and a BIGINT ``seed``.
+    It is read ``passes + 2`` times, so it should be stored. With a share f of an answer missing, about f ** passes of
+    its relations is still unlearned at the end.
     """
-    given = sum_over_batches(rows, lambda batch: space.crosstab(space.levels(batch)), (space.size, space.size))
+    given = count_pairs_of_levels(rows, space)
     models = [_Equations(space, number, given, conditional=False) for number in range(imputations)]
     for _ in range(passes):
         models = _refit(rows, space, models)
 
-    def copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            levels, seeds = space.levels(batch), _seeds(batch)
-            versions = [levels, *(model.complete(levels, seeds) for model in models)]
-            for number, version in enumerate(versions):
-                drawn = {name: column for name, column in zip(space.columns, version.T) if name in keep}
-                yield batch[list(keep)].assign(**drawn, imputation=number)
+    def copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            levels, seeds = space.levels(chunk), _seeds(chunk)
+            kept = {name: chunk[name].combine_chunks() for name in keep}
+            for number, version in enumerate([levels, *(model.complete(levels, seeds) for model in models)]):
+                answers = {name: version[space.names.index(name)] for name in wanted}
+                yield pa.record_batch({**kept, **answers, "imputation": np.full(len(chunk), number, np.int16)})
 
-    schema = StructType([*rows.select(*keep).schema, StructField("imputation", IntegerType())])
-    return rows.mapInPandas(copies, schema)
+    added = [StructField(name, ShortType()) for name in (*wanted, "imputation")]
+    return rows.mapInArrow(copies, StructType([*rows.select(*keep).schema, *added]))

@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfield.functions.answers import has_many_bad_days, has_poor_health, valid
+from tallyfield.functions.answers import bad_health_flags, valid
 from tallyfield.functions.moments import comoment
 from tallyfield.operators.shaping import aggregate_rows, literal_rows, melt, union_all
 
@@ -14,13 +14,9 @@ RISK_FACTORS = ("smoke100", "smokday2", "usenow3", "seatbelt", "hlthpln1", "educ
 ORDERED_QUESTIONS = ("age", "educa", "income2", "genhlth", "children", "physhlth", "menthlth", "poorhlth")
 
 
-def _outcomes() -> dict[str, Column]:
-    return {"genhlth": has_poor_health(), **{days: has_many_bad_days(days) for days in ("physhlth", "menthlth")}}
-
-
 def factor_associations(interviews: DataFrame, factors: Sequence[str] = RISK_FACTORS) -> DataFrame:
     """Pearson's chi-square and Cramér's V of each factor with each of three two-class health outcomes."""
-    outcomes = _outcomes()
+    outcomes = bad_health_flags()
     flags = {f"bad_{name}": flag for name, flag in outcomes.items()}
     codes = melt(interviews.withColumns(flags), list(flags), {name: valid(name) for name in factors}, "factor", "code")
     counts = {name: {"rows": F.count(f"bad_{name}"), "bad": F.count_if(f"bad_{name}")} for name in outcomes}

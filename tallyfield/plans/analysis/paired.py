@@ -3,15 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.functions import answers, recodes
+from tallyfield.functions import answers
 from tallyfield.functions.answers import valid
 from tallyfield.operators.pairs import paired_means
 from tallyfield.schema import KEY
 
-# The body mass index is this factor times pounds over inches squared.
-IMPERIAL_INDEX_FACTOR = 703
-OBESE_INDEX = 30
-
 
 def care_access(care: DataFrame, health: DataFrame) -> DataFrame:
     """Four measures of access to care, for each state and level of general health."""
@@ -26,16 +22,11 @@ def care_access(care: DataFrame, health: DataFrame) -> DataFrame:
 
 def body_mass(demographic: DataFrame, tobacco: DataFrame) -> DataFrame:
     """Mean body mass index and share of obese people among each state's current, former and never smokers."""
-    height = F.col("height3")
-    pounds, inches = recodes.pounds(F.col("weight2")), recodes.inches(height)
-    measured = demographic.where(
-        (recodes.is_imperial_height(height) | recodes.is_metric(height))
-        & pounds.between(*answers.PLAUSIBLE_POUNDS)
-        & inches.between(*answers.PLAUSIBLE_INCHES)
-    )
-    index = IMPERIAL_INDEX_FACTOR * pounds / (inches * inches)
+    index = F.col("index")
+    measured = demographic.withColumn("index", answers.body_mass_index()).where(index.isNotNull())
     smokers = tobacco.withColumn("smoking", answers.smoking_status()).dropna(subset=["smoking"])
-    return paired_means(smokers, measured, ["smoking"], {"mean_index": index, "obese_share": index >= OBESE_INDEX})
+    means = {"mean_index": index, "obese_share": index >= answers.OBESE_INDEX}
+    return paired_means(smokers, measured, ["smoking"], means)
 
 
 def _yes_and_no(rows: DataFrame, flag: Column, yes: str, no: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.functions.answers import SMOKING_QUESTIONS
 from tallyfield.operators.colocation import distinct_for_pairing
-from tallyfield.plans.analysis import associations, indicators, paired
+from tallyfield.plans.analysis import associations, indicators, lifestyle, paired
 from tallyfield.plans.analysis.cube import health_cube
+from tallyfield.schema import HEALTH
 from tallyfield.sources.tables import read_distinct_interviews, read_table
 
 
@@ -14,42 +16,55 @@ def _distinct(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame
 
 def health_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each state's general, physical and mental health change over the survey years."""
-    return indicators.health_trend(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, *HEALTH.answers)
+    return indicators.health_trend(interviews)
 
 
 def smoking_prevalence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states ranked by their share of current smokers in each year, with standard errors."""
-    return indicators.smoking_prevalence(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, *SMOKING_QUESTIONS)
+    return indicators.smoking_prevalence(interviews)
 
 
 def state_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two states, whether their health, schooling and income means differ by more than chance."""
-    return indicators.state_differences(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, *indicators.COMPARED_MEASURES)
+    return indicators.state_differences(interviews)
 
 
 def prevention_state_versus_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's HIV testing, flu vaccination and seat belt use against the rest of the country, by year."""
-    return indicators.state_versus_rest(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, *indicators.PREVENTION_QUESTIONS)
+    return indicators.state_versus_rest(interviews)
 
 
 def frequent_attempts_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether respondents who took five or more attempts differ from the others in age, health and smoking."""
-    return indicators.compare_by_attempts(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, "nattmpts", "age", "genhlth", "smoke100")
+    return indicators.compare_by_attempts(interviews)
 
 
 def health_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poor health and lack of insurance by state, year, sex and schooling, with every subtotal."""
-    return health_cube(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, "sex", "educa", "genhlth", "hlthpln1")
+    return health_cube(interviews)
 
 
 def risk_factor_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly seven behaviours and social factors are associated with three health outcomes."""
-    return associations.factor_associations(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, *associations.RISK_FACTORS, *HEALTH.answers)
+    return associations.factor_associations(interviews)
 
 
 def answer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among eight ordered health and social answers in every survey year."""
-    return associations.correlations_by_year(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, *associations.ORDERED_QUESTIONS)
+    return associations.correlations_by_year(interviews)
+
+
+def lifestyle_risks_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many times as often people with each of four habits are in bad health, year by year, with intervals."""
+    return lifestyle.risk_ratios_by_year(read_distinct_interviews(spark, data_dir, *lifestyle.QUESTIONS))
 
 
 def care_access_by_general_health(spark: SparkSession, data_dir: str) -> DataFrame:

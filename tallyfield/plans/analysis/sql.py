@@ -6,6 +6,8 @@ from tallyfield.plans.sql import INTERVIEWS_ONCE, IS_SMOKER, POUNDS, counted, ea
 
 _ONCE = f"once AS (SELECT * REPLACE (_state::BIGINT AS _state) FROM {INTERVIEWS_ONCE})"
 _POOR_HEALTH_SHARE = share("genhlth IN (4, 5)", "genhlth BETWEEN 1 AND 5")
+_INCHES = """CASE WHEN height3 BETWEEN 200 AND 711 THEN height3::BIGINT // 100 * 12 + height3 % 100
+                  WHEN height3 BETWEEN 9001 AND 9998 THEN (height3::BIGINT - 9000) * 100 // 254 END"""
 
 _ORDERED = {
     "age": within("age", 18, 99),
@@ -128,6 +130,32 @@ ANSWER_CORRELATIONS = f"""
     " UNION ALL ",
 )
 
+LIFESTYLE_RISKS = f"""
+    WITH {_ONCE},
+    measured AS (
+        SELECT *, {_INCHES} AS inches,
+               CASE WHEN weight2 BETWEEN 9001 AND 9998 THEN floor((weight2 - 9000) * 2.2) ELSE weight2 END AS pounds
+        FROM once),
+    habits AS (
+        SELECT *, unnest(['smoking', 'smokeless_tobacco', 'not_always_belted', 'obesity']) AS habit,
+               unnest([{IS_SMOKER}, {within("usenow3", 1, 3)} < 3, {within("seatbelt", 1, 5)} <> 1,
+                       703 * {within("pounds", 50, 700)} >= 30 * {within("inches", 36, 95)} ** 2]) AS exposed
+        FROM measured),
+    cases AS (
+        SELECT survey_year, habit, exposed, unnest(['genhlth', 'physhlth', 'menthlth']) AS outcome,
+               unnest([{_ORDERED["genhlth"]} > 3, {counted("physhlth")} > 13, {counted("menthlth")} > 13]) AS bad
+        FROM habits),
+    counts AS (
+        SELECT survey_year, habit, outcome, count(*) FILTER (exposed) AS n1, count(*) FILTER (NOT exposed) AS n0,
+               count(*) FILTER (exposed AND bad) AS a, count(*) FILTER (NOT exposed AND bad) AS c,
+               CASE WHEN a > 0 AND c > 0 THEN sqrt((1 / a - 1 / n1) + (1 / c - 1 / n0)) END AS log_error
+        FROM cases WHERE exposed IS NOT NULL AND bad IS NOT NULL GROUP BY survey_year, habit, outcome)
+    SELECT survey_year, habit, outcome, n1 AS exposed_rows, n0 AS other_rows, a / nullif(n1, 0) AS exposed_risk,
+           c / nullif(n0, 0) AS other_risk, exposed_risk / nullif(other_risk, 0) AS risk_ratio,
+           risk_ratio * exp(-1.96 * log_error) AS ci_low, risk_ratio * exp(1.96 * log_error) AS ci_high
+    FROM counts
+"""
+
 CARE_ACCESS = f"""
     SELECT _state, genhlth, count(*) AS pair_count, {share("hlthpln1 = 2", "hlthpln1 = 1")} AS uninsured_share,
            {share("persdoc2 = 3", "persdoc2 IN (1, 2)")} AS no_doctor_share,
@@ -139,9 +167,7 @@ CARE_ACCESS = f"""
 BODY_MASS = f"""
     SELECT _state, smoking, count(*) AS pair_count, avg(703 * pounds / (inches * inches)) AS mean_index,
            {share("703 * pounds >= 30 * inches * inches", "true")} AS obese_share
-    FROM (SELECT _state, {POUNDS} AS pounds,
-                 CASE WHEN height3 BETWEEN 200 AND 711 THEN height3 // 100 * 12 + height3 % 100
-                      WHEN height3 BETWEEN 9001 AND 9998 THEN (height3 - 9000) * 100 // 254 END AS inches,
+    FROM (SELECT _state, {POUNDS} AS pounds, {_INCHES} AS inches,
                  CASE WHEN smoke100 = 2 THEN 'never' WHEN {IS_SMOKER} THEN 'current'
                       WHEN NOT {IS_SMOKER} THEN 'former' END AS smoking
           FROM {_pairs("demographic", "tobacco_use")})

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.functions.answers import SMOKING_QUESTIONS
 from tallyfield.plans.estimation import like_for_like, profiles
 from tallyfield.plans.estimation.bootstrap import smoking_intervals
 from tallyfield.plans.estimation.linking import link_cases
@@ -60,7 +61,8 @@ def raked_poor_health_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_adjusted_smoking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's yearly share of smokers, as found and as if it had the nationwide mix of ages."""
-    return like_for_like.age_adjusted_smoking_rates(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, "age", *SMOKING_QUESTIONS)
+    return like_for_like.age_adjusted_smoking_rates(interviews)
 
 
 def trim_weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

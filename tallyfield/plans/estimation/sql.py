@@ -1,7 +1,13 @@
-"""What the estimation queries with an exact result return, in DuckDB SQL."""
+"""What the estimation queries return or approximate, in DuckDB SQL."""
 
 from tallyfield.plans.sql import INTERVIEWS_ONCE, IS_SMOKER, POUNDS, each
 
+EXACT_KEY_COUNTS = """
+    SELECT survey_year, _state::BIGINT AS _state, count(*) AS row_count, count(DISTINCT seqno) AS interview_numbers,
+           count(DISTINCT _psu) AS sample_units, count(DISTINCT (_state, seqno)) AS respondents
+    FROM interviews GROUP BY CUBE (survey_year, interviews._state)
+"""
+
 BODY_PERCENTILES = f"""
     WITH measures AS (
         SELECT _state, 'pounds' AS measure, {POUNDS} AS v FROM demographic

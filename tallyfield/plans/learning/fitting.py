@@ -24,8 +24,7 @@ def learned_factor(frame: DataFrame, column: str) -> Factor:
     """A level for each of a column's most frequent values, and a last one that all other values share."""
     counts = frame.dropna(subset=[column]).groupBy(column).count()
     frequent = sorted(value for value, _ in counts.orderBy(F.desc("count"), column).take(MOST_LEARNED_LEVELS))
-    level = one_of(F.col(column), frequent).level if frequent else F.lit(None)
-    return Factor(F.coalesce(level, F.lit(len(frequent))), len(frequent) + 1)
+    return one_of(F.col(column), frequent).or_other()
 
 
 def weighted_cells(rows: DataFrame, inputs: Mapping[str, Column], target: Column) -> DataFrame:
@@ -51,7 +50,7 @@ def additive_score(rows: DataFrame, factors: Mapping[str, Factor], target: Colum
 
     The sum is a plain expression, so scoring needs neither the model nor a join. It is null if nothing was learned.
     """
-    levels = {name: F.coalesce(factor.level, F.lit(factor.size)) for name, factor in factors.items()}
+    levels = {name: factor.or_other().level for name, factor in factors.items()}
     cells = weighted_cells(rows, levels, target)
     if cells.isEmpty():
         return F.lit(None).cast("double")

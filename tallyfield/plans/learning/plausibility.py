@@ -4,20 +4,19 @@ Two answers clash if they occur together far less often than their frequencies w
 ``implausibility`` is the sum, over its clashing pairs, of the logarithm of expected over observed rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfield.functions.factors import BAND_STARTS, factor_of, one_of
-from tallyfield.functions.wide import compiled_in_pieces
-from tallyfield.operators.codebook import Codebook, bad_questions
-from tallyfield.operators.crosstabs import MISSING, LevelSpace, sum_over_batches
-from tallyfield.operators.ranking import first_rows_per_group
-from tallyfield.operators.shaping import melt, where_afterwards
+from tallyfield.functions.factors import BAND_STARTS, Factor, factor_of, one_of
+from tallyfield.operators.codebook import REAL_KINDS, Codebook
+from tallyfield.operators.crosstabs import MISSING, LevelSpace, count_pairs_of_levels, in_chunks, levels_column
+from tallyfield.operators.repeats import select_distinct_rows
+from tallyfield.operators.shaping import as_integers
 from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.operators.summaries import histogram
 from tallyfield.shared import checkpoint
@@ -35,83 +34,74 @@ _SCORES = (
 )
 
 
-def _band_names(question: str) -> list[str]:
-    starts = BAND_STARTS[question]
-    middle = [f"{start}-{end - 1}" if end - start > 1 else str(start) for start, end in pairwise(starts)]
-    return [f"under {starts[0]}", *middle, f"{starts[-1]} or more"]
+def _level_names(question: str, codes: list[int]) -> list[str]:
+    labels = [*codes, "higher code"]
+    if starts := BAND_STARTS.get(question):
+        middle = [f"{start}-{end - 1}" if end - start > 1 else start for start, end in pairwise(starts)]
+        labels = [f"under {starts[0]}", *middle, f"{starts[-1]} or more"]
+    return [f"{question} {label}" for label in labels]
 
 
-def _real_answers(interviews: DataFrame, codebook: Codebook, questions: list[str]) -> DataFrame:
-    """The interviews without an unlisted code, with unknown and refused as null and wide ranges in bands."""
-    labelled, kinds = codebook.kinds(interviews, questions)
-
-    def answer(question: str) -> Column:
-        value = factor_of(question).level if question in BAND_STARTS else F.col(question)
-        is_real = (kinds[question] == "answer") | (kinds[question] == "none")
-        return F.when(is_real, value.cast("long")).alias(question)
-
-    answers = labelled.select(*_IDENTITY, *map(answer, questions), bad_questions(kinds))
-    return where_afterwards(answers, F.col("bad_questions") == "").drop("bad_questions")
-
-
-def _frequent_codes(answers: DataFrame, questions: list[str]) -> dict[str, list[int]]:
-    if not questions:
-        return {}
-    codes = melt(answers, [], {question: F.col(question) for question in questions}, "question", "code").dropna()
-    counts = codes.groupBy("question", "code").agg((-F.count("*")).alias("rarity"))
-    frequent = first_rows_per_group(counts, ["question"], ["rarity", "code"], _MOST_CODES)
-    return dict(sorted(frequent.groupBy("question").agg(F.sort_array(F.collect_list("code"))).collect()))
+def _real_answer(question: str, kind: Column, codes: list[int]) -> Factor:
+    """A level for each code, or for each band of a wide range. Unknown and refused answers have none."""
+    factor = factor_of(question) if question in BAND_STARTS else one_of(F.col(question), codes).or_other()
+    return Factor(F.when(kind.isin(*REAL_KINDS), factor.level), factor.size)
 
 
 class _Clashes:
     """What was learned: how surprising each pair of levels is, 0 for a pair that does not clash."""
 
     def __init__(self, space: LevelSpace, names: list[str], observed: np.ndarray, rows: int):
-        self.space, self.names, self.observed = space, np.array(names, object), observed
+        self.space, self.names, self.observed = space, pa.array(names, pa.string()), observed.astype(np.int64)
         self.expected = np.outer(observed.diagonal(), observed.diagonal()) / max(rows, 1)
         ratio = (self.expected + _SMOOTHING_ROWS) / (observed + _SMOOTHING_ROWS)
         self.surprise = np.where(ratio >= CLASH_RATIO, np.log(ratio), 0.0)
-        every_two = combinations(range(len(space.columns)), 2)
-        self.suspects = [(a, b) for a, b in every_two if self.surprise[space.spans[a], space.spans[b]].any()]
-
-    def score(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            levels = self.space.levels(batch)
-            given, levels = (levels != MISSING).T, (levels + self.space.starts).T
-            total, worst, count = np.zeros(len(batch)), np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-            worst_pair = np.zeros((2, len(batch)), np.int64)
-            for a, b in self.suspects:
-                surprise = self.surprise[levels[a], levels[b]] * (given[a] & given[b])
-                worst_pair = np.where(surprise > worst, levels[[a, b]], worst_pair)
-                total, worst, count = total + surprise, np.maximum(worst, surprise), count + (surprise > 0)
-            first, second = worst_pair[:, count > 0]
-            reasons = {
-                "answer_a": self.names[first],
-                "answer_b": self.names[second],
-                "expected_rows": self.expected[first, second],
-                "observed_rows": self.observed[first, second],
-            }
-            scores = batch[_IDENTITY].assign(implausibility=total, clashes=count)
-            yield scores.join(pd.DataFrame(reasons, index=batch.index[count > 0]))
+
+    def score(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            total, worst, count = np.zeros(len(chunk)), np.zeros(len(chunk)), np.zeros(len(chunk), np.int64)
+            worst_pair = np.zeros(len(chunk), np.int64)
+            for rows, pair in self._clashing_pairs(self.space.levels(chunk)):
+                surprise = self.surprise.take(pair)
+                worst_pair[rows] = np.where(surprise > worst[rows], pair, worst_pair[rows])
+                worst[rows] = np.maximum(worst[rows], surprise)
+                total[rows] += surprise
+                count[rows] += 1
+            identity = {name: chunk[name].combine_chunks() for name in _IDENTITY}
+            reasons = self._reasons(worst_pair, none=count == 0)
+            yield pa.record_batch({**identity, "implausibility": total, "clashes": count, **reasons})
+
+    def _clashing_pairs(self, levels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every two questions: the rows in which they clash, and the places of those pairs in ``surprise``."""
+        for (answers_a, span_a), (answers_b, span_b) in combinations(zip(levels, self.space.spans), 2):
+            clashes = self.surprise[span_a, span_b] > 0
+            if clashes.any():
+                rows = np.flatnonzero(clashes[answers_a, answers_b] & (answers_a != MISSING) & (answers_b != MISSING))
+                pair = (answers_a[rows] + span_a.start, answers_b[rows] + span_b.start)
+                yield rows, np.ravel_multi_index(pair, self.surprise.shape)
+
+    def _reasons(self, pair: np.ndarray, none: np.ndarray) -> dict[str, pa.Array]:
+        first, second = np.divmod(pair, max(self.space.size, 1))
+        return {
+            "answer_a": self.names.take(pa.array(first, mask=none)),
+            "answer_b": self.names.take(pa.array(second, mask=none)),
+            "expected_rows": pa.array(self.expected.ravel()).take(pa.array(pair, mask=none)),
+            "observed_rows": pa.array(self.observed.ravel()).take(pa.array(pair, mask=none)),
+        }
 
 
 def score_interviews(interviews: DataFrame, codebook: Codebook) -> DataFrame:
-    """Score every interview that the codebook allows, naming its worst pair of answers and that pair's counts."""
+    """Score every distinct interview that the codebook allows, naming its worst pair of answers with its counts."""
     questions = [question for question in codebook.questions_in(interviews) if question not in _IDENTITY]
-    answers = checkpoint(_real_answers(interviews, codebook, questions))
-
-    levels, sizes, names = {}, {}, []
-    for question, codes in _frequent_codes(answers, questions).items():
-        level = F.coalesce(one_of(F.col(question), codes).level, F.lit(len(codes)))
-        levels[question] = compiled_in_pieces(F.when(F.col(question).isNull(), MISSING).otherwise(level).cast("byte"))
-        sizes[question] = len(codes) + 1
-        labels = [_band_names(question)[code] for code in codes] if question in BAND_STARTS else codes
-        names += [f"{question} {label}" for label in [*labels, "rare code"]]
-    space, rows = LevelSpace(sizes), answers.withColumns(levels)
-
-    observed = sum_over_batches(rows, lambda batch: space.crosstab(space.levels(batch)), (space.size, space.size))
-    clashes = _Clashes(space, names, observed, answers.count())
-    return rows.mapInPandas(lambda batches: clashes.score(batches), _SCORES)
+    codes = codebook.lowest_real_codes(questions, _MOST_CODES)
+    labelled, kinds = codebook.kinds(codebook.screen(interviews).valid, questions)
+    factors = {question: _real_answer(question, kinds[question], codes[question]) for question in questions}
+    rows = checkpoint(as_integers(select_distinct_rows(labelled, *_IDENTITY, levels_column(factors.values()))))
+
+    space = LevelSpace(factors)
+    names = [name for question in questions for name in _level_names(question, codes[question])]
+    clashes = _Clashes(space, names, count_pairs_of_levels(rows, space), rows.count())
+    return rows.mapInArrow(lambda batches: clashes.score(batches), _SCORES)
 
 
 def ranked(scores: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyfield.functions.factors import SMOKING_LEVELS, factor_of
 from tallyfield.functions.moments import Z_95
-from tallyfield.functions.wide import compiled_in_pieces
-from tallyfield.operators.crosstabs import MISSING, LevelSpace
+from tallyfield.operators.crosstabs import MISSING, LevelSpace, levels_column
 from tallyfield.operators.imputation import impute
-from tallyfield.operators.shaping import aggregate_rows
+from tallyfield.operators.repeats import FINGERPRINT, with_fingerprint
+from tallyfield.operators.shaping import aggregate_rows, as_integers
 from tallyfield.plans.learning.fitting import learned_factor
 from tallyfield.plans.modelling.entities import mend_renames
 from tallyfield.shared import checkpoint
@@ -62,20 +62,17 @@ def imputed_state_estimates(interviews: DataFrame, imputations: int = 5, passes:
 
     ``observed_share`` uses the given answers alone. ``standard_error`` and the 95% interval of ``pooled_share``
     include the spread between imputations, whose part of the variance is ``nonresponse_variance_share``.
+    Interviews that are equal in every column count once.
     """
     if imputations < 2:
         raise ValueError("The spread between imputations needs at least two of them.")
-    factors = {question: factor_of(question) for question in IMPUTED_QUESTIONS}
-    answers = [F.coalesce(factor.level, F.lit(MISSING)).cast("byte").alias(name) for name, factor in factors.items()]
-    seeded = interviews.withColumn("seed", compiled_in_pieces(F.xxhash64(F.lit(seed), *interviews.columns)))
-    rows = checkpoint(mend_renames(seeded).select("_state", "survey_year", "seed", *answers))
+    factors = {column: learned_factor(interviews, column) for column in ("_state", "survey_year")}
+    factors |= {question: factor_of(question) for question in IMPUTED_QUESTIONS}
+    answers = mend_renames(with_fingerprint(interviews)).select("_state", *FINGERPRINT, levels_column(factors.values()))
+    rows = checkpoint(as_integers(answers.distinct().select("_state", "levels", F.col(FINGERPRINT[0]).alias("seed"))))
 
-    settings = {"state_level": learned_factor(rows, "_state"), "year_level": learned_factor(rows, "survey_year")}
-    space = LevelSpace({name: factor.size for name, factor in {**settings, **factors}.items()})
-    rows = rows.withColumns({name: factor.level for name, factor in settings.items()})
     measured = list(dict.fromkeys(question for question, _ in MEASURES.values()))
-    copies = impute(rows, space, ["_state", *measured], imputations, passes)
-
+    copies = impute(rows, LevelSpace(factors), ["_state"], measured, imputations, passes)
     counts = {
         measure: {"yes": F.count_if(F.col(question).isin(*levels)), "rows": F.count_if(F.col(question) != MISSING)}
         for measure, (question, levels) in MEASURES.items()

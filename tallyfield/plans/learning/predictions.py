@@ -25,18 +25,18 @@ def score_smokers(interviews: DataFrame, last_training_year: int = 2013) -> Data
 
 
 def fill_income(demographic: DataFrame, withhold_every: int = 5) -> DataFrame:
-    """Predict each row's income bracket from its state and other answers, and use that where none is known.
+    """Predict each distinct row's income bracket from its state and other answers, and use that where none is known.
 
     Respondents whose number is a multiple of ``withhold_every`` are ``withheld`` from training but still scored, so
     their known brackets show how good the predictions are.
     """
     known, withheld = valid("income2"), F.col("seqno") % withhold_every == 0
-    training = demographic.where(~withheld)
     factors = {question: factor_of(question) for question in DEMOGRAPHIC.answers if question != "income2"}
-    score = additive_score(training, {"_state": learned_factor(training, "_state"), **factors}, known, "gaussian")
+    states, rows = learned_factor(demographic, "_state"), demographic.distinct()
+    score = additive_score(rows.where(~withheld), {"_state": states, **factors}, known, "gaussian")
     lowest, highest = ANSWER_RANGES["income2"]
     bracket = to_integer(F.coalesce(score, F.lit((lowest + highest) / 2)))
-    return demographic.select(
+    return rows.select(
         *("seqno", "_state", "income2"),
         withheld.alias("withheld"),
         known.isNull().alias("imputed"),

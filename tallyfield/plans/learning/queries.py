@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.functions.answers import SMOKING_QUESTIONS
 from tallyfield.operators.codebook import Codebook
 from tallyfield.plans.learning import plausibility, predictions, regressions
 from tallyfield.plans.learning.pooled_estimates import imputed_state_estimates
@@ -11,22 +12,25 @@ from tallyfield.sources.tables import read_distinct_interviews, read_table
 
 def fit_poor_health_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How smoking, insurance and social factors each bear on the odds of poor health, the others held equal."""
-    return regressions.poor_health_odds(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, *regressions.POOR_HEALTH_QUESTIONS)
+    return regressions.poor_health_odds(interviews)
 
 
 def fit_mental_days_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model per state of bad mental health days from smoking, income and bad physical health days."""
-    return regressions.mental_days_by_state(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, *regressions.MENTAL_DAYS_QUESTIONS)
+    return regressions.mental_days_by_state(interviews)
 
 
 def predict_current_smoker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each respondent after 2013 smokes, learned from the years up to then."""
-    return predictions.score_smokers(read_distinct_interviews(spark, data_dir))
+    interviews = read_distinct_interviews(spark, data_dir, *predictions.SMOKER_INPUTS, *SMOKING_QUESTIONS)
+    return predictions.score_smokers(interviews)
 
 
 def impute_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned income brackets in place of blank, unknown and refused ones, with a fifth withheld to check them."""
-    return predictions.fill_income(read_table(spark, data_dir, "demographic").distinct())
+    return predictions.fill_income(read_table(spark, data_dir, "demographic"))
 
 
 def cluster_health_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +40,10 @@ def cluster_health_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiply_imputed_state_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's health and smoking shares, with errors that reflect how many answers had to be imputed."""
-    return imputed_state_estimates(read_distinct_interviews(spark, data_dir))
+    return imputed_state_estimates(read_table(spark, data_dir, "interviews"))
 
 
 def score_implausible_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """All interviews with allowed answers, ranked by how badly those go together, with the worst pair of each."""
     codebook = Codebook(read_table(spark, data_dir, "codebook"))
-    return plausibility.ranked(plausibility.score_interviews(read_distinct_interviews(spark, data_dir), codebook))
+    return plausibility.ranked(plausibility.score_interviews(read_table(spark, data_dir, "interviews"), codebook))

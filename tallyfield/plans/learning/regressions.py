@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.functions.answers import has_poor_health, is_smoker, is_uninsured, valid
+from tallyfield.functions.answers import SMOKING_QUESTIONS, has_poor_health, is_smoker, is_uninsured, valid
 from tallyfield.operators.least_squares import least_squares_by
 from tallyfield.operators.shaping import aggregate_rows
 from tallyfield.plans.learning.fitting import fit_cells, weighted_cells
 
 FEWEST_ROWS_PER_STATE = 30
 
+# The answers that each model reads.
+POOR_HEALTH_QUESTIONS = ("genhlth", "sex", "hlthpln1", "age", "educa", "income2", *SMOKING_QUESTIONS)
+MENTAL_DAYS_QUESTIONS = ("menthlth", "income2", "physhlth", *SMOKING_QUESTIONS)
+
 
 def poor_health_odds(interviews: DataFrame) -> DataFrame:
     """The maximum-likelihood logistic regression of poor health: log odds and odds ratio of each term."""

@@ -10,6 +10,7 @@ from tallyfield.plans.modelling.entities import (
     stack_entities,
     store_united_years,
 )
+from tallyfield.plans.modelling.key_repair import repair_keys
 from tallyfield.schema import ANSWER_ENTITIES, ENTITIES, HEALTH, MODELLED_STATES, MODELLED_YEARS
 from tallyfield.session import side_by_side
 from tallyfield.sources.catalog import Warehouse
@@ -47,6 +48,11 @@ def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_complete_copy(read_table(spark, data_dir, "demographic"))
 
 
+def repair_entity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the entities with one row per respondent and orphans set aside, and account for every input row."""
+    return repair_keys(Warehouse.fresh(spark).modelled, read_entities(spark, data_dir, ANSWER_ENTITIES))
+
+
 def respondent_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one analysis row per respondent of any entity, with the answers on which their copies agree."""
     tables = read_entities(spark, data_dir, ANSWER_ENTITIES)

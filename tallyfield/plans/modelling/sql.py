@@ -49,6 +49,17 @@ MOST_COMPLETE_COPIES = f"""
     ) = 1
 """
 
+KEY_REPAIR_ACCOUNT = each(
+    """SELECT '{0.name}' AS entity, t._state, count(*) AS rows_before,
+              count(*) - count(DISTINCT t.seqno) AS surplus_copies,
+              count(DISTINCT t.seqno) - count(DISTINCT p.seqno) AS orphans, count(DISTINCT p.seqno) AS rows_after
+       FROM {0.name} t
+       LEFT JOIN (SELECT DISTINCT _state, seqno FROM demographic) p ON p._state = t._state AND p.seqno = t.seqno
+       GROUP BY t._state""",
+    ANSWER_ENTITIES,
+    " UNION ALL ",
+)
+
 WIDE_RESPONDENTS = f"""
     SELECT seqno, _state, {each("CASE WHEN count(DISTINCT t.{0}) = 1 THEN max(t.{0}) END AS {0}", ENTITY_ANSWERS)},
            count(DISTINCT entity) AS entity_count,

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.operators.codebook import Codebook
 from tallyfield.operators.copies import conflicting_copies
-from tallyfield.operators.shaping import as_integers, stack
+from tallyfield.operators.shaping import as_integers
+from tallyfield.plans.modelling.entities import stack_entities, unite_years
 from tallyfield.plans.quality import answers, keys
 from tallyfield.schema import ANSWER_ENTITIES, ENTITIES
+from tallyfield.session import side_by_side
 from tallyfield.sources.catalog import Warehouse
 from tallyfield.sources.tables import read_distinct_interviews, read_entities, read_table
 
@@ -50,7 +52,7 @@ def null_key_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents whose copies disagree, and on what. Removing exact repeats cannot repair these."""
     tables = read_entities(spark, data_dir, ANSWER_ENTITIES)
-    return stack({entity.name: conflicting_copies(table) for entity, table in tables.items()}, "entity")
+    return stack_entities(side_by_side(spark, lambda entity: conflicting_copies(tables[entity]), tables))
 
 
 def codebook_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,11 @@ def item_nonresponse_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.nonresponse_rates(read_table(spark, data_dir, "interviews"), _codebook(spark, data_dir))
 
 
+def blank_sections_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many interviews of each year and state left whole sections blank, which cleansing would count as zeros."""
+    return answers.blank_sections(unite_years(read_table(spark, data_dir, "interviews")))
+
+
 def answer_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each question's answers moved from the year before, which shows renamed and recoded columns."""
     return answers.drift_between_years(answer_frequency_tables(spark, data_dir))

@@ -1,5 +1,6 @@
 """What the quality checks return, in DuckDB SQL."""
 
+from tallyfield.plans.modelling.sql import UNITED_YEARS
 from tallyfield.plans.sql import INTERVIEWS_ONCE, each
 from tallyfield.schema import ANSWER_ENTITIES, CARE, ENTITIES, HEALTH, STAGED_ANSWERS, TOBACCO
 
@@ -108,6 +109,16 @@ NONRESPONSE_RATES = f"""
     FROM {_ANSWERS} GROUP BY 1, 2, 3
 """
 
+_BLANK_SECTION_NAMES = ", ".join(
+    f"CASE WHEN {each('{0} IS NULL', entity.answers, ' AND ')} THEN '{entity.name}' END" for entity in ANSWER_ENTITIES
+)
+
+BLANK_SECTIONS = f"""
+    SELECT survey_year, _state, concat_ws(',', {_BLANK_SECTION_NAMES}) AS blank_sections, count(*) AS row_count,
+           count(*) / sum(count(*)) OVER (PARTITION BY survey_year, _state) AS row_share
+    FROM ({UNITED_YEARS}) GROUP BY 1, 2, 3
+"""
+
 ANSWER_DRIFT = f"""
     WITH shares AS (SELECT * REPLACE (coalesce(entry_id, -1) AS entry_id) FROM ({ANSWER_FREQUENCIES})),
     changes AS (

@@ -1,4 +1,7 @@
-"""Audit snapshots: the rows of a run as text, one JSON object per line."""
+"""Audit snapshots: the rows of a run as text, one comma-separated line each, in the order of the entity's columns.
+
+Snapshots are the largest thing that a run writes, and they are kept. Names on every line would triple them.
+"""
 
 import uuid
 from datetime import datetime, timezone
@@ -16,10 +19,10 @@ def new_run_folder(root: str) -> str:
 
 
 def write_snapshot(rows: DataFrame, folder: str) -> None:
-    """Write one line per row, nulls spelled out. An existing snapshot is never overwritten."""
-    rows.write.json(folder, mode="errorifexists", ignoreNullFields=False)
+    """Write one line per row, with an empty field for a null. An existing snapshot is never overwritten."""
+    rows.write.csv(folder, mode="errorifexists")
 
 
 def read_snapshot(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a snapshot back as rows."""
-    return spark.read.json(folder, schema, mode="FAILFAST")
+    return spark.read.csv(folder, schema, mode="FAILFAST")

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyfield.operators.repeats import select_distinct_rows
 from tallyfield.schema import KEY, TABLE_SCHEMAS, Entity
 from tallyfield.sources.catalog import Layer
 
@@ -22,10 +23,14 @@ def read_entities(spark: SparkSession, data_dir: str, entities: Iterable[Entity]
     return {entity: read_table(spark, data_dir, entity.name) for entity in entities}
 
 
-def read_distinct_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interviews as statistics count them: rows that are equal in every column count once. The key is BIGINT."""
-    interviews = read_table(spark, data_dir, "interviews").distinct()
-    return interviews.withColumns({column: interviews[column].cast("long") for column in KEY})
+def read_distinct_interviews(spark: SparkSession, data_dir: str, *questions: str) -> DataFrame:
+    """The interviews as statistics count them: rows that are equal in every column count once. The key is BIGINT.
+
+    Naming ``questions`` gives only those beside the key and the year, and keeps all other columns out of the shuffle.
+    """
+    interviews = read_table(spark, data_dir, "interviews")
+    distinct = select_distinct_rows(interviews, *KEY, "survey_year", *questions) if questions else interviews.distinct()
+    return distinct.withColumns({column: distinct[column].cast("long") for column in KEY})
 
 
 def attach_table(layer: Layer, data_dir: str, name: str) -> str:

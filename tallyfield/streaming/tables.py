@@ -127,7 +127,10 @@ def keep_current(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(facts.merged(batch)) as changes, cached(facts.earlier_rows(changes, batch_id)) as before:
-            totals.update(batch_id, contribution(facts.merged(before, changes)), contribution(before))
+            if before.isEmpty():
+                totals.update(batch_id, contribution(changes))
+            else:
+                totals.update(batch_id, contribution(facts.merged(before, changes)), contribution(before))
             facts.upsert(changes, batch_id)
 
     return write_batch

@@ -29,12 +29,7 @@ def data_dir(request) -> str:
 
 
 def test_key_estimates_are_close(spark, data_dir):
-    counted = """
-        SELECT survey_year, _state::BIGINT, count(*), count(DISTINCT seqno), count(DISTINCT _psu),
-               count(DISTINCT (_state, seqno))
-        FROM interviews GROUP BY CUBE (survey_year, _state)
-    """
-    exact = {row[:3]: row[3:] for row in rows_of(run_sql(data_dir, counted))}
+    exact = {row[:3]: row[3:] for row in rows_of(run_sql(data_dir, sql.EXACT_KEY_COUNTS))}
     estimated = {row[:3]: row[3:] for row in rows_of(queries.approx_key_counts(spark, data_dir))}
     assert estimated == {group: pytest.approx(counts, rel=0.05, abs=3) for group, counts in exact.items()}
 

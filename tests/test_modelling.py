@@ -5,7 +5,10 @@ from datetime import datetime, timezone
 import pytest
 
 from tallyfield.plans.modelling import corrections, entities
-from tallyfield.schema import ENTITIES, HEALTH
+from tallyfield.plans.modelling.key_repair import repair_keys
+from tallyfield.plans.quality.keys import check_foreign_keys, check_primary_keys
+from tallyfield.schema import ANSWER_ENTITIES, DEMOGRAPHIC, ENTITIES, HEALTH
+from tallyfield.sources.tables import read_entities
 from tests.comparing import assert_same_rows
 from tests.inputs import frame_of
 
@@ -40,6 +43,25 @@ def test_a_rebuild_restores_a_table_that_was_left_dropped(spark, warehouse):
     assert warehouse.modelled.read(HEALTH.name).schema == HEALTH.schema
 
 
+def test_a_key_repair_keeps_the_most_complete_copy_and_sets_orphans_aside(spark, warehouse):
+    health = [(1, 48, 1, None, None), (1, 48, 4, 88, None), (1, 48, 4, 88, None), (1, 25, 2, 3, 4)]
+    tables = {
+        DEMOGRAPHIC: frame_of(spark, DEMOGRAPHIC.name, [(1, 48), (1, 48, 2)]),
+        HEALTH: frame_of(spark, HEALTH.name, health),
+    }
+    for _ in range(2):
+        repair_keys(warehouse.modelled, tables)
+    assert_same_rows(warehouse.modelled.read("health_status_keyed"), [(1, 48, 4, 88, None)])
+    assert_same_rows(warehouse.modelled.read("health_status_orphans"), [(1, 25, 2, 3, 4)])
+
+
+def test_both_key_checks_pass_after_a_repair(spark, warehouse, awkward_dir):
+    repair_keys(warehouse.modelled, read_entities(spark, awkward_dir, ANSWER_ENTITIES))
+    repaired = {entity: warehouse.modelled.read(f"{entity.name}_keyed") for entity in ANSWER_ENTITIES}
+    assert_same_rows(check_primary_keys(repaired).select("is_unique").distinct(), [(True,)])
+    assert_same_rows(check_foreign_keys(repaired).select("passed").distinct(), [(True,)])
+
+
 def test_uniting_years_notices_lost_rows(spark, warehouse, monkeypatch):
     interviews = frame_of(spark, "interviews", [interview(1), interview(2, year=2012)])
     monkeypatch.setattr(entities, "unite_years", lambda rows: rows.where("survey_year = 2011"))

@@ -1,16 +1,19 @@
 """Operators against the plain join or loop that they stand in for."""
 
+import itertools
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfield.operators import pairs
+from tallyfield.functions.factors import Factor
+from tallyfield.operators import crosstabs, pairs
 from tallyfield.operators.codebook import Codebook
 from tallyfield.operators.joins import join_respondents
 from tallyfield.operators.least_squares import least_squares_by
 from tallyfield.operators.ranking import any_rows_per_group
+from tallyfield.operators.repeats import select_distinct_rows
 from tallyfield.operators.sizing import ROW_LIMIT_SETTING
 from tallyfield.plans.cleansing.queries import repair_implausible_measures
 from tallyfield.plans.cleansing.recoding import recode_answers
@@ -18,6 +21,7 @@ from tallyfield.plans.estimation.queries import link_repeat_interviews
 from tallyfield.plans.exploration.queries import join_years_on_children
 from tallyfield.plans.ingest.queries import csv_schema_profile
 from tallyfield.plans.modelling.queries import upsert_health_from_feed
+from tallyfield.plans.quality.queries import conflicting_copies_report
 from tallyfield.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.inputs import frame_of
@@ -54,12 +58,37 @@ def test_any_rows_per_group(spark, groups):
     assert set(chosen) <= set(rows)
 
 
+def test_rows_that_differ_only_in_a_column_left_out_are_no_repeats(spark):
+    numbers, integers, texts = (None, 0.0, -0.0, 1.0, 1.5), (None, 0, 1), (None, "", "a")
+    rows = list(itertools.product([1], numbers, numbers, integers, integers, texts, texts)) * 2
+    frame = frame_of(spark, "k long, a double, b double, c long, d long, e string, f string", rows)
+    assert_same_rows(select_distinct_rows(frame, "k", "c"), frame.distinct().select("k", "c"))
+
+
+def test_pairs_of_levels_are_counted_as_by_a_loop(spark, setting, monkeypatch):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(crosstabs, "_CHUNK_ROWS", 20)
+    sizes, draw = dict(zip("abcdef", (2, 251, 1, 5, 9, 4))), random.Random(6)
+    rows = [[draw.choice([None, 0, size - 1, draw.randrange(size)]) for size in sizes.values()] for _ in range(400)]
+    factors = {name: Factor(F.col(name), size) for name, size in sizes.items()}
+    frame = frame_of(spark, ", ".join(f"{name} int" for name in sizes), rows)
+    space = crosstabs.LevelSpace(factors)
+
+    expected = np.zeros((space.size, space.size))
+    for row in rows:
+        held = [span.start + level for span, level in zip(space.spans, row) if level is not None]
+        expected[np.ix_(held, held)] += 1
+    counted = crosstabs.count_pairs_of_levels(frame.select(crosstabs.levels_column(factors.values())), space)
+    assert (counted == expected).all()
+
+
 def test_a_large_codebook_is_joined_with_the_same_result(spark, awkward_dir):
     interviews, entries = (read_table(spark, awkward_dir, name) for name in ("interviews", "codebook"))
     inlined, joined = Codebook(entries), Codebook(entries, most_inlined=3)
     expected = inlined.unlisted_answers(interviews, ["seqno"])
     assert_same_rows(joined.unlisted_answers(interviews, ["seqno"]), expected)
     assert_same_rows(joined.unlisted_in_stream(interviews, ["seqno"]), expected)
+    assert_same_rows(joined.screen(interviews).valid, inlined.screen(interviews).valid)
     questions = ["genhlth", "physhlth", "educa"]
     assert_same_rows(recode_answers(interviews, joined, questions), recode_answers(interviews, inlined, questions))
 
@@ -97,6 +126,7 @@ def test_least_squares_fits_and_refuses_degenerate_groups(spark):
         repair_implausible_measures,
         join_years_on_children,
         link_repeat_interviews,
+        conflicting_copies_report,
     ],
     ids=lambda query: query.__name__,
 )

@@ -16,7 +16,7 @@ from tallyfield.plans.quality import queries as quality
 from tallyfield.plans.quality.keys import check_primary_keys
 from tallyfield.plans.reports import queries as reports
 from tallyfield.plans.reports.views import publish_views
-from tallyfield.schema import HEALTH, MODELLED_YEARS, REPORTED_ENTITIES
+from tallyfield.schema import HEALTH, MODELLED_YEARS, REPORTED_ENTITIES, STAGED_ANSWERS
 from tallyfield.sources.deliveries import Deliveries
 from tallyfield.sources.tables import read_table
 from tests.inputs import write_file
@@ -63,6 +63,11 @@ def test_a_hot_respondent_is_reduced_before_every_shuffle(spark, awkward_dir, pl
     assert len(below_shuffles) == 6 and all("HashAggregate" in step for step in below_shuffles)
 
 
+def test_a_statistic_shuffles_only_the_answers_that_it_reads(spark, small_dir, plan_of):
+    shuffled = " ".join(re.findall(r"\bExchange .*", plan_of(analysis.health_trend_by_year(spark, small_dir))))
+    assert set(re.findall(r"\w+", shuffled)).intersection([*STAGED_ANSWERS, "remark"]) == set(HEALTH.answers)
+
+
 def test_modelled_and_cleansed_tables_are_never_shuffled_by_respondent_again(spark, warehouse, small_dir, plan_of):
     layer = warehouse.modelled
     tables = model_entities(layer, read_table(spark, small_dir, "interviews"), range(1, 60), MODELLED_YEARS)
