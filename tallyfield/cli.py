@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyfield.operators.codebook import Codebook
+from tallyfield.plans import directory
 from tallyfield.plans.cleansing.job import run_cleansing, run_trial
+from tallyfield.plans.estimation.samples import store_sample
 from tallyfield.plans.ingest.staging import ingest, ledger_of
 from tallyfield.plans.modelling import corrections, entities
+from tallyfield.plans.modelling.key_repair import repair_keys
 from tallyfield.plans.quality import answers, keys
 from tallyfield.plans.reports.views import publish_views, smoking_overview
 from tallyfield.plans.workflows.refresh import refresh_state
@@ -17,7 +20,7 @@ from tallyfield.plans.workflows.state_reports import build_state_reports
 from tallyfield.schema import ANSWER_ENTITIES, ENTITIES, MODELLED_STATES, MODELLED_YEARS
 from tallyfield.session import build_session
 from tallyfield.sources.catalog import Layer, Warehouse, read_source
-from tallyfield.sources.tables import read_entities, read_table, stream_table
+from tallyfield.sources.tables import attach_table, read_entities, read_table, stream_table
 from tallyfield.streaming import feed, loading, summaries
 
 Options = argparse.Namespace
@@ -59,7 +62,24 @@ def _cleanse(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _check(warehouse: Warehouse, options: Options) -> DataFrame:
     """Check the keys of the modelled entity tables."""
-    return _KEY_CHECKS[options.keys]({entity: warehouse.modelled.read(entity.name) for entity in ENTITIES})
+    return _KEY_CHECKS[options.keys](read_entities(warehouse.spark, warehouse, ENTITIES))
+
+
+def _repair(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Publish <entity>_keyed, with one row per respondent and no orphans, from the modelled entity tables."""
+    return repair_keys(warehouse.modelled, read_entities(warehouse.spark, warehouse, ANSWER_ENTITIES))
+
+
+def _sample(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Store all modelled rows of a random share of each state's respondents in <entity>_sample."""
+    tables = read_entities(warehouse.spark, warehouse, ANSWER_ENTITIES)
+    return store_sample(warehouse.modelled, tables, options.one_in, options.seed)
+
+
+def _attach(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Make the codebook or the feed in a folder of tables known to the warehouse, without copying it."""
+    warehouse.staging.drop(options.table)
+    return warehouse.spark.table(attach_table(warehouse.staging, options.data, options.table))
 
 
 def _quarantine(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -130,6 +150,20 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     query.awaitTermination()
 
 
+def _query(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Run a ready-made check, report or analysis on the warehouse's tables."""
+    result = directory.all_queries()[options.query](warehouse.spark, options.data or warehouse)
+    return warehouse.reporting.replace(options.store_as, result) if options.store_as else result
+
+
+def _query_listing() -> str:
+    lines = []
+    for topic in directory.TOPICS:
+        queries = directory.queries_of(topic)
+        lines += ["", f"{topic}:", *[f"  {name}\n      {query.__doc__}" for name, query in queries.items()]]
+    return "\n".join(lines)
+
+
 def _show(warehouse: Warehouse, options: Options) -> DataFrame:
     """Show a table, a view or the result of a SQL query."""
     return read_source(warehouse.spark, options.source)
@@ -151,8 +185,8 @@ def _parser() -> argparse.ArgumentParser:
         "entity": {"choices": _ENTITIES},
     }
 
-    def command(job, *arguments: str) -> argparse.ArgumentParser:
-        own = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
+    def command(job, *arguments: str, **presentation) -> argparse.ArgumentParser:
+        own = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__, **presentation)
         own.set_defaults(run=job)
         for argument in arguments:
             own.add_argument(argument, **shared[argument])
@@ -167,6 +201,11 @@ def _parser() -> argparse.ArgumentParser:
     destination.add_argument("--target", help="the table to replace instead of <entity>_cleansed")
     destination.add_argument("--trial", type=int, metavar="ROWS", help="cleanse only so many rows, into <entity>_trial")
     command(_check).add_argument("keys", choices=_KEY_CHECKS)
+    command(_repair)
+    sample = command(_sample)
+    sample.add_argument("--one-in", type=int, default=10, help="draw one of so many respondents")
+    sample.add_argument("--seed", type=int, default=0, help="another seed draws other respondents")
+    command(_attach, "--data").add_argument("table", choices=("codebook", "interview_feed"))
     command(_quarantine, "--data", "--source")
     command(_merge, "entity", "--data", "--source")
     publish = command(_publish)
@@ -178,6 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_compare, "--input", "--states", "--years")
     command(_watch, "--input", "--every")
     command(_stream, "--data", "--every").add_argument("job", choices=_STREAMS)
+    query = command(_query, epilog=_query_listing(), formatter_class=argparse.RawDescriptionHelpFormatter)
+    query.add_argument("query", choices=directory.all_queries(), metavar="QUERY", help="one of those listed below")
+    query.add_argument("--data", help="a folder of Parquet input tables to read instead")
+    query.add_argument("--store-as", metavar="TABLE", help="replace this table of the reporting layer with the result")
     command(_show).add_argument("source", help="a table name or SQL query")
     return parser
 

@@ -33,7 +33,7 @@ def _choose_stand_ins(links: DataFrame, scope: str, step: int) -> DataFrame:
 def _contract(links: DataFrame, stand_ins: DataFrame, scope: str) -> DataFrame:
     """Both inputs are checkpoints, so adaptive execution can split the partition of a node with very many links."""
     for end in ("a", "b"):
-        matched = links.join(stand_ins.withColumnRenamed("node", end), [scope, end])
+        matched = links.join(stand_ins.withColumnRenamed("node", end), [end, scope])
         links = matched.drop(end).withColumnRenamed("stand_in", end)
     return _tidy(links, scope)
 
@@ -62,6 +62,6 @@ def connected_components(links: DataFrame, scope: str, most_links_per_task: int
         links = _contract(links, steps[-1], scope)
     labels = links.groupBy(scope).applyInPandas(_finish, f"{scope} long, node long, component long")
     for stand_ins in reversed(steps):
-        known = stand_ins.join(checkpoint(labels).withColumnRenamed("node", "stand_in"), [scope, "stand_in"], "left")
+        known = stand_ins.join(checkpoint(labels).withColumnRenamed("node", "stand_in"), ["stand_in", scope], "left")
         labels = known.select(scope, "node", F.coalesce("component", "stand_in").alias("component"))
     return labels

@@ -41,11 +41,6 @@ def newest_sql(source: str, columns: Sequence[str], key: Sequence[str], order: S
     """
 
 
-def newest(frame: DataFrame, order: Sequence[str], key: Sequence[str] = KEY) -> DataFrame:
-    """``newest_sql`` over a frame."""
-    return frame.sparkSession.sql(newest_sql("{rows}", frame.columns, key, order), rows=frame)
-
-
 def conflicting_copies(frame: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Keys with several different rows: their ``copies``, ``versions`` and ``differing_questions``.
 

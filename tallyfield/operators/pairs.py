@@ -27,10 +27,10 @@ def paired_totals_sql(left: str, right: str, by: Sequence[str], summed: Sequence
     return f"""
         SELECT {groups}, sum(left_rows * right_rows) AS pair_count,
                {", ".join(f"sum(left_rows * {column}) AS {column}" for column in summed)}
-        FROM (SELECT {groups}, seqno, count(*) AS left_rows FROM {left} GROUP BY ALL)
-        JOIN (SELECT _state, seqno, count(*) AS right_rows,
+        FROM (SELECT seqno, {groups}, count(*) AS left_rows FROM {left} GROUP BY ALL)
+        JOIN (SELECT seqno, _state, count(*) AS right_rows,
                      {", ".join(f"sum(double({column})) AS {column}" for column in summed)}
-              FROM {right} GROUP BY ALL) USING (_state, seqno)
+              FROM {right} GROUP BY ALL) USING (seqno, _state)
         GROUP BY {groups}
     """
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfield.operators.shaping import union_all
-from tallyfield.schema import KEY
 
 _MOST_SEPARATE_SCANS = 32
 
@@ -14,9 +13,9 @@ _MOST_SEPARATE_SCANS = 32
 def first_rows(frame: DataFrame, count: int, order: Sequence[str] = ()) -> DataFrame:
     """The first rows by ascending ``order``, nulls first.
 
-    Ties go by respondent and then by the other columns, so the choice is the same on every run.
+    Ties go by state, interview number and then the other columns, so the choice is the same on every run.
     """
-    tie_breakers = [column for column in (*KEY, *frame.columns) if column in frame.columns]
+    tie_breakers = [column for column in ("_state", "seqno", *frame.columns) if column in frame.columns]
     return frame.orderBy(*dict.fromkeys([*order, *tie_breakers])).limit(count)
 
 

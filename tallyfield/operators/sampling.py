@@ -57,6 +57,6 @@ def rows_of_sample(
     limits = broadcast_if_small(drawn.groupBy(F.col(stratum).alias("_stratum")).agg(F.max(lot).alias("_highest")))
     may_have_won = (F.col(stratum) == F.col("_stratum")) & (lot <= F.col("_highest"))
     return [
-        frame.join(limits, may_have_won, "left_semi").join(drawn, [stratum, unit], "left_semi").select(*frame.columns)
+        frame.join(limits, may_have_won, "left_semi").join(drawn, [unit, stratum], "left_semi").select(*frame.columns)
         for frame in frames
     ]

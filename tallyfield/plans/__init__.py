@@ -1,5 +1,5 @@
 """Jobs and reports, one package per topic.
 
-In each package, the named modules work on DataFrames and layers; ``queries`` runs them over a folder of input
-tables; and ``sql`` states the same results in plain DuckDB SQL, which the tests compare them with.
+In each package, the named modules work on DataFrames and layers; ``queries`` runs them over the tables of a
+folder or a warehouse; and ``sql`` states the same results in plain DuckDB SQL, which the tests compare them with.
 """

@@ -1,4 +1,4 @@
-"""Descriptive statistics over a folder of input tables. Rows that are equal in every column count once."""
+"""Descriptive statistics over the input tables. Rows that are equal in every column count once."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,76 +7,76 @@ from tallyfield.operators.colocation import distinct_for_pairing
 from tallyfield.plans.analysis import associations, indicators, lifestyle, paired
 from tallyfield.plans.analysis.cube import health_cube
 from tallyfield.schema import HEALTH
-from tallyfield.sources.tables import read_distinct_interviews, read_table
+from tallyfield.sources.tables import Inputs, read_distinct_interviews, read_table
 
 
-def _distinct(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return distinct_for_pairing(*[read_table(spark, data_dir, name) for name in names])
+def _distinct(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
+    return distinct_for_pairing(*[read_table(spark, inputs, name) for name in names])
 
 
-def health_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_trend_by_year(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How each state's general, physical and mental health change over the survey years."""
-    interviews = read_distinct_interviews(spark, data_dir, *HEALTH.answers)
+    interviews = read_distinct_interviews(spark, inputs, *HEALTH.answers)
     return indicators.health_trend(interviews)
 
 
-def smoking_prevalence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_prevalence_ranking(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The states ranked by their share of current smokers in each year, with standard errors."""
-    interviews = read_distinct_interviews(spark, data_dir, *SMOKING_QUESTIONS)
+    interviews = read_distinct_interviews(spark, inputs, *SMOKING_QUESTIONS)
     return indicators.smoking_prevalence(interviews)
 
 
-def state_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_difference_tests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For every two states, whether their health, schooling and income means differ by more than chance."""
-    interviews = read_distinct_interviews(spark, data_dir, *indicators.COMPARED_MEASURES)
+    interviews = read_distinct_interviews(spark, inputs, *indicators.COMPARED_MEASURES)
     return indicators.state_differences(interviews)
 
 
-def prevention_state_versus_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+def prevention_state_versus_rest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each state's HIV testing, flu vaccination and seat belt use against the rest of the country, by year."""
-    interviews = read_distinct_interviews(spark, data_dir, *indicators.PREVENTION_QUESTIONS)
+    interviews = read_distinct_interviews(spark, inputs, *indicators.PREVENTION_QUESTIONS)
     return indicators.state_versus_rest(interviews)
 
 
-def frequent_attempts_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_attempts_comparison(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether respondents who took five or more attempts differ from the others in age, health and smoking."""
-    interviews = read_distinct_interviews(spark, data_dir, "nattmpts", "age", "genhlth", "smoke100")
+    interviews = read_distinct_interviews(spark, inputs, "nattmpts", "age", "genhlth", "smoke100")
     return indicators.compare_by_attempts(interviews)
 
 
-def health_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_summary_cube(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Poor health and lack of insurance by state, year, sex and schooling, with every subtotal."""
-    interviews = read_distinct_interviews(spark, data_dir, "sex", "educa", "genhlth", "hlthpln1")
+    interviews = read_distinct_interviews(spark, inputs, "sex", "educa", "genhlth", "hlthpln1")
     return health_cube(interviews)
 
 
-def risk_factor_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_factor_associations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How strongly seven behaviours and social factors are associated with three health outcomes."""
-    interviews = read_distinct_interviews(spark, data_dir, *associations.RISK_FACTORS, *HEALTH.answers)
+    interviews = read_distinct_interviews(spark, inputs, *associations.RISK_FACTORS, *HEALTH.answers)
     return associations.factor_associations(interviews)
 
 
-def answer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_correlations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The correlations among eight ordered health and social answers in every survey year."""
-    interviews = read_distinct_interviews(spark, data_dir, *associations.ORDERED_QUESTIONS)
+    interviews = read_distinct_interviews(spark, inputs, *associations.ORDERED_QUESTIONS)
     return associations.correlations_by_year(interviews)
 
 
-def lifestyle_risks_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifestyle_risks_by_year(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many times as often people with each of four habits are in bad health, year by year, with intervals."""
-    return lifestyle.risk_ratios_by_year(read_distinct_interviews(spark, data_dir, *lifestyle.QUESTIONS))
+    return lifestyle.risk_ratios_by_year(read_distinct_interviews(spark, inputs, *lifestyle.QUESTIONS))
 
 
-def care_access_by_general_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def care_access_by_general_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Access to health care for each state and level of general health."""
-    return paired.care_access(*_distinct(spark, data_dir, "health_care", "health_status"))
+    return paired.care_access(*_distinct(spark, inputs, "health_care", "health_status"))
 
 
-def body_mass_by_smoking(spark: SparkSession, data_dir: str) -> DataFrame:
+def body_mass_by_smoking(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Body mass and obesity of current, former and never smokers, from measures in mixed units."""
-    return paired.body_mass(*_distinct(spark, data_dir, "demographic", "tobacco_use"))
+    return paired.body_mass(*_distinct(spark, inputs, "demographic", "tobacco_use"))
 
 
-def smoking_odds_ratio_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_odds_ratio_adjusted(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How much smoking raises the odds of poor health, before and after allowing for sex and schooling."""
-    return paired.smoking_odds_ratios(*_distinct(spark, data_dir, "demographic", "health_status", "tobacco_use"))
+    return paired.smoking_odds_ratios(*_distinct(spark, inputs, "demographic", "health_status", "tobacco_use"))

@@ -8,77 +8,77 @@ from tallyfield.operators.ranking import first_rows
 from tallyfield.operators.shaping import in_states, without_codes
 from tallyfield.plans.modelling.entities import mend_renames, stack_entities
 from tallyfield.plans.reports.views import LEFT_OUT
-from tallyfield.schema import ENTITIES, HEALTH, KEY
-from tallyfield.sources.tables import read_table
+from tallyfield.schema import ENTITIES, HEALTH, KEY, TOBACCO
+from tallyfield.sources.tables import Inputs, read_table
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_columns(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The health section of every staged interview, under readable names."""
-    answers = read_table(spark, data_dir, "interviews").select(*HEALTH.columns)
+    answers = read_table(spark, inputs, "interviews").select(*HEALTH.columns)
     return answers.toDF("seqno", "state", "general_health", "physical_days", "mental_days")
 
 
-def filter_state(spark: SparkSession, data_dir: str, state: int = 25) -> DataFrame:
+def filter_state(spark: SparkSession, inputs: Inputs, state: int = 25) -> DataFrame:
     """All staged interviews of one state."""
-    return in_states(read_table(spark, data_dir, "interviews"), [state])
+    return in_states(read_table(spark, inputs, "interviews"), [state])
 
 
-def filter_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_compare(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Interviews of people who have ever smoked that took five or more attempts."""
-    interviews = read_table(spark, data_dir, "interviews").select("seqno", "_state", "nattmpts", "smoke100")
+    interviews = read_table(spark, inputs, "interviews").select("seqno", "_state", "nattmpts", "smoke100")
     return interviews.where((F.col("nattmpts") >= 5) & (F.col("smoke100") == 1))
 
 
-def exclude_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclude_codes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Health rows in which no answer is blank or one of the special codes that reports leave out."""
     special = {answer: LEFT_OUT[answer] for answer in HEALTH.answers}
-    return without_codes(read_table(spark, data_dir, "health_status"), special)
+    return without_codes(read_table(spark, inputs, "health_status"), special)
 
 
-def filter_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_null(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Interviews that left general health blank."""
-    blank = read_table(spark, data_dir, "interviews").where(F.col("genhlth").isNull())
+    blank = read_table(spark, inputs, "interviews").where(F.col("genhlth").isNull())
     return blank.select("seqno", "_state", "survey_year")
 
 
-def split_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_entities(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every staged interview cut into its five entity rows, before any cast or removal of repeats."""
-    interviews = mend_renames(read_table(spark, data_dir, "interviews"))
+    interviews = mend_renames(read_table(spark, inputs, "interviews"))
     return stack_entities({entity: interviews.select(*entity.columns) for entity in ENTITIES})
 
 
-def union_renamed_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_renamed_column(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The employment answer of all years in one column, although it was renamed in 2013."""
-    return mend_renames(read_table(spark, data_dir, "interviews")).select("seqno", "_state", "survey_year", "employ")
+    return mend_renames(read_table(spark, inputs, "interviews")).select("seqno", "_state", "survey_year", "employ")
 
 
-def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_rows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The demographic entity without exact repeats."""
-    return read_table(spark, data_dir, "demographic").distinct()
+    return read_table(spark, inputs, "demographic").distinct()
 
 
-def preview_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_limit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Twelve tobacco rows to look at, the same on every run."""
-    return first_rows(read_table(spark, data_dir, "tobacco_use"), 12)
+    return first_rows(read_table(spark, inputs, "tobacco_use"), 12)
 
 
-def order_by(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_by(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """All health rows by general health. The key breaks ties, or five codes would mean five huge sort tasks."""
-    return read_table(spark, data_dir, "health_status").orderBy("genhlth", *KEY, "physhlth", "menthlth")
+    return read_table(spark, inputs, "health_status").orderBy("genhlth", *KEY, "physhlth", "menthlth")
 
 
-def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_k(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The twenty demographic rows with the lowest stated weight."""
-    return first_rows(read_table(spark, data_dir, "demographic").dropna(subset=["weight2"]), 20, ["weight2"])
+    return first_rows(read_table(spark, inputs, "demographic").dropna(subset=["weight2"]), 20, ["weight2"])
 
 
-def join_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_entities(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The health and tobacco rows of the same respondent side by side, exact repeats removed first."""
-    health, tobacco = (read_table(spark, data_dir, name).distinct() for name in ("health_status", "tobacco_use"))
-    return join_respondents(health, tobacco)
+    health, tobacco = (read_table(spark, inputs, name).distinct() for name in ("health_status", "tobacco_use"))
+    return join_respondents(health, tobacco).select("_state", "seqno", *HEALTH.answers, *TOBACCO.answers)
 
 
-def semi_join_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def semi_join_cohort(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The tobacco rows of married respondents."""
-    tobacco, demographic = (read_table(spark, data_dir, name) for name in ("tobacco_use", "demographic"))
+    tobacco, demographic = (read_table(spark, inputs, name) for name in ("tobacco_use", "demographic"))
     return in_cohort(tobacco, demographic, F.col("marital") == 1)

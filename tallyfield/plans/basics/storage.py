@@ -8,67 +8,67 @@ from tallyfield.schema import CARE, DEMOGRAPHIC, HEALTH, MEMBER
 from tallyfield.shared import fresh_folder
 from tallyfield.sources.catalog import Warehouse, read_source
 from tallyfield.sources.snapshots import new_run_folder, read_snapshot, write_snapshot
-from tallyfield.sources.tables import attach_table, read_table
+from tallyfield.sources.tables import Inputs, attach_table, read_table
 
 
-def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_scan(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The health entity, read by its three-part catalog name."""
-    name = attach_table(Warehouse.fresh(spark).modelled, data_dir, "health_status")
+    name = attach_table(Warehouse.fresh(spark).modelled, inputs, "health_status")
     return read_source(spark, f"{spark.catalog.currentCatalog()}.{name}")
 
 
-def query_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_source(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The body measures of the demographic entity, read through a SQL query as a job's source may be."""
-    name = attach_table(Warehouse.fresh(spark).modelled, data_dir, "demographic")
+    name = attach_table(Warehouse.fresh(spark).modelled, inputs, "demographic")
     return read_source(spark, f"SELECT seqno, _state, weight2, height3 FROM {name}")
 
 
-def create_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_namespace(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Create the three layers, pass the respondents through them, and count each layer's rows."""
     staging, modelled, reporting = Warehouse.fresh(spark).open()
-    interviews = spark.table(attach_table(staging, data_dir, "interviews"))
+    interviews = spark.table(attach_table(staging, inputs, "interviews"))
     members = modelled.create(MEMBER.name, as_integers(interviews.select(*MEMBER.columns)).distinct())
     states = reporting.create("members_per_state", members.groupBy("_state").count())
     layers = stack({"staging": interviews, "modelled": members, "reporting": states}, "layer")
     return layers.groupBy("layer").count().withColumnRenamed("count", "row_count")
 
 
-def create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_table_as(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store the key and year of every staged interview as a new table."""
-    keys = read_table(spark, data_dir, "interviews").select("seqno", "_state", "survey_year")
+    keys = read_table(spark, inputs, "interviews").select("seqno", "_state", "survey_year")
     return Warehouse.fresh(spark).modelled.create("interview_keys", keys)
 
 
-def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_table(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store the tobacco entity, and then replace the table with its distinct rows."""
-    layer, tobacco = Warehouse.fresh(spark).modelled, read_table(spark, data_dir, "tobacco_use")
+    layer, tobacco = Warehouse.fresh(spark).modelled, read_table(spark, inputs, "tobacco_use")
     layer.create("tobacco_use", tobacco)
     return layer.replace("tobacco_use", tobacco.distinct())
 
 
-def drop_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_and_rebuild(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store the health care entity, drop it, and rebuild it from upstream without exact repeats."""
-    layer, care = Warehouse.fresh(spark).modelled, read_table(spark, data_dir, CARE.name)
+    layer, care = Warehouse.fresh(spark).modelled, read_table(spark, inputs, CARE.name)
     layer.create(CARE.name, care)
     return rebuild_entity(layer, care, CARE)
 
 
-def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_view(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish a view of each state's rows and respondents in the member table."""
     warehouse = Warehouse.fresh(spark)
-    members = attach_table(warehouse.modelled, data_dir, MEMBER.name)
+    members = attach_table(warehouse.modelled, inputs, MEMBER.name)
     query = f"SELECT _state, count(*) AS row_count, count(DISTINCT seqno) AS key_count FROM {members} GROUP BY _state"
     return warehouse.reporting.publish("members_per_state", query)
 
 
-def typed_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_table_sink(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the staged health answers, which are doubles, to a table with the entity's declared integer schema."""
-    answers = read_table(spark, data_dir, "interviews").select(*HEALTH.columns)
+    answers = read_table(spark, inputs, "interviews").select(*HEALTH.columns)
     return Warehouse.fresh(spark).modelled.replace(HEALTH.name, as_integers(answers).to(HEALTH.schema))
 
 
-def audit_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_snapshot(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the demographic entity as a text snapshot, and read the snapshot back."""
     folder = new_run_folder(fresh_folder(spark, "snapshots"))
-    write_snapshot(read_table(spark, data_dir, DEMOGRAPHIC.name), folder)
+    write_snapshot(read_table(spark, inputs, DEMOGRAPHIC.name), folder)
     return read_snapshot(spark, folder, DEMOGRAPHIC.schema)

@@ -7,42 +7,42 @@ from tallyfield.operators.summaries import summarise
 from tallyfield.plans.reports.comparisons import DEMOGRAPHICS, HEALTH_STATUS, TOBACCO_USE
 from tallyfield.plans.reports.views import LEFT_OUT
 from tallyfield.schema import MODELLED_STATES
-from tallyfield.sources.tables import read_table
+from tallyfield.sources.tables import Inputs, read_table
 
 
-def count_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_non_null(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many rows answer each tobacco question."""
-    return summarise(read_table(spark, data_dir, "tobacco_use"), "filled", TOBACCO_USE.means)
+    return summarise(read_table(spark, inputs, "tobacco_use"), "filled", TOBACCO_USE.means)
 
 
-def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_distinct(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The exact numbers of different interview and sample unit numbers in staging."""
     identifiers = {"interview_numbers": "seqno", "sample_units": "_psu"}
-    return summarise(read_table(spark, data_dir, "interviews"), "distinct", identifiers)
+    return summarise(read_table(spark, inputs, "interviews"), "distinct", identifiers)
 
 
-def global_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_averages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The nationwide mean education, income and employment codes."""
-    return summarise(read_table(spark, data_dir, "demographic"), "mean", DEMOGRAPHICS.means)
+    return summarise(read_table(spark, inputs, "demographic"), "mean", DEMOGRAPHICS.means)
 
 
-def grouped_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def grouped_average(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean income code for each code of schooling."""
-    return summarise(read_table(spark, data_dir, "demographic"), "mean", {"average_income2": "income2"}, ["educa"])
+    return summarise(read_table(spark, inputs, "demographic"), "mean", {"average_income2": "income2"}, ["educa"])
 
 
-def grouped_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
+def grouped_stddev(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The sample deviation of the income code for each code of schooling."""
-    return summarise(read_table(spark, data_dir, "demographic"), "deviation", {"income2_spread": "income2"}, ["educa"])
+    return summarise(read_table(spark, inputs, "demographic"), "deviation", {"income2_spread": "income2"}, ["educa"])
 
 
-def having_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def having_filter(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """``grouped_average`` without the blank and refused groups. Spark moves the filter down to the scan."""
-    return without_codes(grouped_average(spark, data_dir), {"educa": LEFT_OUT["educa"]})
+    return without_codes(grouped_average(spark, inputs), {"educa": LEFT_OUT["educa"]})
 
 
-def union_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_states(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The one-row health summaries of the modelled states, stacked."""
-    health = read_table(spark, data_dir, "health_status")
+    health = read_table(spark, inputs, "health_status")
     means = {"state": "_state", **HEALTH_STATUS.means}
     return union_all(summarise(in_states(health, [state]), "mean", means) for state in MODELLED_STATES)

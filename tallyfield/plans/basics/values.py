@@ -11,81 +11,81 @@ from tallyfield.plans.cleansing.queries import cleanse_trial_run
 from tallyfield.plans.cleansing.rules import QUESTION_RULES, cleanse
 from tallyfield.schema import CARE, DEMOGRAPHIC, HEALTH, TOBACCO
 from tallyfield.sources.catalog import Warehouse
-from tallyfield.sources.tables import attach_table, read_table
+from tallyfield.sources.tables import Inputs, attach_table, read_table
 
 
-def _before_and_after(spark: SparkSession, data_dir: str, question: str, *rules: recodes.Rule) -> DataFrame:
+def _before_and_after(spark: SparkSession, inputs: Inputs, question: str, *rules: recodes.Rule) -> DataFrame:
     recoded = recodes.recode(F.col(question), [recodes.FILL_BLANK, *rules]).alias("recoded")
-    return read_table(spark, data_dir, "demographic").select("seqno", "_state", question, recoded)
+    return read_table(spark, inputs, "demographic").select("seqno", "_state", question, recoded)
 
 
-def cast_to_integer(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_to_integer(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The staged interviews with every number rounded to a BIGINT."""
-    return as_integers(read_table(spark, data_dir, "interviews"))
+    return as_integers(read_table(spark, inputs, "interviews"))
 
 
-def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The demographic entity with blanks as 0 and no other rule applied."""
     rules = {answer: [recodes.FILL_BLANK] for answer in DEMOGRAPHIC.answers}
-    return apply_rules(read_table(spark, data_dir, "demographic"), rules)
+    return apply_rules(read_table(spark, inputs, "demographic"), rules)
 
 
-def reset_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_outliers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each number of children, beside what is left once blank and impossible ones are 0."""
-    return _before_and_after(spark, data_dir, "children", *QUESTION_RULES["children"])
+    return _before_and_after(spark, inputs, "children", *QUESTION_RULES["children"])
 
 
-def zero_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_sentinels(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each weight, beside what is left once blank, unknown and refused ones are 0."""
-    return _before_and_after(spark, data_dir, "weight2", recodes.zero_codes(recodes.MISSING_MEASURE_CODES))
+    return _before_and_after(spark, inputs, "weight2", recodes.zero_codes(recodes.MISSING_MEASURE_CODES))
 
 
-def weight_to_pounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_to_pounds(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each weight, beside its value with kilograms converted to pounds."""
-    return _before_and_after(spark, data_dir, "weight2", recodes.KILOGRAMS_TO_POUNDS)
+    return _before_and_after(spark, inputs, "weight2", recodes.KILOGRAMS_TO_POUNDS)
 
 
-def height_to_inches(spark: SparkSession, data_dir: str) -> DataFrame:
+def height_to_inches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each height, beside its value with feet converted to inches."""
-    return _before_and_after(spark, data_dir, "height3", recodes.FEET_TO_INCHES)
+    return _before_and_after(spark, inputs, "height3", recodes.FEET_TO_INCHES)
 
 
-def apply_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_row_rules(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The health entity under rules of one's own: "no bad days" becomes 0, and unknown or refused days null."""
     rules = [
         recodes.zero_codes([NONE_CODE]),
         recodes.Rule("withheld", lambda days: days.isin(77, 99), lambda _: F.lit(None)),
     ]
-    return apply_rules(read_table(spark, data_dir, "health_status"), {"physhlth": rules, "menthlth": rules})
+    return apply_rules(read_table(spark, inputs, "health_status"), {"physhlth": rules, "menthlth": rules})
 
 
-def clean_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_demographic(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cleansed demographic rows, without storing anything."""
-    return cleanse(read_table(spark, data_dir, DEMOGRAPHIC.name), DEMOGRAPHIC)
+    return cleanse(read_table(spark, inputs, DEMOGRAPHIC.name), DEMOGRAPHIC)
 
 
-def clean_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cleansed health rows, without storing anything."""
-    return cleanse(read_table(spark, data_dir, HEALTH.name), HEALTH)
+    return cleanse(read_table(spark, inputs, HEALTH.name), HEALTH)
 
 
-def clean_care(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_care(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cleansed health care rows, without storing anything."""
-    return cleanse(read_table(spark, data_dir, CARE.name), CARE)
+    return cleanse(read_table(spark, inputs, CARE.name), CARE)
 
 
-def clean_tobacco(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_tobacco(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cleansed tobacco rows, without storing anything."""
-    return cleanse(read_table(spark, data_dir, TOBACCO.name), TOBACCO)
+    return cleanse(read_table(spark, inputs, TOBACCO.name), TOBACCO)
 
 
-def cleanse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanse_job(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run the cleansing job on a SQL query, taking the tobacco section straight from staging."""
     warehouse = Warehouse.fresh(spark)
-    source = f"SELECT {', '.join(TOBACCO.columns)} FROM {attach_table(warehouse.staging, data_dir, 'interviews')}"
+    source = f"SELECT {', '.join(TOBACCO.columns)} FROM {attach_table(warehouse.staging, inputs, 'interviews')}"
     return run_cleansing(warehouse.modelled, TOBACCO, source, warehouse.snapshot_folder).table
 
 
-def cleanse_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanse_sample_job(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Try the health care cleansing on a repeatable 50-row sample."""
-    return cleanse_trial_run(spark, data_dir, CARE)
+    return cleanse_trial_run(spark, inputs, CARE)

@@ -1,4 +1,4 @@
-"""Cleansing jobs over a folder of input tables."""
+"""Cleansing jobs over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,57 +9,57 @@ from tallyfield.plans.cleansing.recoding import recode_answers
 from tallyfield.plans.cleansing.rules import count_changes
 from tallyfield.schema import CARE, DEMOGRAPHIC, HEALTH, TOBACCO, Entity
 from tallyfield.sources.catalog import Warehouse
-from tallyfield.sources.tables import attach_table, read_table
+from tallyfield.sources.tables import Inputs, attach_table, read_table
 
 
-def _cleansed_table(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+def _cleansed_table(spark: SparkSession, inputs: Inputs, entity: Entity) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
-    source = attach_table(warehouse.modelled, data_dir, entity.name)
+    source = attach_table(warehouse.modelled, inputs, entity.name)
     return run_cleansing(warehouse.modelled, entity, source, warehouse.snapshot_folder).table
 
 
-def cleanse_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanse_demographic(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cleanse demographics into a table: blanks and impossible child counts to 0, pounds, and feet to inches."""
-    return _cleansed_table(spark, data_dir, DEMOGRAPHIC)
+    return _cleansed_table(spark, inputs, DEMOGRAPHIC)
 
 
-def cleanse_health_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanse_health_status(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cleanse overall health into a table, with blanks as 0 and snapshots before and after."""
-    return _cleansed_table(spark, data_dir, HEALTH)
+    return _cleansed_table(spark, inputs, HEALTH)
 
 
-def cleanse_health_care(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanse_health_care(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cleanse access to health care into a table, with blanks as 0 and snapshots before and after."""
-    return _cleansed_table(spark, data_dir, CARE)
+    return _cleansed_table(spark, inputs, CARE)
 
 
-def cleanse_tobacco_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanse_tobacco_use(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cleanse tobacco use into a table, with blanks as 0 and snapshots before and after."""
-    return _cleansed_table(spark, data_dir, TOBACCO)
+    return _cleansed_table(spark, inputs, TOBACCO)
 
 
-def cleanse_trial_run(spark: SparkSession, data_dir: str, entity: Entity = DEMOGRAPHIC) -> DataFrame:
+def cleanse_trial_run(spark: SparkSession, inputs: Inputs, entity: Entity = DEMOGRAPHIC) -> DataFrame:
     """Try an entity's cleansing on a repeatable 50-row sample, in a table of its own."""
     warehouse = Warehouse.fresh(spark)
-    source = attach_table(warehouse.modelled, data_dir, entity.name)
+    source = attach_table(warehouse.modelled, inputs, entity.name)
     return run_trial(warehouse.modelled, entity, source, warehouse.snapshot_folder).table
 
 
-def cleansing_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleansing_change_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The values that each demographic cleansing rule changes, counted per state."""
-    return count_changes(read_table(spark, data_dir, "demographic"), DEMOGRAPHIC)
+    return count_changes(read_table(spark, inputs, "demographic"), DEMOGRAPHIC)
 
 
-def metric_height_to_inches(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_height_to_inches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Heights given in either metric or imperial units, as inches."""
-    return heights_in_inches(read_table(spark, data_dir, "demographic"))
+    return heights_in_inches(read_table(spark, inputs, "demographic"))
 
 
-def repair_implausible_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_implausible_measures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Weights and heights with unreasonable ones replaced by the median of their state and sex."""
-    return repair_measures(read_table(spark, data_dir, "demographic"))
+    return repair_measures(read_table(spark, inputs, "demographic"))
 
 
-def recode_by_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
+def recode_by_codebook(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every interview with its answers recoded by the codebook."""
-    return recode_answers(read_table(spark, data_dir, "interviews"), Codebook(read_table(spark, data_dir, "codebook")))
+    return recode_answers(read_table(spark, inputs, "interviews"), Codebook(read_table(spark, inputs, "codebook")))

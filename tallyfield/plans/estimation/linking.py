@@ -15,7 +15,7 @@ def link_cases(interviews: DataFrame, most_links_per_task: int = MOST_LINKS_PER_
 
     ``case_id`` is the case's smallest interview number, and ``case_size`` counts its interview numbers.
     """
-    numbers = as_integers(interviews.select(*KEY, "_psu"))
+    numbers = as_integers(interviews.select("_state", "seqno", "_psu"))
     components = connected_components(numbers.toDF("_state", "a", "b"), "_state", most_links_per_task)
     respondents = numbers.select(*KEY).distinct()
     members = checkpoint(respondents.join(components.withColumnRenamed("node", "seqno"), list(KEY), "left"))
@@ -23,4 +23,4 @@ def link_cases(interviews: DataFrame, most_links_per_task: int = MOST_LINKS_PER_
     cases = linked.groupBy("_state", "component").agg(F.min("seqno").alias("case_id"), F.count("*").alias("case_size"))
     alone = members.where(F.col("component").isNull()).withColumns({"case_id": F.col("seqno"), "case_size": F.lit(1)})
     together = linked.join(broadcast_if_small(cases), ["_state", "component"])
-    return together.unionByName(alone).select(*KEY, "case_id", "case_size")
+    return together.unionByName(alone).select("_state", "seqno", "case_id", "case_size")

@@ -1,4 +1,4 @@
-"""Estimates, samples and weights over a folder of input tables."""
+"""Estimates, samples and weights over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from tallyfield.plans.estimation.trimming import trim_weights
 from tallyfield.plans.reports.inputs import prepared
 from tallyfield.schema import ANSWER_ENTITIES, HEALTH, TOBACCO
 from tallyfield.sources.catalog import Warehouse
-from tallyfield.sources.tables import read_distinct_interviews, read_entities, read_table
+from tallyfield.sources.tables import Inputs, read_distinct_interviews, read_entities, read_table
 
 _SAMPLE_COLUMNS = {
     "demographic": "demographic_rows",
@@ -22,54 +22,54 @@ _SAMPLE_COLUMNS = {
 }
 
 
-def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_key_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Roughly how many different identifiers staging holds, as a cheap look before the exact key checks."""
-    return profiles.estimate_key_counts(read_table(spark, data_dir, "interviews"))
+    return profiles.estimate_key_counts(read_table(spark, inputs, "interviews"))
 
 
-def approx_body_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_body_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Seven percentiles of weight and height in each state, which show what an unreasonable value is."""
-    return profiles.body_percentiles(read_table(spark, data_dir, "demographic"))
+    return profiles.body_percentiles(read_table(spark, inputs, "demographic"))
 
 
-def approx_frequent_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The combinations of demographic answers that at least 0.5% of all rows have."""
-    return profiles.frequent_profiles(read_table(spark, data_dir, "demographic"))
+    return profiles.frequent_profiles(read_table(spark, inputs, "demographic"))
 
 
-def sample_respondents_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_respondents_by_state(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store the entity rows of a random tenth of each state's respondents, and list who was drawn."""
-    tables = read_entities(spark, data_dir, ANSWER_ENTITIES)
+    tables = read_entities(spark, inputs, ANSWER_ENTITIES)
     return store_sample(Warehouse.fresh(spark).modelled, tables).withColumnsRenamed(_SAMPLE_COLUMNS)
 
 
-def bootstrap_smoking_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_smoking_intervals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The report of smoking by general health, with resampled standard errors and 95% intervals."""
-    return smoking_intervals(*prepared(read_entities(spark, data_dir, [HEALTH, TOBACCO])).values())
+    return smoking_intervals(*prepared(read_entities(spark, inputs, [HEALTH, TOBACCO])).values())
 
 
-def rake_state_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def rake_state_weights(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Weights that give each state the nationwide mix of sex, schooling and income."""
-    return rake(read_table(spark, data_dir, "demographic"))
+    return rake(read_table(spark, inputs, "demographic"))
 
 
-def raked_poor_health_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def raked_poor_health_by_state(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each state's share in poor health before and after weighting it to the nationwide mix of respondents."""
-    health = read_table(spark, data_dir, "health_status").distinct()
-    return like_for_like.weighted_poor_health(rake_state_weights(spark, data_dir), health)
+    health = read_table(spark, inputs, "health_status").distinct()
+    return like_for_like.weighted_poor_health(rake_state_weights(spark, inputs), health)
 
 
-def age_adjusted_smoking(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_adjusted_smoking(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each state's yearly share of smokers, as found and as if it had the nationwide mix of ages."""
-    interviews = read_distinct_interviews(spark, data_dir, "age", *SMOKING_QUESTIONS)
+    interviews = read_distinct_interviews(spark, inputs, "age", *SMOKING_QUESTIONS)
     return like_for_like.age_adjusted_smoking_rates(interviews)
 
 
-def trim_weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_weight_outliers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A reasonable weight range for each state and sex, from removing outliers until none is left."""
-    return trim_weights(read_table(spark, data_dir, "demographic"))
+    return trim_weights(read_table(spark, inputs, "demographic"))
 
 
-def link_repeat_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_repeat_interviews(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Interviews grouped into cases through either of the two candidate identifiers."""
-    return link_cases(read_table(spark, data_dir, "interviews"))
+    return link_cases(read_table(spark, inputs, "interviews"))

@@ -43,4 +43,4 @@ def rake(demographic: DataFrame, margins: Sequence[str] = MARGINS, sweeps: int =
     nationwide = {f"nationwide_{margin}": F.sum("count").over(Window.partitionBy(margin)) for margin in margins}
     counts = people.groupBy(*cell).count().withColumns(nationwide)
     weights = counts.groupBy("_state").applyInPandas(fit, people.select(*cell).schema.add("raked_weight", "double"))
-    return people.join(broadcast_if_small(weights), cell).select(*KEY, *margins, "raked_weight")
+    return people.join(broadcast_if_small(weights), cell).select("_state", "seqno", *margins, "raked_weight")

@@ -16,7 +16,8 @@ def store_sample(layer: Layer, tables: Mapping[Entity, DataFrame], one_in: int =
 
     Returns each drawn respondent with their weight and, under each entity's name, their number of stored rows.
     """
-    drawn = layer.replace("sampled_respondents", draw_exactly(tables[DEMOGRAPHIC], *KEY, one_in, seed))
-    sampled = dict(zip(tables, rows_of_sample(list(tables.values()), drawn, *KEY, seed)))
+    drawn = layer.replace("sampled_respondents", draw_exactly(tables[DEMOGRAPHIC], "_state", "seqno", one_in, seed))
+    sampled = dict(zip(tables, rows_of_sample(list(tables.values()), drawn, "_state", "seqno", seed)))
     stored = side_by_side(layer.spark, lambda entity: layer.replace(f"{entity.name}_sample", sampled[entity]), tables)
-    return drawn.join(rows_per_key({entity.name: table for entity, table in stored.items()}), list(KEY))
+    named = {entity.name: table for entity, table in stored.items()}
+    return drawn.join(rows_per_key(named), list(KEY)).select(*drawn.columns, *named)

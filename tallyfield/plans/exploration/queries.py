@@ -1,4 +1,4 @@
-"""Exploratory queries over a folder of input tables."""
+"""Exploratory queries over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,97 +8,97 @@ from tallyfield.operators.pairs import count_pairs, first_pairs
 from tallyfield.operators.ranking import any_rows_per_group, first_rows
 from tallyfield.operators.shaping import as_integers, in_states
 from tallyfield.schema import CARE, DEMOGRAPHIC, HEALTH
-from tallyfield.sources.tables import read_table
+from tallyfield.sources.tables import Inputs, read_table
 
 PREVIEW_ROWS = 50
 LISTED_ROWS = 20
 LISTED_PAIRS = 12
 
 
-def _year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    return read_table(spark, data_dir, "interviews").where(F.col("survey_year") == year)
+def _year(spark: SparkSession, inputs: Inputs, year: int) -> DataFrame:
+    return read_table(spark, inputs, "interviews").where(F.col("survey_year") == year)
 
 
-def _entity_in_state(spark: SparkSession, data_dir: str, name: str, state: int) -> DataFrame:
-    return in_states(read_table(spark, data_dir, name), [state])
+def _entity_in_state(spark: SparkSession, inputs: Inputs, name: str, state: int) -> DataFrame:
+    return in_states(read_table(spark, inputs, name), [state])
 
 
-def preview_staged_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_staged_years(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Any fifty whole rows of each staged year, as a quick look after loading."""
-    return any_rows_per_group(read_table(spark, data_dir, "interviews"), "survey_year", PREVIEW_ROWS)
+    return any_rows_per_group(read_table(spark, inputs, "interviews"), "survey_year", PREVIEW_ROWS)
 
 
-def explore_state(spark: SparkSession, data_dir: str, state: int = 48, year: int = 2011) -> DataFrame:
+def explore_state(spark: SparkSession, inputs: Inputs, state: int = 48, year: int = 2011) -> DataFrame:
     """A state's earliest interviews of a year."""
-    return first_rows(in_states(_year(spark, data_dir, year), [state]), LISTED_ROWS, ["imonth"])
+    return first_rows(in_states(_year(spark, inputs, year), [state]), LISTED_ROWS, ["imonth"])
 
 
-def explore_attempts(spark: SparkSession, data_dir: str, attempts: int = 5, year: int = 2012) -> DataFrame:
+def explore_attempts(spark: SparkSession, inputs: Inputs, attempts: int = 5, year: int = 2012) -> DataFrame:
     """A year's earliest interviews that took at least so many attempts, nationwide."""
-    return first_rows(_year(spark, data_dir, year).where(F.col("nattmpts") >= attempts), LISTED_ROWS, ["imonth"])
+    return first_rows(_year(spark, inputs, year).where(F.col("nattmpts") >= attempts), LISTED_ROWS, ["imonth"])
 
 
-def explore_hiv_test(spark: SparkSession, data_dir: str, state: int = 1, year: int = 2013) -> DataFrame:
+def explore_hiv_test(spark: SparkSession, inputs: Inputs, state: int = 1, year: int = 2013) -> DataFrame:
     """All respondents of a state and year who have had an HIV test."""
-    tested = in_states(_year(spark, data_dir, year), [state]).where(F.col("hivtst6") == 1)
+    tested = in_states(_year(spark, inputs, year), [state]).where(F.col("hivtst6") == 1)
     return tested.select("_state", "seqno", "hivtst6")
 
 
-def explore_flu_shot(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+def explore_flu_shot(spark: SparkSession, inputs: Inputs, year: int = 2014) -> DataFrame:
     """A year's first-filed respondents who had a flu shot, nationwide."""
-    vaccinated = _year(spark, data_dir, year).where(F.col("flushot6") == 1)
+    vaccinated = _year(spark, inputs, year).where(F.col("flushot6") == 1)
     earliest = first_rows(vaccinated.select("fmonth", "_state", "seqno", "flushot6"), LISTED_ROWS, ["fmonth"])
     return earliest.select("seqno", "flushot6")
 
 
-def explore_seatbelt(spark: SparkSession, data_dir: str, year: int = 2015) -> DataFrame:
+def explore_seatbelt(spark: SparkSession, inputs: Inputs, year: int = 2015) -> DataFrame:
     """A year's first-filed interviews of people who always wear a seat belt, nationwide."""
-    return first_rows(_year(spark, data_dir, year).where(F.col("seatbelt") == 1), LISTED_ROWS, ["fmonth"])
+    return first_rows(_year(spark, inputs, year).where(F.col("seatbelt") == 1), LISTED_ROWS, ["fmonth"])
 
 
-def join_years_on_health(spark: SparkSession, data_dir: str, years: tuple[int, int] = (2011, 2012)) -> DataFrame:
+def join_years_on_health(spark: SparkSession, inputs: Inputs, years: tuple[int, int] = (2011, 2012)) -> DataFrame:
     """Each state's first twelve matches between respondents of two years with the same general health."""
     earlier, later = (
-        as_integers(_year(spark, data_dir, year).select("_state", "genhlth", F.col("seqno").alias(f"seqno_{year}")))
+        as_integers(_year(spark, inputs, year).select("_state", "genhlth", F.col("seqno").alias(f"seqno_{year}")))
         for year in years
     )
     return first_pairs(earlier, later, on=["_state", "genhlth"], per=["_state"], count=LISTED_PAIRS)
 
 
-def right_join_on_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def right_join_on_state(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each state's first twelve pairs of a demographic and a tobacco row, even if it has no demographics."""
-    demographic = read_table(spark, data_dir, "demographic").select("_state", F.col("seqno").alias("demographic_seqno"))
-    tobacco = read_table(spark, data_dir, "tobacco_use").select("_state", F.col("seqno").alias("tobacco_seqno"))
+    demographic = read_table(spark, inputs, "demographic").select("_state", F.col("seqno").alias("demographic_seqno"))
+    tobacco = read_table(spark, inputs, "tobacco_use").select("_state", F.col("seqno").alias("tobacco_seqno"))
     return first_pairs(demographic, tobacco, on=["_state"], per=["_state"], count=LISTED_PAIRS, how="right")
 
 
-def left_join_care_health(spark: SparkSession, data_dir: str, state: int = 48) -> DataFrame:
+def left_join_care_health(spark: SparkSession, inputs: Inputs, state: int = 48) -> DataFrame:
     """A state's health care rows with their overall health, keeping the rows that have none."""
-    care = _entity_in_state(spark, data_dir, "health_care", state)
-    health = _entity_in_state(spark, data_dir, "health_status", state).withColumn("has_health", F.lit(True))
+    care = _entity_in_state(spark, inputs, "health_care", state)
+    health = _entity_in_state(spark, inputs, "health_status", state).withColumn("has_health", F.lit(True))
     joined = join_respondents(care, health, "left")
     return joined.select(*CARE.columns, *HEALTH.answers, F.col("has_health").isNotNull().alias("has_health"))
 
 
-def inner_join_on_state(spark: SparkSession, data_dir: str, state: int = 48) -> DataFrame:
+def inner_join_on_state(spark: SparkSession, inputs: Inputs, state: int = 48) -> DataFrame:
     """How many pairs each tobacco respondent of a state would get from a join with health on the state alone."""
-    tobacco, health = (_entity_in_state(spark, data_dir, name, state) for name in ("tobacco_use", "health_status"))
+    tobacco, health = (_entity_in_state(spark, inputs, name, state) for name in ("tobacco_use", "health_status"))
     return count_pairs(tobacco, health, on=["_state"], by=["seqno"])
 
 
 def join_years_in_state(
-    spark: SparkSession, data_dir: str, state: int = 48, years: tuple[int, int] = (2011, 2012)
+    spark: SparkSession, inputs: Inputs, state: int = 48, years: tuple[int, int] = (2011, 2012)
 ) -> DataFrame:
     """For each respondent of a state in one year, the next year's interviews with the same general health."""
-    earlier, later = (in_states(_year(spark, data_dir, year), [state]) for year in years)
+    earlier, later = (in_states(_year(spark, inputs, year), [state]) for year in years)
     return as_integers(count_pairs(earlier, later, on=["genhlth"], by=["seqno"]))
 
 
 def join_years_on_children(
-    spark: SparkSession, data_dir: str, state: int = 48, years: tuple[int, int] = (2011, 2012)
+    spark: SparkSession, inputs: Inputs, state: int = 48, years: tuple[int, int] = (2011, 2012)
 ) -> DataFrame:
     """Pairs of a state's respondents from two years with as many children, by the later one's employment."""
     earlier, later = (
-        in_states(_year(spark, data_dir, year), [state]).select(*DEMOGRAPHIC.columns).distinct() for year in years
+        in_states(_year(spark, inputs, year), [state]).select(*DEMOGRAPHIC.columns).distinct() for year in years
     )
     return as_integers(count_pairs(later, earlier, on=["children"], by=["employ"]))

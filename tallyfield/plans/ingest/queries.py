@@ -1,4 +1,4 @@
-"""Ingest jobs over a folder of input tables, in which the CSV files are archived as numbered lines."""
+"""Ingest jobs over the input tables, in which the CSV files are archived as numbered lines."""
 
 from collections.abc import Sequence
 
@@ -11,42 +11,42 @@ from tallyfield.plans.ingest.staging import Staging, ingest, ledger_of
 from tallyfield.shared import fresh_folder
 from tallyfield.sources.catalog import Warehouse
 from tallyfield.sources.deliveries import Deliveries, restore_files
-from tallyfield.sources.tables import read_table
+from tallyfield.sources.tables import Inputs, read_table
 
 
-def restored_deliveries(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> Deliveries:
+def restored_deliveries(spark: SparkSession, inputs: Inputs, years: Sequence[int] | None = None) -> Deliveries:
     """The archived CSV files of the given years, by default all, restored into the shared folder."""
-    archive = read_table(spark, data_dir, "survey_csv_lines")
+    archive = read_table(spark, inputs, "survey_csv_lines")
     if years is not None:
         archive = archive.where(F.col("survey_year").isin(*years))
     return restore_files(archive, fresh_folder(spark, "deliveries"))
 
 
-def _loaded(spark: SparkSession, data_dir: str) -> Staging:
-    return ingest(Warehouse.fresh(spark).staging, restored_deliveries(spark, data_dir).folder)
+def _loaded(spark: SparkSession, inputs: Inputs) -> Staging:
+    return ingest(Warehouse.fresh(spark).staging, restored_deliveries(spark, inputs).folder)
 
 
-def ingest_yearly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_yearly_csv(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Load every year's CSV files into staging, set unreadable lines aside, and return the staged interviews."""
-    return _loaded(spark, data_dir).interviews()
+    return _loaded(spark, inputs).interviews()
 
 
-def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Load the CSV files and account for the lines of each: loaded, rejected or empty."""
-    return ledger_of(_loaded(spark, data_dir).lines())
+    return ledger_of(_loaded(spark, inputs).lines())
 
 
-def rejected_lines_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_lines_by_reason(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Load the CSV files and count each one's rejected lines by what is wrong with them, to tell its sender."""
-    rejected = _loaded(spark, data_dir).rejected_lines()
+    rejected = _loaded(spark, inputs).rejected_lines()
     return rejected.groupBy("survey_year", "file_name", "reason").agg(F.sum("copies").alias("line_count"))
 
 
-def replace_staged_year(spark: SparkSession, data_dir: str, year: int = 2013) -> DataFrame:
+def replace_staged_year(spark: SparkSession, inputs: Inputs, year: int = 2013) -> DataFrame:
     """Replace one year of stored staging with its CSV delivery, and return control totals per year and state."""
     staging = Staging(Warehouse.fresh(spark).staging)
-    staging.adopt(read_table(spark, data_dir, "interviews"))
-    staging.load(restored_deliveries(spark, data_dir, [year]), [year], allow_missing=True)
+    staging.adopt(read_table(spark, inputs, "interviews"))
+    staging.load(restored_deliveries(spark, inputs, [year]), [year], allow_missing=True)
     return (
         as_integers(staging.interviews(), ["_state"])
         .groupBy("survey_year", "_state")
@@ -58,6 +58,6 @@ def replace_staged_year(spark: SparkSession, data_dir: str, year: int = 2013) ->
     )
 
 
-def csv_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each year's CSV columns and their types, showing which are new, missing or all blank."""
-    return profile_columns(read_table(spark, data_dir, "survey_csv_lines"))
+    return profile_columns(read_table(spark, inputs, "survey_csv_lines"))

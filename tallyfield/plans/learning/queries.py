@@ -1,4 +1,4 @@
-"""Models over a folder of input tables. Rows that are equal in every column count once."""
+"""Models over the input tables. Rows that are equal in every column count once."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,43 +7,43 @@ from tallyfield.operators.codebook import Codebook
 from tallyfield.plans.learning import plausibility, predictions, regressions
 from tallyfield.plans.learning.pooled_estimates import imputed_state_estimates
 from tallyfield.plans.learning.segments import segment_health
-from tallyfield.sources.tables import read_distinct_interviews, read_table
+from tallyfield.sources.tables import Inputs, read_distinct_interviews, read_table
 
 
-def fit_poor_health_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_poor_health_odds(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How smoking, insurance and social factors each bear on the odds of poor health, the others held equal."""
-    interviews = read_distinct_interviews(spark, data_dir, *regressions.POOR_HEALTH_QUESTIONS)
+    interviews = read_distinct_interviews(spark, inputs, *regressions.POOR_HEALTH_QUESTIONS)
     return regressions.poor_health_odds(interviews)
 
 
-def fit_mental_days_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_mental_days_by_state(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A model per state of bad mental health days from smoking, income and bad physical health days."""
-    interviews = read_distinct_interviews(spark, data_dir, *regressions.MENTAL_DAYS_QUESTIONS)
+    interviews = read_distinct_interviews(spark, inputs, *regressions.MENTAL_DAYS_QUESTIONS)
     return regressions.mental_days_by_state(interviews)
 
 
-def predict_current_smoker(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_current_smoker(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The probability that each respondent after 2013 smokes, learned from the years up to then."""
-    interviews = read_distinct_interviews(spark, data_dir, *predictions.SMOKER_INPUTS, *SMOKING_QUESTIONS)
+    interviews = read_distinct_interviews(spark, inputs, *predictions.SMOKER_INPUTS, *SMOKING_QUESTIONS)
     return predictions.score_smokers(interviews)
 
 
-def impute_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_missing_income(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Learned income brackets in place of blank, unknown and refused ones, with a fifth withheld to check them."""
-    return predictions.fill_income(read_table(spark, data_dir, "demographic"))
+    return predictions.fill_income(read_table(spark, inputs, "demographic"))
 
 
-def cluster_health_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_health_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Respondents in five segments of similar general, physical and mental health."""
-    return segment_health(read_table(spark, data_dir, "health_status").distinct())
+    return segment_health(read_table(spark, inputs, "health_status").distinct())
 
 
-def multiply_imputed_state_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def multiply_imputed_state_estimates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each state's health and smoking shares, with errors that reflect how many answers had to be imputed."""
-    return imputed_state_estimates(read_table(spark, data_dir, "interviews"))
+    return imputed_state_estimates(read_table(spark, inputs, "interviews"))
 
 
-def score_implausible_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_implausible_interviews(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """All interviews with allowed answers, ranked by how badly those go together, with the worst pair of each."""
-    codebook = Codebook(read_table(spark, data_dir, "codebook"))
-    return plausibility.ranked(plausibility.score_interviews(read_table(spark, data_dir, "interviews"), codebook))
+    codebook = Codebook(read_table(spark, inputs, "codebook"))
+    return plausibility.ranked(plausibility.score_interviews(read_table(spark, inputs, "interviews"), codebook))

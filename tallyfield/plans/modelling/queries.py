@@ -1,4 +1,4 @@
-"""Modelling jobs over a folder of input tables."""
+"""Modelling jobs over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,47 +14,47 @@ from tallyfield.plans.modelling.key_repair import repair_keys
 from tallyfield.schema import ANSWER_ENTITIES, ENTITIES, HEALTH, MODELLED_STATES, MODELLED_YEARS
 from tallyfield.session import side_by_side
 from tallyfield.sources.catalog import Warehouse
-from tallyfield.sources.tables import read_entities, read_table
+from tallyfield.sources.tables import Inputs, read_entities, read_table
 
 
-def model_state_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_state_entities(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cut the modelled states' interviews into five stored entity tables, and return those stacked."""
-    interviews = read_table(spark, data_dir, "interviews")
+    interviews = read_table(spark, inputs, "interviews")
     return stack_entities(model_entities(Warehouse.fresh(spark).modelled, interviews, MODELLED_STATES, MODELLED_YEARS))
 
 
-def rebuild_entities_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_entities_without_repeats(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rebuild stored copies of the entity tables without exact repeats, and show where the key still fails."""
     layer = Warehouse.fresh(spark).modelled
-    upstream = read_entities(spark, data_dir, ENTITIES)
+    upstream = read_entities(spark, inputs, ENTITIES)
     side_by_side(spark, lambda entity: layer.create(entity.name, upstream[entity]), upstream)
     return rebuild_without_repeats(layer, upstream)
 
 
-def union_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_years(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store all years of all states as one integer table, with the renamed employment column mended."""
-    return store_united_years(Warehouse.fresh(spark).modelled, read_table(spark, data_dir, "interviews"))
+    return store_united_years(Warehouse.fresh(spark).modelled, read_table(spark, inputs, "interviews"))
 
 
-def upsert_health_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_health_from_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store the health entity, merge late and corrected interviews into it, and read it back."""
     layer = Warehouse.fresh(spark).modelled
-    store_merge_target(layer, "current_health", read_table(spark, data_dir, "interviews"), HEALTH)
-    return merge_feed(layer, "current_health", read_table(spark, data_dir, "interview_feed")).drop("recorded_at")
+    store_merge_target(layer, "current_health", read_table(spark, inputs, "interviews"), HEALTH)
+    return merge_feed(layer, "current_health", read_table(spark, inputs, "interview_feed")).drop("recorded_at")
 
 
-def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_by_key(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One demographic row per respondent: the most complete copy where copies disagree."""
-    return most_complete_copy(read_table(spark, data_dir, "demographic"))
+    return most_complete_copy(read_table(spark, inputs, "demographic"))
 
 
-def repair_entity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_entity_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store the entities with one row per respondent and orphans set aside, and account for every input row."""
-    return repair_keys(Warehouse.fresh(spark).modelled, read_entities(spark, data_dir, ANSWER_ENTITIES))
+    return repair_keys(Warehouse.fresh(spark).modelled, read_entities(spark, inputs, ANSWER_ENTITIES))
 
 
-def respondent_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def respondent_wide_table(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store one analysis row per respondent of any entity, with the answers on which their copies agree."""
-    tables = read_entities(spark, data_dir, ANSWER_ENTITIES)
-    wide = agreed_answers(list(tables.values()), key=("seqno", "_state"))
+    tables = read_entities(spark, inputs, ANSWER_ENTITIES)
+    wide = agreed_answers(list(tables.values()))
     return Warehouse.fresh(spark).modelled.replace("respondents", wide)

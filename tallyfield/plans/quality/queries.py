@@ -1,4 +1,4 @@
-"""Quality checks over a folder of input tables."""
+"""Quality checks over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from tallyfield.plans.quality import answers, keys
 from tallyfield.schema import ANSWER_ENTITIES, ENTITIES
 from tallyfield.session import side_by_side
 from tallyfield.sources.catalog import Warehouse
-from tallyfield.sources.tables import read_distinct_interviews, read_entities, read_table
+from tallyfield.sources.tables import Inputs, read_distinct_interviews, read_entities, read_table
 
 CANDIDATE_KEYS = (("seqno",), ("_psu",), ("_state", "seqno"))
 LINK_PROBES = (
@@ -20,73 +20,74 @@ LINK_PROBES = (
 )
 
 
-def _codebook(spark: SparkSession, data_dir: str) -> Codebook:
-    return Codebook(read_table(spark, data_dir, "codebook"))
+def _codebook(spark: SparkSession, inputs: Inputs) -> Codebook:
+    return Codebook(read_table(spark, inputs, "codebook"))
 
 
-def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def primary_key_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether the respondent number is a primary key of each entity table, state by state."""
-    return keys.check_primary_keys(read_entities(spark, data_dir, ENTITIES))
+    return keys.check_primary_keys(read_entities(spark, inputs, ENTITIES))
 
 
-def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether every health, care and tobacco row has its demographic row, with matches and orphans per state."""
-    return keys.check_foreign_keys(read_entities(spark, data_dir, ANSWER_ENTITIES))
+    return keys.check_foreign_keys(read_entities(spark, inputs, ANSWER_ENTITIES))
 
 
-def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The respondents that each entity table covers; a short table often means that a year was left out."""
-    return keys.check_coverage(read_entities(spark, data_dir, ENTITIES))
+    return keys.check_coverage(read_entities(spark, inputs, ENTITIES))
 
 
-def candidate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_key_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which identifier, if any, is a key of each year's nationwide staging data."""
-    return keys.profile_candidate_keys(read_table(spark, data_dir, "interviews"), CANDIDATE_KEYS)
+    return keys.profile_candidate_keys(read_table(spark, inputs, "interviews"), CANDIDATE_KEYS)
 
 
-def null_key_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_key_probe(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether three answers could link one survey year to another: their blank and unmatched values."""
-    return keys.probe_links(read_table(spark, data_dir, "interviews"), LINK_PROBES)
+    return keys.probe_links(read_table(spark, inputs, "interviews"), LINK_PROBES)
 
 
-def conflicting_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_copies_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Respondents whose copies disagree, and on what. Removing exact repeats cannot repair these."""
-    tables = read_entities(spark, data_dir, ANSWER_ENTITIES)
-    return stack_entities(side_by_side(spark, lambda entity: conflicting_copies(tables[entity]), tables))
+    tables = read_entities(spark, inputs, ANSWER_ENTITIES)
+    conflicts = stack_entities(side_by_side(spark, lambda entity: conflicting_copies(tables[entity]), tables))
+    return conflicts.select("entity", "_state", "seqno", "copies", "versions", "differing_questions")
 
 
-def codebook_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def codebook_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The answer values that the codebook does not allow, with how often and how widely each occurs."""
-    return answers.unlisted_codes(read_table(spark, data_dir, "interviews"), _codebook(spark, data_dir))
+    return answers.unlisted_codes(read_table(spark, inputs, "interviews"), _codebook(spark, inputs))
 
 
-def quarantine_invalid_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_invalid_interviews(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Split the interviews into a valid and a quarantine table, and list the quarantined ones with their reasons."""
-    interviews = read_table(spark, data_dir, "interviews")
-    screened = answers.quarantine(Warehouse.fresh(spark).staging, interviews, _codebook(spark, data_dir))
+    interviews = read_table(spark, inputs, "interviews")
+    screened = answers.quarantine(Warehouse.fresh(spark).staging, interviews, _codebook(spark, inputs))
     return as_integers(screened.quarantined.select("seqno", "_state", "survey_year", "bad_count", "bad_questions"))
 
 
-def tobacco_skip_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def tobacco_skip_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Blanks where a tobacco question did not apply, apart from missing answers and from ones not asked for."""
-    return answers.check_skips(read_table(spark, data_dir, "tobacco_use"))
+    return answers.check_skips(read_table(spark, inputs, "tobacco_use"))
 
 
-def answer_frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_frequency_tables(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The labelled frequency table of every question in each survey year, exact repeats counted once."""
-    return answers.frequency_tables(read_distinct_interviews(spark, data_dir), _codebook(spark, data_dir))
+    return answers.frequency_tables(read_distinct_interviews(spark, inputs), _codebook(spark, inputs))
 
 
-def item_nonresponse_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_nonresponse_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many answers are blank, unknown or refused, for each question, state and year."""
-    return answers.nonresponse_rates(read_table(spark, data_dir, "interviews"), _codebook(spark, data_dir))
+    return answers.nonresponse_rates(read_table(spark, inputs, "interviews"), _codebook(spark, inputs))
 
 
-def blank_sections_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def blank_sections_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many interviews of each year and state left whole sections blank, which cleansing would count as zeros."""
-    return answers.blank_sections(unite_years(read_table(spark, data_dir, "interviews")))
+    return answers.blank_sections(unite_years(read_table(spark, inputs, "interviews")))
 
 
-def answer_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_drift_by_year(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How far each question's answers moved from the year before, which shows renamed and recoded columns."""
-    return answers.drift_between_years(answer_frequency_tables(spark, data_dir))
+    return answers.drift_between_years(answer_frequency_tables(spark, inputs))

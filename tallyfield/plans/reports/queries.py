@@ -1,4 +1,4 @@
-"""Reports over a folder of entity tables, which are cleansed on the way."""
+"""Reports over the entity tables, which are cleansed on the way."""
 
 from collections.abc import Iterable
 
@@ -11,140 +11,140 @@ from tallyfield.plans.reports import comparisons, views
 from tallyfield.plans.reports.inputs import prepared, store_prepared
 from tallyfield.schema import DEMOGRAPHIC, HEALTH, MODELLED_STATES, TOBACCO, Entity
 from tallyfield.sources.catalog import Warehouse
-from tallyfield.sources.tables import read_entities, read_table
+from tallyfield.sources.tables import Inputs, read_entities, read_table
 
 LOWEST_DAY_COUNTS = 12
 
 
-def _cleansed(spark: SparkSession, data_dir: str, entities: Iterable[Entity]) -> dict[Entity, DataFrame]:
-    return prepared(read_entities(spark, data_dir, entities))
+def _cleansed(spark: SparkSession, inputs: Inputs, entities: Iterable[Entity]) -> dict[Entity, DataFrame]:
+    return prepared(read_entities(spark, inputs, entities))
 
 
-def _cleansed_alone(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return cleanse(read_table(spark, data_dir, entity.name).distinct(), entity)
+def _cleansed_alone(spark: SparkSession, inputs: Inputs, entity: Entity) -> DataFrame:
+    return cleanse(read_table(spark, inputs, entity.name).distinct(), entity)
 
 
-def _cleansed_in_modelled_states(spark: SparkSession, data_dir: str, *entities: Entity) -> Iterable[DataFrame]:
-    tables = read_entities(spark, data_dir, entities)
+def _cleansed_in_modelled_states(spark: SparkSession, inputs: Inputs, *entities: Entity) -> Iterable[DataFrame]:
+    tables = read_entities(spark, inputs, entities)
     return prepared({entity: in_states(table, MODELLED_STATES) for entity, table in tables.items()}).values()
 
 
-def _evaluated(spark: SparkSession, data_dir: str, report: views.Report) -> DataFrame:
-    return views.evaluate(report, _cleansed(spark, data_dir, report.reads))
+def _evaluated(spark: SparkSession, inputs: Inputs, report: views.Report) -> DataFrame:
+    return views.evaluate(report, _cleansed(spark, inputs, report.reads))
 
 
-def _published(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+def _published(spark: SparkSession, inputs: Inputs, names: Iterable[str]) -> dict[str, DataFrame]:
     warehouse = Warehouse.fresh(spark)
     entities = {entity for name in names for entity in views.VIEWS[name].reads}
-    store_prepared(warehouse.modelled, read_entities(spark, data_dir, entities))
+    store_prepared(warehouse.modelled, read_entities(spark, inputs, entities))
     return views.publish_views(warehouse.modelled, warehouse.reporting, names)
 
 
-def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _published(spark, data_dir, [name])[name]
+def _view(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    return _published(spark, inputs, [name])[name]
 
 
-def _lowest_day_counts(spark: SparkSession, data_dir: str, question: str) -> DataFrame:
-    report = _evaluated(spark, data_dir, views.SmokingBy(HEALTH, question))
+def _lowest_day_counts(spark: SparkSession, inputs: Inputs, question: str) -> DataFrame:
+    report = _evaluated(spark, inputs, views.SmokingBy(HEALTH, question))
     return first_rows_per_group(report, ["_state"], [question], LOWEST_DAY_COUNTS).orderBy("_state", question)
 
 
-def _comparison(spark: SparkSession, data_dir: str, comparison: comparisons.Comparison) -> DataFrame:
-    rows = _cleansed_alone(spark, data_dir, comparison.entity)
+def _comparison(spark: SparkSession, inputs: Inputs, comparison: comparisons.Comparison) -> DataFrame:
+    rows = _cleansed_alone(spark, inputs, comparison.entity)
     return comparisons.publish_comparison(Warehouse.fresh(spark).reporting, comparison, rows)
 
 
-def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_report_views(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store the cleansed entities, publish all eight views over them, and read the six smoking views back."""
-    return views.smoking_overview(_published(spark, data_dir, views.VIEWS))
+    return views.smoking_overview(_published(spark, inputs, views.VIEWS))
 
 
-def smoking_by_general_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_by_general_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the mean smoking-frequency code for each state and level of general health."""
-    return _view(spark, data_dir, "smoking_by_general_health").orderBy("_state", "genhlth")
+    return _view(spark, inputs, "smoking_by_general_health").orderBy("_state", "genhlth")
 
 
-def smoking_by_physical_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_by_physical_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean smoking-frequency code for each state's twelve lowest counts of bad physical health days."""
-    return _lowest_day_counts(spark, data_dir, "physhlth")
+    return _lowest_day_counts(spark, inputs, "physhlth")
 
 
-def smoking_by_mental_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_by_mental_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean smoking-frequency code for each state's twelve lowest counts of bad mental health days."""
-    return _lowest_day_counts(spark, data_dir, "menthlth")
+    return _lowest_day_counts(spark, inputs, "menthlth")
 
 
-def smoking_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_by_education(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the mean smoking-frequency code for each state and level of schooling."""
-    return _view(spark, data_dir, "smoking_by_education").orderBy("_state", "educa")
+    return _view(spark, inputs, "smoking_by_education").orderBy("_state", "educa")
 
 
-def smoking_spread_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_spread_by_education(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How widely the smoking-frequency code varies within each state and level of schooling."""
-    return views.smoking_spread(*_cleansed(spark, data_dir, [DEMOGRAPHIC, TOBACCO]).values(), "educa")
+    return views.smoking_spread(*_cleansed(spark, inputs, [DEMOGRAPHIC, TOBACCO]).values(), "educa")
 
 
-def smoking_by_children(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_by_children(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean smoking-frequency code for each state and number of children at home, lowest mean first."""
-    report = _evaluated(spark, data_dir, views.SmokingBy(DEMOGRAPHIC, "children"))
+    report = _evaluated(spark, inputs, views.SmokingBy(DEMOGRAPHIC, "children"))
     return report.orderBy("_state", "average_smokday2", "children")
 
 
-def smoking_in_men(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_in_men(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean smoking-frequency code of each state's men."""
-    return _evaluated(spark, data_dir, views.VIEWS["smoking_in_men"])
+    return _evaluated(spark, inputs, views.VIEWS["smoking_in_men"])
 
 
-def smoking_in_women(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_in_women(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean smoking-frequency code of each state's women."""
-    return _evaluated(spark, data_dir, views.VIEWS["smoking_in_women"])
+    return _evaluated(spark, inputs, views.VIEWS["smoking_in_women"])
 
 
-def smoking_in_men_and_women(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_in_men_and_women(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish a smoking view for men and one for women, and show them side by side per state."""
-    men, women = _published(spark, data_dir, ["smoking_in_men", "smoking_in_women"]).values()
+    men, women = _published(spark, inputs, ["smoking_in_men", "smoking_in_women"]).values()
     return men.join(women, "_state")
 
 
-def income_health_married(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_health_married(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish income bracket against general health for every married respondent."""
-    return _view(spark, data_dir, "income_health_married")
+    return _view(spark, inputs, "income_health_married")
 
 
-def income_mental_divorced(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_mental_divorced(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish income bracket against bad mental health days for every divorced respondent."""
-    return _view(spark, data_dir, "income_mental_divorced")
+    return _view(spark, inputs, "income_mental_divorced")
 
 
-def compare_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_demographics(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish each state's mean education, income and employment codes."""
-    return _comparison(spark, data_dir, comparisons.DEMOGRAPHICS)
+    return _comparison(spark, inputs, comparisons.DEMOGRAPHICS)
 
 
-def compare_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish each state's mean general, physical and mental health codes."""
-    return _comparison(spark, data_dir, comparisons.HEALTH_STATUS)
+    return _comparison(spark, inputs, comparisons.HEALTH_STATUS)
 
 
-def compare_tobacco(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_tobacco(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish each state's mean tobacco use codes."""
-    return _comparison(spark, data_dir, comparisons.TOBACCO_USE)
+    return _comparison(spark, inputs, comparisons.TOBACCO_USE)
 
 
-def income_by_education_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_by_education_states(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The modelled states' mean income code at each level of schooling."""
-    demographic = _cleansed_alone(spark, data_dir, DEMOGRAPHIC)
+    demographic = _cleansed_alone(spark, inputs, DEMOGRAPHIC)
     return comparisons.compare_within(demographic, "educa", {"average_income2": "income2"}, MODELLED_STATES)
 
 
-def health_by_sex_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_by_sex_states(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The modelled states' mean general, physical and mental health codes by sex."""
-    demographic, health = _cleansed_in_modelled_states(spark, data_dir, DEMOGRAPHIC, HEALTH)
+    demographic, health = _cleansed_in_modelled_states(spark, inputs, DEMOGRAPHIC, HEALTH)
     return comparisons.compare_across(demographic, health, "sex", comparisons.HEALTH_STATUS.means, MODELLED_STATES)
 
 
-def smoking_by_income_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoking_by_income_states(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The modelled states' mean ever-smoked code in each income bracket."""
-    demographic, tobacco = _cleansed_in_modelled_states(spark, data_dir, DEMOGRAPHIC, TOBACCO)
+    demographic, tobacco = _cleansed_in_modelled_states(spark, inputs, DEMOGRAPHIC, TOBACCO)
     means = {"average_smoke100": "smoke100"}
     return comparisons.compare_across(demographic, tobacco, "income2", means, MODELLED_STATES)

@@ -66,10 +66,10 @@ class SmokingIn:
         return f"""
             SELECT _state, sum(total) FILTER (WHERE belongs) / sum(answers) FILTER (WHERE belongs)
                            AS average_smokday2_{self.cohort}
-            FROM (SELECT _state, seqno, sum(double(smokday2)) AS total, count(*) AS answers
+            FROM (SELECT seqno, _state, sum(double(smokday2)) AS total, count(*) AS answers
                   FROM {tables[TOBACCO]} GROUP BY ALL)
-            LEFT JOIN (SELECT _state, seqno, true AS belongs FROM {tables[DEMOGRAPHIC]}
-                       WHERE sex = {self.sex} GROUP BY _state, seqno) USING (_state, seqno)
+            LEFT JOIN (SELECT seqno, _state, true AS belongs FROM {tables[DEMOGRAPHIC]}
+                       WHERE sex = {self.sex} GROUP BY seqno, _state) USING (seqno, _state)
             GROUP BY _state
         """
 
@@ -91,11 +91,11 @@ class IncomeAgainst:
         health = ", ".join(answer for answer in HEALTH.answers if answer in (self.question, *self.order))
         counted = f"""(
             SELECT _state, income2, {health}, sum(incomes * answers) AS pair_count
-            FROM (SELECT _state, seqno, income2, count(*) AS incomes,
-                         bool_or(bool_or(marital = {self.marital})) OVER (PARTITION BY _state, seqno) AS belongs
-                  FROM {tables[DEMOGRAPHIC]} GROUP BY _state, seqno, income2)
-            JOIN (SELECT _state, seqno, {health}, count(*) AS answers
-                  FROM {tables[HEALTH]} WHERE {_reported(self.question)} GROUP BY ALL) USING (_state, seqno)
+            FROM (SELECT seqno, _state, income2, count(*) AS incomes,
+                         bool_or(bool_or(marital = {self.marital})) OVER (PARTITION BY seqno, _state) AS belongs
+                  FROM {tables[DEMOGRAPHIC]} GROUP BY seqno, _state, income2)
+            JOIN (SELECT seqno, _state, {health}, count(*) AS answers
+                  FROM {tables[HEALTH]} WHERE {_reported(self.question)} GROUP BY ALL) USING (seqno, _state)
             WHERE belongs AND {_reported("income2")}
             GROUP BY ALL)"""
         return spelled_out_sql(spark, counted, ["_state", "income2", self.question], ["_state", *self.order])

@@ -1,4 +1,4 @@
-"""Whole chains over a folder of input tables, in which the CSV files are archived as numbered lines."""
+"""Whole chains over the input tables, in which the CSV files are archived as numbered lines."""
 
 from collections.abc import Sequence
 
@@ -10,25 +10,26 @@ from tallyfield.plans.workflows.refresh import refresh_state
 from tallyfield.plans.workflows.state_reports import build_state_reports
 from tallyfield.schema import ANSWER_ENTITIES, MODELLED_STATES, MODELLED_YEARS, REPORTED_ENTITIES, Entity
 from tallyfield.sources.catalog import Warehouse
+from tallyfield.sources.tables import Inputs
 
 
-def _refreshed(spark: SparkSession, data_dir: str, state: int, entities: Sequence[Entity]) -> DataFrame:
-    folder = restored_deliveries(spark, data_dir, MODELLED_YEARS).folder
+def _refreshed(spark: SparkSession, inputs: Inputs, state: int, entities: Sequence[Entity]) -> DataFrame:
+    folder = restored_deliveries(spark, inputs, MODELLED_YEARS).folder
     refresh = refresh_state(Warehouse.fresh(spark), folder, state, MODELLED_YEARS, entities, allow_missing=True)
     return stack_entities(refresh.cleansed)
 
 
-def refresh_state_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_state_workflow(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Refresh state 25 from the CSV files, and return its cleansed demographic, health and tobacco rows."""
-    return _refreshed(spark, data_dir, 25, REPORTED_ENTITIES)
+    return _refreshed(spark, inputs, 25, REPORTED_ENTITIES)
 
 
-def refresh_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_state_job(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Refresh state 48 from the CSV files, health care included, and return its cleansed rows."""
-    return _refreshed(spark, data_dir, 48, ANSWER_ENTITIES)
+    return _refreshed(spark, inputs, 48, ANSWER_ENTITIES)
 
 
-def csv_to_state_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_state_reports(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run the whole chain from CSV files to published comparisons, and return one row per modelled state."""
-    folder = restored_deliveries(spark, data_dir, MODELLED_YEARS).folder
+    folder = restored_deliveries(spark, inputs, MODELLED_YEARS).folder
     return build_state_reports(Warehouse.fresh(spark), folder, MODELLED_STATES, MODELLED_YEARS, allow_missing=True)

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-# Interview numbers restart in every state, so only the pair identifies a respondent.
-KEY = ("_state", "seqno")
+# Interview numbers restart in every state, so only the pair identifies a respondent. The number comes first
+# because Spark sorts by a prefix of the first column, which the few state codes would leave tied in every join.
+KEY = ("seqno", "_state")
 
 # The states and years that are modelled unless a job is told otherwise.
 MODELLED_STATES = (48, 25)

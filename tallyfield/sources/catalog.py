@@ -197,5 +197,12 @@ class Warehouse:
         """Create or reopen all layers, each after the ones that its views read."""
         return [self.staging, self.modelled, self.reporting]
 
+    def find(self, table: str) -> str:
+        """The qualified name of a table or view, in the first layer that has it."""
+        for layer in self.open():
+            if layer.has(table):
+                return layer.qualified(table)
+        raise LookupError(f"The warehouse in {self.root} has no table {table}.")
+
     def _layer(self, layer: str) -> Layer:
         return Layer(self.spark, f"{self.name}_{layer}", f"{self.root}/{layer}", self._lasting)

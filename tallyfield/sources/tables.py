@@ -1,4 +1,4 @@
-"""Input tables, kept as ``<data_dir>/<name>.parquet``: a single file or a folder of files."""
+"""The input tables of the ready-made queries, read in batch or as a stream."""
 
 from collections.abc import Iterable
 
@@ -7,35 +7,43 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyfield.operators.repeats import select_distinct_rows
 from tallyfield.schema import KEY, TABLE_SCHEMAS, Entity
-from tallyfield.sources.catalog import Layer
+from tallyfield.sources.catalog import Layer, Warehouse
+
+# Where a query finds its tables: in a warehouse, or in a folder that holds each as ``<name>.parquet``, which may be a
+# single file or a folder of files.
+Inputs = str | Warehouse
 
 # A backlog is worked off in micro-batches of this size, which bounds the work that a restart repeats.
 BYTES_PER_BATCH = 256 * 1024**3
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """Read a table. Files are read with their declared schema, which spares Spark a job to infer one."""
+    if isinstance(inputs, Warehouse):
+        return spark.table(inputs.find(name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{inputs}/{name}.parquet")
 
 
-def read_entities(spark: SparkSession, data_dir: str, entities: Iterable[Entity]) -> dict[Entity, DataFrame]:
+def read_entities(spark: SparkSession, inputs: Inputs, entities: Iterable[Entity]) -> dict[Entity, DataFrame]:
     """Read several entity tables."""
-    return {entity: read_table(spark, data_dir, entity.name) for entity in entities}
+    return {entity: read_table(spark, inputs, entity.name) for entity in entities}
 
 
-def read_distinct_interviews(spark: SparkSession, data_dir: str, *questions: str) -> DataFrame:
+def read_distinct_interviews(spark: SparkSession, inputs: Inputs, *questions: str) -> DataFrame:
     """The interviews as statistics count them: rows that are equal in every column count once. The key is BIGINT.
 
     Naming ``questions`` gives only those beside the key and the year, and keeps all other columns out of the shuffle.
     """
-    interviews = read_table(spark, data_dir, "interviews")
+    interviews = read_table(spark, inputs, "interviews")
     distinct = select_distinct_rows(interviews, *KEY, "survey_year", *questions) if questions else interviews.distinct()
     return distinct.withColumns({column: distinct[column].cast("long") for column in KEY})
 
 
-def attach_table(layer: Layer, data_dir: str, name: str) -> str:
-    """Give an input table a name in a layer without copying it, and return that name."""
-    layer.attach(name, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+def attach_table(layer: Layer, inputs: Inputs, name: str) -> str:
+    """A catalog name for an input table. One that lies in a folder is given a name in ``layer``, without a copy."""
+    if isinstance(inputs, Warehouse):
+        return inputs.find(name)
+    layer.attach(name, f"{inputs}/{name}.parquet", TABLE_SCHEMAS[name])
     return layer.qualified(name)
 
 

@@ -78,6 +78,6 @@ def raise_alerts(feed: DataFrame, codebook: Codebook, layer: Layer, every: str |
 
     Repeats are dropped after the check, so the stream's state holds the few alerts and not all messages.
     """
-    unlisted = codebook.unlisted_in_stream(feed, _MESSAGE).select("message_id", "question", *KEY, "code")
+    unlisted = codebook.unlisted_in_stream(feed, _MESSAGE).select("message_id", "question", "_state", "seqno", "code")
     alerts = as_integers(unlisted, KEY)
     return start(first_deliveries(alerts), AppendedTable(layer, ALERTS, alerts.schema).write, layer, ALERTS, every)

@@ -8,6 +8,7 @@ import pytest
 
 import tallyfield
 from tallyfield.cli import main
+from tallyfield.plans.directory import all_queries
 from tests.inputs import write_file
 
 
@@ -46,6 +47,31 @@ def test_single_steps_lead_to_a_report(run, tmp_path):
     assert "|48|2|1.5|" in later_process.stdout.replace(" ", "")
 
 
+def test_queries_run_on_the_tables_of_the_warehouse(run, tmp_path, awkward_dir):
+    write_file(tmp_path, "csv/2011/a.csv", "SEQNO,_STATE,GENHLTH", "1,48,2", "1,48,2", "1,48,3", "2,48,6")
+    run("ingest", "--input", str(tmp_path / "csv"))
+    assert "|48|2011|3|2.5|" in run("query", "health_trend_by_year", "--store-as", "trend")
+    assert "|48|2011|3|2.5|" in run("show", "test_queries_run_on_the_tables_of_the_warehouse_reporting.trend")
+
+    with pytest.raises(LookupError, match="codebook"):
+        run("query", "codebook_check")
+    for _ in range(2):
+        run("attach", "codebook", "--data", awkward_dir)
+    assert "|genhlth|2011|6.0|1|1|" in run("query", "codebook_check")
+
+    run("model", "--states", "48", "--years", "2011")
+    assert "|health_status|48|3|1|0|2|" in run("repair")
+    assert run("sample", "--one-in", "2").count("|48|") == 1
+
+
+def test_the_help_says_what_each_query_does(run, capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    listing = capsys.readouterr().out
+    assert all(name in listing and query.__doc__ in listing for name, query in all_queries().items())
+    assert "smoking_by_general_health" in listing and "restored_deliveries" not in listing
+
+
 def test_jobs_on_a_folder_of_tables(run, awkward_dir):
     source = ["--source", f"SELECT * FROM parquet.`{awkward_dir}/interviews.parquet`"]
     assert "|genhlth|" in run("quarantine", "--data", awkward_dir, *source)

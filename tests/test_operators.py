@@ -32,7 +32,7 @@ from tests.stated_results import STATED_RESULTS
 def test_salting_hot_respondents_changes_no_pair(spark, awkward_dir, monkeypatch, how):
     monkeypatch.setattr(pairs, "ROWS_PER_CHUNK", 7)
     care, health = (read_table(spark, awkward_dir, name) for name in ("health_care", "health_status"))
-    assert_same_rows(join_respondents(care, health, how, hot_pairs=20), care.join(health, ["_state", "seqno"], how))
+    assert_same_rows(join_respondents(care, health, how, hot_pairs=20), care.join(health, ["seqno", "_state"], how))
 
 
 def test_pairs_of_one_hot_respondent_are_spread_over_tasks(spark):
