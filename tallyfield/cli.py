@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from tallyfield.operators.codebook import Codebook
 from tallyfield.plans import directory
 from tallyfield.plans.cleansing.job import run_cleansing, run_trial
+from tallyfield.plans.cleansing.rules import METRIC_HEIGHT_RULES
 from tallyfield.plans.estimation.samples import store_sample
+from tallyfield.plans.ingest.detection import ingest_detected
 from tallyfield.plans.ingest.staging import ingest, ledger_of
 from tallyfield.plans.modelling import corrections, entities
 from tallyfield.plans.modelling.key_repair import repair_keys
@@ -36,6 +38,8 @@ def _interviews(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _ingest(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load yearly CSV files into staging, replacing those years."""
+    if options.detect:
+        return ingest_detected(warehouse.staging, options.input, options.years)
     return ledger_of(ingest(warehouse.staging, options.input, options.years).lines())
 
 
@@ -55,9 +59,10 @@ def _cleanse(warehouse: Warehouse, options: Options) -> DataFrame:
     layer, entity = warehouse.modelled, _ENTITIES[options.entity]
     source = options.source or layer.qualified(entity.name)
     snapshots = options.snapshots or f"{warehouse.snapshot_folder}/{entity.name}"
+    own_rules = METRIC_HEIGHT_RULES if options.metric_heights else None
     if options.trial is not None:
-        return run_trial(layer, entity, source, snapshots, options.trial).table
-    return run_cleansing(layer, entity, source, snapshots, options.target).table
+        return run_trial(layer, entity, source, snapshots, options.trial, own_rules).table
+    return run_cleansing(layer, entity, source, snapshots, options.target, own_rules).table
 
 
 def _check(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -192,11 +197,14 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(argument, **shared[argument])
         return own
 
-    command(_ingest, "--input", "--years").set_defaults(years=None)
+    load = command(_ingest, "--input", "--years")
+    load.set_defaults(years=None)
+    load.add_argument("--detect", action="store_true", help="keep all columns with detected types, a table per year")
     command(_model, "--source", "--states", "--years")
     command(_rebuild, "--data")
     cleanse = command(_cleanse, "entity", "--source")
     cleanse.add_argument("--snapshots", help="the folder for the snapshots of all runs")
+    cleanse.add_argument("--metric-heights", action="store_true", help="convert heights in centimetres to inches too")
     destination = cleanse.add_mutually_exclusive_group()
     destination.add_argument("--target", help="the table to replace instead of <entity>_cleansed")
     destination.add_argument("--trial", type=int, metavar="ROWS", help="cleanse only so many rows, into <entity>_trial")

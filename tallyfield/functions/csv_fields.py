@@ -45,7 +45,7 @@ def holds_only_numbers(line: Column) -> Column:
 
 
 def blank_out(fields: Column, position: Column) -> Column:
-    """The line that ``fields`` make up, with the field at the zero-based position left empty."""
+    """The fields, with the one at the zero-based position left empty."""
     before = F.slice(fields, 1, position)
     after = F.slice(fields, position + 2, F.size(fields))
-    return F.array_join(F.concat(before, F.array(F.lit("")), after), ",")
+    return F.concat(before, F.array(F.lit("")), after)

@@ -1,7 +1,7 @@
 """Recodes of a single answer: integer casts, blanks, outliers and mixed units."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -56,6 +56,10 @@ class Rule:
     rewrite: Callable[[Column], Column] = lambda _: F.lit(0)
 
 
+# For each column, its rules in order of precedence.
+Rules = Mapping[str, Sequence[Rule]]
+
+
 def recode(value: Column, rules: Sequence[Rule]) -> Column:
     """Rewrite a value by the first rule that applies to it, or leave it as it is."""
     result = value

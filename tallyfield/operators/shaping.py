@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyfield.functions.recodes import Rule, recode, to_integer
+from tallyfield.functions.recodes import Rules, recode, to_integer
 
 
 def in_states(frame: DataFrame, states: Sequence[int]) -> DataFrame:
@@ -43,7 +43,7 @@ def as_integers(frame: DataFrame, columns: Iterable[str] | None = None) -> DataF
     return frame.withColumns({name: to_integer(F.col(name).cast("double")) for name in columns})
 
 
-def apply_rules(frame: DataFrame, rules: Mapping[str, Sequence[Rule]]) -> DataFrame:
+def apply_rules(frame: DataFrame, rules: Rules) -> DataFrame:
     """Recode each column by its own rules, all in one projection."""
     return frame.withColumns({column: recode(F.col(column), own_rules) for column, own_rules in rules.items()})
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyfield.functions.recodes import Rules
 from tallyfield.operators.ranking import first_rows
 from tallyfield.operators.shaping import as_integers
 from tallyfield.plans.cleansing.rules import cleanse
@@ -31,19 +32,25 @@ def _entity_rows(layer: Layer, entity: Entity, source: str | DataFrame) -> DataF
 
 
 def run_cleansing(
-    layer: Layer, entity: Entity, source: str | DataFrame, snapshot_folder: str, target: str | None = None
+    layer: Layer,
+    entity: Entity,
+    source: str | DataFrame,
+    snapshot_folder: str,
+    target: str | None = None,
+    own_rules: Rules | None = None,
 ) -> CleansingRun:
     """Cleanse ``source``, a table name, a SQL query or a frame, into ``target`` (by default ``<entity>_cleansed``).
 
     The table is only replaced once both snapshots are complete, and snapshots of earlier runs are kept. A query is
     run only once, so that all three outputs hold the same rows. A source table passes its bucketing on.
+    ``own_rules`` take precedence over the entity's standard rules.
     """
     rows, buckets = _entity_rows(layer, entity, source), None
     if isinstance(source, str) and is_query(source):
         rows = checkpoint(rows)
     elif isinstance(source, str):
         buckets = buckets_of(layer.spark, source)
-    cleansed = cleanse(rows, entity).to(entity.schema)
+    cleansed = cleanse(rows, entity, own_rules).to(entity.schema)
     folder = new_run_folder(snapshot_folder)
     snapshots = {f"{folder}/input": rows, f"{folder}/output": cleansed}
     side_by_side(layer.spark, lambda path: write_snapshot(snapshots[path], path), snapshots)
@@ -51,8 +58,13 @@ def run_cleansing(
 
 
 def run_trial(
-    layer: Layer, entity: Entity, source: str | DataFrame, snapshot_folder: str, sample_size: int = TRIAL_ROWS
+    layer: Layer,
+    entity: Entity,
+    source: str | DataFrame,
+    snapshot_folder: str,
+    sample_size: int = TRIAL_ROWS,
+    own_rules: Rules | None = None,
 ) -> CleansingRun:
     """Cleanse the first rows by key into ``<entity>_trial``, leaving the full cleansed table alone."""
     sample = checkpoint(first_rows(_entity_rows(layer, entity, source), sample_size))
-    return run_cleansing(layer, entity, sample, snapshot_folder, f"{entity.name}_trial")
+    return run_cleansing(layer, entity, sample, snapshot_folder, f"{entity.name}_trial", own_rules)

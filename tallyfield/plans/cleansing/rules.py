@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions import recodes
-from tallyfield.functions.recodes import Rule
+from tallyfield.functions.recodes import Rules
 from tallyfield.operators.shaping import apply_rules
 from tallyfield.schema import Entity
 
@@ -18,15 +18,24 @@ QUESTION_RULES = {
     "height3": [recodes.FEET_TO_INCHES],
 }
 
+# The standard rules leave heights in centimetres as they are. These convert them too.
+METRIC_HEIGHT_RULES = {"height3": [recodes.CENTIMETRES_TO_INCHES]}
 
-def rules_of(entity: Entity) -> dict[str, list[Rule]]:
-    """The rules for each answer of an entity. Every blank becomes 0, and no value meets two rules."""
-    return {answer: [recodes.FILL_BLANK, *QUESTION_RULES.get(answer, [])] for answer in entity.answers}
 
+def rules_of(entity: Entity, own_rules: Rules | None = None) -> Rules:
+    """The rules for each answer of an entity, after any of one's own.
 
-def cleanse(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Apply an entity's rules. Keys, other columns and the number of rows stay; doing it twice changes nothing."""
-    return apply_rules(rows, rules_of(entity))
+    Under the standard rules every blank becomes 0, and no value meets two of them.
+    """
+    return {
+        answer: [*(own_rules or {}).get(answer, []), recodes.FILL_BLANK, *QUESTION_RULES.get(answer, [])]
+        for answer in entity.answers
+    }
+
+
+def cleanse(rows: DataFrame, entity: Entity, own_rules: Rules | None = None) -> DataFrame:
+    """Apply an entity's rules. Keys, other columns and the number of rows stay."""
+    return apply_rules(rows, rules_of(entity, own_rules))
 
 
 def count_changes(rows: DataFrame, entity: Entity) -> DataFrame:

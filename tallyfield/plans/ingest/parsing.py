@@ -2,34 +2,59 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tallyfield.functions.csv_fields import blank_out, column_names, holds_only_numbers, split_fields, unquote
 from tallyfield.functions.wide import compiled_in_pieces
-from tallyfield.schema import INTERVIEWS
+from tallyfield.schema import INTERVIEWS, KEY
 from tallyfield.sources.deliveries import Deliveries
 
 LOADED, EMPTY, HEADER = "loaded", "empty", "header"
 
-_FIELDS = [name for name in INTERVIEWS.names if name != "survey_year"]
+# What ``parse_lines`` says about each line, beside its year and its answers.
+ORIGIN_COLUMNS = ("file_name", "outcome", "file_path", "line_text")
 
 
-def _positions(header: Column) -> Column:
-    """Where each staged column stands in a header, counted from 0; -1 if the header lacks it."""
-    return F.transform(F.lit(_FIELDS), lambda name: (F.array_position(column_names(header), name) - 1).cast("int"))
+class _Layout:
+    """Finds the columns of a schema in a line, through the ``positions`` that they have in its file's header."""
 
+    def __init__(self, schema: StructType):
+        self.names = [name for name in schema.names if name != "survey_year"]
+        self.texts = [name for name in self.names if schema[name].dataType == StringType()]
 
-def _position(name: str) -> Column:
-    return F.get("positions", _FIELDS.index(name))
+    def positions(self, header: Column) -> Column:
+        """Where each column stands in a header, counted from 0; -1 if the header lacks it."""
+        found = column_names(header)
+        return F.transform(F.lit(self.names), lambda name: (F.array_position(found, name) - 1).cast("int"))
 
+    def position(self, name: str) -> Column:
+        return F.get("positions", self.names.index(name))
 
-def _field(fields: str, name: str) -> Column:
-    return F.get(fields, _position(name))
+    def field(self, fields: str, name: str) -> Column:
+        return F.get(fields, self.position(name))
 
 
-def _outcome() -> Column:
+def _with_numbers(lines: DataFrame, layout: _Layout) -> DataFrame:
+    """Add the line's ``fields``, and what is left without its texts: ``numeric_line`` and the unquoted ``numbers``.
+
+    One pattern can then check all numbers at once. Most lines have no text and no quote, and are split only once.
+    """
+    line, numbers = F.col("numeric_line"), F.col("numbers")
+    lines = lines.withColumn("fields", split_fields(F.col("line_text")))
+    lines = lines.withColumns({"numbers": F.col("fields"), "has_text": F.lit(False)})
+    for name in layout.texts:
+        filled = layout.field("fields", name) != ""
+        without_text = F.when(filled, blank_out(numbers, layout.position(name))).otherwise(numbers)
+        lines = lines.withColumns({"numbers": without_text, "has_text": F.col("has_text") | filled})
+    rejoined = F.when(F.col("has_text"), F.array_join(numbers, ",")).otherwise(F.col("line_text"))
+    unquoted = F.when(line.contains('"'), F.split(F.replace(line, F.lit('"')), ",")).otherwise(numbers)
+    return lines.withColumn("numeric_line", rejoined).withColumn("numbers", unquoted)
+
+
+def _outcome(layout: _Layout) -> Column:
     """'loaded', or why the line is not."""
     line = F.col("line_text")
-    has_key = (_field("numbers", "seqno") != "") & (_field("numbers", "_state") != "")
+    number, state = (layout.field("numbers", name) for name in KEY)
     return (
         F.when(line == "", EMPTY)
         .when(F.col("header").isNull(), "no_header")
@@ -37,32 +62,35 @@ def _outcome() -> Column:
         .when(F.col("fields").isNull(), "broken_quotes")
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(~holds_only_numbers(F.col("numeric_line")), "not_a_number")
-        .when(has_key, LOADED)
+        .when((number != "") & (state != ""), LOADED)
         .otherwise("missing_key")
     )
 
 
-def parse_lines(deliveries: Deliveries, lines: DataFrame) -> DataFrame:
-    """One row per line with its ``outcome``: the typed interview if it is good, and its text if it is not."""
-    line, fields, numeric_line = F.col("line_text"), F.col("fields"), F.col("numeric_line")
-    header, remark = F.col("header"), _field("fields", "remark")
-    unquoted_numbers = F.split(F.replace(numeric_line, F.lit('"')), ",")
-    loaded = F.col("outcome") == LOADED
+def parse_lines(deliveries: Deliveries, lines: DataFrame, schema: StructType = INTERVIEWS) -> DataFrame:
+    """One row per line with its ``outcome``: the typed interview if it is good, and its text if it is not.
+
+    ``schema`` has the key, and any other columns of doubles or strings. Every field that is not in one of its string
+    columns has to be a number or empty.
+    """
+    layout, header, loaded = _Layout(schema), F.col("header"), F.col("outcome") == LOADED
+    headed = deliveries.with_headers(lines, positions=layout.positions(header), width=F.size(column_names(header)))
+    texts = F.array(*[unquote(layout.field("fields", name)) for name in layout.texts])
     judged = (
-        deliveries.with_headers(lines, positions=_positions(header), width=F.size(column_names(header)))
-        .withColumn("fields", split_fields(line))
-        .withColumn("numeric_line", F.when(remark != "", blank_out(fields, _position("remark"))).otherwise(line))
-        .withColumn("numbers", F.when(numeric_line.contains('"'), unquoted_numbers).otherwise(fields))
-        .withColumn("outcome", _outcome())
-        .withColumns({"numbers": F.when(loaded, F.col("numbers")), "remark": F.when(loaded, unquote(remark))})
+        _with_numbers(headed, layout)
+        .withColumn("outcome", _outcome(layout))
+        .withColumns({"numbers": F.when(loaded, F.col("numbers")), "texts": F.when(loaded, texts)})
     )
-    numbers = {name: _field("numbers", name) for name in _FIELDS if name != "remark"}
+
+    def value(name: str) -> Column:
+        text = F.get("texts", layout.texts.index(name)) if name in layout.texts else layout.field("numbers", name)
+        return F.when(text != "", text.cast(schema[name].dataType)).alias(name)
+
     return judged.select(
         "survey_year",
         "file_name",
         compiled_in_pieces(F.col("outcome")).alias("outcome"),
         F.when(F.col("outcome") == HEADER, F.col("file_path")).alias("file_path"),
-        F.when(~loaded, line).alias("line_text"),
-        F.when(F.col("remark") != "", F.col("remark")).alias("remark"),
-        *[F.when(text != "", text.cast("double")).alias(name) for name, text in numbers.items()],
+        F.when(~loaded, F.col("line_text")).alias("line_text"),
+        *map(value, layout.names),
     )

@@ -11,13 +11,12 @@ from tallyfield.sources.deliveries import archived_headers
 _COUNTS = ("file_count", "empty_fields", "number_fields", "text_fields")
 
 
-def _field_counts(archive: DataFrame, headers: DataFrame) -> DataFrame:
-    """Empty, number and text fields per year and column, over the lines that fit their header."""
+def count_fields(lines: DataFrame) -> DataFrame:
+    """Empty, number and text fields per year and column, over the lines that fit their ``header`` and its ``names``."""
     line, fields = F.col("line_text"), F.col("fields")
     fits = (line != F.col("header")) & (F.size(fields) == F.size("names"))
     texts = (
-        archive.join(headers, ["survey_year", "file_name"])
-        .withColumns({"fields": split_fields(line), "all_numbers": holds_only_numbers(line)})
+        lines.withColumns({"fields": split_fields(line), "all_numbers": holds_only_numbers(line)})
         .select("survey_year", "names", "all_numbers", F.posexplode(F.when(fits, fields)).alias("position", "field"))
         .select(
             "survey_year",
@@ -42,7 +41,7 @@ def profile_columns(archive: DataFrame) -> DataFrame:
     years = headers.agg(F.collect_set("survey_year")).scalar()
     every_cell = named.select("column_name").distinct().withColumn("survey_year", F.explode(years))
     counts = (
-        union_all([every_cell, named, _field_counts(archive, headers)])
+        union_all([every_cell, named, count_fields(archive.join(headers, ["survey_year", "file_name"]))])
         .groupBy("survey_year", "column_name")
         .agg(*[F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in _COUNTS])
     )

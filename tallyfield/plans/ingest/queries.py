@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfield.operators.shaping import as_integers
+from tallyfield.plans.ingest.detection import ingest_detected
 from tallyfield.plans.ingest.profile import profile_columns
 from tallyfield.plans.ingest.staging import Staging, ingest, ledger_of
 from tallyfield.shared import fresh_folder
@@ -42,6 +43,11 @@ def rejected_lines_by_reason(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return rejected.groupBy("survey_year", "file_name", "reason").agg(F.sum("copies").alias("line_count"))
 
 
+def ingest_with_detected_schema(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Load each year into a table of its own, with all its columns and their detected types, and list those."""
+    return ingest_detected(Warehouse.fresh(spark).staging, restored_deliveries(spark, inputs).folder)
+
+
 def replace_staged_year(spark: SparkSession, inputs: Inputs, year: int = 2013) -> DataFrame:
     """Replace one year of stored staging with its CSV delivery, and return control totals per year and state."""
     staging = Staging(Warehouse.fresh(spark).staging)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyfield.operators.shaping import union_all
-from tallyfield.plans.ingest.parsing import EMPTY, LOADED, parse_lines
+from tallyfield.plans.ingest.parsing import EMPTY, LOADED, ORIGIN_COLUMNS, parse_lines
 from tallyfield.schema import INTERVIEWS
 from tallyfield.sources.catalog import Layer
 from tallyfield.sources.deliveries import Deliveries
 
 LINES_TABLE = "delivered_lines"
 
-_ORIGIN = [StructField(name, StringType()) for name in ("file_name", "outcome", "file_path", "line_text")]
+_ORIGIN = [StructField(name, StringType()) for name in ORIGIN_COLUMNS]
 _NO_DELIVERY = "no_delivery"
 
 
@@ -61,9 +61,9 @@ class Staging:
 
         A year without a folder is an error, unless ``allow_missing`` lets it be emptied.
         """
+        if not allow_missing:
+            deliveries.require(years)
         delivered = set(deliveries.years()).intersection(years)
-        if delivered != set(years) and not allow_missing:
-            raise FileNotFoundError(f"{deliveries.folder} has no folder for {sorted(set(years) - delivered)}.")
         rows = [parse_lines(deliveries, deliveries.lines(years))] if delivered else []
         self.store(union_all([*rows, self._placeholders(years)]))
 

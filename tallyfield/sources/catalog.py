@@ -89,26 +89,26 @@ class Layer:
     def replace(self, table: str, rows: DataFrame, buckets: int | None = None) -> DataFrame:
         """Create or replace a table that can be rebuilt from upstream, and read it back.
 
-        Give ``buckets`` for rows that lie in so many partitions by respondent; readers then keep that partitioning.
+        The old rows stay readable until the new ones are written in full, and for good if that fails. Give ``buckets``
+        for rows that lie in so many partitions by respondent; readers then keep that partitioning.
         """
-        if self._definitions:
-            self._definitions.forget(table)
-        try:
-            writer = rows.write.bucketBy(buckets, *KEY) if buckets else rows.write
-            writer.saveAsTable(self.qualified(table), "parquet", "overwrite", path=self._path(table))
-        finally:
-            self._remember(table)
+        name, successor = self.qualified(table), self.qualified(f"{table}__next")
+        writer = (rows.write.bucketBy(buckets, *KEY) if buckets else rows.write).format("parquet").mode("overwrite")
+        if self.has(table):
+            writer.saveAsTable(successor, path=self._idle_path(table))
+            self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        else:
+            writer.saveAsTable(name, path=self._path(table))
+        self._remember(table)
         return self.read(table)
 
     def swap(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the rows of a table that is the only copy of its data; ``rows`` may be derived from it.
 
-        The table has two folders. The idle one is written in full before the table is pointed at it, so a
-        stop at any moment leaves either all old rows or all new ones.
+        The schema stays, so one statement makes the switch, and a stop at any moment leaves all old rows or all new.
         """
-        name = self.qualified(table)
-        location = _details(self.spark, f"EXTENDED {name}")["Location"]
-        idle = self._path(table) if location.endswith(".swap") else f"{self._path(table)}.swap"
+        name, idle = self.qualified(table), self._idle_path(table)
         rows.to(self.read(table).schema).write.parquet(idle, mode="overwrite")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{idle}}", idle=idle)
         self.spark.catalog.refreshTable(name)
@@ -158,8 +158,13 @@ class Layer:
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
+    def _idle_path(self, table: str) -> str:
+        """A table alternates between two folders. This is the one that it does not read from."""
+        location = _details(self.spark, f"EXTENDED {self.qualified(table)}")["Location"]
+        return self._path(table) if location.endswith(".swap") else f"{self._path(table)}.swap"
+
     def _remember(self, table: str) -> None:
-        if self._definitions and self.has(table):
+        if self._definitions:
             self._definitions.save(table)
 
 

@@ -88,6 +88,11 @@ class Deliveries:
         """The years that have a folder."""
         return sorted(set(self._year_folders().values()))
 
+    def require(self, years: Sequence[int]) -> None:
+        """Fail unless all the years have a folder."""
+        if missing := sorted(set(years).difference(self.years())):
+            raise FileNotFoundError(f"{self.folder} has no folder for {missing}.")
+
     def lines(self, years: Sequence[int]) -> DataFrame:
         """Every line of the years' files, with the file and the block of it that the line comes from."""
         return _with_origin(self.spark.read.text(self._folders_of(years), **_READ_OPTIONS))

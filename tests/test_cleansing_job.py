@@ -5,14 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from tallyfield.functions.recodes import zero_codes
 from tallyfield.operators.codebook import Codebook
 from tallyfield.plans.cleansing.job import run_cleansing, run_trial
-from tallyfield.plans.cleansing.rules import cleanse
+from tallyfield.plans.cleansing.rules import METRIC_HEIGHT_RULES, cleanse
 from tallyfield.plans.quality.answers import quarantine
 from tallyfield.schema import DEMOGRAPHIC
 from tallyfield.sources.snapshots import read_snapshot
 from tallyfield.sources.tables import attach_table, read_table
 from tests.comparing import assert_same_rows
+from tests.inputs import frame_of
 
 
 @pytest.fixture
@@ -45,6 +47,13 @@ def test_a_trial_leaves_the_full_table_alone(spark, warehouse, source, tmp_path)
     assert warehouse.modelled.read(DEMOGRAPHIC.cleansed_name).count() == spark.table(source).count()
 
 
+def test_rules_of_ones_own_come_before_the_standard_ones(spark, warehouse, tmp_path):
+    rows = frame_of(spark, DEMOGRAPHIC.name, [{"weight2": 9001, "height3": 9170}, {"weight2": 9085, "height3": 505}])
+    own_rules = {**METRIC_HEIGHT_RULES, "weight2": [zero_codes([9001])]}
+    trial = run_trial(warehouse.modelled, DEMOGRAPHIC, rows, str(tmp_path), own_rules=own_rules)
+    assert_same_rows(trial.table.select("sex", "weight2", "height3"), [(0, 0, 66), (0, 187, 65)])
+
+
 def test_valid_and_quarantined_rows_are_exactly_the_input(spark, warehouse, awkward_dir):
     interviews, entries = (read_table(spark, awkward_dir, name) for name in ("interviews", "codebook"))
     for _ in range(2):

@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from tallyfield.plans.ingest import sql
+from tallyfield.plans.ingest import queries, sql
+from tallyfield.plans.ingest.detection import ingest_detected
 from tallyfield.plans.ingest.staging import Staging, ingest, ledger_of
 from tallyfield.sources import deliveries
 from tallyfield.sources.tables import read_table
-from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.inputs import write_file
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.inputs import csv_line, write_file
 
 
 def staged(staging: Staging, *columns: str):
@@ -86,6 +87,43 @@ def test_long_files_are_restored_in_parts_and_read_in_splits(
     assert_matches_sql(ledger_of(staging.lines()), awkward_dir, sql.LOAD_LEDGER)
 
 
+def test_detection_keeps_every_column_and_types_it_by_its_majority(warehouse, tmp_path):
+    lines = ["1,48,b'01',3.0,,\"a, b\"", "2,48,b'02',4,,7", "3,48,b'03',n/a,,", "4,48,short"]
+    write_file(tmp_path, "2011/a.csv", "SEQNO,_STATE,IDATE,Drinks per.`day`,UNUSED,NOTE", *lines)
+    write_file(tmp_path, "2011/b.csv", "note,_state,seqno", "plain,25,5")
+    write_file(tmp_path, "2012/a.csv", "SEQNO,_STATE,IDATE", "6,48,20120101")
+    write_file(tmp_path, "2013/a.csv", "SEQNO,_STATE")
+    for _ in range(2):
+        report = ingest_detected(warehouse.staging, str(tmp_path))
+
+    first_year = warehouse.staging.read("interviews_2011")
+    assert first_year.columns == ["seqno", "_state", "drinks per.`day`", "idate", "note", "unused"]
+    expected = [(1, 48, 3, "b'01'", "a, b", None), (2, 48, 4, "b'02'", "7", None), (5, 25, None, None, "plain", None)]
+    assert_same_rows(first_year, expected)
+    rejected = warehouse.staging.read("lines_2011").where("outcome NOT IN ('loaded', 'header')")
+    assert_same_rows(rejected.select("outcome", "line_text"), [("not_a_number", lines[2]), ("field_count", lines[3])])
+    dates = report.where("column_name = 'idate'")
+    assert_same_rows(dates, [(2011, "idate", "string", 3, 2), (2012, "idate", "double", 1, 1)])
+    assert warehouse.staging.read("interviews_2013").isEmpty()
+
+
+def test_detection_loads_hundreds_of_columns(warehouse, tmp_path):
+    names = [f"q{number:03}" for number in range(450)]
+    values = [f"text {number}" if number % 15 == 0 else float(number) for number in range(450)]
+    write_file(tmp_path, "2011/a.csv", csv_line(["seqno", "_state", *names]), csv_line([1, 48, *values]))
+    ingest_detected(warehouse.staging, str(tmp_path))
+    assert_same_rows(warehouse.staging.read("interviews_2011"), [(1, 48, *values)])
+
+
+def test_detection_agrees_with_the_declared_schema_where_that_holds(spark, small_dir, empty_dir):
+    declared = run_sql(small_dir, sql.STAGED_INTERVIEWS).to_pandas().groupby("survey_year")
+    rows, filled = declared.size(), declared.count()
+    delivered = run_sql(small_dir, sql.COLUMN_PROFILE).to_pandas().query("file_count > 0")
+    expected = [(year, name, rows[year], filled[name][year]) for year, name in delivered.iloc[:, :2].to_numpy()]
+    assert_same_rows(queries.ingest_with_detected_schema(spark, small_dir).drop("stored_type"), expected)
+    assert queries.ingest_with_detected_schema(spark, empty_dir).isEmpty()
+
+
 def test_streamed_and_yearly_loads_do_not_mix(warehouse):
     Staging(warehouse.staging)
     with pytest.raises(ValueError):

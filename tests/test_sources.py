@@ -50,6 +50,21 @@ def test_replacing_an_attached_table_leaves_its_input_alone(spark, warehouse, tm
     assert read_rows(str(tmp_path), "survey_member") == [{"seqno": 1, "_state": 48}]
 
 
+def test_a_failed_replacement_leaves_the_table_and_its_views_as_they_were(spark, warehouse):
+    layer = warehouse.modelled
+    layer.create("numbers", spark.range(1))
+    layer.publish("counted", f"SELECT count(*) AS row_count FROM {layer.qualified('numbers')}")
+    for rows in (2, 3, 4):
+        layer.stamp("numbers", "earlier input")
+        with pytest.raises(Exception, match="stopped"):
+            layer.replace("numbers", spark.range(rows).where(F.assert_true(F.col("id") != 1, "stopped").isNull()))
+        assert_same_rows(layer.read("counted"), [(rows - 1,)])
+        assert layer.is_stamped("numbers", "earlier input")
+        layer.replace("numbers", spark.range(rows))
+        assert_same_rows(layer.read("counted"), [(rows,)])
+        assert not layer.is_stamped("numbers", "earlier input")
+
+
 def test_a_failed_swap_keeps_the_old_rows(spark, warehouse):
     layer = warehouse.modelled
     layer.create("numbers", spark.range(3))
@@ -63,6 +78,8 @@ def test_a_failed_swap_keeps_the_old_rows(spark, warehouse):
 
 def test_a_forgotten_layer_is_restored_from_its_folder(spark, tmp_path):
     layer = Layer(spark, "restored", str(tmp_path / "a layer"))
+    for rows in (1, 5):
+        layer.replace("replaced", spark.range(rows))
     layer.replace("swapped", spark.range(1))
     layer.swap("swapped", spark.range(2))
     layer.stamp("swapped", "years [2011], 'quoted'")
@@ -78,6 +95,7 @@ def test_a_forgotten_layer_is_restored_from_its_folder(spark, tmp_path):
 
     layer = Layer(spark, "restored", str(tmp_path / "a layer"))
     assert layer.read("swapped").count() == 2
+    assert layer.read("replaced").count() == 5
     assert layer.is_stamped("swapped", "years [2011], 'quoted'")
     assert not layer.has("dropped") and not layer.has("orphaned")
     assert layer.read("late").dtypes == [("v", "bigint"), ("year", "bigint")]
