@@ -88,19 +88,19 @@ def _attach(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _quarantine(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Split staged interviews into valid and quarantined ones by the codebook in a folder of tables."""
-    codebook = Codebook(read_table(warehouse.spark, options.data, "codebook"))
+    """Split staged interviews into valid and quarantined ones by the codebook."""
+    codebook = Codebook(read_table(warehouse.spark, options.data or warehouse, "codebook"))
     screened = answers.quarantine(warehouse.staging, _interviews(warehouse, options), codebook)
     return screened.quarantined.groupBy("bad_questions").count()
 
 
 def _merge(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Merge the feed in a folder of tables into <entity>_merged, which starts from the staged interviews."""
+    """Merge the interview feed into <entity>_merged, which starts from the staged interviews."""
     layer, table = warehouse.modelled, f"{options.entity}_merged"
     if not layer.has(table):
         corrections.store_merge_target(layer, table, _interviews(warehouse, options), _ENTITIES[options.entity])
-    merged = corrections.merge_feed(layer, table, read_table(warehouse.spark, options.data, "interview_feed"))
-    return merged.groupBy("origin").count()
+    messages = read_table(warehouse.spark, options.data or warehouse, "interview_feed")
+    return corrections.merge_feed(layer, table, messages).groupBy("origin").count()
 
 
 def _publish(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -182,13 +182,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     shared = {
         "--input": {"required": True, "help": "a folder with one folder of CSV files per year"},
-        "--data": {"required": True, "help": "a folder of Parquet input tables"},
+        "--data": {"help": "a folder of Parquet input tables to read instead of the warehouse's own"},
         "--source": {"help": "a table name or SQL query to read instead of the warehouse's own table"},
         "--states": {"type": int, "nargs": "+", "default": MODELLED_STATES},
         "--years": {"type": int, "nargs": "+", "default": MODELLED_YEARS},
         "--every": {"help": "keep running with this interval, such as '5 minutes'; by default stop when all is read"},
         "entity": {"choices": _ENTITIES},
     }
+    required_data = {"required": True, "help": "a folder of Parquet input tables"}
 
     def command(job, *arguments: str, **presentation) -> argparse.ArgumentParser:
         own = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__, **presentation)
@@ -201,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(years=None)
     load.add_argument("--detect", action="store_true", help="keep all columns with detected types, a table per year")
     command(_model, "--source", "--states", "--years")
-    command(_rebuild, "--data")
+    command(_rebuild).add_argument("--data", **required_data)
     cleanse = command(_cleanse, "entity", "--source")
     cleanse.add_argument("--snapshots", help="the folder for the snapshots of all runs")
     cleanse.add_argument("--metric-heights", action="store_true", help="convert heights in centimetres to inches too")
@@ -213,7 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     sample = command(_sample)
     sample.add_argument("--one-in", type=int, default=10, help="draw one of so many respondents")
     sample.add_argument("--seed", type=int, default=0, help="another seed draws other respondents")
-    command(_attach, "--data").add_argument("table", choices=("codebook", "interview_feed"))
+    attach = command(_attach)
+    attach.add_argument("table", choices=("codebook", "interview_feed"))
+    attach.add_argument("--data", **required_data)
     command(_quarantine, "--data", "--source")
     command(_merge, "entity", "--data", "--source")
     publish = command(_publish)
@@ -224,10 +227,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--rebuild", action="store_true", help="run finished steps too")
     command(_compare, "--input", "--states", "--years")
     command(_watch, "--input", "--every")
-    command(_stream, "--data", "--every").add_argument("job", choices=_STREAMS)
-    query = command(_query, epilog=_query_listing(), formatter_class=argparse.RawDescriptionHelpFormatter)
+    stream = command(_stream, "--every")
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--data", **required_data)
+    query = command(_query, "--data", epilog=_query_listing(), formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("query", choices=directory.all_queries(), metavar="QUERY", help="one of those listed below")
-    query.add_argument("--data", help="a folder of Parquet input tables to read instead")
     query.add_argument("--store-as", metavar="TABLE", help="replace this table of the reporting layer with the result")
     command(_show).add_argument("source", help="a table name or SQL query")
     return parser

@@ -28,22 +28,27 @@ def to_integer(number: Column) -> Column:
 
 
 def is_metric(measure: Column) -> Column:
+    """Whether a weight or height is coded in kilograms or centimetres."""
     return measure.between(*METRIC_CODES)
 
 
 def is_imperial_height(height: Column) -> Column:
+    """Whether a height is coded in feet and inches."""
     return height.between(*IMPERIAL_HEIGHT_CODES)
 
 
 def metric_to_pounds(weight: Column) -> Column:
+    """Whole pounds from a metric code: 9085 gives 187."""
     return F.floor((weight - METRIC_OFFSET) * POUNDS_PER_KILOGRAM)
 
 
 def metric_to_inches(height: Column) -> Column:
+    """Whole inches from a metric code: 9170 gives 66."""
     return F.floor((height - METRIC_OFFSET) / CENTIMETRES_PER_INCH)
 
 
 def imperial_to_inches(height: Column) -> Column:
+    """Inches from a code in feet and inches: 505 gives 65."""
     return F.floor(height / 100) * 12 + height % 100
 
 

@@ -32,7 +32,8 @@ class Staging:
         self.layer = layer
         batch = [StructField("batch_id", LongType())] if streamed else []
         self._schema = StructType(INTERVIEWS.fields + _ORIGIN + batch)
-        layer.declare(LINES_TABLE, self._schema, ["survey_year", *[field.name for field in batch]])
+        self._partition_by = ["survey_year", *[field.name for field in batch]]
+        layer.declare(LINES_TABLE, self._schema, self._partition_by)
         if streamed != ("batch_id" in self.lines().columns):
             raise ValueError(f"{layer.name} cannot be loaded both by a stream and by whole years.")
         lines = layer.qualified(LINES_TABLE)
@@ -47,9 +48,11 @@ class Staging:
         )
 
     def lines(self) -> DataFrame:
+        """Every delivered line, with its ``outcome``."""
         return self.layer.read(LINES_TABLE)
 
     def interviews(self) -> DataFrame:
+        """The typed interviews of the lines that could be read."""
         return self.layer.read("interviews")
 
     def rejected_lines(self) -> DataFrame:
@@ -72,9 +75,14 @@ class Staging:
         self.store(interviews.withColumn("outcome", F.lit(LOADED)))
 
     def store(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``."""
+        """Replace the partitions that occur in ``rows``.
+
+        Each task has to sort its rows by partition anyway. Sorting them by state as well lets a job for a few states
+        skip the Parquet pages of all others.
+        """
+        ordered = rows.to(self._schema).sortWithinPartitions(*self._partition_by, "_state")
         self.layer.stamp(LINES_TABLE, "")
-        self.layer.replace_partitions(LINES_TABLE, rows.to(self._schema))
+        self.layer.replace_partitions(LINES_TABLE, ordered)
 
     def _placeholders(self, years: Sequence[int]) -> DataFrame:
         """A row for each year, so that its old rows go even if the new delivery has no line at all."""

@@ -69,7 +69,8 @@ def imputed_state_estimates(interviews: DataFrame, imputations: int = 5, passes:
     factors = {column: learned_factor(interviews, column) for column in ("_state", "survey_year")}
     factors |= {question: factor_of(question) for question in IMPUTED_QUESTIONS}
     answers = mend_renames(with_fingerprint(interviews)).select("_state", *FINGERPRINT, levels_column(factors.values()))
-    rows = checkpoint(as_integers(answers.distinct().select("_state", "levels", F.col(FINGERPRINT[0]).alias("seed"))))
+    row_seed = F.xxhash64(F.lit(seed), *FINGERPRINT).alias("seed")
+    rows = checkpoint(as_integers(answers.distinct().select("_state", "levels", row_seed)))
 
     measured = list(dict.fromkeys(question for question, _ in MEASURES.values()))
     copies = impute(rows, LevelSpace(factors), ["_state"], measured, imputations, passes)

@@ -41,9 +41,11 @@ class SmokingBy:
 
     @property
     def reads(self) -> tuple[Entity, ...]:
+        """The entities that the report needs."""
         return self.entity, TOBACCO
 
     def sql(self, spark: SparkSession, tables: TableNames) -> str:
+        """The view's query. It weights by each respondent's numbers of rows, and forms no pairs."""
         answers = f"(SELECT * FROM {tables[self.entity]} WHERE {_reported(self.question)})"
         return f"""
             SELECT _state, {self.question}, smokday2 / pair_count AS average_smokday2
@@ -51,6 +53,7 @@ class SmokingBy:
         """
 
     def by_code(self, report: DataFrame) -> DataFrame:
+        """The report with each answer as ``code``, for ``smoking_overview``."""
         return report.toDF("_state", "code", "average_smokday2")
 
 
@@ -63,6 +66,7 @@ class SmokingIn:
     reads = (DEMOGRAPHIC, TOBACCO)
 
     def sql(self, spark: SparkSession, tables: TableNames) -> str:
+        """The view's query. A tobacco row counts once, however many demographic rows put it in the cohort."""
         return f"""
             SELECT _state, sum(total) FILTER (WHERE belongs) / sum(answers) FILTER (WHERE belongs)
                            AS average_smokday2_{self.cohort}
@@ -74,6 +78,7 @@ class SmokingIn:
         """
 
     def by_code(self, report: DataFrame) -> DataFrame:
+        """The states that have a mean, with the sex as ``code``, for ``smoking_overview``."""
         averages = report.toDF("_state", "average_smokday2").dropna()
         return averages.select("_state", F.lit(self.sex).cast("long").alias("code"), "average_smokday2")
 
@@ -88,6 +93,7 @@ class IncomeAgainst:
     reads = (DEMOGRAPHIC, HEALTH)
 
     def sql(self, spark: SparkSession, tables: TableNames) -> str:
+        """The view's query. Equal pairs are counted and sorted first, and only then repeated."""
         health = ", ".join(answer for answer in HEALTH.answers if answer in (self.question, *self.order))
         counted = f"""(
             SELECT _state, income2, {health}, sum(incomes * answers) AS pair_count

@@ -21,10 +21,12 @@ def each(template: str, names, separator: str = ", ") -> str:
 
 
 def integers(columns) -> str:
+    """A select list of the columns, rounded to BIGINT."""
     return each("round({0})::BIGINT AS {0}", columns)
 
 
 def cleansed_answers(answers) -> str:
+    """A select list of the answers after cleansing."""
     return ", ".join(f"coalesce({_CLEANSED.get(answer, answer)}, 0) AS {answer}" for answer in answers)
 
 
@@ -35,12 +37,15 @@ def cleansed(entity, source: str | None = None) -> str:
 
 
 def within(question: str, low: int, high: int) -> str:
+    """The answer if it lies in a range, and else null."""
     return f"CASE WHEN {question} BETWEEN {low} AND {high} THEN {question} END"
 
 
 def counted(question: str, high: int = 30) -> str:
+    """The answer to a question that asks for a count, with "none" as 0."""
     return f"CASE WHEN {question} BETWEEN 1 AND {high} THEN {question} WHEN {question} = 88 THEN 0 END"
 
 
 def share(yes: str, among: str) -> str:
+    """The share of rows that meet ``yes``, of those that meet either condition."""
     return f"avg(CASE WHEN {yes} THEN 1.0::DOUBLE WHEN {among} THEN 0 END)"

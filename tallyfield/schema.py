@@ -26,14 +26,17 @@ class Entity:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """The key and the answers, in table order."""
         return ("seqno", "_state", *self.answers)
 
     @property
     def schema(self) -> StructType:
+        """The declared schema: every column is a BIGINT."""
         return StructType(_fields(LongType(), *self.columns))
 
     @property
     def cleansed_name(self) -> str:
+        """The name of the table that the cleansing job writes and reports read."""
         return f"{self.name}_cleansed"
 
 

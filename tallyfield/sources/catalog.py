@@ -70,9 +70,11 @@ class Layer:
         return f"{self.name}.{_identifier(table)}"
 
     def has(self, table: str) -> bool:
+        """Whether the layer has a table or view of this name."""
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
+        """The rows of a table or view."""
         return self.spark.table(self.qualified(table))
 
     def attach(self, table: str, path: str, schema: StructType) -> None:
@@ -184,18 +186,22 @@ class Warehouse:
 
     @cached_property
     def staging(self) -> Layer:
+        """The interviews of all states, as delivered."""
         return self._layer("staging")
 
     @cached_property
     def modelled(self) -> Layer:
+        """The entity tables, before and after cleansing."""
         return self._layer("modelled")
 
     @cached_property
     def reporting(self) -> Layer:
+        """The published views and summaries."""
         return self._layer("reporting")
 
     @property
     def snapshot_folder(self) -> str:
+        """Where cleansing runs leave their audit snapshots."""
         return f"{self.root}/snapshots"
 
     def open(self) -> list[Layer]:

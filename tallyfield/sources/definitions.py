@@ -23,10 +23,12 @@ class Definitions:
         self._files = Folder(spark, f"{folder}/_definitions")
 
     def save(self, name: str) -> None:
+        """Record a table or view as it is defined now."""
         statement = self._spark.sql(f"SHOW CREATE TABLE {self._database}.{name}").first()[0]
         self._files.write_text(f"{name}.sql", statement)
 
     def forget(self, name: str) -> None:
+        """Record that a table was dropped."""
         self._files.write_text(f"{name}.sql", "")
 
     def restore(self) -> None:

@@ -20,6 +20,7 @@ class Folder:
         return self._path.depth()
 
     def create(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
     def names(self) -> list[str]:
@@ -29,6 +30,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
     def read_text(self, name: str) -> str:
+        """The whole text of a small file in the folder."""
         stream = self._system.open(self._path_of(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -36,6 +38,7 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create or replace a small file in the folder."""
         stream = self._system.create(self._path_of(self._path, name))
         try:
             stream.write(text.encode())

@@ -23,6 +23,7 @@ class AppendedTable:
         layer.declare(name, StructType([*schema, StructField("batch_id", LongType())]), ["batch_id"])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, in place of any that an earlier attempt at it stored."""
         self.layer.replace_partitions(self.name, rows.withColumn("batch_id", F.lit(batch_id)))
 
     def sql(self, batch_ids: Sequence[int]) -> str:
@@ -60,6 +61,7 @@ class MergedTable:
             self._publish([])
 
     def merged(self, *parts: DataFrame) -> DataFrame:
+        """The rows of ``parts`` that count."""
         return parts[0].sparkSession.sql(self._merge, rows=union_all(parts))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
@@ -105,6 +107,7 @@ class RunningTotals:
             self._publish([])
 
     def update(self, batch_id: int, added: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Store the totals after a batch, and point the view at them."""
         parts = [self._layer.spark.sql(self._batches.sql([batch_id - 1])), added]
         if withdrawn is not None:
             parts.append(withdrawn.withColumns({column: -F.col(column) for column in self._sums}))

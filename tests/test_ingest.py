@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyfield.plans.ingest import queries, sql
@@ -61,6 +62,14 @@ def test_a_year_is_replaced_without_touching_the_others(warehouse, tmp_path):
     assert sorted(untouched.iterdir()) == files
 
 
+def test_staged_files_are_ordered_by_state(warehouse, tmp_path):
+    write_file(tmp_path, "2011/a.csv", "SEQNO,_STATE", "1,48", "2,6", "3,25", "4,6")
+    ingest(warehouse.staging, str(tmp_path))
+    files = Path(warehouse.root).glob("staging/delivered_lines/*/*.parquet")
+    states = [state for file in files for state in pq.ParquetFile(file).read()["_state"].drop_null().to_pylist()]
+    assert states == [6, 6, 25, 48]
+
+
 def test_a_missing_year_is_only_emptied_on_request(warehouse, tmp_path):
     write_file(tmp_path, "first/2011/a.csv", "SEQNO,_STATE", "1,48")
     staging = ingest(warehouse.staging, str(tmp_path / "first"))

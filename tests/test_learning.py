@@ -177,6 +177,8 @@ def test_imputation_removes_the_bias_of_selective_refusal(spark):
     assert complete.pooled_share == pytest.approx(smokes[state == 25].mean())
     repartitioned = imputed_state_estimates(interviews.repartition(3))
     assert_same_rows(repartitioned.where("measure = 'current_smoker'"), [complete, refusing])
+    reseeded = imputed_state_estimates(interviews, seed=1).where("measure = 'current_smoker' AND _state = 48").first()
+    assert refusing.pooled_share != reseeded.pooled_share == pytest.approx(truth, abs=0.02)
 
 
 def test_imputation_covers_every_state_of_awkward_tables(spark, awkward_dir):
