@@ -8,11 +8,10 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfield.operators.shaping import union_all
-from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.schema import KEY
 
 
@@ -41,21 +40,24 @@ def newest_sql(source: str, columns: Sequence[str], key: Sequence[str], order: S
     """
 
 
-def conflicting_copies(frame: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Keys with several different rows: their ``copies``, ``versions`` and ``differing_questions``.
+def conflicting_copies(frame: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Respondents with several different rows: their ``copies``, ``versions`` and ``differing_questions``.
 
-    The keys alone show who has copies at all, so only the answers of those few respondents are compared.
+    With a number from ``respondent_partitions``, the rows are shuffled once, and those of the many respondents without
+    a copy are dropped before any answers are compared.
     """
 
     def differs(answer: str) -> Column:
         partly_blank = F.count(answer).between(1, F.count("*") - 1)
         return partly_blank | (F.min(answer) != F.max(answer))
 
-    differing = [F.when(differs(answer), answer) for answer in sorted(_others(frame, key))]
-    repeated = broadcast_if_small(frame.groupBy(*key).count().where(F.col("count") > 1).select(*key))
-    versions = frame.join(repeated, list(key), "left_semi").groupBy(*frame.columns).count()
+    if partitions:
+        has_copy = F.count("*").over(Window.partitionBy(*KEY)) > 1
+        frame = frame.repartition(partitions, *KEY).withColumn("has_copy", has_copy).where("has_copy").drop("has_copy")
+    differing = [F.when(differs(answer), answer) for answer in sorted(_others(frame, KEY))]
+    versions = frame.groupBy(*frame.columns).count()
     return (
-        versions.groupBy(*key)
+        versions.groupBy("_state", "seqno")
         .agg(
             F.sum("count").alias("copies"),
             F.count("*").alias("versions"),

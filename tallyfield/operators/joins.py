@@ -1,21 +1,60 @@
 """Row-level joins of entities on the respondent."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfield.operators.colocation import respondent_partitions
 from tallyfield.operators.copies import rows_per_key
 from tallyfield.operators.pairs import spelled_out_sql
-from tallyfield.operators.sizing import broadcast_if_small
+from tallyfield.operators.sizing import broadcast_if_small, fits_broadcast
 from tallyfield.schema import KEY
+from tallyfield.shared import checkpoint
 
+# Beyond these sizes, one respondent's rows or pairs are not left to a single task.
+HOT_ROWS = 10_000
 HOT_PAIRS = 100_000
 _SALTS = 64
 
 
+class Split(NamedTuple):
+    """The rows of a cohort's members, and all others."""
+
+    members: DataFrame
+    others: DataFrame
+
+
+def _split(frame: DataFrame, keys: DataFrame) -> Split:
+    return Split(*(frame.join(keys, list(KEY), how).select(*frame.columns) for how in ("left_semi", "left_anti")))
+
+
+class Cohort:
+    """The respondents that occur in a frame. They are found once, however many tables are split by them."""
+
+    def __init__(self, rows: DataFrame):
+        self._keys = checkpoint(rows.select(*KEY).distinct())
+        self._is_small = fits_broadcast(self._keys, self._keys.count())
+
+    def split(self, frame: DataFrame, hot_rows: int = HOT_ROWS) -> Split:
+        """Split a frame by whether its respondents are in the cohort. No row is multiplied.
+
+        A cohort that is too large to broadcast is joined by shuffle. Adaptive execution weighs partitions in
+        compressed bytes and so can miss a respondent with very many alike rows; those are matched without a shuffle.
+        """
+        if self._is_small:
+            return _split(frame, F.broadcast(self._keys))
+        if respondent_partitions([frame]):
+            return _split(frame, self._keys)
+        hot_keys = broadcast_if_small(frame.groupBy(*KEY).count().where(F.col("count") > hot_rows))
+        hot, ordinary = _split(frame, hot_keys)
+        hot_members = broadcast_if_small(_split(self._keys, hot_keys).members)
+        return Split(*(few.union(rest) for few, rest in zip(_split(hot, hot_members), _split(ordinary, self._keys))))
+
+
 def in_cohort(frame: DataFrame, members: DataFrame, condition: Column) -> DataFrame:
-    """Rows whose respondent has any row in ``members`` that meets the condition. No row is multiplied."""
-    cohort = broadcast_if_small(members.where(condition).select(*KEY).distinct())
-    return frame.join(cohort, list(KEY), "left_semi").select(*frame.columns)
+    """Rows whose respondent has any row in ``members`` that meets the condition."""
+    return Cohort(members.where(condition)).split(frame).members
 
 
 def join_respondents(left: DataFrame, right: DataFrame, how: str = "inner", hot_pairs: int = HOT_PAIRS) -> DataFrame:

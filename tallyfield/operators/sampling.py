@@ -46,17 +46,15 @@ def draw_exactly(frame: DataFrame, stratum: str, unit: str, one_in: int, seed: i
     )
 
 
-def rows_of_sample(
+def rows_with_winning_lots(
     frames: Sequence[DataFrame], drawn: DataFrame, stratum: str, unit: str, seed: int = 0
 ) -> list[DataFrame]:
-    """All rows of each frame that belong to a unit which ``draw_exactly`` drew with the same seed.
+    """Each frame's rows whose lot is as low as one that won in ``draw_exactly`` with the same seed.
 
-    Rows with a lot above their stratum's highest winning one are dropped at the scan, so only the sample is shuffled.
+    These are all rows of the drawn units, and those of a few units that took no part in the draw. The other rows are
+    dropped at the scan, so a join with ``drawn`` has little more than the sample to shuffle.
     """
     lot = _lot(stratum, unit, seed)
     limits = broadcast_if_small(drawn.groupBy(F.col(stratum).alias("_stratum")).agg(F.max(lot).alias("_highest")))
     may_have_won = (F.col(stratum) == F.col("_stratum")) & (lot <= F.col("_highest"))
-    return [
-        frame.join(limits, may_have_won, "left_semi").join(drawn, [unit, stratum], "left_semi").select(*frame.columns)
-        for frame in frames
-    ]
+    return [frame.join(limits, may_have_won, "left_semi") for frame in frames]

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyfield.operators.copies import rows_per_key
-from tallyfield.operators.sampling import draw_exactly, rows_of_sample
+from tallyfield.operators.joins import Cohort
+from tallyfield.operators.sampling import draw_exactly, rows_with_winning_lots
 from tallyfield.schema import DEMOGRAPHIC, KEY, Entity
 from tallyfield.session import side_by_side
 from tallyfield.sources.catalog import Layer
@@ -17,7 +18,11 @@ def store_sample(layer: Layer, tables: Mapping[Entity, DataFrame], one_in: int =
     Returns each drawn respondent with their weight and, under each entity's name, their number of stored rows.
     """
     drawn = layer.replace("sampled_respondents", draw_exactly(tables[DEMOGRAPHIC], "_state", "seqno", one_in, seed))
-    sampled = dict(zip(tables, rows_of_sample(list(tables.values()), drawn, "_state", "seqno", seed)))
-    stored = side_by_side(layer.spark, lambda entity: layer.replace(f"{entity.name}_sample", sampled[entity]), tables)
-    named = {entity.name: table for entity, table in stored.items()}
+    candidates = dict(zip(tables, rows_with_winning_lots(list(tables.values()), drawn, "_state", "seqno", seed)))
+    cohort = Cohort(drawn)
+
+    def store(entity: Entity) -> DataFrame:
+        return layer.replace(f"{entity.name}_sample", cohort.split(candidates[entity]).members)
+
+    named = {entity.name: table for entity, table in side_by_side(layer.spark, store, tables).items()}
     return drawn.join(rows_per_key(named), list(KEY)).select(*drawn.columns, *named)

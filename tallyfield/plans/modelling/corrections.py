@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfield.operators.joins import Cohort
 from tallyfield.operators.shaping import as_integers, union_all
-from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.plans.modelling.entities import unite_years
 from tallyfield.schema import KEY, Entity
 from tallyfield.sources.catalog import Layer
@@ -26,13 +26,11 @@ def merge_messages(target: DataFrame, feed: DataFrame) -> DataFrame:
     Rows that earlier merges wrote compete with the feed, so feeds may be merged again or in any order. ``origin``
     is 'updated' for a respondent who was in the target from the start and 'inserted' for one who was not.
     """
-    key = list(KEY)
     values = [column for column in target.columns if column not in (*KEY, *MESSAGE_ORDER, "origin")]
     messages = as_integers(feed.select(*KEY, *MESSAGE_ORDER, *values))
-    touched = broadcast_if_small(messages.select(*KEY).distinct())
     # With the null check spelled out, both joins read the same plan and share one shuffle of the target.
     has_key = F.col("_state").isNotNull() & F.col("seqno").isNotNull()
-    contested, untouched = (target.where(has_key).join(touched, key, how) for how in ("left_semi", "left_anti"))
+    contested, untouched = Cohort(messages).split(target.where(has_key))
     candidates = union_all([contested, messages.withColumn("origin", F.lit("inserted"))])
     winners = candidates.groupBy(*KEY).agg(
         F.max(F.struct(*MESSAGE_ORDER, *values)).alias("newest"),

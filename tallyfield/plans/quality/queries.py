@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.operators.codebook import Codebook
+from tallyfield.operators.colocation import respondent_partitions
 from tallyfield.operators.copies import conflicting_copies
 from tallyfield.operators.shaping import as_integers
 from tallyfield.plans.modelling.entities import stack_entities, unite_years
 from tallyfield.plans.quality import answers, keys
 from tallyfield.schema import ANSWER_ENTITIES, ENTITIES
-from tallyfield.session import side_by_side
 from tallyfield.sources.catalog import Warehouse
 from tallyfield.sources.tables import Inputs, read_distinct_interviews, read_entities, read_table
 
@@ -52,8 +52,8 @@ def null_key_probe(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def conflicting_copies_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Respondents whose copies disagree, and on what. Removing exact repeats cannot repair these."""
     tables = read_entities(spark, inputs, ANSWER_ENTITIES)
-    conflicts = stack_entities(side_by_side(spark, lambda entity: conflicting_copies(tables[entity]), tables))
-    return conflicts.select("entity", "_state", "seqno", "copies", "versions", "differing_questions")
+    partitions = respondent_partitions(tables.values())
+    return stack_entities({entity: conflicting_copies(table, partitions) for entity, table in tables.items()})
 
 
 def codebook_check(spark: SparkSession, inputs: Inputs) -> DataFrame:

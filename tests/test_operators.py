@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfield.functions.factors import Factor
 from tallyfield.operators import crosstabs, pairs
 from tallyfield.operators.codebook import Codebook
-from tallyfield.operators.joins import join_respondents
+from tallyfield.operators.joins import Cohort, join_respondents
 from tallyfield.operators.least_squares import least_squares_by
 from tallyfield.operators.ranking import any_rows_per_group
 from tallyfield.operators.repeats import select_distinct_rows
@@ -21,7 +21,6 @@ from tallyfield.plans.estimation.queries import link_repeat_interviews
 from tallyfield.plans.exploration.queries import join_years_on_children
 from tallyfield.plans.ingest.queries import csv_schema_profile
 from tallyfield.plans.modelling.queries import upsert_health_from_feed
-from tallyfield.plans.quality.queries import conflicting_copies_report
 from tallyfield.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.inputs import frame_of
@@ -44,6 +43,27 @@ def test_pairs_of_one_hot_respondent_are_spread_over_tasks(spark):
     assert max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("parity", [0, 1])
+def test_a_large_cohort_splits_rows_as_plain_joins_do(spark, request, setting, tables, parity):
+    setting(ROW_LIMIT_SETTING, 5)
+    people, rows = (read_table(spark, request.getfixturevalue(tables), name) for name in ("demographic", "health_care"))
+    chosen = people.where(F.col("seqno") % 2 == parity)
+    members, others = Cohort(chosen).split(rows, hot_rows=20)
+    assert_same_rows(members, rows.join(chosen, ["seqno", "_state"], "left_semi"))
+    assert_same_rows(others, rows.join(chosen, ["seqno", "_state"], "left_anti"))
+
+
+def test_a_hot_member_of_a_large_cohort_is_not_left_to_one_task(spark, setting):
+    setting(ROW_LIMIT_SETTING, 5)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    seqno = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(36_000, numPartitions=4).select(seqno.alias("seqno"), F.lit(48).alias("_state"))
+    placed = rows_of(Cohort(rows).split(rows).members.select("seqno", F.spark_partition_id()))
+    assert len(placed) == 36_000
+    assert len({task for number, task in placed if number == 0}) == 4
+
+
 def test_other_join_types_are_refused(spark):
     rows = frame_of(spark, "survey_member", [])
     with pytest.raises(ValueError):
@@ -126,7 +146,6 @@ def test_least_squares_fits_and_refuses_degenerate_groups(spark):
         repair_implausible_measures,
         join_years_on_children,
         link_repeat_interviews,
-        conflicting_copies_report,
     ],
     ids=lambda query: query.__name__,
 )

@@ -44,6 +44,7 @@ def plan_of(capsys, setting):
         (quality.tobacco_skip_check, 1),
         (quality.foreign_key_check, 2),
         (quality.key_coverage, 2),
+        (quality.conflicting_copies_report, 4),
         (analysis.answer_correlations, 2),
         (analysis.care_access_by_general_health, 3),
         (reports.smoking_in_men, 3),
@@ -57,10 +58,19 @@ def test_shuffles_are_few_and_python_is_not_involved(spark, small_dir, plan_of,
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
 
-def test_a_hot_respondent_is_reduced_before_every_shuffle(spark, awkward_dir, plan_of):
-    plan = plan_of(analysis.care_access_by_general_health(spark, awkward_dir))
-    below_shuffles = re.findall(r"\bExchange .*\n(.*)", plan)
-    assert len(below_shuffles) == 6 and all("HashAggregate" in step for step in below_shuffles)
+@pytest.mark.parametrize(
+    "query, shuffles",
+    [
+        (analysis.care_access_by_general_health, 6),
+        (analysis.answer_correlations, 2),
+        (quality.conflicting_copies_report, 8),
+        (quality.foreign_key_check, 2),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_a_hot_respondent_is_reduced_before_every_shuffle(spark, awkward_dir, plan_of, query, shuffles):
+    below_shuffles = re.findall(r"\bExchange .*\n(.*)", plan_of(query(spark, awkward_dir)))
+    assert len(below_shuffles) == shuffles and all("HashAggregate" in step for step in below_shuffles)
 
 
 def test_a_statistic_shuffles_only_the_answers_that_it_reads(spark, small_dir, plan_of):
