@@ -1,67 +1,101 @@
-"""Connected components of links between numbers, within separate scopes such as states.
+"""Connected components of links between numbers, optionally within separate scopes such as states.
 
-The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020), which takes a logarithmic number of
-steps even on one long chain. Once no scope has more links than a task may hold, each is finished with NumPy.
+Two steps alternate, as in Kiveris et al. (2014), until every node points straight at the smallest of its component:
+the links of each node are merged into stars, and then each pointer jumps to its grandparent. The method is the same
+at every size. A task holds one batch of links at a time, and the children of a hub are spread over many tasks.
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.shared import checkpoint
+from tallyfield.operators.lookups import look_up, shuffle_partitions
+from tallyfield.shared import checkpoint, scratch_table
 
-MOST_LINKS_PER_TASK = 500_000
 
+def _number_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix in ascending order, and the place of each given row among them."""
+    order = np.lexsort(rows.T[::-1])
+    ordered = rows[order]
+    is_new = np.concatenate([[True], (ordered[1:] != ordered[:-1]).any(axis=1)])
+    places = np.empty(len(rows), np.int64)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], places
 
-def _tidy(links: DataFrame, scope: str) -> DataFrame:
-    proper = links.where(F.col("a") != F.col("b"))
-    return checkpoint(proper.select(scope, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
+def _stars(links: np.ndarray) -> np.ndarray:
+    """Rows of (scope..., a, b) become rows of (scope..., node, smallest node it reaches), for all but the smallest."""
+    if not len(links):
+        return links
+    nodes, places = _number_rows(np.concatenate([links[:, :-1], np.delete(links, -2, axis=1)]))
+    a, b = places.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return np.column_stack([nodes, nodes[root, -1]])[root != np.arange(len(nodes))]
 
-def _largest_scope(links: DataFrame, scope: str) -> int:
-    return links.groupBy(scope).count().agg(F.max("count")).first()[0] or 0
 
+def _as_batch(pointers: np.ndarray, scope: Sequence[str]) -> pa.RecordBatch:
+    return pa.record_batch(list(np.ascontiguousarray(pointers.T)), names=[*scope, "node", "parent"])
 
-def _choose_stand_ins(links: DataFrame, scope: str, step: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in an order that is shuffled anew at each step."""
-    first = F.least(*[F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("stand_in")) for end in ("a", "b")])
-    ends = links.select(scope, first.alias("first"), F.explode(F.array("a", "b")).alias("node"))
-    return checkpoint(ends.groupBy(scope, "node").agg(F.min("first")["stand_in"].alias("stand_in")))
 
+def _merge_into_stars(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Pointers from ``node`` to a smaller ``parent`` that connect what the links connect."""
 
-def _contract(links: DataFrame, stand_ins: DataFrame, scope: str) -> DataFrame:
-    """Both inputs are checkpoints, so adaptive execution can split the partition of a node with very many links."""
-    for end in ("a", "b"):
-        matched = links.join(stand_ins.withColumnRenamed("node", end), [end, scope])
-        links = matched.drop(end).withColumnRenamed("stand_in", end)
-    return _tidy(links, scope)
+    def where_they_lie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *owners, neighbours = batch.columns
+            repeated = np.repeat(np.column_stack(owners), neighbours.value_lengths(), axis=0)
+            yield _as_batch(_stars(np.column_stack([repeated, neighbours.flatten()])), scope)
 
+    def by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The pointers of a batch's last node may go on in the next batch.
+        held = np.empty((0, len(scope) + 2), np.int64)
+        for batch in batches:
+            pointers = _stars(np.concatenate([held, np.column_stack(batch.columns)]))
+            held = pointers[-1:]
+            yield _as_batch(pointers[:-1], scope)
+        yield _as_batch(held, scope)
 
-def _finish(links: pd.DataFrame) -> pd.DataFrame:
-    nodes, ends = np.unique(links[["a", "b"]].to_numpy(), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-    scope = links.columns[0]
-    return pd.DataFrame({scope: links[scope].iloc[0], "node": nodes, "component": nodes[root]})
+    schema = ", ".join(f"{column} long" for column in (*scope, "node", "parent"))
+    # Merging before the shuffle leaves a node one pointer per batch, however many links it has.
+    dealt = links.mapInArrow(where_they_lie, schema).repartition(shuffle_partitions(links.sparkSession), *scope, "node")
+    return dealt.sortWithinPartitions(*scope, "node").mapInArrow(by_node, schema)
+
+
+def _relatives(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """For each node in its role as a ``parent``: its own smallest parent, and how many parents and children it has."""
+    as_child = F.struct(F.col("node").alias("parent"), F.col("parent").alias("above"))
+    as_parent = F.struct("parent", F.lit(None).cast("long").alias("above"))
+    roles = pointers.select(*scope, F.inline(F.array(as_child, as_parent)))
+    return roles.groupBy(*scope, "parent").agg(
+        F.min("above").alias("grandparent"),
+        F.count("above").alias("parents"),
+        F.count_if(F.isnull("above")).alias("children"),
+    )
 
 
-def connected_components(links: DataFrame, scope: str, most_links_per_task: int = MOST_LINKS_PER_TASK) -> DataFrame:
-    """``node`` and ``component`` for each number in the BIGINT columns ``a`` and ``b`` that is linked to another.
+def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``node`` and ``component``, the smallest node that it reaches, for each node that reaches a smaller one.
 
-    A component is named by one of its nodes. Links with a null end are ignored.
+    ``links`` holds the ``scope`` columns, ``node`` and the array ``neighbours``, all of BIGINT. Nulls link nothing.
     """
-    links = _tidy(links, scope)
-    steps = []
-    while _largest_scope(links, scope) > most_links_per_task:
-        steps.append(_choose_stand_ins(links, scope, len(steps)))
-        links = _contract(links, steps[-1], scope)
-    labels = links.groupBy(scope).applyInPandas(_finish, f"{scope} long, node long, component long")
-    for stand_ins in reversed(steps):
-        known = stand_ins.join(checkpoint(labels).withColumnRenamed("node", "stand_in"), ["stand_in", scope], "left")
-        labels = known.select(scope, "node", F.coalesce("component", "stand_in").alias("component"))
-    return labels
+    others = F.filter("neighbours", lambda neighbour: neighbour != F.col("node"))
+    links = links.select(*scope, "node", others.alias("neighbours")).dropna()
+    unsettled = (F.col("parents") > 1) | ((F.col("parents") > 0) & (F.col("children") > 0))
+    pointers = checkpoint(_merge_into_stars(links, scope))
+    while True:
+        with scratch_table(_relatives(pointers, scope), "relatives") as relatives:
+            open_nodes, total = relatives.agg(F.count_if(unsettled), F.sum("children")).first()
+            if not open_nodes:
+                return pointers.withColumnRenamed("parent", "component")
+            jumped = look_up(pointers, relatives, [*scope, "parent"], "children", total, F.col("node"))
+            links = jumped.select(*scope, "node", F.array(F.coalesce("grandparent", "parent")).alias("neighbours"))
+            pointers = checkpoint(_merge_into_stars(links, scope))

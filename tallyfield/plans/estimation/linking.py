@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.operators.components import MOST_LINKS_PER_TASK, connected_components
+from tallyfield.operators.components import connected_components
+from tallyfield.operators.lookups import look_up
 from tallyfield.operators.shaping import as_integers
-from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.schema import KEY
 from tallyfield.shared import checkpoint
 
 
-def link_cases(interviews: DataFrame, most_links_per_task: int = MOST_LINKS_PER_TASK) -> DataFrame:
+def link_cases(interviews: DataFrame) -> DataFrame:
     """Each respondent's case: all numbers of their state that chains of ``seqno`` and ``_psu`` lead to.
 
     ``case_id`` is the case's smallest interview number, and ``case_size`` counts its interview numbers.
     """
     numbers = as_integers(interviews.select("_state", "seqno", "_psu"))
-    components = connected_components(numbers.toDF("_state", "a", "b"), "_state", most_links_per_task)
-    respondents = numbers.select(*KEY).distinct()
-    members = checkpoint(respondents.join(components.withColumnRenamed("node", "seqno"), list(KEY), "left"))
-    linked = members.where(F.col("component").isNotNull())
-    cases = linked.groupBy("_state", "component").agg(F.min("seqno").alias("case_id"), F.count("*").alias("case_size"))
-    alone = members.where(F.col("component").isNull()).withColumns({"case_id": F.col("seqno"), "case_size": F.lit(1)})
-    together = linked.join(broadcast_if_small(cases), ["_state", "component"])
-    return together.unionByName(alone).select("_state", "seqno", "case_id", "case_size")
+    links = numbers.where(F.col("seqno") != F.col("_psu")).select("_state", "seqno", F.array("_psu"))
+    components = connected_components(links.toDF("_state", "node", "neighbours"), ["_state"])
+    labelled = numbers.select(*KEY).distinct().join(components.withColumnRenamed("node", "seqno"), list(KEY), "left")
+    members = checkpoint(labelled.withColumn("component", F.coalesce("component", "seqno")))
+    cases = members.groupBy("_state", "component").agg(F.min("seqno").alias("case_id"), F.count("*").alias("case_size"))
+    shared = checkpoint(cases.where(F.col("case_size") > 1))
+    found = look_up(members, shared, ["_state", "component"], "case_size", members.count(), F.col("seqno"))
+    alone = {"case_id": F.coalesce("case_id", "seqno"), "case_size": F.coalesce("case_size", F.lit(1))}
+    return found.withColumns(alone).select("_state", "seqno", "case_id", "case_size")

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfield.sources.files import Folder
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +39,26 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a frame once into a table in the shared folder. Unlike a checkpoint, it is pruned when read."""
+    return _write_and_read(frame, fresh_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def scratch_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A ``stored`` frame whose files are removed when the block ends."""
+    path = fresh_folder(frame.sparkSession, label)
+    try:
+        yield _write_and_read(frame, path)
+    finally:
+        Folder(frame.sparkSession, path).remove()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while it is read repeatedly. Its lineage stays, so lost parts are recomputed."""

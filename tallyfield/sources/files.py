@@ -23,6 +23,10 @@ class Folder:
         """Create the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder with all it holds. Only for a folder that the calling job has made itself."""
+        self._system.delete(self._path, True)
+
     def names(self) -> list[str]:
         """What the folder holds directly; nothing if it does not exist."""
         if not self._system.exists(self._path):

@@ -139,15 +139,16 @@ def test_a_weight_exactly_three_deviations_away_stays(spark):
     assert_same_rows(trim_weights(frame_of(spark, "demographic", rows)), expected)
 
 
-@pytest.mark.parametrize("most_links_per_task", [40, 10_000])
-def test_linking_follows_long_chains_stars_and_cycles(spark, tmp_path, most_links_per_task):
+@pytest.mark.parametrize("links_per_batch", [3, 10_000])
+def test_linking_follows_long_chains_stars_and_cycles(spark, tmp_path, setting, links_per_batch):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
     numbers = random.Random(5).sample(range(1, 1_000), 301)
     through_units = [(48, numbers[at], numbers[at + step]) for at in range(1, 300, 2) for step in (-1, 1)]
     star = [(48, leaf, 5_000) for leaf in range(2_000, 2_100)]
     cycle = [(25, 1_001, 1_002), (25, 1_002, 1_003), (25, 1_003, 1_001)]
     links = through_units + star + cycle * 2 + [(25, numbers[1], numbers[3]), (25, 7, None)]
     write_table(tmp_path, "interviews", [dict(zip(("_state", "seqno", "_psu"), link)) for link in links])
-    cases = link_cases(read_table(spark, str(tmp_path), "interviews"), most_links_per_task)
+    cases = link_cases(read_table(spark, str(tmp_path), "interviews"))
     assert_matches_sql(cases, str(tmp_path), sql.LINKED_CASES)
 
 
