@@ -1,0 +1,27 @@
+"""Consecutive row numbers in a global order, without passing the rows through one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyfield.shared import checkpoint
+
+# ``monotonically_increasing_id`` holds the place within the partition in this many low bits.
+_PLACE_BITS = 33
+
+
+def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
+    """The frame with a new column that counts from 0 in ``order``, and the number of rows.
+
+    Rows are sorted in ranges and checkpointed, so a lost executor cannot renumber them. Only one count per partition
+    is collected. Tied rows take consecutive numbers, and a large tie is split by the partitions that it came from.
+    """
+    ranges = frame.withColumn(name, F.spark_partition_id()).repartitionByRange(*order, F.col(name))
+    placed = checkpoint(ranges.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _PLACE_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    offsets = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
+    first_number = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[partition]
+    return placed.withColumn(name, first_number + F.col(name) % (1 << _PLACE_BITS)), offsets[-1]
