@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfield.functions import recodes
@@ -12,6 +12,9 @@ from tallyfield.functions.answers import ANSWER_RANGES, MANY_BAD_DAYS, smoking_s
 
 SMOKING_LEVELS = ("current", "former", "never")
 
+# Models hold a table of all pairs of levels. Data with more different values than this is refused, never pooled.
+MOST_LEVELS = 2_000
+
 # Where each level after the first begins, for answers with too many values to get a level each.
 BAND_STARTS = {
     "age": (25, 35, 45, 55, 65, 75, 85),
@@ -43,6 +46,14 @@ def one_of(value: Column, choices: Sequence) -> Factor:
     return Factor(F.when(position > 0, position - 1), len(choices))
 
 
+def observed_levels(values: DataFrame) -> list[Row]:
+    """The distinct rows without nulls, in order. Raises ValueError if there are more than ``MOST_LEVELS``."""
+    found = values.dropna().distinct().take(MOST_LEVELS + 1)
+    if len(found) > MOST_LEVELS:
+        raise ValueError(f"There are more than {MOST_LEVELS} different values of {', '.join(values.columns)}.")
+    return sorted(found)
+
+
 def banded(value: Column, starts: Sequence[int]) -> Factor:
     """How many of the ascending, positive ``starts`` a value has reached, looked up in a table up to the last."""
     levels = np.searchsorted(starts, np.arange(starts[-1] + 1), side="right").astype(np.int32)

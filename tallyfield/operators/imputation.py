@@ -14,10 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ShortType, StructField, StructType
 
-from tallyfield.operators.crosstabs import MISSING, LevelSpace, count_pairs_of_levels, in_chunks, sum_over_chunks
+from tallyfield.operators.crosstabs import MISSING, LevelSpace, in_chunks, sum_over_chunks
+
+# A gap of which it is known that the answer is not its factor's last level.
+ANY_BUT_LAST = MISSING - 1
 
 _RIDGE = 5.0
-_SWEEPS = 3
+_MOST_PASSES = 60
+# Added to a count before its standard error is taken, so that single rows in a tiny cell do not hold up the end.
+_SMALL_CELL = 100
 _POISSON_STEPS = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
 
 
@@ -29,10 +34,10 @@ def _uniform(seeds: np.ndarray, *purpose: int) -> np.ndarray:
     return ((mixed ^ (mixed >> 31)) >> 11) / 2**53
 
 
-def _draw(scores: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+def _draw(scores: np.ndarray, uniform: np.ndarray, not_last: np.ndarray) -> np.ndarray:
     """A level for each uniform number, with chances in proportion to the positive scores in its column."""
     steps = np.cumsum(np.maximum(scores, 1e-9), axis=0)
-    return (steps[:-1] <= uniform * steps[-1]).sum(axis=0)
+    return (steps[:-1] <= uniform * np.where(not_last, steps[len(steps) - 2], steps[-1])).sum(axis=0)
 
 
 def _seeds(chunk: pa.Table) -> np.ndarray:
@@ -40,24 +45,27 @@ def _seeds(chunk: pa.Table) -> np.ndarray:
 
 
 class _Equations:
-    """The models of one imputation. Without ``conditional``, answers are drawn from their own frequencies alone."""
+    """The models of one imputation. Without any ``sweeps``, answers are drawn from their own frequencies alone."""
 
-    def __init__(self, space: LevelSpace, number: int, crosstab: np.ndarray, conditional: bool):
-        self.space, self.number = space, number
+    def __init__(self, space: LevelSpace, number: int, crosstab: np.ndarray, sweeps: int):
+        self.space, self.number, self.sweeps = space, number, sweeps
         self.frequencies = [crosstab.diagonal()[span, None] for span in space.spans]
-        self.effects = [self._regress(crosstab, span) for span in space.spans] if conditional else None
+        self.effects = [self._regress(crosstab, span) for span in space.spans] if sweeps else None
 
     def complete(self, levels: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """The levels with a draw in every gap."""
-        numbered, missing = levels + self.space.starts, levels == MISSING
+        numbered, missing = levels + self.space.starts, levels <= MISSING
         # A row's only gap has its final distribution after one sweep.
         entangled = missing.sum(axis=0) > 1
         gaps = {factor: np.flatnonzero(gap) for factor, gap in enumerate(missing) if gap.any()}
-        for sweep in range(1 + (_SWEEPS if self.effects else 0)):
+        # Sweeps are numbered from the end, so a longer chain ends in the same draws once it has forgotten its start.
+        for to_come in range(self.sweeps, -1, -1):
+            is_start = to_come == self.sweeps
             for factor, rows in gaps.items():
-                rows = rows[entangled[rows]] if sweep > 1 else rows
-                scores = self._scores(factor, numbered.take(rows, axis=1)) if sweep else self.frequencies[factor]
-                drawn = _draw(scores, _uniform(seeds[rows], self.number, sweep, factor))
+                rows = rows[entangled[rows]] if to_come and not is_start else rows
+                scores = self.frequencies[factor] if is_start else self._scores(factor, numbered.take(rows, axis=1))
+                uniform = _uniform(seeds[rows], self.number, to_come, factor)
+                drawn = _draw(scores, uniform, levels[factor, rows] == ANY_BUT_LAST)
                 numbered[factor, rows] = self.space.starts[factor] + drawn
         return numbered - self.space.starts
 
@@ -72,7 +80,7 @@ class _Equations:
         return np.linalg.solve(others + _RIDGE * np.eye(self.space.size), targets).astype(np.float32)
 
 
-def _refit(rows: DataFrame, space: LevelSpace, models: Sequence[_Equations]) -> list[_Equations]:
+def _completed_crosstabs(rows: DataFrame, space: LevelSpace, models: Sequence[_Equations]) -> np.ndarray:
     def crosstabs(chunk: pa.Table) -> np.ndarray:
         levels, seeds = space.levels(chunk), _seeds(chunk)
         tables = []
@@ -82,29 +90,52 @@ def _refit(rows: DataFrame, space: LevelSpace, models: Sequence[_Equations]) ->
             tables.append(space.crosstab(model.complete(levels.take(drawn, axis=1), seeds[drawn]), weights[drawn]))
         return np.stack(tables)
 
-    totals = sum_over_chunks(rows.select("levels", "seed"), crosstabs, (len(models), space.size, space.size))
-    return [_Equations(space, number, table, conditional=True) for number, table in enumerate(totals)]
+    return sum_over_chunks(rows.select("levels", "seed"), crosstabs, (len(models), space.size, space.size))
+
+
+def _settled_models(
+    rows: DataFrame, space: LevelSpace, given: np.ndarray, wanted: Sequence[str], imputations: int, tolerance: float
+) -> list[_Equations]:
+    """Refit, with one more sweep each time, until the counts that involve the ``wanted`` factors stop moving."""
+    is_given = given.diagonal() > 0
+    watched = np.r_[*(space.spans[space.names.index(name)] for name in wanted)]
+    models, before = [_Equations(space, number, given, sweeps=0) for number in range(imputations)], given[watched]
+    for done in range(1, _MOST_PASSES + 1):
+        tables = _completed_crosstabs(rows, space, models) * np.outer(is_given, is_given)
+        models = [_Equations(space, number, table, sweeps=done + 1) for number, table in enumerate(tables)]
+        counts = tables[:, watched]
+        moves = counts - before
+        # Where the imputations move in different directions, that is the spread between them and no trend.
+        allowed = tolerance * np.sqrt(counts.mean(axis=0) + _SMALL_CELL) + 2 * moves.std(axis=0)
+        if (np.abs(moves.mean(axis=0)) <= allowed).all():
+            return models
+        before = counts
+    raise ArithmeticError(f"The imputations did not settle to a tolerance of {tolerance} in {_MOST_PASSES} passes.")
 
 
 def impute(
-    rows: DataFrame, space: LevelSpace, keep: Sequence[str], wanted: Sequence[str], imputations: int, passes: int
+    rows: DataFrame, space: LevelSpace, keep: Sequence[str], wanted: Sequence[str], imputations: int, tolerance: float
 ) -> DataFrame:
     """Copies of the ``keep`` columns with the levels of the ``wanted`` factors, numbered in ``imputation``.
 
-    Copy 0 is the input, and the others have no gaps. ``rows`` holds the ``levels`` of ``space`` and a BIGINT ``seed``.
-    It is read ``passes + 2`` times, so it should be stored. With a share f of an answer missing, about f ** passes of
-    its relations is still unlearned at the end.
+    Copy 0 is the input. The others have no gaps, except in a factor that nobody answered. ``rows`` holds the ``levels``
+    of ``space`` and a BIGINT ``seed``, and should be stored, as it is read once per pass. Passes go on until no count
+    of a wanted answer with any other drifts by more than ``tolerance`` standard errors, or else the job fails.
     """
-    given = count_pairs_of_levels(rows, space)
-    models = [_Equations(space, number, given, conditional=False) for number in range(imputations)]
-    for _ in range(passes):
-        models = _refit(rows, space, models)
+
+    def count_given(chunk: pa.Table) -> np.ndarray:
+        return space.crosstab(space.levels(chunk).clip(MISSING))
+
+    given = sum_over_chunks(rows.select("levels"), count_given, (space.size, space.size))
+    models = _settled_models(rows, space, given, wanted, imputations, tolerance)
+    answered = np.array([[given.diagonal()[span].any()] for span in space.spans])
 
     def copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             levels, seeds = space.levels(chunk), _seeds(chunk)
             kept = {name: chunk[name].combine_chunks() for name in keep}
-            for number, version in enumerate([levels, *(model.complete(levels, seeds) for model in models)]):
+            completed = (np.where(answered, model.complete(levels, seeds), MISSING) for model in models)
+            for number, version in enumerate([levels.clip(MISSING), *completed]):
                 answers = {name: version[space.names.index(name)] for name in wanted}
                 yield pa.record_batch({**kept, **answers, "imputation": np.full(len(chunk), number, np.int16)})
 

@@ -11,20 +11,16 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.functions.factors import Factor, one_of
+from tallyfield.functions.factors import Factor, observed_levels, one_of
 from tallyfield.shared import cached, checkpoint
 
-MOST_LEARNED_LEVELS = 250
-
 # Just enough to make the fit unique although each factor's indicators add up to 1.
 _RIDGE = 1e-3
 
 
 def learned_factor(frame: DataFrame, column: str) -> Factor:
-    """A level for each of a column's most frequent values, and a last one that all other values share."""
-    counts = frame.dropna(subset=[column]).groupBy(column).count()
-    frequent = sorted(value for value, _ in counts.orderBy(F.desc("count"), column).take(MOST_LEARNED_LEVELS))
-    return one_of(F.col(column), frequent).or_other()
+    """A level for each value that a column holds, and a last one for null."""
+    return one_of(F.col(column), [value for (value,) in observed_levels(frame.select(column))]).or_other()
 
 
 def weighted_cells(rows: DataFrame, inputs: Mapping[str, Column], target: Column) -> DataFrame:

@@ -4,7 +4,7 @@ Two answers clash if they occur together far less often than their frequencies w
 ``implausibility`` is the sum, over its clashing pairs, of the logarithm of expected over observed rows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfield.functions.factors import BAND_STARTS, Factor, factor_of, one_of
+from tallyfield.functions.factors import BAND_STARTS, Factor, factor_of, observed_levels, one_of
 from tallyfield.operators.codebook import REAL_KINDS, Codebook
 from tallyfield.operators.crosstabs import MISSING, LevelSpace, count_pairs_of_levels, in_chunks, levels_column
+from tallyfield.operators.lookups import look_up
 from tallyfield.operators.repeats import select_distinct_rows
 from tallyfield.operators.shaping import as_integers
 from tallyfield.operators.sizing import broadcast_if_small
@@ -25,8 +26,8 @@ from tallyfield.shared import checkpoint
 CLASH_RATIO = 4.0
 # Added to both counts, so that a pair of rare answers does not clash by chance.
 _SMOOTHING_ROWS = 3.0
-# A question's further codes share one level, which bounds the table of pairs for any codebook.
-_MOST_CODES = 60
+# These describe how an interview was run, and not the respondent.
+FIELDWORK = ("_psu", "fmonth", "imonth", "nattmpts")
 _IDENTITY = ["seqno", "_state", "survey_year"]
 _SCORES = (
     "seqno long, _state long, survey_year long, implausibility double, clashes long, "
@@ -34,17 +35,17 @@ _SCORES = (
 )
 
 
-def _level_names(question: str, codes: list[int]) -> list[str]:
-    labels = [*codes, "higher code"]
+def _level_names(question: str, codes: list[float]) -> list[str]:
+    labels = [f"{code:.15g}" for code in codes]
     if starts := BAND_STARTS.get(question):
         middle = [f"{start}-{end - 1}" if end - start > 1 else start for start, end in pairwise(starts)]
         labels = [f"under {starts[0]}", *middle, f"{starts[-1]} or more"]
     return [f"{question} {label}" for label in labels]
 
 
-def _real_answer(question: str, kind: Column, codes: list[int]) -> Factor:
+def _real_answer(question: str, kind: Column, codes: list[float]) -> Factor:
     """A level for each code, or for each band of a wide range. Unknown and refused answers have none."""
-    factor = factor_of(question) if question in BAND_STARTS else one_of(F.col(question), codes).or_other()
+    factor = factor_of(question) if question in BAND_STARTS else one_of(F.col(question), codes)
     return Factor(F.when(kind.isin(*REAL_KINDS), factor.level), factor.size)
 
 
@@ -90,10 +91,21 @@ class _Clashes:
         }
 
 
-def score_interviews(interviews: DataFrame, codebook: Codebook) -> DataFrame:
-    """Score every distinct interview that the codebook allows, naming its worst pair of answers with its counts."""
-    questions = [question for question in codebook.questions_in(interviews) if question not in _IDENTITY]
-    codes = codebook.lowest_real_codes(questions, _MOST_CODES)
+def _given_codes(interviews: DataFrame, codebook: Codebook, questions: Sequence[str]) -> dict[str, list[float]]:
+    """For each question, all the codes that state something and that someone gave; none for a banded question."""
+    counted = codebook.count_answers(interviews.select(*(set(questions) - BAND_STARTS.keys())), [])
+    given = observed_levels(counted.where(F.col("entry.code_kind").isin(*REAL_KINDS)).select("question", "code"))
+    return {question: [row.code for row in given if row.question == question] for question in questions}
+
+
+def score_interviews(interviews: DataFrame, codebook: Codebook, questions: Sequence[str] | None = None) -> DataFrame:
+    """Score every distinct interview that the codebook allows, naming its worst pair of answers with its counts.
+
+    The ``questions`` that count are by default all that the codebook describes, except for ``FIELDWORK``.
+    """
+    if questions is None:
+        questions = [name for name in codebook.questions_in(interviews) if name not in (*_IDENTITY, *FIELDWORK)]
+    codes = _given_codes(interviews, codebook, questions)
     labelled, kinds = codebook.kinds(codebook.screen(interviews).valid, questions)
     factors = {question: _real_answer(question, kinds[question], codes[question]) for question in questions}
     rows = checkpoint(as_integers(select_distinct_rows(labelled, *_IDENTITY, levels_column(factors.values()))))
@@ -105,12 +117,15 @@ def score_interviews(interviews: DataFrame, codebook: Codebook) -> DataFrame:
 
 
 def ranked(scores: DataFrame) -> DataFrame:
-    """All scored interviews, least plausible first. Scores are rounded to two places, and equal ones share a rank.
+    """All scored interviews, least plausible first. Only equal scores share a rank.
 
-    Ranks are read from the histogram of the scores, which has a few thousand rows however many interviews there are.
+    The different scores are ranked within narrow bands, and only the bands' totals are added up in one task.
     """
-    rounded = checkpoint(scores.withColumn("implausibility", F.rint(F.col("implausibility") * 100) / 100))
-    at_least_as_high = F.sum("rows").over(Window.orderBy(F.desc("implausibility")))
-    ranks = histogram(rounded, [], "implausibility").withColumn("rank", at_least_as_high - F.col("rows") + 1)
-    listed = rounded.join(broadcast_if_small(ranks), "implausibility").select("rank", *scores.columns)
-    return listed.orderBy("rank", "_state", "seqno", "survey_year")
+    scores = checkpoint(scores)
+    counts = checkpoint(histogram(scores, [], "implausibility").withColumn("band", F.floor("implausibility", 2)))
+    in_higher_bands = F.sum("rows").over(Window.orderBy(F.desc("band"))) - F.col("rows")
+    bands = counts.groupBy("band").agg(F.sum("rows").alias("rows")).select("band", in_higher_bands.alias("ahead"))
+    higher_in_band = F.sum("rows").over(Window.partitionBy("band").orderBy(F.desc("implausibility"))) - F.col("rows")
+    ranks = counts.join(broadcast_if_small(bands), "band").withColumn("rank", F.col("ahead") + higher_in_band + 1)
+    listed = look_up(scores, checkpoint(ranks), ["implausibility"], "rows", scores.count(), F.col("seqno"))
+    return listed.select("rank", *scores.columns).orderBy("rank", "_state", "seqno", "survey_year")

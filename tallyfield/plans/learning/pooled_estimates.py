@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.functions.factors import SMOKING_LEVELS, factor_of
+from tallyfield.functions.factors import SMOKING_LEVELS, Factor, factor_of
 from tallyfield.functions.moments import Z_95
 from tallyfield.operators.crosstabs import MISSING, LevelSpace, levels_column
-from tallyfield.operators.imputation import impute
+from tallyfield.operators.imputation import ANY_BUT_LAST, impute
 from tallyfield.operators.repeats import FINGERPRINT, with_fingerprint
 from tallyfield.operators.shaping import aggregate_rows, as_integers
 from tallyfield.plans.learning.fitting import learned_factor
@@ -57,23 +57,32 @@ def pool(estimates: DataFrame, imputations: int) -> DataFrame:
     return pooled.withColumns({"ci_low": F.greatest(low, F.lit(0.0)), "ci_high": F.least(high, F.lit(1.0))})
 
 
-def imputed_state_estimates(interviews: DataFrame, imputations: int = 5, passes: int = 3, seed: int = 0) -> DataFrame:
+def _smoking() -> Factor:
+    """Someone who has smoked but does not say whether they still do is current or former, and not the last, never."""
+    status = factor_of("smoking")
+    return Factor(F.coalesce(status.level, F.when(F.col("smoke100") == 1, ANY_BUT_LAST)), status.size)
+
+
+def imputed_state_estimates(
+    interviews: DataFrame, imputations: int = 5, tolerance: float = 0.25, seed: int = 0
+) -> DataFrame:
     """Each state's health and smoking shares, with blank, unknown, refused and unlisted answers imputed jointly.
 
     ``observed_share`` uses the given answers alone. ``standard_error`` and the 95% interval of ``pooled_share``
     include the spread between imputations, whose part of the variance is ``nonresponse_variance_share``.
-    Interviews that are equal in every column count once.
+    No imputed answer contradicts a given one. The imputations are refined until they move by less than ``tolerance``
+    standard errors. Interviews that are equal in every column count once.
     """
     if imputations < 2:
         raise ValueError("The spread between imputations needs at least two of them.")
     factors = {column: learned_factor(interviews, column) for column in ("_state", "survey_year")}
-    factors |= {question: factor_of(question) for question in IMPUTED_QUESTIONS}
+    factors |= {question: factor_of(question) for question in IMPUTED_QUESTIONS} | {"smoking": _smoking()}
     answers = mend_renames(with_fingerprint(interviews)).select("_state", *FINGERPRINT, levels_column(factors.values()))
     row_seed = F.xxhash64(F.lit(seed), *FINGERPRINT).alias("seed")
     rows = checkpoint(as_integers(answers.distinct().select("_state", "levels", row_seed)))
 
     measured = list(dict.fromkeys(question for question, _ in MEASURES.values()))
-    copies = impute(rows, LevelSpace(factors), ["_state"], measured, imputations, passes)
+    copies = impute(rows, LevelSpace(factors), ["_state"], measured, imputations, tolerance)
     counts = {
         measure: {"yes": F.count_if(F.col(question).isin(*levels)), "rows": F.count_if(F.col(question) != MISSING)}
         for measure, (question, levels) in MEASURES.items()

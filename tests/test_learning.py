@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfield.functions import factors
 from tallyfield.operators.codebook import Codebook
 from tallyfield.plans.learning import plausibility, queries
 from tallyfield.plans.learning.pooled_estimates import imputed_state_estimates, pool
@@ -181,6 +182,43 @@ def test_imputation_removes_the_bias_of_selective_refusal(spark):
     assert refusing.pooled_share != reseeded.pooled_share == pytest.approx(truth, abs=0.02)
 
 
+def test_known_ever_smokers_are_never_imputed_as_never_smokers(spark):
+    answers = [(2, None)] * 4 + [(1, 1), (1, 3), (1, 9), (1, None)]
+    rows = [
+        {"seqno": number, "_state": 48, "survey_year": 2011, "smoke100": ever, "smokday2": now}
+        for number, (ever, now) in enumerate(answers * 500)
+    ]
+    shares = dict(imputed_state_estimates(frame_of(spark, "interviews", rows)).select("measure", "pooled_share").collect())
+    assert shares["current_smoker"] + shares["former_smoker"] == pytest.approx(0.5)
+    assert shares["current_smoker"] == pytest.approx(0.25, abs=0.02) and shares["poor_health"] is None
+
+
+def test_each_of_hundreds_of_states_has_an_effect_of_its_own(spark, monkeypatch):
+    rows = [{"seqno": n, "_state": state, "income2": 1 + state % 2 * 7} for state in range(300) for n in range(1, 5)]
+    demographic = frame_of(spark, "demographic", rows)
+    assert fill_income(demographic).where("predicted_income2 != income2").isEmpty()
+    monkeypatch.setattr(factors, "MOST_LEVELS", 299)
+    with pytest.raises(ValueError, match="_state"):
+        fill_income(demographic)
+
+
+@pytest.mark.parametrize("low, high", [(10, 20), (70, 80)])
+def test_a_clash_scores_the_same_at_any_codes_and_fieldwork_never_clashes(spark, low, high):
+    entries = [(n, name, 1, 99, "answer", "") for n, name in enumerate(["lastsmk2", "sex", "fmonth", "imonth"])]
+    answers = [(1, low, 1, 1), (2, high, 2, 2)] * 500 + [(1, high, 1, 1), (1, low, 1, 2)]
+    rows = [dict(zip(["seqno", "sex", "lastsmk2", "fmonth", "imonth"], [n, *given])) for n, given in enumerate(answers)]
+    codebook = Codebook(frame_of(spark, "codebook", entries))
+    flagged = plausibility.score_interviews(frame_of(spark, "interviews", rows), codebook).where("clashes > 0")
+    expected = (1000, float(np.log((502 * 501 / 1002 + 3) / 4)), f"lastsmk2 {high}", "sex 1")
+    assert_same_rows(flagged.select("seqno", "implausibility", "answer_a", "answer_b"), [expected])
+
+
+def test_only_equal_scores_share_a_rank(spark):
+    scores = [(n, 48, 2011, score) for n, score in enumerate([1.001, 1.002, 1.002, 0.0, 0.0, 7.5])]
+    frame = frame_of(spark, "seqno long, _state long, survey_year long, implausibility double", scores)
+    assert rows_of(plausibility.ranked(frame).select("rank", "seqno")) == [(1, 5), (2, 1), (2, 2), (4, 0), (5, 3), (5, 4)]
+
+
 def test_imputation_covers_every_state_of_awkward_tables(spark, awkward_dir):
     estimates = queries.multiply_imputed_state_estimates(spark, awkward_dir).toPandas()
     sizes = read_pandas(awkward_dir, "interviews").drop_duplicates().groupby("_state").size()
@@ -204,7 +242,7 @@ def test_planted_clashes_are_ranked_first_with_their_reason(spark, small_dir):
     assert second.expected_rows == pytest.approx(502 * 1_003 / 2_003)
     surprise = np.log((second.expected_rows + 3) / (2 + 3))
     assert scores.where("seqno = 5000").first().implausibility == pytest.approx(surprise)
-    assert second.implausibility == round(surprise, 2)
+    assert second.implausibility == pytest.approx(surprise)
     assert (third.implausibility, third.answer_a, scores.count()) == (0, None, 2_003)
 
 
