@@ -1,5 +1,6 @@
 """Row-level joins of entities on the respondent."""
 
+from math import isqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyfield.operators.colocation import respondent_partitions
 from tallyfield.operators.copies import rows_per_key
+from tallyfield.operators.lookups import shuffle_partitions
 from tallyfield.operators.pairs import spelled_out_sql
+from tallyfield.operators.shaping import union_all
 from tallyfield.operators.sizing import broadcast_if_small, fits_broadcast
 from tallyfield.schema import KEY
 from tallyfield.shared import checkpoint
@@ -15,7 +18,6 @@ from tallyfield.shared import checkpoint
 # Beyond these sizes, one respondent's rows or pairs are not left to a single task.
 HOT_ROWS = 10_000
 HOT_PAIRS = 100_000
-_SALTS = 64
 
 
 class Split(NamedTuple):
@@ -57,35 +59,50 @@ def in_cohort(frame: DataFrame, members: DataFrame, condition: Column) -> DataFr
     return Cohort(members.where(condition)).split(frame).members
 
 
-def join_respondents(left: DataFrame, right: DataFrame, how: str = "inner", hot_pairs: int = HOT_PAIRS) -> DataFrame:
-    """Inner or left join on the respondent, in which repeats on either side multiply.
+def join_respondents(
+    left: DataFrame,
+    right: DataFrame,
+    how: str = "inner",
+    without_repeats: bool = False,
+    hot_rows: int = HOT_ROWS,
+    hot_pairs: int = HOT_PAIRS,
+) -> DataFrame:
+    """Inner or left join on the respondent. Repeats on either side multiply, unless ``without_repeats`` drops them.
 
-    Adaptive execution splits a join by the size of its input and so misses a key whose few rows make a huge
-    number of pairs. Respondents with more than ``hot_pairs`` pairs are found first and joined over many tasks.
+    Adaptive execution splits a join by the compressed size of its input, and so misses a key with very many alike rows
+    or with few rows that make a huge number of pairs. Respondents with more than ``hot_rows`` rows on either side or
+    more than ``hot_pairs`` pairs are found first. They are joined over many tasks, or, without a match, not shuffled.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}.")
-    key = list(KEY)
+    key, pairs = list(KEY), F.col("left_rows").cast("double") * F.col("right_rows")
     sizes = rows_per_key({"left_rows": left, "right_rows": right})
-    hot = broadcast_if_small(sizes.where(F.col("left_rows").cast("double") * F.col("right_rows") > hot_pairs))
+    hot = broadcast_if_small(sizes.where((pairs > hot_pairs) | (F.greatest("left_rows", "right_rows") > hot_rows)))
+    if without_repeats:
+        left, right = left.distinct(), right.distinct()
     if hot.isEmpty():
         return left.join(right, key, how)
     ordinary = left.join(hot, key, "left_anti").join(right.join(hot, key, "left_anti"), key, how)
-    return ordinary.unionByName(_salted_join(left.join(hot, key, "left_semi"), right.join(hot, key, "left_semi")))
+    unmatched = [left.join(hot.where(pairs == 0), key, "left_semi")] if how == "left" else []
+    return union_all([ordinary, _grid_join(left, right, hot.where(pairs > 0), isqrt(hot_pairs) + 1), *unmatched])
 
 
-def _salted_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join the distinct rows of both sides under a salt, then repeat each pair as often as it occurs."""
-    spark = left.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _grid_join(left: DataFrame, right: DataFrame, hot: DataFrame, slice_rows: int) -> DataFrame:
+    """Join the distinct rows of hot respondents in a grid of slices of both sides, then repeat each pair."""
+    tasks = shuffle_partitions(left.sparkSession)
+    cell = [*KEY, "left_slice", "right_slice"]
 
-    def versions(side: DataFrame, copies: str, salt: Column) -> DataFrame:
-        counted = side.groupBy(*side.columns).agg(F.count("*").alias(copies))
-        return counted.withColumn("salt", salt).repartition(tasks, *KEY, "salt")
+    def slices(side: str) -> Column:
+        return F.least(F.ceil(F.col(f"{side}_rows") / slice_rows), F.lit(tasks))
 
-    one_salt = F.pmod(F.hash(*left.columns), F.lit(_SALTS))
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-    pairs = versions(left, "left_rows", one_salt).join(versions(right, "right_rows", every_salt), [*KEY, "salt"])
+    def versions(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(hot, list(KEY))
+        counted = sized.groupBy(*sized.columns).agg(F.count("*").alias(f"{own}_copies"))
+        sliced = counted.withColumn(f"{own}_slice", F.pmod(F.xxhash64(*rows.columns), slices(own)))
+        spread = sliced.withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), slices(other) - 1)))
+        return spread.drop("left_rows", "right_rows").repartition(tasks, *cell)
+
+    pairs = versions(left, "left", "right").join(versions(right, "right", "left"), cell)
     columns = list(dict.fromkeys(left.columns + right.columns))
-    counted = pairs.select(*columns, (F.col("left_rows") * F.col("right_rows")).alias("pair_count"))
-    return spark.sql(spelled_out_sql(spark, "{counted}", columns), counted=counted)
+    counted = pairs.select(*columns, (F.col("left_copies") * F.col("right_copies")).alias("pair_count"))
+    return left.sparkSession.sql(spelled_out_sql("{counted}", columns, tasks=tasks), counted=counted)

@@ -6,14 +6,14 @@ with the square of their input. Each side is therefore counted or cut down first
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.operators.ranking import first_rows_per_group
 from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.schema import KEY
 
-ROWS_PER_CHUNK = 1_000
+ROWS_PER_CHUNK = 100
 _MOST_CHUNKS_PER_ROW = 1_000_000
 
 
@@ -70,18 +70,18 @@ def first_pairs(
     return first_rows_per_group(pairs, per, order, count).select(*per, *order)
 
 
-def spelled_out_sql(spark: SparkSession, counted: str, columns: Sequence[str], order: Sequence[str] = ()) -> str:
+def spelled_out_sql(counted: str, columns: Sequence[str], order: Sequence[str] = (), tasks: int | None = None) -> str:
     """SQL that repeats each row of ``counted`` ``pair_count`` times, by ascending ``order`` if one is given.
 
-    Rows are sorted while they are still counts. Large counts are cut into chunks, which are spread over a fixed
-    number of tasks because adaptive execution would judge them by their small size before the repeat.
+    Rows are sorted while they are still counts. Large counts are cut into chunks, which are spread over ``tasks``. A
+    view leaves that number to the session that reads it; the chunks are short, so their size there follows the result.
     """
     key = ", ".join([*(order or columns), "chunk_start"])
     spread, sort = ("REPARTITION_BY_RANGE", f"SORT BY {key}") if order else ("REPARTITION", "")
     chunk = f"greatest({ROWS_PER_CHUNK}, pair_count DIV {_MOST_CHUNKS_PER_ROW})"
     return f"""
         SELECT {", ".join(columns)}
-        FROM (SELECT /*+ {spread}({spark.conf.get("spark.sql.shuffle.partitions")}, {key}) */ *
+        FROM (SELECT /*+ {spread}({f"{tasks}, " if tasks else ""}{key}) */ *
               FROM {counted} LATERAL VIEW explode(sequence(0L, pair_count - 1, {chunk})) AS chunk_start {sort})
         LATERAL VIEW explode(sequence(1L, least(pair_count - chunk_start, {chunk}))) AS copy
     """

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyfield.operators.joins import in_cohort, join_respondents
 from tallyfield.operators.ranking import first_rows
 from tallyfield.operators.shaping import in_states, without_codes
+from tallyfield.plans.estimation.profiles import stated_pounds
 from tallyfield.plans.modelling.entities import mend_renames, stack_entities
 from tallyfield.plans.reports.views import LEFT_OUT
 from tallyfield.schema import ENTITIES, HEALTH, KEY, TOBACCO
@@ -68,14 +69,16 @@ def order_by(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def top_k(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The twenty demographic rows with the lowest stated weight."""
-    return first_rows(read_table(spark, inputs, "demographic").dropna(subset=["weight2"]), 20, ["weight2"])
+    """The twenty demographic rows with the lowest stated weight, whether it is given in pounds or in kilograms."""
+    weighed = read_table(spark, inputs, "demographic").withColumn("pounds", stated_pounds())
+    return first_rows(weighed.dropna(subset=["pounds"]), 20, ["pounds"]).drop("pounds")
 
 
 def join_entities(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The health and tobacco rows of the same respondent side by side, exact repeats removed first."""
-    health, tobacco = (read_table(spark, inputs, name).distinct() for name in ("health_status", "tobacco_use"))
-    return join_respondents(health, tobacco).select("_state", "seqno", *HEALTH.answers, *TOBACCO.answers)
+    health, tobacco = (read_table(spark, inputs, name) for name in ("health_status", "tobacco_use"))
+    joined = join_respondents(health, tobacco, without_repeats=True)
+    return joined.select("_state", "seqno", *HEALTH.answers, *TOBACCO.answers)
 
 
 def semi_join_cohort(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -45,8 +45,8 @@ ENTITY_ROWS = " UNION ALL BY NAME ".join(
 EMPLOYMENT_OF_ALL_YEARS = f"SELECT seqno, _state, survey_year, employ FROM {_MENDED}"
 FIRST_TOBACCO_ROWS = f"FROM tobacco_use ORDER BY _state, seqno, {each('{0} NULLS FIRST', TOBACCO.answers)} LIMIT 12"
 LIGHTEST_ROWS = f"""
-    FROM demographic WHERE weight2 IS NOT NULL
-    ORDER BY weight2, _state, seqno, {each("{0} NULLS FIRST", DEMOGRAPHIC.answers)} LIMIT 20
+    FROM demographic WHERE weight2 BETWEEN 1 AND 9998 AND weight2 NOT IN (7777, 9000)
+    ORDER BY {POUNDS}, _state, seqno, {each("{0} NULLS FIRST", DEMOGRAPHIC.answers)} LIMIT 20
 """
 HEALTH_WITH_TOBACCO = f"""
     SELECT _state, seqno, {", ".join(HEALTH.answers + TOBACCO.answers)}
@@ -58,7 +58,7 @@ INTERVIEWS_AS_INTEGERS = f"SELECT * REPLACE ({integers(['seqno', '_state', '_psu
 FILLED_DEMOGRAPHIC = f"SELECT seqno, _state, {each('coalesce({0}, 0) AS {0}', DEMOGRAPHIC.answers)} FROM demographic"
 RESET_CHILDREN = _recoded("children", "if(children > 20 AND children NOT IN (88, 99), 0, children)")
 ZEROED_WEIGHTS = _recoded("weight2", "if(weight2 IN (7777, 9000, 9999), 0, weight2)")
-CONVERTED_WEIGHTS = _recoded("weight2", POUNDS)
+CONVERTED_WEIGHTS = f"SELECT seqno, _state, weight2, {POUNDS} AS recoded FROM demographic"
 CONVERTED_HEIGHTS = _recoded("height3", "if(height3 BETWEEN 200 AND 711, height3 // 100 * 12 + height3 % 100, height3)")
 HEALTH_UNDER_OWN_RULES = f"""
     SELECT seqno, _state, genhlth,

@@ -15,7 +15,7 @@ from tallyfield.sources.tables import Inputs, attach_table, read_table
 
 
 def _before_and_after(spark: SparkSession, inputs: Inputs, question: str, *rules: recodes.Rule) -> DataFrame:
-    recoded = recodes.recode(F.col(question), [recodes.FILL_BLANK, *rules]).alias("recoded")
+    recoded = recodes.recode(F.col(question), rules).alias("recoded")
     return read_table(spark, inputs, "demographic").select("seqno", "_state", question, recoded)
 
 
@@ -32,22 +32,23 @@ def fill_missing(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def reset_outliers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each number of children, beside what is left once blank and impossible ones are 0."""
-    return _before_and_after(spark, inputs, "children", *QUESTION_RULES["children"])
+    return _before_and_after(spark, inputs, "children", recodes.FILL_BLANK, *QUESTION_RULES["children"])
 
 
 def zero_sentinels(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each weight, beside what is left once blank, unknown and refused ones are 0."""
-    return _before_and_after(spark, inputs, "weight2", recodes.zero_codes(recodes.MISSING_MEASURE_CODES))
+    sentinels = recodes.zero_codes(recodes.MISSING_MEASURE_CODES)
+    return _before_and_after(spark, inputs, "weight2", recodes.FILL_BLANK, sentinels)
 
 
 def weight_to_pounds(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each weight, beside its value with kilograms converted to pounds."""
+    """Each weight, beside its value with kilograms converted to pounds. All else, a blank too, is unchanged."""
     return _before_and_after(spark, inputs, "weight2", recodes.KILOGRAMS_TO_POUNDS)
 
 
 def height_to_inches(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each height, beside its value with feet converted to inches."""
-    return _before_and_after(spark, inputs, "height3", recodes.FEET_TO_INCHES)
+    """Each height, beside its value with feet converted to inches and a blank as 0."""
+    return _before_and_after(spark, inputs, "height3", recodes.FILL_BLANK, recodes.FEET_TO_INCHES)
 
 
 def apply_row_rules(spark: SparkSession, inputs: Inputs) -> DataFrame:

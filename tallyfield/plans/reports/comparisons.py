@@ -37,6 +37,14 @@ def publish_comparison(reporting: Layer, comparison: Comparison, cleansed: DataF
     return reporting.publish(f"compare_{comparison.name}", f"SELECT {columns} FROM {reporting.qualified(summary)}")
 
 
+def publish_live_comparison(reporting: Layer, comparison: Comparison, source: Layer) -> DataFrame:
+    """Publish ``compare_<name>`` straight over a cleansed entity, so that it follows whenever a state is replaced."""
+    means = ", ".join(f"avg({answer}) AS {name}" for name, answer in comparison.means.items())
+    cleansed = source.qualified(comparison.entity.cleansed_name)
+    query = f"SELECT double(_state) AS state, {means} FROM {cleansed} GROUP BY _state"
+    return reporting.publish(f"compare_{comparison.name}", query)
+
+
 def compare_within(rows: DataFrame, by: str, means: Mapping[str, str], states: Sequence[int]) -> DataFrame:
     """Each state's means for every answer to ``by`` that all the states have, all from one entity."""
     summary = summarise(in_states(rows, states), "mean", means, by=["_state", by])

@@ -34,10 +34,17 @@ def _evaluated(spark: SparkSession, inputs: Inputs, report: views.Report) -> Dat
 
 
 def _published(spark: SparkSession, inputs: Inputs, names: Iterable[str]) -> dict[str, DataFrame]:
-    warehouse = Warehouse.fresh(spark)
+    """Publish views in the given warehouse, or for a folder of tables in a fresh one.
+
+    A warehouse whose entities have not been cleansed yet gets no views and no copies; the reports are only evaluated.
+    """
     entities = {entity for name in names for entity in views.VIEWS[name].reads}
-    store_prepared(warehouse.modelled, read_entities(spark, inputs, entities))
-    return views.publish_views(warehouse.modelled, warehouse.reporting, names)
+    if not isinstance(inputs, Warehouse):
+        tables, inputs = read_entities(spark, inputs, entities), Warehouse.fresh(spark)
+        store_prepared(inputs.modelled, tables)
+    elif not all(inputs.modelled.has(entity.cleansed_name) for entity in entities):
+        return {name: _evaluated(spark, inputs, views.VIEWS[name]) for name in names}
+    return views.publish_views(inputs.modelled, inputs.reporting, names)
 
 
 def _view(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ A lasting view needs SQL text, so each report is defined as SQL. The same text r
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.moments import sample_deviation
@@ -21,6 +21,7 @@ LEFT_OUT = {
     "physhlth": (77, 88, 99),
     "menthlth": (77, 88, 99),
     "educa": (9,),
+    "employ": (9,),
     "children": (88, 99),
     "income2": (77, 99),
 }
@@ -34,21 +35,22 @@ def _reported(question: str) -> str:
 
 @dataclass(frozen=True)
 class SmokingBy:
-    """The mean smoking-frequency code for each state and answer to a question."""
+    """The mean smoking-frequency code for each state and answer to a question; if ``counted``, with its pairs."""
 
     entity: Entity
     question: str
+    counted: bool = False
 
     @property
     def reads(self) -> tuple[Entity, ...]:
         """The entities that the report needs."""
         return self.entity, TOBACCO
 
-    def sql(self, spark: SparkSession, tables: TableNames) -> str:
+    def sql(self, tables: TableNames) -> str:
         """The view's query. It weights by each respondent's numbers of rows, and forms no pairs."""
         answers = f"(SELECT * FROM {tables[self.entity]} WHERE {_reported(self.question)})"
         return f"""
-            SELECT _state, {self.question}, smokday2 / pair_count AS average_smokday2
+            SELECT _state, {self.question}, {"pair_count," * self.counted} smokday2 / pair_count AS average_smokday2
             FROM ({paired_totals_sql(answers, tables[TOBACCO], [self.question], ["smokday2"])})
         """
 
@@ -65,7 +67,7 @@ class SmokingIn:
     sex: int
     reads = (DEMOGRAPHIC, TOBACCO)
 
-    def sql(self, spark: SparkSession, tables: TableNames) -> str:
+    def sql(self, tables: TableNames) -> str:
         """The view's query. A tobacco row counts once, however many demographic rows put it in the cohort."""
         return f"""
             SELECT _state, sum(total) FILTER (WHERE belongs) / sum(answers) FILTER (WHERE belongs)
@@ -92,7 +94,7 @@ class IncomeAgainst:
     order: tuple[str, ...]
     reads = (DEMOGRAPHIC, HEALTH)
 
-    def sql(self, spark: SparkSession, tables: TableNames) -> str:
+    def sql(self, tables: TableNames) -> str:
         """The view's query. Equal pairs are counted and sorted first, and only then repeated."""
         health = ", ".join(answer for answer in HEALTH.answers if answer in (self.question, *self.order))
         counted = f"""(
@@ -104,7 +106,7 @@ class IncomeAgainst:
                   FROM {tables[HEALTH]} WHERE {_reported(self.question)} GROUP BY ALL) USING (seqno, _state)
             WHERE belongs AND {_reported("income2")}
             GROUP BY ALL)"""
-        return spelled_out_sql(spark, counted, ["_state", "income2", self.question], ["_state", *self.order])
+        return spelled_out_sql(counted, ["_state", "income2", self.question], ["_state", *self.order])
 
 
 Report = SmokingBy | SmokingIn | IncomeAgainst
@@ -125,17 +127,18 @@ def evaluate(report: Report, cleansed: Mapping[Entity, DataFrame]) -> DataFrame:
     """Run a report on frames of cleansed entities, without publishing anything."""
     frames = {entity.name: cleansed[entity] for entity in report.reads}
     spark = cleansed[report.reads[0]].sparkSession
-    return spark.sql(report.sql(spark, {entity: f"{{{entity.name}}}" for entity in report.reads}), **frames)
+    return spark.sql(report.sql({entity: f"{{{entity.name}}}" for entity in report.reads}), **frames)
 
 
-def publish_views(source: Layer, reporting: Layer, names: Iterable[str] = VIEWS) -> dict[str, DataFrame]:
-    """Create or replace views over the cleansed tables of ``source``. They follow when a table is replaced."""
+def publish_view(source: Layer, reporting: Layer, name: str, report: Report) -> DataFrame:
+    """Create or replace a view over the cleansed tables of ``source``. It follows when a table is replaced."""
+    tables = {entity: source.qualified(entity.cleansed_name) for entity in report.reads}
+    return reporting.publish(name, report.sql(tables))
 
-    def publish(name: str) -> DataFrame:
-        tables = {entity: source.qualified(entity.cleansed_name) for entity in VIEWS[name].reads}
-        return reporting.publish(name, VIEWS[name].sql(reporting.spark, tables))
 
-    return {name: publish(name) for name in names}
+def publish_views(source: Layer, reporting: Layer, names: Iterable[str] = VIEWS) -> dict[str, DataFrame]:
+    """``publish_view`` for some or all of the standard ``VIEWS``."""
+    return {name: publish_view(source, reporting, name, VIEWS[name]) for name in names}
 
 
 def smoking_overview(views: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,13 +5,16 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.factors import Factor
 from tallyfield.operators import crosstabs, pairs
 from tallyfield.operators.codebook import Codebook
+from tallyfield.operators.components import connected_components
 from tallyfield.operators.joins import Cohort, join_respondents
 from tallyfield.operators.least_squares import least_squares_by
+from tallyfield.operators.lookups import look_up
 from tallyfield.operators.ranking import any_rows_per_group
 from tallyfield.operators.repeats import select_distinct_rows
 from tallyfield.operators.sizing import ROW_LIMIT_SETTING
@@ -43,6 +46,43 @@ def test_pairs_of_one_hot_respondent_are_spread_over_tasks(spark):
     assert max(sizes) < sum(sizes) / 3
 
 
+def assert_evenly_spread(frame: DataFrame, rows: int) -> None:
+    sizes = [size for _, size in rows_of(frame.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == rows and len(sizes) >= 16 and max(sizes) <= 3 * np.median(sizes)
+
+
+@pytest.fixture
+def one_third_hot(spark, setting) -> DataFrame:
+    """Respondent 0 has a third of the rows. Shuffles have 16 tasks, which adaptive execution leaves alone."""
+    setting("spark.sql.shuffle.partitions", 16)
+    setting("spark.sql.adaptive.enabled", False)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    seqno = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return spark.range(48_000, numPartitions=16).select(seqno.alias("seqno"), F.lit(48).alias("_state"), "id")
+
+
+def test_a_hot_respondent_without_a_match_is_not_left_to_one_task(one_third_hot):
+    others = one_third_hot.where("seqno > 0").withColumnRenamed("id", "match")
+    assert_evenly_spread(join_respondents(one_third_hot, others, "left"), 48_000)
+
+
+def test_one_row_against_many_different_ones_is_not_left_to_one_task(one_third_hot):
+    assert_evenly_spread(join_respondents(one_third_hot.drop("id").distinct(), one_third_hot), 48_000)
+
+
+def test_a_lookup_slices_its_hot_key(one_third_hot):
+    found = look_up(one_third_hot, one_third_hot.groupBy("seqno").count(), ["seqno"], "count", 48_000, F.lit(0))
+    assert_evenly_spread(found.where(F.col("count") == F.when(F.col("seqno") == 0, 16_000).otherwise(1)), 48_000)
+
+
+@pytest.mark.parametrize("hub", [-5, 10**9])
+def test_the_links_of_a_hub_are_not_left_to_one_task(one_third_hot, hub):
+    other = F.when(F.col("seqno") == 0, hub).otherwise(F.col("id") + 10**6)
+    components = connected_components(one_third_hot.select(F.col("id").alias("node"), F.array(other).alias("neighbours")))
+    assert_evenly_spread(components, 48_000)
+    assert components.where(F.col("component") == min(hub, 0)).count() == 16_000
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("parity", [0, 1])
 def test_a_large_cohort_splits_rows_as_plain_joins_do(spark, request, setting, tables, parity):

@@ -1,6 +1,7 @@
 """The order of reports, and the life of published views."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -69,6 +70,18 @@ def test_views_follow_a_replaced_table_and_can_be_published_again(spark, warehou
     assert_same_rows(warehouse.reporting.read("smoking_in_men"), [(48, 3.0)])
 
 
+def test_a_report_on_a_warehouse_copies_nothing_and_publishes_there(spark, warehouse, setting):
+    tables = {entity: frame_of(spark, entity.name, [(1, 48, *[1] * 8)]) for entity in (DEMOGRAPHIC, HEALTH)}
+    store_prepared(warehouse.modelled, tables)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = {*shared.glob("warehouse-*"), *Path(warehouse.root).rglob("*.parquet")}
+    setting("spark.sql.shuffle.partitions", 37)
+    assert_same_rows(reports.income_health_married(spark, warehouse), [(48, 1, 1)])
+    assert {*shared.glob("warehouse-*"), *Path(warehouse.root).rglob("*.parquet")} == before
+    view = warehouse.reporting.qualified("income_health_married")
+    assert "(37," not in spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+
+
 def test_the_preview_shows_fifty_real_rows_of_each_year(spark, awkward_dir):
     staged = rows_of(read_table(spark, awkward_dir, "interviews"))
     shown = rows_of(exploration.preview_staged_years(spark, awkward_dir))
