@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from urllib.parse import unquote, urlparse
 
@@ -15,6 +15,7 @@ from tallyfield.sources.definitions import Definitions
 from tallyfield.sources.files import Folder
 
 _STAMP = "tallyfield.built_from"
+_SUCCESSOR = "__next"
 
 
 def _identifier(name: str) -> str:
@@ -64,6 +65,8 @@ class Layer:
                 self._definitions.restore()
         elif not own.endswith(unquote(urlparse(_details(spark, f"DATABASE {name}")["Location"]).path)):
             raise ValueError(f"The database {name} belongs to another folder than {folder}; choose another name.")
+        else:
+            self._finish_switches()
 
     def qualified(self, table: str) -> str:
         """The name under which SQL finds a table or view of this layer."""
@@ -73,6 +76,15 @@ class Layer:
         """Whether the layer has a table or view of this name."""
         return self.spark.catalog.tableExists(self.qualified(table))
 
+    def names(self, pattern: str) -> list[str]:
+        """The tables and views whose names match a pattern in which ``*`` stands for anything."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.name} LIKE {{pattern}}", pattern=pattern).collect()
+        return sorted(row.tableName for row in listed if not row.isTemporary)
+
+    def is_view(self, table: str) -> bool:
+        """Whether an existing name is that of a view."""
+        return _details(self.spark, f"EXTENDED {self.qualified(table)}")["Type"] == "VIEW"
+
     def read(self, table: str) -> DataFrame:
         """The rows of a table or view."""
         return self.spark.table(self.qualified(table))
@@ -88,20 +100,30 @@ class Layer:
             raise FileExistsError(f"The table {self.qualified(table)} exists already.")
         return self.replace(table, rows)
 
-    def replace(self, table: str, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, buckets: int | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Create or replace a table that can be rebuilt from upstream, and read it back.
 
-        The old rows stay readable until the new ones are written in full, and for good if that fails. Give ``buckets``
-        for rows that lie in so many partitions by respondent; readers then keep that partitioning.
+        The old rows stay readable until the new ones are written in full, and for good if that fails. One statement
+        makes the switch if the layout stays; otherwise it takes two, and opening the layer finishes one that a stop has
+        interrupted. Give ``buckets`` for rows that lie in so many partitions by respondent; readers then keep those.
         """
-        name, successor = self.qualified(table), self.qualified(f"{table}__next")
-        writer = (rows.write.bucketBy(buckets, *KEY) if buckets else rows.write).format("parquet").mode("overwrite")
-        if self.has(table):
-            writer.saveAsTable(successor, path=self._idle_path(table))
-            self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        name, successor = self.qualified(table), self.qualified(table + _SUCCESSOR)
+        writer = rows.write.bucketBy(buckets, *KEY) if buckets else rows.write
+        options = {"format": "parquet", "mode": "overwrite", "partitionBy": list(partition_by) or None}
+        if not self.has(table):
+            writer.saveAsTable(name, path=self._path(table), **options)
         else:
-            writer.saveAsTable(name, path=self._path(table))
+            idle = self._idle_path(table)
+            writer.saveAsTable(successor, path=idle, **options)
+            if not partition_by and self._layout(name) == self._layout(successor):
+                self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{_STAMP}')")
+                self._move(table, idle)
+                self.spark.sql(f"DROP TABLE {successor}")
+            else:
+                self.spark.sql(f"DROP TABLE {name}")
+                self._promote(table)
         self._remember(table)
         return self.read(table)
 
@@ -110,10 +132,9 @@ class Layer:
 
         The schema stays, so one statement makes the switch, and a stop at any moment leaves all old rows or all new.
         """
-        name, idle = self.qualified(table), self._idle_path(table)
+        idle = self._idle_path(table)
         rows.to(self.read(table).schema).write.parquet(idle, mode="overwrite")
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{idle}}", idle=idle)
-        self.spark.catalog.refreshTable(name)
+        self._move(table, idle)
         self._remember(table)
         return self.read(table)
 
@@ -139,30 +160,66 @@ class Layer:
         rows.select(self.read(table).columns).write.insertInto(self.qualified(table), overwrite=True)
         self.spark.catalog.refreshTable(self.qualified(table))
 
+    def remove_partition(self, table: str, column: str, value: int) -> None:
+        """Delete a partition of a declared table. Only for one that the calling job has written itself."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({column} = {value:d})")
+        Folder(self.spark, f"{self._path(table)}/{column}={value:d}").remove()
+
     def publish(self, view: str, query: str) -> DataFrame:
         """Create or replace a view, and read it."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
         self._remember(view)
         return self.read(view)
 
-    def stamp(self, table: str, built_from: str) -> None:
-        """Note on a finished table which input it was built from. Replacing the table clears the note."""
-        statement = f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{_STAMP}' = {{built_from}})"
-        self.spark.sql(statement, built_from=built_from)
-        self._remember(table)
+    def stamp(self, table: str, built_from: str | Mapping[int, str]) -> None:
+        """Note which input a finished table, or each of some years of it, was built from. ``replace`` clears it."""
+        if isinstance(built_from, str):
+            notes = {_STAMP: built_from}
+        else:
+            notes = {f"{_STAMP}.{year}": source for year, source in built_from.items()}
+        settings = ", ".join(f"'{note}' = {{value{number}}}" for number, note in enumerate(notes))
+        values = {f"value{number}": value for number, value in enumerate(notes.values())}
+        if notes:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({settings})", **values)
+            self._remember(table)
 
     def is_stamped(self, table: str, built_from: str) -> bool:
         """Whether the table exists and was finished from exactly this input."""
-        if not self.has(table):
-            return False
-        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)} ('{_STAMP}')").first().value == built_from
+        return self.has(table) and self._properties(table).get(_STAMP) == built_from
+
+    def yearly_stamps(self, table: str) -> dict[int, str]:
+        """Which input each stamped year of a table was built from."""
+        notes = ((*name.rpartition("."), value) for name, value in self._properties(table).items())
+        return {int(year): value for prefix, _, year, value in notes if prefix == _STAMP}
+
+    def _properties(self, table: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
+
+    def _layout(self, name: str) -> tuple:
+        details = _details(self.spark, f"EXTENDED {name}")
+        return self.spark.table(name).dtypes, details.get("Num Buckets"), "# Partition Information" in details
+
+    def _move(self, table: str, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {{path}}", path=path)
+        self.spark.catalog.refreshTable(self.qualified(table))
+
+    def _promote(self, table: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table + _SUCCESSOR)} RENAME TO {self.qualified(table)}")
+
+    def _finish_switches(self) -> None:
+        for table in (name.removesuffix(_SUCCESSOR) for name in self.names(f"*{_SUCCESSOR}")):
+            if not self.has(table):
+                self._promote(table)
+                self._remember(table)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
     def _idle_path(self, table: str) -> str:
         """A table alternates between two folders. This is the one that it does not read from."""
-        location = _details(self.spark, f"EXTENDED {self.qualified(table)}")["Location"]
+        location = _details(self.spark, f"EXTENDED {self.qualified(table)}").get("Location")
+        if location is None:
+            raise ValueError(f"{self.qualified(table)} is a view, and cannot be replaced by a table.")
         return self._path(table) if location.endswith(".swap") else f"{self._path(table)}.swap"
 
     def _remember(self, table: str) -> None:

@@ -1,10 +1,12 @@
 """Table and view definitions for sessions without a metastore.
 
 Spark's built-in catalog forgets everything when the process ends. Keeping each ``CREATE`` statement beside
-the data lets the next process carry on with the same tables.
+the data lets the next process carry on with the same tables. A definition alternates between two numbered files, so a
+stop while one is written leaves the other in force.
 """
 
 import logging
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -13,6 +15,8 @@ from tallyfield.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+_COMPLETE = re.compile(r"(.*)\n-- version (\d+)\.\n", re.DOTALL)
+
 
 class Definitions:
     """The saved ``CREATE`` statements of one database."""
@@ -24,24 +28,42 @@ class Definitions:
 
     def save(self, name: str) -> None:
         """Record a table or view as it is defined now."""
-        statement = self._spark.sql(f"SHOW CREATE TABLE {self._database}.{name}").first()[0]
-        self._files.write_text(f"{name}.sql", statement)
+        self._write(name, self._spark.sql(f"SHOW CREATE TABLE {self._database}.{name}").first()[0])
 
     def forget(self, name: str) -> None:
         """Record that a table was dropped."""
-        self._files.write_text(f"{name}.sql", "")
+        self._write(name, "")
 
     def restore(self) -> None:
         """Register the saved tables, and then the views over them."""
-        saved = {file.removesuffix(".sql"): self._files.read_text(file) for file in self._files.names()}
+        saved = {name: self._newest(name)[1] for name in sorted({file.split(".")[0] for file in self._files.names()})}
         for name, statement in saved.items():
             if statement.startswith("CREATE TABLE"):
                 self._spark.sql(statement)
                 if "PARTITIONED BY" in statement:
                     self._spark.catalog.recoverPartitions(f"{self._database}.{name}")
-        for name, statement in saved.items():
-            if statement.startswith("CREATE VIEW"):
-                try:
-                    self._spark.sql(statement)
-                except AnalysisException as error:
-                    log.warning("View %s.%s has to be published again: %s", self._database, name, error.getMessage())
+        self._restore_views({name: text for name, text in saved.items() if text.startswith("CREATE VIEW")})
+
+    def _restore_views(self, waiting: dict[str, str]) -> None:
+        """A view may read another one, so those that fail are tried again as long as any succeeds."""
+        errors = {}
+        for name, statement in waiting.items():
+            try:
+                self._spark.sql(statement)
+            except AnalysisException as error:
+                errors[name] = error.getMessage()
+        if len(errors) < len(waiting):
+            self._restore_views({name: waiting[name] for name in errors})
+            return
+        for name, message in errors.items():
+            log.warning("View %s.%s has to be published again: %s", self._database, name, message)
+
+    def _newest(self, name: str) -> tuple[int, str]:
+        """The number and text of the newest complete version. An unnumbered file counts as version 0."""
+        unnumbered, *numbered = (self._files.read_text(f"{name}{slot}.sql") for slot in ("", ".0", ".1"))
+        complete = filter(None, map(_COMPLETE.fullmatch, numbered))
+        return max([(0, unnumbered), *((int(found[2]), found[1]) for found in complete)])
+
+    def _write(self, name: str, statement: str) -> None:
+        version = self._newest(name)[0] + 1
+        self._files.write_text(f"{name}.{version % 2}.sql", f"{statement}\n-- version {version}.\n")

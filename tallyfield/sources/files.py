@@ -1,8 +1,21 @@
-"""Folder listings and small text files on any file system that Spark can read."""
+"""Folder listings and small text files on any file system that Spark can read, and direct access within tasks."""
 
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_system(url: str) -> tuple[FileSystem, str]:
+    """How a task reaches a percent-encoded URL on a shared mount, HDFS, S3 or GCS: the file system and its path."""
+    return FileSystem.from_uri(quote(url.replace("s3a://", "s3://", 1), safe=":/@%"))
+
+
+def scan_split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that the session gives one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 class Folder:
     """A folder, reached through Hadoop's file system API with the session's credentials."""
 
@@ -15,6 +28,17 @@ class Folder:
         """The absolute path with its file system. A catalog would resolve a relative one against its own folder."""
         return self._path.toString()
 
+    def encoded_url(self) -> str:
+        """The same, percent-encoded as in the ``_metadata.file_path`` of a scan."""
+        return self._path_of(self.url()).toUri().toString()
+
+    def opens_in_tasks(self) -> bool:
+        """Whether ``open_system`` knows the folder's file system."""
+        try:
+            return bool(open_system(self.encoded_url()))
+        except (OSError, ValueError):
+            return False
+
     def depth(self) -> int:
         """How many levels the folder lies below the root of its file system."""
         return self._path.depth()
@@ -33,8 +57,28 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def sizes(self, pattern: str) -> dict[str, tuple[int, int]]:
+        """The length and modification time of each file at or under the paths that match a glob, by encoded URL."""
+        found, waiting = {}, list(self._system.globStatus(self._path_of(self._path, pattern)) or [])
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                waiting += self._system.globStatus(self._path_of(status.getPath(), "[^_.]*"))
+            else:
+                url = self._path_of(status.getPath().toString()).toUri().toString()
+                found[url] = status.getLen(), status.getModificationTime()
+        return found
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something in the folder a name that is still free."""
+        old, new = (self._path_of(self._path, each) for each in (name, new_name))
+        if self._system.exists(new) or not self._system.rename(old, new):
+            raise OSError(f"{old.toString()} cannot be renamed to {new_name}.")
+
     def read_text(self, name: str) -> str:
-        """The whole text of a small file in the folder."""
+        """The whole text of a small file in the folder; empty if there is no such file."""
+        if not self._system.exists(self._path_of(self._path, name)):
+            return ""
         stream = self._system.open(self._path_of(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()

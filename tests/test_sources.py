@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyfield import shared
 from tallyfield.sources.catalog import Layer, read_source
+from tallyfield.sources.files import Folder
 from tallyfield.sources.tables import attach_table
 from tests.comparing import assert_same_rows
 from tests.inputs import frame_of, read_rows, write_table
@@ -102,6 +103,38 @@ def test_a_forgotten_layer_is_restored_from_its_folder(spark, tmp_path):
     assert_same_rows(layer.read("late"), [(2, 2012)])
 
 
+@pytest.mark.parametrize("written", [0, 40, -2])
+def test_a_stop_inside_the_write_of_a_definition_leaves_all_old_rows(spark, tmp_path, monkeypatch, written):
+    name, write_text = f"torn_{abs(written)}", Folder.write_text
+    layer = Layer(spark, name, str(tmp_path))
+    layer.create("numbers", spark.range(1))
+    layer.swap("numbers", spark.range(2))
+
+    def write_part_and_fail(folder, file, text):
+        write_text(folder, file, text[:written])
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "write_text", write_part_and_fail)
+        layer.swap("numbers", spark.range(3))
+    spark.sql(f"DROP DATABASE {name} CASCADE")
+    assert Layer(spark, name, str(tmp_path)).read("numbers").count() == 2
+
+
+def test_a_switch_is_one_statement_or_is_finished_when_the_layer_is_opened(spark, tmp_path, monkeypatch):
+    def fail(layer, table):
+        raise OSError("stopped")
+
+    layer = Layer(spark, "switched", str(tmp_path))
+    layer.create("numbers", spark.range(1))
+    with monkeypatch.context() as patch:
+        patch.setattr(Layer, "_promote", fail)
+        assert layer.replace("numbers", spark.range(2)).count() == 2
+        with pytest.raises(OSError):
+            layer.replace("numbers", spark.range(3).withColumn("added", F.lit(1)))
+    assert Layer(spark, "switched", str(tmp_path)).read("numbers").count() == 3
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     shared.checkpoint(spark.range(3))
     assert any(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
