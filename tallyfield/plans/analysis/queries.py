@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfield.functions.answers import SMOKING_QUESTIONS
+from tallyfield.operators.codebook import Codebook
 from tallyfield.operators.colocation import distinct_for_pairing
 from tallyfield.plans.analysis import associations, indicators, lifestyle, paired
+from tallyfield.plans.analysis.conditions import conditions_in_exports
 from tallyfield.plans.analysis.cube import health_cube
+from tallyfield.plans.ingest.queries import restored_exports
 from tallyfield.schema import HEALTH
+from tallyfield.sources.catalog import Warehouse
 from tallyfield.sources.tables import Inputs, read_distinct_interviews, read_table
 
 
@@ -80,3 +84,9 @@ def body_mass_by_smoking(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def smoking_odds_ratio_adjusted(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How much smoking raises the odds of poor health, before and after allowing for sex and schooling."""
     return paired.smoking_odds_ratios(*_distinct(spark, inputs, "demographic", "health_status", "tobacco_use"))
+
+
+def conditions_by_lifestyle(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How common cancer, diabetes and high cholesterol are with each answer to each question of the full exports."""
+    codebook = Codebook(read_table(spark, inputs, "codebook"))
+    return conditions_in_exports(Warehouse.fresh(spark).staging, restored_exports(spark, inputs).folder, codebook)

@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+from tallyfield.plans.ingest.sql import CELL, DETECTED_NUMBERS
 from tallyfield.plans.sql import INTERVIEWS_ONCE, IS_SMOKER, POUNDS, counted, each, share, within
 
 _ONCE = f"once AS (SELECT * REPLACE (_state::BIGINT AS _state) FROM {INTERVIEWS_ONCE})"
@@ -188,3 +189,22 @@ SMOKING_ODDS_RATIOS = f"""
            sum(a * d / n) / nullif(sum(b * c / n), 0) AS adjusted_odds_ratio
     FROM strata GROUP BY _state
 """
+
+PREVALENCE_BY_ANSWER = f"""
+    WITH {DETECTED_NUMBERS},
+    people AS (SELECT survey_year, file_name, line_no, {each(CELL, ["seqno", "_state"])} FROM numbers GROUP BY ALL),
+    records AS (
+        SELECT DISTINCT survey_year, c.name AS health_condition, question AS factor, entry_id, _state, seqno,
+               c.field::DOUBLE = 1 AS yes
+        FROM people JOIN numbers c USING (survey_year, file_name, line_no)
+        JOIN numbers f USING (survey_year, file_name, line_no)
+        JOIN codebook ON question = f.name AND f.field::DOUBLE BETWEEN code_low AND code_high
+        WHERE c.name IN ('cancer', 'diabetes', 'highchol') AND c.field::DOUBLE IN (1, 2)
+          AND code_kind IN ('answer', 'none')),
+    counts AS (
+        SELECT survey_year, health_condition, factor, entry_id, count(*) AS record_count, count(*) FILTER (yes) AS yes
+        FROM records GROUP BY ALL)
+    SELECT * EXCLUDE (yes), yes / record_count AS prevalence,
+           prevalence * (sum(record_count) OVER w - record_count) / nullif(sum(yes) OVER w - yes, 0) AS prevalence_ratio
+    FROM counts WINDOW w AS (PARTITION BY survey_year, health_condition, factor)
+"""

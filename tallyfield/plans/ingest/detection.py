@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallyfield.functions.csv_fields import column_names
+from tallyfield.functions.names import in_backticks
 from tallyfield.operators.shaping import aggregate_rows, union_all
 from tallyfield.plans.ingest.parsing import LOADED, ORIGIN_COLUMNS, parse_lines
 from tallyfield.plans.ingest.profile import count_fields
+from tallyfield.plans.ingest.staging import rejects_sql
 from tallyfield.schema import KEY
 from tallyfield.session import side_by_side
 from tallyfield.sources.catalog import Layer
@@ -24,15 +26,13 @@ MOST_COLUMNS = 10_000
 _REPORT = "survey_year long, column_name string, stored_type string, row_count long, filled_rows long"
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def detect_schema(deliveries: Deliveries, year: int) -> StructType:
-    """The key, and then all other columns of a year's lines by name: strings if mostly text, and else doubles."""
-    lines = deliveries.with_headers(deliveries.lines([year]), names=column_names(F.col("header")))
+    """The key, and then all other columns of a year's files by name: strings if mostly text, and else doubles."""
+    delivered, names = deliveries.lines([year]), column_names(F.col("header"))
     is_text = (F.col("text_fields") > 0) & (F.col("text_fields") >= F.col("number_fields"))
-    found = dict(count_fields(lines).select("column_name", is_text).take(MOST_COLUMNS + 1))
+    typed = count_fields(deliveries.with_headers(delivered, names=names)).select("column_name", is_text.alias("text"))
+    named = delivered.files.select(F.explode(names).alias("column_name"), F.lit(False).alias("text"))
+    found = dict(typed.union(named).groupBy("column_name").agg(F.bool_or("text")).take(MOST_COLUMNS + 1))
     if len(found) > MOST_COLUMNS:
         raise ValueError(f"The files of {year} have more than {MOST_COLUMNS} different columns.")
     if reserved := {"", "survey_year", *ORIGIN_COLUMNS}.intersection(found):
@@ -42,26 +42,32 @@ def detect_schema(deliveries: Deliveries, year: int) -> StructType:
 
 
 def load_detected(layer: Layer, deliveries: Deliveries, year: int) -> DataFrame:
-    """Replace ``lines_<year>`` with all lines and their ``outcome``; publish the good ones as ``interviews_<year>``."""
+    """Replace ``lines_<year>``, publish it as ``interviews_<year>`` and ``rejected_<year>``, and read the former."""
     schema, table = detect_schema(deliveries, year), f"lines_{year}"
     layer.replace(table, parse_lines(deliveries, deliveries.lines([year]), schema))
-    good_lines = f"{layer.qualified(table)} WHERE outcome = '{LOADED}'"
-    return layer.publish(f"interviews_{year}", f"SELECT {', '.join(map(_quoted, schema.names))} FROM {good_lines}")
+    layer.publish(f"rejected_{year}", rejects_sql(layer.qualified(table)))
+    columns, good_lines = map(in_backticks, [*schema.names, "survey_year"]), f"outcome = '{LOADED}'"
+    interviews = f"SELECT {', '.join(columns)} FROM {layer.qualified(table)} WHERE {good_lines}"
+    return layer.publish(f"interviews_{year}", interviews)
 
 
-def ingest_detected(layer: Layer, input_folder: str, years: Sequence[int] | None = None) -> DataFrame:
-    """Load the given years, by default all, and report each stored column with its type and filled rows."""
+def load_detected_years(layer: Layer, input_folder: str, years: Sequence[int] | None = None) -> dict[int, DataFrame]:
+    """``load_detected`` for the given years, by default all."""
     deliveries = Deliveries(layer.spark, input_folder)
     years = deliveries.years() if years is None else years
     deliveries.require(years)
+    return side_by_side(layer.spark, lambda year: load_detected(layer, deliveries, year), years)
+
+
+def ingest_detected(layer: Layer, input_folder: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Load the given years, by default all, and report each stored column with its type and filled rows."""
 
-    def load_and_describe(year: int) -> DataFrame:
-        stored = load_detected(layer, deliveries, year)
+    def describe(year: int, stored: DataFrame) -> DataFrame:
         columns = {
-            name: {"stored_type": F.lit(data_type), "row_count": F.count("*"), "filled_rows": F.count(_quoted(name))}
-            for name, data_type in stored.dtypes
+            name: {"stored_type": F.lit(data_type), "row_count": F.count("*"), "filled_rows": F.count(in_backticks(name))}
+            for name, data_type in stored.drop("survey_year").dtypes
         }
         return aggregate_rows(stored, [], columns, "column_name").withColumn("survey_year", F.lit(year))
 
-    reports = side_by_side(layer.spark, load_and_describe, years)
-    return union_all([layer.spark.createDataFrame([], _REPORT).limit(0), *reports.values()])
+    reports = (describe(*loaded) for loaded in load_detected_years(layer, input_folder, years).items())
+    return union_all([layer.spark.createDataFrame([], _REPORT).limit(0), *reports])

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructType
 from tallyfield.functions.csv_fields import blank_out, column_names, holds_only_numbers, split_fields, unquote
 from tallyfield.functions.wide import compiled_in_pieces
 from tallyfield.schema import INTERVIEWS, KEY
-from tallyfield.sources.deliveries import Deliveries
+from tallyfield.sources.deliveries import DeliveredLines, Deliveries
 
 LOADED, EMPTY, HEADER = "loaded", "empty", "header"
 
@@ -67,7 +67,7 @@ def _outcome(layout: _Layout) -> Column:
     )
 
 
-def parse_lines(deliveries: Deliveries, lines: DataFrame, schema: StructType = INTERVIEWS) -> DataFrame:
+def parse_lines(deliveries: Deliveries, lines: DeliveredLines, schema: StructType = INTERVIEWS) -> DataFrame:
     """One row per line with its ``outcome``: the typed interview if it is good, and its text if it is not.
 
     ``schema`` has the key, and any other columns of doubles or strings. Every field that is not in one of its string

@@ -11,16 +11,23 @@ from tallyfield.plans.ingest.profile import profile_columns
 from tallyfield.plans.ingest.staging import Staging, ingest, ledger_of
 from tallyfield.shared import fresh_folder
 from tallyfield.sources.catalog import Warehouse
-from tallyfield.sources.deliveries import Deliveries, restore_files
+from tallyfield.sources.deliveries import Deliveries, restore_files, restore_under_own_names
 from tallyfield.sources.tables import Inputs, read_table
 
 
+def _archive(spark: SparkSession, inputs: Inputs, table: str, years: Sequence[int] | None) -> DataFrame:
+    archive = read_table(spark, inputs, table)
+    return archive if years is None else archive.where(F.col("survey_year").isin(*years))
+
+
 def restored_deliveries(spark: SparkSession, inputs: Inputs, years: Sequence[int] | None = None) -> Deliveries:
     """The archived CSV files of the given years, by default all, restored into the shared folder."""
-    archive = read_table(spark, inputs, "survey_csv_lines")
-    if years is not None:
-        archive = archive.where(F.col("survey_year").isin(*years))
-    return restore_files(archive, fresh_folder(spark, "deliveries"))
+    return restore_files(_archive(spark, inputs, "survey_csv_lines", years), fresh_folder(spark, "deliveries"))
+
+
+def restored_exports(spark: SparkSession, inputs: Inputs, years: Sequence[int] | None = None) -> Deliveries:
+    """The same for the full exports, whose columns no declared schema covers."""
+    return restore_under_own_names(_archive(spark, inputs, "wide_csv_lines", years), fresh_folder(spark, "exports"))
 
 
 def _loaded(spark: SparkSession, inputs: Inputs) -> Staging:

@@ -21,17 +21,29 @@ _LATER_LINES = f"""
         FROM later WHERE len(fields) = len(names) AND line_text <> header)
 """
 
-_CELL = "try_cast(max(field) FILTER (name = '{0}') AS DOUBLE) AS {0}"
+CELL = "try_cast(max(field) FILTER (name = '{0}') AS DOUBLE) AS {0}"
 
 GOOD_LINES = f"""{_LATER_LINES},
     good AS (
-        SELECT file_name, {each(_CELL, ["seqno", "_state"])}, survey_year, {each(_CELL, ["_psu", *STAGED_ANSWERS])},
+        SELECT file_name, {each(CELL, ["seqno", "_state"])}, survey_year, {each(CELL, ["_psu", *STAGED_ANSWERS])},
                nullif(max(field) FILTER (name = 'remark'), '') AS remark
         FROM cells GROUP BY survey_year, file_name, line_no
         HAVING bool_and(name = 'remark' OR field = '' OR regexp_full_match(field, {_NUMBER}))
            AND count(*) FILTER (name IN ('seqno', '_state') AND field <> '') = 2)
 """
 
+# The numbers in the lines of the full exports that a load with detected types accepts.
+DETECTED_NUMBERS = f"""{_LATER_LINES.replace("survey_csv_lines", "wide_csv_lines")},
+    kinds AS (SELECT *, regexp_full_match(field, {_NUMBER}) AS is_number, field <> '' AND NOT is_number AS is_text
+              FROM cells),
+    typed AS (SELECT *, sum(is_number::INT - is_text::INT) OVER (PARTITION BY survey_year, name) > 0 AS is_numeric
+              FROM kinds),
+    numbers AS (
+        SELECT survey_year, file_name, line_no, name, if(is_number, field, NULL) AS field FROM typed
+        QUALIFY bool_and(if(name IN ('seqno', '_state'), is_number, NOT (is_text AND is_numeric)))
+                OVER (PARTITION BY survey_year, file_name, line_no))
+"""
+
 STAGED_INTERVIEWS = f"WITH {GOOD_LINES} SELECT * EXCLUDE (file_name) FROM good"
 
 LOAD_LEDGER = f"""

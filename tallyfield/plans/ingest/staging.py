@@ -22,6 +22,16 @@ _ORIGIN = [StructField(name, StringType()) for name in ORIGIN_COLUMNS]
 _NO_DELIVERY = "no_delivery"
 
 
+def rejects_sql(lines: str) -> str:
+    """SQL for each different unreadable line of a file in a table of parsed lines, with its reason and copies."""
+    # Only header lines carry a file_path, and the first of them in each file is no reject.
+    return f"""
+        SELECT survey_year, file_name, outcome AS reason, line_text, count(*) - count(DISTINCT file_path) AS copies
+        FROM {lines} WHERE outcome NOT IN ('{LOADED}', '{EMPTY}', '{_NO_DELIVERY}')
+        GROUP BY survey_year, file_name, outcome, line_text HAVING copies > 0
+    """
+
+
 class Staging:
     """Opens the staging tables of a layer, creating them if they are missing.
 
@@ -38,14 +48,7 @@ class Staging:
             raise ValueError(f"{layer.name} cannot be loaded both by a stream and by whole years.")
         lines = layer.qualified(LINES_TABLE)
         layer.publish("interviews", f"SELECT {', '.join(INTERVIEWS.names)} FROM {lines} WHERE outcome = '{LOADED}'")
-        # Only header lines carry a file_path, and the first of them in each file is no reject.
-        layer.publish(
-            "rejected_lines",
-            f"""SELECT survey_year, file_name, outcome AS reason, line_text,
-                       count(*) - count(DISTINCT file_path) AS copies
-                FROM {lines} WHERE outcome NOT IN ('{LOADED}', '{EMPTY}', '{_NO_DELIVERY}')
-                GROUP BY survey_year, file_name, outcome, line_text HAVING copies > 0""",
-        )
+        layer.publish("rejected_lines", rejects_sql(lines))
 
     def lines(self) -> DataFrame:
         """Every delivered line, with its ``outcome``."""
@@ -68,10 +71,12 @@ class Staging:
             deliveries.require(years)
         delivered = set(deliveries.years()).intersection(years)
         rows = [parse_lines(deliveries, deliveries.lines(years))] if delivered else []
+        self.layer.stamp(LINES_TABLE, dict.fromkeys(years, ""))
         self.store(union_all([*rows, self._placeholders(years)]))
 
     def adopt(self, interviews: DataFrame) -> None:
         """Replace the years that occur in ``interviews``, which are typed already, with them."""
+        self.layer.stamp(LINES_TABLE, dict.fromkeys(self.layer.yearly_stamps(LINES_TABLE), ""))
         self.store(interviews.withColumn("outcome", F.lit(LOADED)))
 
     def store(self, rows: DataFrame) -> None:
@@ -81,7 +86,6 @@ class Staging:
         skip the Parquet pages of all others.
         """
         ordered = rows.to(self._schema).sortWithinPartitions(*self._partition_by, "_state")
-        self.layer.stamp(LINES_TABLE, "")
         self.layer.replace_partitions(LINES_TABLE, ordered)
 
     def _placeholders(self, years: Sequence[int]) -> DataFrame:

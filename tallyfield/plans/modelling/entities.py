@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfield.functions.csv_fields import is_number
+from tallyfield.functions.names import quoted
 from tallyfield.operators.colocation import distinct_by_respondent, respondent_partitions
-from tallyfield.operators.shaping import as_integers, in_states, stack
+from tallyfield.operators.shaping import as_integers, in_states, stack, union_all
 from tallyfield.plans.quality.keys import check_primary_keys
-from tallyfield.schema import ENTITIES, ENTITY_ANSWERS, RENAMES, Entity, Rename
+from tallyfield.schema import ENTITIES, ENTITY_ANSWERS, KEY, RENAMES, Entity, Rename
 from tallyfield.session import side_by_side
+from tallyfield.shared import cached
 from tallyfield.sources.catalog import Layer
 
 KEY_REPORT_TABLE = "entity_keys"
@@ -33,9 +36,31 @@ def unite_years(interviews: DataFrame) -> DataFrame:
     return as_integers(mend_renames(interviews).select("seqno", "_state", "survey_year", *ENTITY_ANSWERS))
 
 
+def unite_yearly_tables(
+    spark: SparkSession, tables: Mapping[int, DataFrame], questions: Sequence[str], renames: Sequence[Rename] = ()
+) -> DataFrame:
+    """The key, the year and some questions as doubles, from one table per year whose columns and types may differ.
+
+    A renamed question is taken from the column in use in each year. Text, and a column that a year lacks, give null.
+    """
+
+    def answer(year: int, question: str) -> Column:
+        in_use = [(each.first_year, each.new_name) for each in renames if each.question == question]
+        name = max((each for each in in_use if each[0] <= year), default=(year, question))[1]
+        stored_type = dict(tables[year].dtypes).get(name)
+        value = quoted(name) if stored_type else F.lit(None)
+        return (F.when(is_number(value), value) if stored_type == "string" else value).cast("double").alias(question)
+
+    names = list(dict.fromkeys([*KEY, *questions]))
+    blanks = (F.lit(None).cast("double").alias(name) for name in names)
+    years = [table.select("survey_year", *(answer(year, name) for name in names)) for year, table in tables.items()]
+    return union_all(years or [spark.range(0).select(F.col("id").alias("survey_year"), *blanks)])
+
+
 def store_united_years(layer: Layer, interviews: DataFrame, table: str = "all_years") -> DataFrame:
     """Replace a table with ``unite_years``, and fail unless it has as many rows in each year as the input."""
-    stored = layer.replace(table, unite_years(interviews))
+    united = unite_years(interviews)
+    stored = layer.replace(table, united, partition_by=["survey_year"]).select(united.columns)
     years = stack({"input": interviews.select("survey_year"), "stored": stored.select("survey_year")}, "side")
     counts = years.groupBy("survey_year").pivot("side", ["input", "stored"]).count()
     mismatch = counts.where(~F.col("input").eqNullSafe(F.col("stored"))).first()
@@ -49,18 +74,20 @@ def modelled_rows(interviews: DataFrame, states: Sequence[int], years: Sequence[
     return unite_years(in_states(interviews, states).where(F.col("survey_year").isin(*years)))
 
 
-def model_entity(layer: Layer, rows: DataFrame, entity: Entity, buckets: int | None = None) -> DataFrame:
-    """Replace an entity's table with its columns of ``rows``, each distinct row once."""
-    return layer.replace(entity.name, distinct_by_respondent(rows.select(*entity.columns), buckets), buckets)
+def model_entity(
+    layer: Layer, rows: DataFrame, entity: Entity, buckets: int | None = None, table: str | None = None
+) -> DataFrame:
+    """Replace an entity's table, or another one, with the entity's columns of ``rows``, each distinct row once."""
+    return layer.replace(table or entity.name, distinct_by_respondent(rows.select(*entity.columns), buckets), buckets)
 
 
 def model_entities(
     layer: Layer, interviews: DataFrame, states: Sequence[int], years: Sequence[int]
 ) -> dict[Entity, DataFrame]:
     """Replace the five entity tables, and ``entity_keys`` with their row and key counts per state."""
-    rows = modelled_rows(interviews, states, years)
-    buckets = respondent_partitions([rows])
-    tables = side_by_side(layer.spark, lambda entity: model_entity(layer, rows, entity, buckets), ENTITIES)
+    with cached(modelled_rows(interviews, states, years)) as rows:
+        buckets = respondent_partitions([rows])
+        tables = side_by_side(layer.spark, lambda entity: model_entity(layer, rows, entity, buckets), ENTITIES)
     layer.replace(KEY_REPORT_TABLE, check_primary_keys(tables))
     return tables
 

@@ -1,6 +1,7 @@
 """Modelling jobs over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfield.operators.copies import agreed_answers, most_complete_copy
 from tallyfield.plans.modelling.corrections import merge_feed, store_merge_target
@@ -10,6 +11,7 @@ from tallyfield.plans.modelling.entities import (
     stack_entities,
     store_united_years,
 )
+from tallyfield.plans.modelling.history import merge_into_history
 from tallyfield.plans.modelling.key_repair import repair_keys
 from tallyfield.schema import ANSWER_ENTITIES, ENTITIES, HEALTH, MODELLED_STATES, MODELLED_YEARS
 from tallyfield.session import side_by_side
@@ -43,6 +45,14 @@ def upsert_health_from_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return merge_feed(layer, "current_health", read_table(spark, inputs, "interview_feed")).drop("recorded_at")
 
 
+def interview_correction_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Store every version of each respondent's answers from the prompt messages, then merge in the late ones."""
+    layer, feed = Warehouse.fresh(spark).modelled, read_table(spark, inputs, "interview_feed")
+    is_late = (F.timestamp_diff("day", "recorded_at", "received_at") >= 1).eqNullSafe(True)
+    merge_into_history(layer, feed.where(~is_late))
+    return merge_into_history(layer, feed.where(is_late))
+
+
 def dedupe_by_key(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One demographic row per respondent: the most complete copy where copies disagree."""
     return most_complete_copy(read_table(spark, inputs, "demographic"))

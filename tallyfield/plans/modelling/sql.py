@@ -67,3 +67,18 @@ WIDE_RESPONDENTS = f"""
     FROM ({each("SELECT '{0.name}' AS entity, * FROM {0.name}", ANSWER_ENTITIES, " UNION ALL BY NAME ")}) t
     GROUP BY seqno, _state
 """
+
+_CHANGED = each("CASE WHEN {0} IS DISTINCT FROM lag({0}) OVER w THEN '{0}' END", sorted(ENTITY_ANSWERS))
+_IN_ORDER = "WINDOW w AS (PARTITION BY _state, seqno ORDER BY recorded_at NULLS FIRST, message_id)"
+
+ANSWER_VERSIONS = f"""
+    WITH messages AS (
+        SELECT DISTINCT message_id, recorded_at, {integers(["_state", "seqno", *ENTITY_ANSWERS])} FROM interview_feed),
+    starts AS (
+        SELECT *, CASE WHEN row_number() OVER w > 1 THEN concat_ws(',', {_CHANGED}) END AS changed_questions
+        FROM messages {_IN_ORDER} QUALIFY changed_questions IS DISTINCT FROM '')
+    SELECT _state, seqno, row_number() OVER w AS version_no, message_id, recorded_at AS valid_from,
+           lead(recorded_at) OVER w AS valid_to, lead(message_id) OVER w IS NULL AS is_current, changed_questions,
+           {", ".join(ENTITY_ANSWERS)}
+    FROM starts {_IN_ORDER}
+"""

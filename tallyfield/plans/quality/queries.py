@@ -7,7 +7,7 @@ from tallyfield.operators.colocation import respondent_partitions
 from tallyfield.operators.copies import conflicting_copies
 from tallyfield.operators.shaping import as_integers
 from tallyfield.plans.modelling.entities import stack_entities, unite_years
-from tallyfield.plans.quality import answers, keys
+from tallyfield.plans.quality import answers, discovery, keys
 from tallyfield.schema import ANSWER_ENTITIES, ENTITIES
 from tallyfield.sources.catalog import Warehouse
 from tallyfield.sources.tables import Inputs, read_distinct_interviews, read_entities, read_table
@@ -90,4 +90,14 @@ def blank_sections_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def answer_drift_by_year(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How far each question's answers moved from the year before, which shows renamed and recoded columns."""
-    return answers.drift_between_years(answer_frequency_tables(spark, inputs))
+    return answers.drift_between_years(read_distinct_interviews(spark, inputs), _codebook(spark, inputs))
+
+
+def discover_table_relationships(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Through which columns the entity tables relate, and whether one to one or to many."""
+    return discovery.table_relationships({entity.name: read_table(spark, inputs, entity.name) for entity in ENTITIES})
+
+
+def discover_skip_rules(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Which answers make other questions be skipped, to tell blanks that did not apply from missing answers."""
+    return discovery.skip_rules(read_table(spark, inputs, "interviews").distinct(), _codebook(spark, inputs))

@@ -120,14 +120,48 @@ BLANK_SECTIONS = f"""
 """
 
 ANSWER_DRIFT = f"""
-    WITH shares AS (SELECT * REPLACE (coalesce(entry_id, -1) AS entry_id) FROM ({ANSWER_FREQUENCIES})),
+    WITH shares AS (
+        SELECT survey_year, question, code, count(*) / sum(count(*)) OVER (PARTITION BY survey_year, question) AS part
+        FROM {answers_with_entries(INTERVIEWS_ONCE, "survey_year", ["_psu", *STAGED_ANSWERS])} GROUP BY 1, 2, 3),
     changes AS (
-        SELECT survey_year, question, meaning, coalesce(n.row_share, 0) - coalesce(b.row_share, 0) AS change
-        FROM shares n FULL JOIN (SELECT * REPLACE (survey_year + 1 AS survey_year) FROM shares) b
-        USING (survey_year, question, entry_id, meaning))
-    SELECT survey_year, question, sum(abs(change)) OVER w / 2 AS drift, meaning AS most_changed, change AS its_change
+        SELECT survey_year, question, code, sum(part) AS change
+        FROM (FROM shares UNION ALL SELECT survey_year + 1, question, code, -part FROM shares) GROUP BY ALL)
+    SELECT survey_year, question, sum(abs(change)) OVER w / 2 AS drift, code AS most_changed, change AS its_change
     FROM changes
     WHERE survey_year IN (SELECT survey_year FROM shares INTERSECT SELECT survey_year + 1 FROM shares)
     WINDOW w AS (PARTITION BY survey_year, question)
-    QUALIFY row_number() OVER (w ORDER BY round(abs(change), 12) DESC, meaning DESC, change DESC) = 1
+    QUALIFY row_number() OVER (w ORDER BY round(abs(change), 12) DESC, code DESC NULLS LAST) = 1
+"""
+
+_COLUMNS = [(entity.name, column) for entity in ENTITIES for column in ("seqno", *entity.answers)]
+_VALUE_ROWS = """SELECT '{0[0]}.{0[1]}' AS name, _state, {0[1]} AS value, count(*) AS n
+                 FROM (SELECT DISTINCT * FROM {0[0]}) WHERE {0[1]} IS NOT NULL GROUP BY ALL"""
+
+COLUMN_RELATIONSHIPS = f"""
+    WITH names(owner, name) AS (VALUES {each("('{0[0]}', '{0[0]}.{0[1]}')", _COLUMNS)}),
+    counted AS ({each(_VALUE_ROWS, _COLUMNS, " UNION ALL ")}),
+    sizes AS (SELECT owner, name, count(n) AS n FROM names LEFT JOIN counted USING (name) GROUP BY ALL),
+    shared AS (
+        SELECT a.name AS name_a, b.name AS name_b, count(*) AS n, sum(a.n * b.n)::BIGINT AS join_rows,
+               if(max(a.n) > 1, 'many', 'one') || '_to_' || if(max(b.n) > 1, 'many', 'one') AS relationship
+        FROM counted a JOIN counted b USING (_state, value) GROUP BY 1, 2)
+    SELECT a.name AS column_a, b.name AS column_b, a.n AS values_a, b.n AS values_b, coalesce(s.n, 0) AS shared_values,
+           coalesce(join_rows, 0) AS join_rows, coalesce(relationship, 'none') AS relationship
+    FROM sizes a JOIN sizes b ON a.name < b.name AND a.owner <> b.owner
+    LEFT JOIN shared s ON name_a = a.name AND name_b = b.name
+"""
+
+SKIP_RULES = f"""
+    WITH answers AS MATERIALIZED (
+        FROM {answers_with_entries(INTERVIEWS_ONCE, "survey_year", ["_psu", *STAGED_ANSWERS])}),
+    inside AS (
+        SELECT g.survey_year, g.question AS gate, g.entry_id, o.question AS skipped_question, count(*) AS inside_rows,
+               count(*) - count(o.code) AS inside_blank
+        FROM answers g JOIN answers o USING (row_id) WHERE g.entry_id IS NOT NULL AND g.question <> o.question
+        GROUP BY ALL)
+    SELECT *, (sum(inside_rows) OVER w - inside_rows)::BIGINT AS outside_rows,
+           (sum(inside_blank) OVER w - inside_blank)::BIGINT AS outside_blank
+    FROM inside WINDOW w AS (PARTITION BY survey_year, gate, skipped_question)
+    QUALIFY least(inside_rows, outside_rows) >= 30 AND inside_blank >= 0.98 * inside_rows
+        AND outside_blank <= 0.8 * outside_rows
 """

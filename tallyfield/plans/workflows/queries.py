@@ -3,14 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyfield.plans.ingest.queries import restored_deliveries
+from tallyfield.operators.shaping import union_all
+from tallyfield.plans.ingest.queries import restored_deliveries, restored_exports
 from tallyfield.plans.modelling.entities import stack_entities
-from tallyfield.plans.workflows.refresh import refresh_state
+from tallyfield.plans.reports.comparisons import COMPARISONS
+from tallyfield.plans.workflows.detected_reports import build_detected_reports
+from tallyfield.plans.workflows.refresh import RUNS_TABLE, refresh_state
 from tallyfield.plans.workflows.state_reports import build_state_reports
 from tallyfield.schema import ANSWER_ENTITIES, MODELLED_STATES, MODELLED_YEARS, REPORTED_ENTITIES, Entity
+from tallyfield.shared import checkpoint, fresh_folder
 from tallyfield.sources.catalog import Warehouse
-from tallyfield.sources.tables import Inputs
+from tallyfield.sources.deliveries import restore_files
+from tallyfield.sources.tables import Inputs, read_table
 
 
 def _refreshed(spark: SparkSession, inputs: Inputs, state: int, entities: Sequence[Entity]) -> DataFrame:
@@ -33,3 +39,33 @@ def csv_to_state_reports(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run the whole chain from CSV files to published comparisons, and return one row per modelled state."""
     folder = restored_deliveries(spark, inputs, MODELLED_YEARS).folder
     return build_state_reports(Warehouse.fresh(spark), folder, MODELLED_STATES, MODELLED_YEARS, allow_missing=True)
+
+
+def detected_csv_to_reports(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Take the full exports, with detected columns, through to the reports of smoking by health and by employment."""
+    exports = restored_exports(spark, inputs, MODELLED_YEARS)
+    return build_detected_reports(Warehouse.fresh(spark), exports.folder, exports.years())
+
+
+def refresh_states_incrementally(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Refresh state 25, then 48 and 25 again after the last file has landed, and compare the states after each run."""
+    warehouse, folder = Warehouse.fresh(spark), fresh_folder(spark, "deliveries")
+    archive = read_table(spark, inputs, "survey_csv_lines").where(F.col("survey_year").isin(*MODELLED_YEARS))
+    in_last_year = F.col("survey_year") == max(MODELLED_YEARS)
+    last_file = archive.where(in_last_year).agg(F.max("file_name")).first()[0]
+    is_late = in_last_year & F.col("file_name").eqNullSafe(last_file)
+
+    def refresh_and_compare(run_no: int, state: int) -> DataFrame:
+        refresh_state(warehouse, folder, state, MODELLED_YEARS, allow_missing=True)
+        views = union_all(warehouse.reporting.read(f"compare_{comparison.name}") for comparison in COMPARISONS)
+        states = views.withColumnRenamed("education", "educa").groupBy(F.col("state").cast("long").alias("_state"))
+        means = states.agg(*(F.max(answer).alias(answer) for answer in ("educa", "genhlth", "smokday2")))
+        return checkpoint(means.withColumn("run_no", F.lit(run_no).cast("long")))
+
+    restore_files(archive.where(~is_late), folder)
+    first = refresh_and_compare(1, 25)
+    restore_files(archive.where(is_late), folder)
+    compared = union_all([first, refresh_and_compare(2, 48), refresh_and_compare(3, 25)])
+    runs = warehouse.staging.read(RUNS_TABLE).select("run_no", F.size("years_loaded").cast("long"))
+    loads = runs.toDF("run_no", "years_loaded")
+    return compared.join(loads, "run_no").select("run_no", "_state", "years_loaded", "educa", "genhlth", "smokday2")

@@ -1,15 +1,22 @@
-"""One state's restartable refresh: load, then model and cleanse each entity."""
+"""One state's restartable refresh: load the years whose files changed, then model and cleanse each entity.
+
+All states share one staging table. Each has entity tables of its own, such as ``health_status_of_25``, and the views
+``<entity>``, ``<entity>_cleansed`` and ``compare_<name>`` cover all states that have been refreshed so far.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfield.operators.colocation import respondent_partitions
 from tallyfield.plans.cleansing.job import run_cleansing
 from tallyfield.plans.ingest.staging import LINES_TABLE, Staging
 from tallyfield.plans.modelling.entities import model_entity, modelled_rows
+from tallyfield.plans.reports.comparisons import COMPARISONS, publish_live_comparison
 from tallyfield.schema import REPORTED_ENTITIES, Entity
 from tallyfield.session import side_by_side
 from tallyfield.sources.catalog import Layer, Warehouse
@@ -17,15 +24,31 @@ from tallyfield.sources.deliveries import Deliveries
 
 log = logging.getLogger(__name__)
 
+RUNS_TABLE = "refresh_runs"
+_NO_FILES = "no files"
+
 
 @dataclass(frozen=True)
 class Refresh:
-    """The cleansed tables, and the names of the tables that this run had to build."""
+    """The state's cleansed tables, the years whose files this run loaded, and the entity tables that it built."""
 
     cleansed: dict[Entity, DataFrame]
+    years_loaded: list[int]
     built: list[str]
 
 
+def _record_run(layer: Layer, state: int, years_loaded: Sequence[int]) -> None:
+    layer.declare(RUNS_TABLE, StructType.fromDDL("_state long, years_loaded array<long>, run_no long"), ["run_no"])
+    number = len(layer.spark.sql(f"SHOW PARTITIONS {layer.qualified(RUNS_TABLE)}").collect()) + 1
+    run = {"_state": F.lit(state), "years_loaded": F.lit(years_loaded).cast("array<long>"), "run_no": F.lit(number)}
+    layer.replace_partitions(RUNS_TABLE, layer.spark.range(1, numPartitions=1).withColumns(run))
+
+
+def _publish_all_states(layer: Layer, name: str) -> None:
+    states = (f"SELECT * FROM {layer.qualified(table)}" for table in layer.names(f"{name}_of_*") if table[-1].isdigit())
+    layer.publish(name, " UNION ALL ".join(states))
+
+
 def refresh_state(
     warehouse: Warehouse,
     input_folder: str,
@@ -35,34 +58,48 @@ def refresh_state(
     rebuild: bool = False,
     allow_missing: bool = False,
 ) -> Refresh:
-    """Bring a state's modelled and cleansed tables up to date with a delivery folder.
+    """Bring a state's tables up to date with a delivery folder, and note the years loaded in ``refresh_runs``.
 
-    Each step builds one table and then stamps it with the input it was built from. A restart skips tables whose
-    stamp still holds, unless ``rebuild`` is set; changed files or arguments make it void. A failed step stops its
-    own entity's later steps, the other entities finish, and the failure is raised.
+    Each year of staging and each table is stamped with the input it was built from. A restart skips what is stamped,
+    unless ``rebuild`` is set; changed files or years make a stamp void. A failed step stops its own entity's later
+    steps, the other entities finish, and the failure is raised.
     """
     deliveries = Deliveries(warehouse.spark, input_folder)
-    staging, modelled = Staging(warehouse.staging), warehouse.modelled
-    files = deliveries.fingerprint(years)
-    built = []
-
-    def step(layer: Layer, table: str, built_from: str, build: Callable[[], object]) -> DataFrame:
-        if layer.is_stamped(table, built_from) and not rebuild:
-            log.info("%s is up to date", layer.qualified(table))
-        else:
-            log.info("Building %s", layer.qualified(table))
-            build()
-            layer.stamp(table, built_from)
-            built.append(table)
-        return layer.read(table)
+    staging, modelled, reporting = Staging(warehouse.staging), warehouse.modelled, warehouse.reporting
+    if any(modelled.has(entity.name) and not modelled.is_view(entity.name) for entity in entities):
+        raise ValueError(f"{modelled.name} was modelled for all its states at once, and cannot be refreshed by state.")
+    if not allow_missing:
+        deliveries.require(years)
+    files = dict.fromkeys(sorted(years), _NO_FILES) | deliveries.fingerprints(years)
+    loaded_from = staging.layer.yearly_stamps(LINES_TABLE)
+    changed = {year: listing for year, listing in files.items() if rebuild or listing != loaded_from.get(year)}
+    if changed:
+        staging.load(deliveries, list(changed), allow_missing)
+    years_loaded = [year for year, listing in changed.items() if listing != _NO_FILES]
+    _record_run(staging.layer, state, years_loaded)
+    staging.layer.stamp(LINES_TABLE, changed)
 
-    step(staging.layer, LINES_TABLE, files, lambda: staging.load(deliveries, years, allow_missing))
+    tables = {entity: [f"{name}_of_{state}" for name in (entity.name, entity.cleansed_name)] for entity in entities}
+    source = "; ".join(f"{year}: {listing}" for year, listing in files.items())
+    stale = [table for own in tables.values() for table in own if rebuild or not modelled.is_stamped(table, source)]
     rows = modelled_rows(staging.interviews(), [state], years)
-    buckets, source = respondent_partitions([rows]), f"state {state}, {files}"
+    buckets = respondent_partitions([rows]) if stale else None
+
+    def step(table: str, build: Callable[[], object]) -> None:
+        if table in stale:
+            log.info("Building %s", modelled.qualified(table))
+            build()
+            modelled.stamp(table, source)
 
     def model_and_cleanse(entity: Entity) -> DataFrame:
-        table, snapshots = modelled.qualified(entity.name), f"{warehouse.snapshot_folder}/{entity.name}"
-        step(modelled, entity.name, source, lambda: model_entity(modelled, rows, entity, buckets))
-        return step(modelled, entity.cleansed_name, source, lambda: run_cleansing(modelled, entity, table, snapshots))
+        (raw, cleansed), snapshots = tables[entity], f"{warehouse.snapshot_folder}/{entity.name}"
+        step(raw, lambda: model_entity(modelled, rows, entity, buckets, raw))
+        step(cleansed, lambda: run_cleansing(modelled, entity, modelled.qualified(raw), snapshots, cleansed))
+        for name in (entity.name, entity.cleansed_name):
+            _publish_all_states(modelled, name)
+        for comparison in COMPARISONS:
+            if comparison.entity == entity:
+                publish_live_comparison(reporting, comparison, modelled)
+        return modelled.read(cleansed)
 
-    return Refresh(side_by_side(warehouse.spark, model_and_cleanse, entities), built)
+    return Refresh(side_by_side(warehouse.spark, model_and_cleanse, entities), years_loaded, stale)

@@ -1,9 +1,9 @@
 """What the whole chains return, in DuckDB SQL."""
 
-from tallyfield.plans.ingest.sql import GOOD_LINES
+from tallyfield.plans.ingest.sql import CELL, DETECTED_NUMBERS, GOOD_LINES
 from tallyfield.plans.modelling.sql import united
 from tallyfield.plans.sql import cleansed, each
-from tallyfield.schema import ANSWER_ENTITIES, DEMOGRAPHIC, HEALTH, REPORTED_ENTITIES, TOBACCO
+from tallyfield.schema import ANSWER_ENTITIES, DEMOGRAPHIC, ENTITY_ANSWERS, HEALTH, KEY, REPORTED_ENTITIES, TOBACCO
 
 
 def _with_modelled(states: str) -> str:
@@ -38,3 +38,46 @@ STATE_OVERVIEW = f"""
     JOIN (SELECT _state, {_UNIQUE}, {each("avg({0}) AS {0}", TOBACCO.answers)}
           FROM {_entity(TOBACCO)} GROUP BY ALL) t USING (_state)
 """
+
+
+def _smoking_by(report: str, entity, question: str, left_out: str) -> str:
+    return f"""
+        SELECT '{report}' AS report, _state, {question} AS code, count(*) AS pair_count,
+               avg(smokday2) AS average_smokday2
+        FROM {_entity(entity)} JOIN {_entity(TOBACCO)} USING (_state, seqno)
+        WHERE {question} NOT IN ({left_out}) GROUP BY ALL
+    """
+
+
+SMOKING_IN_DETECTED_EXPORTS = f"""
+    WITH {DETECTED_NUMBERS},
+    loaded AS (
+        SELECT survey_year, {each(CELL, [*KEY, "employ1", *ENTITY_ANSWERS])} FROM numbers
+        WHERE survey_year BETWEEN 2011 AND 2013 GROUP BY survey_year, file_name, line_no),
+    modelled AS ({united("loaded")})
+    {_smoking_by("general_health", HEALTH, "genhlth", "7, 9")}
+    UNION ALL {_smoking_by("employment", DEMOGRAPHIC, "employ", "9")}
+"""
+
+
+def _after_run(run_no: int, states: str, seen: str, loaded: str) -> str:
+    return f"""(
+        WITH modelled AS (FROM ({united(f"(FROM landed WHERE {seen})")}) WHERE _state IN ({states}))
+        SELECT {run_no}::BIGINT AS run_no, _state,
+               (SELECT count(DISTINCT survey_year) FROM files WHERE {loaded}) AS years_loaded, educa, genhlth, smokday2
+        FROM (SELECT _state, avg(educa) AS educa FROM {_entity(DEMOGRAPHIC)} GROUP BY ALL)
+        JOIN (SELECT _state, avg(genhlth) AS genhlth FROM {_entity(HEALTH)} GROUP BY ALL) USING (_state)
+        JOIN (SELECT _state, avg(smokday2) AS smokday2 FROM {_entity(TOBACCO)} GROUP BY ALL) USING (_state))"""
+
+
+STATE_MEANS_AFTER_EACH_RUN = f"""
+    WITH {GOOD_LINES},
+    files AS (
+        SELECT survey_year, file_name,
+               survey_year = 2013 AND file_name = max(file_name) OVER (PARTITION BY survey_year) AS late
+        FROM headers WHERE survey_year BETWEEN 2011 AND 2013),
+    landed AS (FROM good JOIN files USING (survey_year, file_name))
+    {_after_run(1, "25", "NOT late", "NOT late")}
+    UNION ALL {_after_run(2, "25", "NOT late", "late")} UNION ALL {_after_run(2, "48", "true", "late")}
+    UNION ALL {_after_run(3, "25, 48", "true", "false")}
+"""

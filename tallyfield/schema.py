@@ -103,6 +103,7 @@ TABLE_SCHEMAS = {
     "interviews": INTERVIEWS,
     "interview_feed": FEED,
     "survey_csv_lines": CSV_LINES,
+    "wide_csv_lines": CSV_LINES,
     "codebook": CODEBOOK,
     **{entity.name: entity.schema for entity in ENTITIES},
 }

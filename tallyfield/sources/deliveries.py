@@ -1,20 +1,26 @@
 """Yearly CSV deliveries, in which every file has a header of its own.
 
 A delivery folder holds ``<year>/<file>``. A file may also be a folder of parts that each begin with the
-header, and either level may be spelled as Spark does (``survey_year=2011/file_name=a.csv``).
+header, and either level may be spelled as Spark does (``survey_year=2011/file_name=a.csv``). A name may begin with an
+underscore. Names that begin with a dot, and the markers that Hadoop writers leave, are no deliveries.
 """
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfield.operators.shaping import literal_rows, union_all
 from tallyfield.operators.sizing import broadcast_if_small
-from tallyfield.sources.files import Folder
+from tallyfield.sources import direct_lines
+from tallyfield.sources.files import Folder, scan_split_bytes
 from tallyfield.sources.tables import file_stream
 
-_FEWEST_LINES_PER_PART, _MOST_LINES_PER_PART = 10_000, 2_000_000
+LINES_PER_PART = 200_000
+_WRITER_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata")
 _STRETCH_BYTES = 1024**3
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
@@ -37,15 +43,11 @@ def archived_headers(archive: DataFrame) -> DataFrame:
     return _first_lines(archive, ["survey_year", "file_name"], F.col("line_no")).drop("line_no")
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> "Deliveries":
-    """Lay a table of numbered lines out as CSV files in a new delivery folder.
+def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> "Deliveries":
+    """Lay a table of numbered lines out as CSV files in a delivery folder that does not have those files yet.
 
-    A long file is written by several tasks, as parts that each begin with the header. By default the parts are
-    short enough to give every core a few.
+    A long file is written by several tasks, as parts that each begin with the header.
     """
-    if lines_per_part is None:
-        even_share = archive.count() // (4 * archive.sparkSession.sparkContext.defaultParallelism)
-        lines_per_part = min(max(even_share, _FEWEST_LINES_PER_PART), _MOST_LINES_PER_PART)
     part = ["survey_year", "file_name", "part"]
     lines = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     in_file = Window.partitionBy("survey_year", "file_name").orderBy("part")
@@ -59,10 +61,23 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None =
         .dropna(subset=["line_text"])
     )
     ordered = lines.unionByName(extra_headers).repartition(*part).sortWithinPartitions(*part, "line_no")
-    ordered.drop("line_no").write.partitionBy(*part).text(folder, lineSep="\r\n")
+    ordered.drop("line_no").write.mode("append").partitionBy(*part).text(folder, lineSep="\r\n")
     return Deliveries(archive.sparkSession, folder)
 
 
+def restore_under_own_names(archive: DataFrame, folder: str) -> "Deliveries":
+    """``restore_files`` into a new folder, with ``a.csv`` for ``file_name=a.csv`` wherever that is a safe name."""
+    root = Folder(archive.sparkSession, folder)
+    if root.names():
+        raise FileExistsError(f"{folder} is not empty.")
+    restored = restore_files(archive, folder)
+    for year in (Folder(restored.spark, f"{folder}/{name}") for name in root.names()):
+        for written in year.names():
+            if (plain := re.fullmatch(r"file_name=(\w[\w .+-]*)", written)) and plain[1] not in _WRITER_MARKERS:
+                year.rename(written, plain[1])
+    return restored
+
+
 def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
@@ -77,6 +92,19 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+class DeliveredLines(NamedTuple):
+    """Lines with their ``file_path`` and ``file_block_start``, and the ``file_size`` and ``header`` of those files."""
+
+    lines: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def scanned(cls, lines: DataFrame) -> "DeliveredLines":
+        """Find the headers among the lines themselves, which takes a pass over them."""
+        first_blocks = lines.where(F.col("file_block_start") == 0)
+        return cls(lines, _first_lines(first_blocks, ["file_path", "file_size"], F.monotonically_increasing_id()))
+
+
 class Deliveries:
     """A delivery folder. Its files are read as splittable text, so a huge file is shared among many tasks."""
 
@@ -93,27 +121,40 @@ class Deliveries:
         if missing := sorted(set(years).difference(self.years())):
             raise FileNotFoundError(f"{self.folder} has no folder for {missing}.")
 
-    def lines(self, years: Sequence[int]) -> DataFrame:
-        """Every line of the years' files, with the file and the block of it that the line comes from."""
-        return _with_origin(self.spark.read.text(self._folders_of(years), **_READ_OPTIONS))
+    def lines(self, years: Sequence[int]) -> DeliveredLines:
+        """Every line of the years' files. Finding a header costs one line wherever tasks can open the file."""
+        lines = _with_origin(self.spark.read.text(self._folders_of(years), **_READ_OPTIONS))
+        if not Folder(self.spark, self.folder).opens_in_tasks():
+            self.refuse_underscored(years)
+            return DeliveredLines.scanned(lines)
+        listed, *underscored = self._listings(years)
+        unseen = [direct_lines.all_lines(files, scan_split_bytes(self.spark)) for files in underscored]
+        files = direct_lines.first_lines(union_all([listed, *underscored]))
+        return DeliveredLines(union_all([lines, *unseen]), files.select("file_path", "file_size", _header_candidate()))
 
     def arriving_lines(self, files_per_batch: int | None = None) -> DataFrame:
-        """Like ``lines``, as a stream over all years. A file has to appear whole, as it does after a rename."""
+        """The lines of all years as a stream. A file has to appear whole, as it does after a rename."""
+        self.refuse_underscored(self.years())
         return _with_origin(file_stream(self.spark, files_per_batch).text(self.folder, **_READ_OPTIONS))
 
-    def fingerprint(self, years: Sequence[int]) -> str:
-        """A short text that changes when a file of these years is added, removed or rewritten. Reads no content."""
-        files = self.spark.read.load(self._folders_of(years), "binaryFile", recursiveFileLookup=True)
-        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return f"years {sorted(years)}, {count} files, listing {digest}"
+    def refuse_underscored(self, years: Sequence[int]) -> None:
+        """Fail if the years have files that Spark's own readers would pass over."""
+        if found := self._underscored(years):
+            raise ValueError(f"{unquote(min(found))} cannot be read here unless its name loses the leading underscore.")
+
+    def fingerprints(self, years: Sequence[int]) -> dict[int, str]:
+        """For each of the years with files, a text that changes when one is added, removed or rewritten."""
+        files = union_all(self._listings(years))
+        year, _ = self._year_and_name(F.col("file_path"))
+        listings = files.groupBy(year).agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).collect()
+        return {year: f"{count} files, listing {digest}" for year, count, digest in listings}
 
-    def with_headers(self, lines: DataFrame, **per_file: Column) -> DataFrame:
+    def with_headers(self, delivered: DeliveredLines, **per_file: Column) -> DataFrame:
         """Add ``survey_year``, ``file_name`` and ``header`` to each line, leaving out files that are in no year.
 
         ``per_file`` are further columns derived from ``header``; they are worked out once per file.
         """
-        first_blocks = lines.where(F.col("file_block_start") == 0)
-        files = _first_lines(first_blocks, ["file_path", "file_size"], F.monotonically_increasing_id())
+        lines, files = delivered
         # One row for each stretch of a file: if there are too many to broadcast, a huge file still is no hot key.
         stretches = files.select(
             "file_path",
@@ -126,6 +167,19 @@ class Deliveries:
         # Filtering any earlier would let Spark infer the same filter for the lines, and parse the path of each.
         return placed.join(broadcast_if_small(stretches), ["file_path", "stretch"]).dropna(subset=["survey_year"])
 
+    def _underscored(self, years: Sequence[int]) -> dict[str, tuple[int, int]]:
+        found = (file for year in self._folders_of(years) for file in Folder(self.spark, year).sizes("_*").items())
+        depth = Folder(self.spark, self.folder).encoded_url().count("/") + 2
+        return {url: size for url, size in found if url.split("/")[depth] not in _WRITER_MARKERS}
+
+    def _listings(self, years: Sequence[int]) -> list[DataFrame]:
+        """The files that Spark lists and, if there are any, those whose names begin with an underscore."""
+        columns = "file_path", "file_size", "modified"
+        listed = self.spark.read.load(self._folders_of(years), "binaryFile", recursiveFileLookup=True)
+        listed = listed.select("_metadata.file_path", "length", F.unix_millis("modificationTime")).toDF(*columns)
+        unseen = [(url, *size) for url, size in self._underscored(years).items()]
+        return [listed, literal_rows(self.spark, unseen, *columns).to(listed.schema)] if unseen else [listed]
+
     def _year_and_name(self, file_url: Column) -> list[Column]:
         steps = F.split(F.parse_url(file_url, F.lit("PATH")), "/")
         depth = Folder(self.spark, self.folder).depth()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyfield.plans.ingest.parsing import parse_lines
 from tallyfield.plans.ingest.staging import Staging, ledger_of
 from tallyfield.sources.catalog import Layer
-from tallyfield.sources.deliveries import Deliveries
+from tallyfield.sources.deliveries import DeliveredLines, Deliveries
 from tallyfield.streaming.running import start
 from tallyfield.streaming.tables import AppendedTable
 
@@ -17,12 +17,16 @@ LEDGER_TABLE = "load_ledger"
 def load_arriving_files(
     layer: Layer, input_folder: str, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append each new file's lines to staging exactly once, and its counts to ``load_ledger``."""
+    """Append each new file's lines to staging exactly once, and its counts to ``load_ledger``.
+
+    A stream cannot see a file whose name begins with an underscore, so it stops with an error when it finds one.
+    """
     deliveries, staging = Deliveries(layer.spark, input_folder), Staging(layer, streamed=True)
     ledger = AppendedTable(layer, LEDGER_TABLE, ledger_of(staging.lines()).schema)
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        staging.store(parse_lines(deliveries, lines).withColumn("batch_id", F.lit(batch_id)))
+        deliveries.refuse_underscored(deliveries.years())
+        staging.store(parse_lines(deliveries, DeliveredLines.scanned(lines)).withColumn("batch_id", F.lit(batch_id)))
         ledger.write(ledger_of(staging.lines().where(F.col("batch_id") == batch_id)), batch_id)
 
     return start(deliveries.arriving_lines(files_per_batch), write_batch, layer, LEDGER_TABLE, every)

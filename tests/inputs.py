@@ -36,6 +36,12 @@ _CODES = {
 _REMARKS = [None] * 8 + ['said "no", twice', " back\\slash ", "naïve 電話 📞", ",", '"', "7.0", "seqno?"]
 _REMARKS.append('a,"b" ' * 4000)
 _NEAR_NUMBERS = ("n/a", " 1.0", "1,5", "1.", "1e3", "+1", "1" * 16, "-0.5", "٣")
+_EXPORTED = {
+    "highchol": _YES_NO,
+    "cancer": [*_YES_NO, 1.5],
+    "drinkday": [1, 20, 88, "some", "some", "many", "many", None],
+    "form.rev": ["007", "a, b", "c", "c"],
+}
 _YEARS = [2011, 2011, 2012, 2012, 2013, 2014, 2015]
 _MONDAY = datetime(2012, 1, 2, tzinfo=timezone.utc)
 
@@ -99,14 +105,16 @@ def _with_fractions(rows: list[dict]) -> list[dict]:
     return [row | {"weight2": {150: 150.5, 49: 49.5, -5: -4.5}.get(row["weight2"], row["weight2"])} for row in rows]
 
 
-def _csv_lines(draw: random.Random) -> list[tuple]:
+def _csv_lines(draw: random.Random, further: dict[str, list]) -> list[tuple]:
     lines = []
     for year, name in [(2011, "a.csv"), (2011, "b +%20é.csv"), (2012, "a.csv"), (2013, "a.csv"), (2015, "_a.csv")]:
         absent = {"employ", "nattmpts"} if year >= 2013 else {"employ1", "flushot6", "remark", "extra"}
         columns = [c for c in ("seqno", "_state", "_psu", "remark", "extra", *STAGED_ANSWERS) if c not in absent]
+        columns += list(further)[year % 2 :]
         draw.shuffle(columns)
         header = csv_line([draw.choice([column, column.upper()]) for column in columns], draw.choice([0, 1]))
         rows = _with_fractions(awkward_interviews(draw, 40))
+        rows = [row | {column: draw.choice(fields) for column, fields in further.items()} for row in rows]
         rows += [rows[0] | {"genhlth": junk} for junk in _NEAR_NUMBERS]
         rows += [rows[1] | change for change in ({"seqno": None}, {"_state": None}, {"_state": 24.5}, {"extra": "x"})]
         texts = [csv_line([row.get(column) for column in columns], draw.choice([0, 0, 1])) for row in rows]
@@ -153,6 +161,8 @@ def write_awkward_tables(folder: Path) -> None:
         only_here = {"seqno": 1, "_state": 70 + number}
         single_pair = {"seqno": 1, "_state": 9, **dict.fromkeys(entity.answers, 2)}
         write_table(folder, entity.name, [*awkward_interviews(draw, 200), only_here, single_pair])
-    write_table(folder, "survey_csv_lines", _csv_lines(draw))
+    write_table(folder, "survey_csv_lines", _csv_lines(draw, {}))
     write_table(folder, "interview_feed", _feed(draw))
     write_table(folder, "codebook", _codebook())
+    exports = _csv_lines(draw, _EXPORTED)
+    write_table(folder, "wide_csv_lines", [("_" * (line[1] == 2012) + line[0], *line[1:]) for line in exports])

@@ -1,5 +1,6 @@
 """Loading CSV deliveries. The files and their damaged lines are made up."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from tallyfield.plans.ingest import queries, sql
 from tallyfield.plans.ingest.detection import ingest_detected
 from tallyfield.plans.ingest.staging import Staging, ingest, ledger_of
 from tallyfield.sources import deliveries
+from tallyfield.sources.files import Folder
 from tallyfield.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.inputs import csv_line, write_file
@@ -105,7 +107,7 @@ def test_detection_keeps_every_column_and_types_it_by_its_majority(warehouse, tm
     for _ in range(2):
         report = ingest_detected(warehouse.staging, str(tmp_path))
 
-    first_year = warehouse.staging.read("interviews_2011")
+    first_year = warehouse.staging.read("interviews_2011").where("survey_year = 2011").drop("survey_year")
     assert first_year.columns == ["seqno", "_state", "drinks per.`day`", "idate", "note", "unused"]
     expected = [(1, 48, 3, "b'01'", "a, b", None), (2, 48, 4, "b'02'", "7", None), (5, 25, None, None, "plain", None)]
     assert_same_rows(first_year, expected)
@@ -116,6 +118,31 @@ def test_detection_keeps_every_column_and_types_it_by_its_majority(warehouse, tm
     assert warehouse.staging.read("interviews_2013").isEmpty()
 
 
+def test_a_column_that_only_a_header_names_is_kept(warehouse, tmp_path):
+    write_file(tmp_path, "2011/a.csv", "SEQNO,_STATE", "1,48", "damaged")
+    write_file(tmp_path, "2011/pilot.csv", "SEQNO,_STATE,PILOTQ")
+    report = ingest_detected(warehouse.staging, str(tmp_path))
+    assert_same_rows(report.where("column_name = 'pilotq'"), [(2011, "pilotq", "double", 1, 0)])
+    assert_same_rows(warehouse.staging.read("rejected_2011"), [(2011, "a.csv", "field_count", "damaged", 1)])
+
+
+def test_a_name_that_begins_with_an_underscore_is_loaded_or_refused(spark, warehouse, tmp_path, setting, monkeypatch):
+    lines = ["\ufeffSEQNO,_STATE", *(f"{number},48" for number in range(40)), ""]
+    write_file(tmp_path, "2011/_b é%41.csv", *lines, line_end="\r\n")
+    write_file(tmp_path, "2011/_SUCCESS", "no delivery")
+    (tmp_path / "2011/_c.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    setting("spark.sql.files.maxPartitionBytes", 71)
+    ledger = ledger_of(ingest(warehouse.staging, str(tmp_path)).lines())
+    setting("spark.sql.files.maxPartitionBytes", "128m")
+    assert_same_rows(ledger, [(2011, "_b é%41.csv", 40, 0, 1), (2011, "_c.csv.gz", 40, 0, 0)])
+
+    with pytest.raises(ValueError, match="underscore"):
+        deliveries.Deliveries(spark, str(tmp_path)).arriving_lines()
+    monkeypatch.setattr(Folder, "opens_in_tasks", lambda folder: False)
+    with pytest.raises(ValueError, match="underscore"):
+        ingest(warehouse.staging, str(tmp_path))
+
+
 def test_detection_loads_hundreds_of_columns(warehouse, tmp_path):
     names = [f"q{number:03}" for number in range(450)]
     values = [f"text {number}" if number % 15 == 0 else float(number) for number in range(450)]

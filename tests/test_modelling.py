@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from tallyfield.plans.modelling import corrections, entities
+from tallyfield.plans.modelling import corrections, entities, history
 from tallyfield.plans.modelling.key_repair import repair_keys
 from tallyfield.plans.quality.keys import check_foreign_keys, check_primary_keys
 from tallyfield.schema import ANSWER_ENTITIES, DEMOGRAPHIC, ENTITIES, HEALTH
@@ -83,3 +83,17 @@ def test_feeds_merge_in_any_order_and_any_number_of_times(spark, warehouse, orde
         merged.select("seqno", "genhlth", "message_id", "origin"),
         [(1, None, 10, "updated"), (2, 1, None, "kept"), (2, 2, None, "kept"), (3, 5, 13, "inserted")],
     )
+
+
+def test_a_late_message_lets_a_silent_one_start_a_version(spark, warehouse):
+    prompt = frame_of(spark, "interview_feed", [message(10, 1, 1, 2), message(11, 1, 9, 2), message(12, 2, None, None)])
+    late = frame_of(spark, "interview_feed", [message(13, 1, 5, 4)])
+    assert history.merge_into_history(warehouse.modelled, prompt).count() == 2
+    for part in (late, prompt):
+        versions = history.merge_into_history(warehouse.modelled, part)
+    assert_same_rows(
+        versions.select("message_id", "version_no", "is_current", "changed_questions"),
+        [(10, 1, False, None), (13, 2, False, "genhlth"), (11, 3, True, "genhlth"), (12, 1, True, None)],
+    )
+    then = history.as_of(versions, datetime(2012, 1, 5, tzinfo=timezone.utc))
+    assert_same_rows(then.select("seqno", "genhlth"), [(1, 4), (2, None)])

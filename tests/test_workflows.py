@@ -1,8 +1,11 @@
 """Reruns, failures and restarts of the whole chains."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyfield.plans.workflows import refresh
+from tallyfield.plans.workflows.detected_reports import build_detected_reports
 from tallyfield.plans.workflows.state_reports import FOREIGN_KEY_REPORT_TABLE, build_state_reports
 from tallyfield.schema import ANSWER_ENTITIES, HEALTH, TOBACCO
 from tests.comparing import assert_same_rows
@@ -22,18 +25,18 @@ def run(warehouse, folder: str, state: int = 25, **options) -> refresh.Refresh:
 def test_a_restart_runs_only_what_a_failure_left_undone(warehouse, folder, monkeypatch):
     model_entity = refresh.model_entity
 
-    def fail_for_health(layer, rows, entity, buckets):
+    def fail_for_health(layer, rows, entity, *rest):
         if entity == HEALTH:
             raise OSError("stopped")
-        return model_entity(layer, rows, entity, buckets)
+        return model_entity(layer, rows, entity, *rest)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(refresh, "model_entity", fail_for_health)
         run(warehouse, folder)
-    assert not warehouse.modelled.has(HEALTH.cleansed_name)
+    assert not warehouse.modelled.names(f"{HEALTH.cleansed_name}*")
 
     restarted = run(warehouse, folder)
-    assert restarted.built == [HEALTH.name, HEALTH.cleansed_name]
+    assert restarted.built == ["health_status_of_25", "health_status_cleansed_of_25"] and not restarted.years_loaded
     assert_same_rows(restarted.cleansed[HEALTH], [(1, 25, 1, 0, 0), (1, 25, 0, 0, 0)])
     assert run(warehouse, folder).built == []
 
@@ -41,10 +44,32 @@ def test_a_restart_runs_only_what_a_failure_left_undone(warehouse, folder, monke
 def test_other_files_or_arguments_are_not_mistaken_for_finished_work(warehouse, folder):
     run(warehouse, folder)
     other_state = run(warehouse, folder, state=48)
-    assert len(other_state.built) == 4 and "delivered_lines" not in other_state.built
+    assert len(other_state.built) == 4 and not other_state.years_loaded
     write_file(folder, "2011/late.csv", "SEQNO,_STATE", "2,48")
     assert_same_rows(run(warehouse, folder, state=48).cleansed[HEALTH].select("seqno"), [(1,), (2,)])
-    assert len(run(warehouse, folder, state=48, rebuild=True).built) == 5
+    rebuilt = run(warehouse, folder, state=48, rebuild=True)
+    assert len(rebuilt.built) == 4 and rebuilt.years_loaded == [2011]
+
+
+def test_a_late_file_reloads_only_its_year_and_other_states_stay(warehouse, folder):
+    write_file(folder, "2013/a.csv", "SEQNO,_STATE,GENHLTH", "7,48,2")
+    refresh.refresh_state(warehouse, folder, 25, [2011, 2013], [HEALTH])
+    root = Path(warehouse.root)
+    untouched = [*root.glob("staging/*/survey_year=2011/*.parquet"), *root.glob("modelled/*_of_25/*.parquet")]
+    write_file(folder, "2013/_late.csv", "SEQNO,_STATE,GENHLTH", "8,48,6", "8,25,5")
+    refresh.refresh_state(warehouse, folder, 48, [2011, 2013], [HEALTH])
+
+    assert len(untouched) >= 3 and all(file.exists() for file in untouched)
+    assert_same_rows(warehouse.staging.read(refresh.RUNS_TABLE), [(25, [2011, 2013], 1), (48, [2013], 2)])
+    assert_same_rows(warehouse.reporting.read("compare_health").select("state", "genhlth"), [(25.0, 0.5), (48.0, 4.0)])
+
+
+def test_files_with_further_text_columns_and_a_rename_reach_the_reports(warehouse, tmp_path):
+    write_file(tmp_path, "2012/a.csv", "SEQNO,_STATE,SITE,EMPLOY,GENHLTH,SMOKDAY2", '1,48,"North, 2",4,2,3')
+    write_file(tmp_path, "2013/_b.csv", "SEQNO,_STATE,SITE,EMPLOY1,EMPLOY,GENHLTH", "2,48,South,4.0,1,2")
+    for _ in range(2):
+        reports = build_detected_reports(warehouse, str(tmp_path), [2012, 2013])
+        assert_same_rows(reports, [("general_health", 48, 2, 2, 1.5), ("employment", 48, 4, 2, 1.5)])
 
 
 def test_nothing_is_modelled_when_the_load_fails(warehouse, folder):
