@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.llm.columns import in_pieces, quoted, text_of, unpack
+from tallyfield.functions.names import quoted
+from tallyfield.llm.columns import in_pieces, text_of, unpack
 from tallyfield.llm.text_rules import TextRules
 from tallyfield.llm.transducers import StreamDecoder, StreamEncoder, sufficient_lookahead
 from tallyfield.operators.lookups import spare_name

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.llm.columns import in_pieces, quoted, text_of
+from tallyfield.functions.names import quoted
+from tallyfield.llm.columns import in_pieces, text_of
 from tallyfield.llm.known_licenses import ALL_RIGHTS_RESERVED, standard_licenses
 from tallyfield.operators.sizing import fits_broadcast
 

@@ -5,7 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.llm.columns import BLANKS, quoted, text_of, unpack
+from tallyfield.functions.names import quoted
+from tallyfield.llm.columns import BLANKS, text_of, unpack
 from tallyfield.operators.lookups import look_up, spare_name
 from tallyfield.shared import scratch_table, stored
 

@@ -12,9 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.llm.columns import quoted, text_of, unpack, word_count
-from tallyfield.llm.numbering import number_rows
+from tallyfield.functions.names import quoted
+from tallyfield.llm.columns import text_of, unpack, word_count
 from tallyfield.operators.lookups import spare_name
+from tallyfield.operators.numbering import number_rows
 from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.shared import checkpoint
 

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.llm.columns import BLANKS, in_pieces, quoted, text_of, unpack
+from tallyfield.functions.names import quoted
+from tallyfield.llm.columns import BLANKS, in_pieces, text_of, unpack
 from tallyfield.operators.lookups import spare_name
 from tallyfield.operators.sizing import broadcast_if_small
 from tallyfield.shared import checkpoint

@@ -11,9 +11,10 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfield.llm.columns import quoted, unpack
-from tallyfield.llm.numbering import number_rows
+from tallyfield.functions.names import quoted
+from tallyfield.llm.columns import unpack
 from tallyfield.operators.lookups import spare_name
+from tallyfield.operators.numbering import number_rows
 from tallyfield.shared import checkpoint
 
 _FEISTEL_STEPS = 6

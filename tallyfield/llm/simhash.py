@@ -14,7 +14,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.llm.columns import in_pieces, quoted, text_of
+from tallyfield.functions.names import quoted
+from tallyfield.llm.columns import in_pieces, text_of
 from tallyfield.operators.components import connected_components
 from tallyfield.operators.lookups import look_up, spare_name
 from tallyfield.operators.sizing import broadcast_if_small

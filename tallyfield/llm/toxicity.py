@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfield.llm.columns import in_pieces, quoted, text_of
-from tallyfield.llm.numbering import number_rows
+from tallyfield.functions.names import quoted
+from tallyfield.llm.columns import in_pieces, text_of
 from tallyfield.operators.lookups import shuffle_partitions
+from tallyfield.operators.numbering import number_rows
 from tallyfield.shared import scratch_table
 
 MAX_POSITIVES = 5_000

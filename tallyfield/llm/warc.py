@@ -7,16 +7,15 @@ import string
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyfield.llm.columns import quoted
+from tallyfield.functions.names import quoted
 from tallyfield.llm.warc_format import (
     BLANK_LINE,
     Archive,
@@ -28,7 +27,8 @@ from tallyfield.llm.warc_format import (
 )
 from tallyfield.operators.lookups import look_up
 from tallyfield.shared import scratch_table
-from tallyfield.sources.files import Folder
+from tallyfield.sources.direct_lines import byte_ranges
+from tallyfield.sources.files import Folder, open_system, scan_split_bytes
 
 RECORD_SCHEMA = pa.schema(
     {
@@ -85,15 +85,11 @@ def _page_record(page: Mapping, original: Mapping | None, payload: bytes, date:
     return compress_record(fields | reference, http)
 
 
-def _open_system(url: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(url, safe=":/@"))
-
-
 def _write_partition(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     """Write under a hidden name and rename, so that a retried task replaces its file and none is seen half done."""
     if (first := next(batches, None)) is None:
         return
-    task, (system, base), records = TaskContext.get(), _open_system(folder), 0
+    task, (system, base), records = TaskContext.get(), open_system(folder), 0
     draft = f"{base}/.attempt-{task.taskAttemptId()}"
     with system.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as file:
         for batch in chain([first], batches):
@@ -128,7 +124,7 @@ def write_warc(
     if folder.names():
         raise FileExistsError(f"{path} is not empty.")
     folder.create()
-    target = folder.url()
+    target = folder.encoded_url()
     rows = pages.select(
         F.struct(quoted(page_id).cast("long").alias("id"), quoted(url).alias("url")).alias("page"),
         F.coalesce(quoted(payload).cast("binary"), F.lit(b"")).alias("payload"),
@@ -185,12 +181,12 @@ def _in_batches(path: str, members: Iterable[Member]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
 
-def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_ranges(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for url, start, end in zip(*batch.to_pydict().values()):
-            system, path = _open_system(unquote(url))
+        for url, start in zip(*batch.to_pydict().values()):
+            system, path = open_system(url)
             with system.open_input_file(path) as file:
-                yield from _in_batches(url, Archive(file, url).members(start, end))
+                yield from _in_batches(url, Archive(file, url).members(start, start + split_bytes))
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
@@ -203,10 +199,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
     ``payload`` is what follows the HTTP head, and its size and SHA-1 are computed from it. A revisit record has no
     payload, so they are the ones that it states. The names in ``fields`` are in lower case.
     """
-    split_bytes = split_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split_bytes = split_bytes or scan_split_bytes(spark)
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(path)
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
-    ranges = listing.where(F.col("length") > 0).select("path", F.explode(starts).alias("start"))
-    dealt = ranges.repartitionByRange(max(ranges.count(), 1), "path", "start")
-    bounded = dealt.withColumn("end", F.col("start") + split_bytes)
-    return bounded.mapInArrow(_read_ranges, from_arrow_schema(RECORD_SCHEMA))
+    ranges = byte_ranges(listing.select("_metadata.file_path", "_metadata.file_size"), split_bytes)
+    return ranges.mapInArrow(lambda batches: _read_ranges(batches, split_bytes), from_arrow_schema(RECORD_SCHEMA))

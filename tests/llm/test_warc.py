@@ -55,7 +55,7 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path):
         (3, "https://example.org/empty", ""),
         (4, "https://example.org/long", long),
     ]
-    folder = str(tmp_path / "web 100% archive")
+    folder = str(tmp_path / "web é %41 archive")
     assert write_warc(with_clashing_columns(spark.createDataFrame(pages, PAGES)), folder) == 7
     records = read_warc(spark, folder, split_bytes=200_000).cache()
 
@@ -78,7 +78,7 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path):
     rows = records.drop("payload").collect()
     assert {row.fields.get("warc-refers-to") for row in rows} - {None} < {row.record_id for row in rows}
     assert {"about:blank", "https://example.org/b%20c%0D%0AWARC-Type:%20forged"} < {row.url for row in rows}
-    files = list((tmp_path / "web 100% archive").iterdir())
+    files = list((tmp_path / "web é %41 archive").iterdir())
     assert sum(gzip.decompress(file.read_bytes()).count(b"WARC/1.1\r\n") for file in files) == 7
     with pytest.raises(FileExistsError):
         write_warc(spark.createDataFrame(pages, PAGES), folder)
