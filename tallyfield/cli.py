@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame
 
 from tallyfield.operators.codebook import Codebook
 from tallyfield.plans import directory
+from tallyfield.plans.analysis.conditions import CONDITIONS, conditions_in_exports
 from tallyfield.plans.cleansing.job import run_cleansing, run_trial
 from tallyfield.plans.cleansing.rules import METRIC_HEIGHT_RULES
 from tallyfield.plans.estimation.samples import store_sample
 from tallyfield.plans.ingest.detection import ingest_detected
 from tallyfield.plans.ingest.staging import ingest, ledger_of
-from tallyfield.plans.modelling import corrections, entities
+from tallyfield.plans.modelling import corrections, entities, history
 from tallyfield.plans.modelling.key_repair import repair_keys
 from tallyfield.plans.quality import answers, keys
 from tallyfield.plans.reports.views import publish_views, smoking_overview
+from tallyfield.plans.workflows.detected_reports import build_detected_reports
 from tallyfield.plans.workflows.refresh import refresh_state
 from tallyfield.plans.workflows.state_reports import build_state_reports
-from tallyfield.schema import ANSWER_ENTITIES, ENTITIES, MODELLED_STATES, MODELLED_YEARS
+from tallyfield.schema import ANSWER_ENTITIES, ENTITIES, MODELLED_STATES, MODELLED_YEARS, RENAMES, Rename
 from tallyfield.session import build_session
 from tallyfield.sources.catalog import Layer, Warehouse, read_source
 from tallyfield.sources.tables import attach_table, read_entities, read_table, stream_table
@@ -45,7 +47,12 @@ def _ingest(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _model(warehouse: Warehouse, options: Options) -> DataFrame:
     """Cut staged interviews into the five entity tables."""
-    entities.model_entities(warehouse.modelled, _interviews(warehouse, options), options.states, options.years)
+    if options.detected:
+        yearly = {year: warehouse.staging.read(f"interviews_{year}") for year in options.years}
+        interviews = entities.unite_yearly_tables(warehouse.spark, yearly)
+    else:
+        interviews = _interviews(warehouse, options)
+    entities.model_entities(warehouse.modelled, interviews, options.states, options.years)
     return warehouse.modelled.read(entities.KEY_REPORT_TABLE)
 
 
@@ -103,6 +110,12 @@ def _merge(warehouse: Warehouse, options: Options) -> DataFrame:
     return corrections.merge_feed(layer, table, messages).groupBy("origin").count()
 
 
+def _history(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Merge the interview feed into interview_history, which keeps every version of each respondent's answers."""
+    messages = read_table(warehouse.spark, options.data or warehouse, "interview_feed")
+    return history.merge_into_history(warehouse.modelled, messages)
+
+
 def _publish(warehouse: Warehouse, options: Options) -> DataFrame:
     """Create or replace the eight report views over the cleansed tables."""
 
@@ -125,6 +138,18 @@ def _compare(warehouse: Warehouse, options: Options) -> DataFrame:
     return build_state_reports(warehouse, options.input, options.states, options.years)
 
 
+def _report(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Take CSV files with any columns through detected tables and cleansing to two published smoking reports."""
+    renames = [Rename(old, new, int(year)) for old, new, year in options.rename] if options.rename else RENAMES
+    return build_detected_reports(warehouse, options.input, options.years, renames)
+
+
+def _conditions(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Relate yes-or-no conditions in CSV files with any columns to every question of the codebook."""
+    codebook = Codebook(read_table(warehouse.spark, options.data or warehouse, "codebook"))
+    return conditions_in_exports(warehouse.staging, options.input, codebook, options.conditions)
+
+
 def _watch(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load CSV files into staging as they land."""
     loading.load_arriving_files(warehouse.staging, options.input, options.every).awaitTermination()
@@ -133,25 +158,26 @@ def _watch(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Keep a table or report current from the files that arrive in a folder of tables."""
-    spark, modelled, reporting, every = warehouse.spark, warehouse.modelled, warehouse.reporting, options.every
+    spark, modelled, reporting = warehouse.spark, warehouse.modelled, warehouse.reporting
+    how = options.every, options.partitions
 
     def arriving(name: str = "interview_feed") -> DataFrame:
         return stream_table(spark, options.data, name)
 
     match options.job:
         case "cleanse":
-            query = feed.cleanse_arriving(arriving(), modelled, every)
+            query = feed.cleanse_arriving(arriving(), modelled, *how)
         case "latest":
-            query = feed.upsert_arriving(arriving(), modelled, every)
+            query = feed.upsert_arriving(arriving(), modelled, *how)
         case "alerts":
             codebook = Codebook(read_table(spark, options.data, "codebook"))
-            query = feed.raise_alerts(arriving(), codebook, reporting, every)
+            query = feed.raise_alerts(arriving(), codebook, reporting, *how)
         case "health-averages":
-            query = summaries.track_health_averages(arriving(), reporting, every)
+            query = summaries.track_health_averages(arriving(), reporting, *how)
         case "smoking-rates":
-            query = summaries.track_smoking_rates(arriving(), reporting, every)
+            query = summaries.track_smoking_rates(arriving(), reporting, *how)
         case _:
-            query = summaries.track_smoking_report(arriving("health_status"), arriving("tobacco_use"), reporting, every)
+            query = summaries.track_smoking_report(arriving("health_status"), arriving("tobacco_use"), reporting, *how)
     query.awaitTermination()
 
 
@@ -201,7 +227,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_ingest, "--input", "--years")
     load.set_defaults(years=None)
     load.add_argument("--detect", action="store_true", help="keep all columns with detected types, a table per year")
-    command(_model, "--source", "--states", "--years")
+    model = command(_model, "--source", "--states", "--years")
+    model.add_argument("--detected", action="store_true", help="read the yearly tables of ingest --detect")
     command(_rebuild).add_argument("--data", **required_data)
     cleanse = command(_cleanse, "entity", "--source")
     cleanse.add_argument("--snapshots", help="the folder for the snapshots of all runs")
@@ -219,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     attach.add_argument("--data", **required_data)
     command(_quarantine, "--data", "--source")
     command(_merge, "entity", "--data", "--source")
+    command(_history, "--data")
     publish = command(_publish)
     publish.add_argument("--source-layer", help="the database of the cleansed tables, if not the warehouse's own")
     publish.add_argument("--reporting-layer", help="the database for the views, if not the warehouse's own")
@@ -226,9 +254,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--state", type=int, required=True)
     refresh.add_argument("--rebuild", action="store_true", help="run finished steps too")
     command(_compare, "--input", "--states", "--years")
+    renamed = {"nargs": 3, "action": "append", "metavar": ("OLD", "NEW", "YEAR"), "help": "a new name from YEAR on"}
+    command(_report, "--input", "--years").add_argument("--rename", **renamed)
+    command(_conditions, "--input", "--data").add_argument("--conditions", nargs="+", default=CONDITIONS)
     command(_watch, "--input", "--every")
     stream = command(_stream, "--every")
     stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--partitions", type=int, help="how many partitions the state has; fixed at the first start")
     stream.add_argument("--data", **required_data)
     query = command(_query, "--data", epilog=_query_listing(), formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("query", choices=directory.all_queries(), metavar="QUERY", help="one of those listed below")

@@ -10,7 +10,7 @@ from tallyfield.functions.names import quoted
 from tallyfield.operators.colocation import distinct_by_respondent, respondent_partitions
 from tallyfield.operators.shaping import as_integers, in_states, stack, union_all
 from tallyfield.plans.quality.keys import check_primary_keys
-from tallyfield.schema import ENTITIES, ENTITY_ANSWERS, KEY, RENAMES, Entity, Rename
+from tallyfield.schema import ENTITIES, ENTITY_ANSWERS, KEY, RENAMES, STAGED_ANSWERS, Entity, Rename
 from tallyfield.session import side_by_side
 from tallyfield.shared import cached
 from tallyfield.sources.catalog import Layer
@@ -37,7 +37,10 @@ def unite_years(interviews: DataFrame) -> DataFrame:
 
 
 def unite_yearly_tables(
-    spark: SparkSession, tables: Mapping[int, DataFrame], questions: Sequence[str], renames: Sequence[Rename] = ()
+    spark: SparkSession,
+    tables: Mapping[int, DataFrame],
+    questions: Sequence[str] = STAGED_ANSWERS,
+    renames: Sequence[Rename] = (),
 ) -> DataFrame:
     """The key, the year and some questions as doubles, from one table per year whose columns and types may differ.
 

@@ -144,12 +144,13 @@ class Layer:
         if self._definitions:
             self._definitions.forget(table)
 
-    def declare(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
+    def declare(self, table: str, schema: StructType, partition_by: Sequence[str], buckets: int | None = None) -> None:
         """Create an empty table that is filled partition by partition, unless it exists."""
         Folder(self.spark, self._path(table)).create()
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        clustering = f"CLUSTERED BY ({', '.join(KEY)}) INTO {buckets} BUCKETS" if buckets else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet {clustering} "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(partition_by)}) LOCATION {{path}}",
             path=self._path(table),
         )

@@ -14,7 +14,7 @@ from tallyfield.schema import ANSWER_ENTITIES, ENTITY_ANSWERS, KEY, Entity
 from tallyfield.session import side_by_side
 from tallyfield.shared import cached
 from tallyfield.sources.catalog import Layer
-from tallyfield.streaming.running import first_deliveries, start
+from tallyfield.streaming.running import first_deliveries, start, stream_partitions
 from tallyfield.streaming.tables import FOLD_EVERY, AppendedTable, MergedTable
 
 LATEST_INTERVIEWS = "latest_interviews"
@@ -28,7 +28,9 @@ def feed_table(entity: Entity) -> str:
     return f"{entity.name}_feed"
 
 
-def cleanse_arriving(feed: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
+def cleanse_arriving(
+    feed: DataFrame, layer: Layer, every: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Append each message once, cleansed, to the four ``<entity>_feed`` tables."""
     messages = as_integers(feed.select(*_MESSAGE, *ENTITY_ANSWERS))
 
@@ -45,7 +47,7 @@ def cleanse_arriving(feed: DataFrame, layer: Layer, every: str | None = None) ->
             rows.count()
             side_by_side(rows.sparkSession, lambda entity: tables[entity].write(part(rows, entity), batch_id), tables)
 
-    return start(first_deliveries(messages), write_batch, layer, "cleansed_feed", every)
+    return start(first_deliveries(messages), write_batch, layer, "cleansed_feed", every, partitions)
 
 
 def read_cleansed_messages(layer: Layer) -> DataFrame:
@@ -54,30 +56,29 @@ def read_cleansed_messages(layer: Layer) -> DataFrame:
     return reduce(lambda left, right: left.join(right, _MESSAGE), tables)
 
 
-def newest_per_respondent(messages: DataFrame, layer: Layer, name: str, fold_every: int = FOLD_EVERY) -> MergedTable:
-    """A table of these messages' columns in which only each respondent's newest message counts."""
-    merge = newest_sql("{rows}", messages.columns, KEY, MESSAGE_ORDER)
-    return MergedTable(layer, name, messages.schema, merge, fold_every)
-
-
 def upsert_arriving(
-    feed: DataFrame, layer: Layer, every: str | None = None, fold_every: int = FOLD_EVERY
+    feed: DataFrame, layer: Layer, every: str | None = None, partitions: int | None = None, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
     """Keep ``latest_interviews`` at each respondent's newest message. An older one that comes later loses."""
     messages = as_integers(feed.select("seqno", "_state", "message_id", "recorded_at", "survey_year", *ENTITY_ANSWERS))
-    table = newest_per_respondent(messages, layer, LATEST_INTERVIEWS, fold_every)
+    newest = newest_sql("{rows}", messages.columns, KEY, MESSAGE_ORDER)
+    buckets = stream_partitions(messages, partitions)
+    table = MergedTable(layer, LATEST_INTERVIEWS, messages.schema, newest, buckets, fold_every)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.upsert(table.merged(batch), batch_id)
 
-    return start(messages, write_batch, layer, LATEST_INTERVIEWS, every)
+    return start(messages, write_batch, layer, LATEST_INTERVIEWS, every, partitions)
 
 
-def raise_alerts(feed: DataFrame, codebook: Codebook, layer: Layer, every: str | None = None) -> StreamingQuery:
+def raise_alerts(
+    feed: DataFrame, codebook: Codebook, layer: Layer, every: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Append a row to ``codebook_alerts`` for each answer of a message that the codebook does not allow.
 
     Repeats are dropped after the check, so the stream's state holds the few alerts and not all messages.
     """
     unlisted = codebook.unlisted_in_stream(feed, _MESSAGE).select("message_id", "question", "_state", "seqno", "code")
     alerts = as_integers(unlisted, KEY)
-    return start(first_deliveries(alerts), AppendedTable(layer, ALERTS, alerts.schema).write, layer, ALERTS, every)
+    table = AppendedTable(layer, ALERTS, alerts.schema)
+    return start(first_deliveries(alerts, ["message_id", "question"]), table.write, layer, ALERTS, every, partitions)

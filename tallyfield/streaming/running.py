@@ -1,62 +1,78 @@
 """Starting a stream, and dropping redelivered rows from it."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfield.sources.catalog import Layer
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State has to remember every message, so it is kept on disk unless the session has chosen otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _unchosen_settings(spark: SparkSession) -> dict[str, str]:
-    """What a stream runs with, as far as the session has not chosen otherwise.
+def stream_partitions(rows: DataFrame, partitions: int | None) -> int:
+    """The given number, or else the session's shuffle partitions if they were chosen, or else one per core."""
+    spark = rows.sparkSession
+    cores_vary = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    if not partitions and (cores_vary or spark.conf.get(_PARTITIONS, None)):
+        return int(spark.conf.get(_PARTITIONS))
+    return partitions or spark.sparkContext.defaultParallelism
 
-    State has to remember every message, so it is kept on disk. Its partitions are fixed for good and never
-    coalesced, so there is one per core if the number of cores is fixed too.
-    """
-    preferred = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {setting: value for setting, value in preferred.items() if spark.conf.get(setting, None) is None}
+
+def _in_own_session(rows: DataFrame, partitions: int) -> DataFrame:
+    """The stream in a copy of its session, so that its settings reach no other query."""
+    spark, own, view = rows.sparkSession, rows.sparkSession.newSession(), f"stream_{uuid.uuid4().hex}"
+    for setting, value in {**_STATE_ON_DISK, **spark.conf.getAll, _PARTITIONS: partitions}.items():
+        if own.conf.isModifiable(setting) or setting.startswith("spark.tallyfield."):
+            own.conf.set(setting, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def start(
-    rows: DataFrame, write_batch: Callable[[DataFrame, int], None], layer: Layer, name: str, every: str | None
+    rows: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    layer: Layer,
+    name: str,
+    every: str | None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to ``write_batch``: ``every`` so often (say '5 minutes'), or else until all is read.
 
-    Progress is kept in the layer's folder, beside the tables that it belongs to, and a restart resumes from there.
+    Progress is kept in the layer's folder, beside the tables that it belongs to, and a restart resumes from there. The
+    first start fixes the ``partitions`` of the stream's state for good, so give a number that suits its final size.
     """
-    settings, unchosen = rows.sparkSession.conf, _unchosen_settings(rows.sparkSession)
-    writer = (
-        rows.writeStream.foreachBatch(write_batch)
+    return (
+        _in_own_session(rows, stream_partitions(rows, partitions))
+        .writeStream.foreachBatch(write_batch)
         .outputMode("update")
         .queryName(layer.qualified(name))
         .option("checkpointLocation", f"{layer.folder}/_progress/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    # The stream copies the session's settings as it starts, after which the session is put back as it was.
-    try:
-        for setting, value in unchosen.items():
-            settings.set(setting, value)
-        return writer.start()
-    finally:
-        for setting in unchosen:
-            settings.unset(setting)
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch that first brings it.
+def first_deliveries(rows: DataFrame, key: Sequence[str] = ("message_id",)) -> DataFrame:
+    """Each row of a stream once, in the micro-batch that first brings its key. The state holds only the keys.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before the shuffle; it
-    emits a row whenever it comes, and the row is new if it has only ever been seen at this batch's time.
+    Each task drops its own repeats first, so the many copies of one message do not meet in one task.
     """
-    timed = rows.withColumn("_batch_time", F.current_timestamp())
-    seen = timed.groupBy(*rows.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+
+    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(drop_nearby_repeats, rows.schema).dropDuplicates(list(key))

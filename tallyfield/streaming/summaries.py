@@ -1,41 +1,59 @@
 """Reports that stay current while their input arrives."""
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfield.functions.answers import is_smoker
-from tallyfield.operators.pairs import paired_totals
-from tallyfield.operators.shaping import as_integers, stack, without_codes
+from tallyfield.operators.shaping import as_integers, union_all
 from tallyfield.plans.modelling.corrections import MESSAGE_ORDER
 from tallyfield.plans.reports.views import LEFT_OUT
-from tallyfield.schema import HEALTH, KEY, TOBACCO
+from tallyfield.schema import HEALTH, KEY
 from tallyfield.sources.catalog import Layer
-from tallyfield.streaming.feed import newest_per_respondent
+from tallyfield.streaming.changes import summary_changes
 from tallyfield.streaming.running import first_deliveries, start
-from tallyfield.streaming.tables import FOLD_EVERY, MergedTable, RunningTotals, keep_current
+from tallyfield.streaming.tables import RunningTotals
 
 HEALTH_AVERAGES = "current_health_averages"
 SMOKING_RATES = "rolling_smoking_rates"
 SMOKING_REPORT = "current_smoking_by_general_health"
 
+# What a null is in state. It equals no answer and is older than any time.
+_NULL = -(2**63)
+
+
+def _newest(messages: pd.DataFrame) -> pd.DataFrame:
+    return messages.sort_values(list(MESSAGE_ORDER)).drop_duplicates(list(KEY), keep="last")
+
+
+def _health_sums(messages: pd.DataFrame) -> pd.DataFrame:
+    return messages[["_state", *HEALTH.answers]].assign(respondents=1).groupby("_state", as_index=False).sum()
+
+
+def _smoking_sums(sections: pd.DataFrame) -> pd.DataFrame:
+    """Each health row weighs as many pairs as its respondent has tobacco rows, so no pair is formed."""
+    filled, is_tobacco = sections.replace(_NULL, 0), sections["is_tobacco"].to_numpy() == 1
+    smoking = filled[is_tobacco].groupby(list(KEY))["smokday2"].agg(pair_count="size", smokday2="sum")
+    reported = filled.loc[~is_tobacco & ~filled["genhlth"].isin(LEFT_OUT["genhlth"]).to_numpy(), [*KEY, "genhlth"]]
+    return reported.merge(smoking, on=list(KEY)).groupby(["_state", "genhlth"], as_index=False).sum()
+
 
 def track_health_averages(
-    feed: DataFrame, layer: Layer, every: str | None = None, fold_every: int = FOLD_EVERY
+    feed: DataFrame, layer: Layer, every: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
     """Keep each state's mean health codes over its respondents' newest messages, blanks read as 0."""
-    messages = as_integers(feed.select(*KEY, *MESSAGE_ORDER, *HEALTH.answers))
-    newest = newest_per_respondent(messages, layer, "latest_health", fold_every)
+    recorded = F.coalesce(F.unix_micros("recorded_at"), F.lit(_NULL)).alias("recorded_at")
+    messages = as_integers(feed.select(*KEY, recorded, "message_id", *HEALTH.answers)).fillna(0)
     report = {"respondents": "respondents", **{answer: f"{answer} / respondents" for answer in HEALTH.answers}}
     totals = RunningTotals(layer, HEALTH_AVERAGES, messages.select("_state").schema, list(report), report)
+    changes = summary_changes(messages, _newest, _health_sums, ["_state"], list(report))
+    return start(changes, totals.update, layer, HEALTH_AVERAGES, every, partitions)
 
-    def contribution(rows: DataFrame) -> DataFrame:
-        return rows.select("_state", F.lit(1).alias("respondents"), *HEALTH.answers)
 
-    return start(messages, keep_current(newest, totals, contribution), layer, HEALTH_AVERAGES, every)
-
-
-def track_smoking_rates(feed: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
+def track_smoking_rates(
+    feed: DataFrame, layer: Layer, every: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Keep each state's messages and smoking rate for four-week periods that start every Monday, 00:00 UTC."""
     timed = feed.where(F.col("recorded_at").isNotNull())
     messages = as_integers(timed.select("message_id", "_state", "recorded_at", is_smoker().alias("smoker")))
@@ -55,30 +73,20 @@ def track_smoking_rates(feed: DataFrame, layer: Layer, every: str | None = None)
     groups = counts(messages).select("_state", "period_start").schema
     report = {"message_count": "messages", "known_rows": "known", "smoking_rate": "try_divide(smokers, known)"}
     totals = RunningTotals(layer, SMOKING_RATES, groups, ["messages", "known", "smokers"], report)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        totals.update(batch_id, counts(batch))
-
-    return start(first_deliveries(messages), write_batch, layer, SMOKING_RATES, every)
+    return start(counts(first_deliveries(messages)), totals.update, layer, SMOKING_RATES, every, partitions)
 
 
 def track_smoking_report(
-    health: DataFrame, tobacco: DataFrame, layer: Layer, every: str | None = None, fold_every: int = FOLD_EVERY
+    health: DataFrame, tobacco: DataFrame, layer: Layer, every: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
     """Keep the report of smoking by general health while the two sections arrive in streams of their own.
 
     A join of the streams would emit every pair of a respondent's copies. Instead the distinct rows of both wait in
-    one table for any match to come, and pairs are counted for the respondents that a batch touches.
+    state for any match to come, and pairs are counted for the respondents that a batch touches.
     """
-    rows = stack({HEALTH.name: health, TOBACCO.name: tobacco}, "entity")
-    arrived = MergedTable(layer, "arrived_sections", rows.schema, "SELECT DISTINCT * FROM {rows}", fold_every)
+    sections = union_all([health, tobacco.withColumn("is_tobacco", F.lit(1).cast("long"))]).fillna(_NULL)
+    groups, sums = ["_state", "genhlth"], ["pair_count", "smokday2"]
     report = {"pair_count": "pair_count", "average_smokday2": "smokday2 / pair_count"}
-    groups = health.select("_state", "genhlth").schema
-    totals = RunningTotals(layer, SMOKING_REPORT, groups, ["pair_count", "smokday2"], report)
-
-    def contribution(sections: DataFrame) -> DataFrame:
-        answers, smoking = (sections.where(F.col("entity") == entity.name).fillna(0) for entity in (HEALTH, TOBACCO))
-        reported = without_codes(answers, {"genhlth": LEFT_OUT["genhlth"]})
-        return paired_totals(reported, smoking, ["genhlth"], {"smokday2": F.col("smokday2")})
-
-    return start(rows, keep_current(arrived, totals, contribution), layer, SMOKING_REPORT, every)
+    totals = RunningTotals(layer, SMOKING_REPORT, health.select(groups).schema, sums, report)
+    changes = summary_changes(sections, pd.DataFrame.drop_duplicates, _smoking_sums, groups, sums)
+    return start(changes, totals.update, layer, SMOKING_REPORT, every, partitions)

@@ -1,16 +1,14 @@
 """Tables that micro-batches write to. Each batch owns one partition, so writing it again changes nothing."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyfield.operators.shaping import union_all
-from tallyfield.operators.sizing import fits_broadcast
 from tallyfield.schema import KEY
-from tallyfield.shared import cached
-from tallyfield.sources.catalog import Layer
+from tallyfield.sources.catalog import Layer, buckets_of
 
 FOLD_EVERY = 16
 
@@ -18,13 +16,20 @@ FOLD_EVERY = 16
 class AppendedTable:
     """A table to which each batch adds its rows."""
 
-    def __init__(self, layer: Layer, name: str, schema: StructType):
-        self.layer, self.name = layer, name
-        layer.declare(name, StructType([*schema, StructField("batch_id", LongType())]), ["batch_id"])
+    def __init__(self, layer: Layer, name: str, schema: StructType, buckets: int | None = None):
+        self.layer, self.name, self._written = layer, name, set()
+        layer.declare(name, StructType([*schema, StructField("batch_id", LongType())]), ["batch_id"], buckets)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, in place of any that an earlier attempt at it stored."""
         self.layer.replace_partitions(self.name, rows.withColumn("batch_id", F.lit(batch_id)))
+        self._written.add(batch_id)
+
+    def keep_only(self, batch_ids: Sequence[int]) -> None:
+        """Delete the other batches that this run has written. Those of earlier runs are left alone."""
+        for batch_id in self._written.difference(batch_ids):
+            self.layer.remove_partition(self.name, "batch_id", batch_id)
+            self._written.remove(batch_id)
 
     def sql(self, batch_ids: Sequence[int]) -> str:
         """A subquery of the rows of some batches."""
@@ -51,12 +56,14 @@ class MergedTable:
     """A table of respondents' rows into which batches are upserted, read through the view ``name``.
 
     ``merge`` is SQL that reduces ``{rows}`` to those that count, such as each respondent's newest. A batch writes only
-    its own changes to ``<name>_batches``, instead of rewriting the table. ``fold_every`` must never change.
+    its own changes to ``<name>_batches``, instead of rewriting the table. That is bucketed by respondent, so readers
+    merge its partitions without a shuffle. ``fold_every`` must never change.
     """
 
-    def __init__(self, layer: Layer, name: str, schema: StructType, merge: str, fold_every: int = FOLD_EVERY):
+    def __init__(self, layer: Layer, name: str, schema: StructType, merge: str, buckets: int, fold_every: int):
         self._layer, self._name, self._merge, self._fold_every = layer, name, merge, fold_every
-        self._batches = AppendedTable(layer, f"{name}_batches", schema)
+        self._batches = AppendedTable(layer, f"{name}_batches", schema, buckets)
+        self._buckets = buckets_of(layer.spark, layer.qualified(self._batches.name)) or buckets
         if not layer.has(name):
             self._publish([])
 
@@ -65,25 +72,13 @@ class MergedTable:
         return parts[0].sparkSession.sql(self._merge, rows=union_all(parts))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's ``merged`` rows."""
-        live = live_batches(batch_id + 1, self._fold_every)
-        folded = [batch for batch in live_batches(batch_id, self._fold_every) if batch not in live]
-        self._batches.write(self.merged(changes, self._read(folded)) if folded else changes, batch_id)
+        """Store a batch's ``merged`` rows, and delete the partitions that not even a replay of it would read."""
+        earlier, live = (live_batches(finished, self._fold_every) for finished in (batch_id, batch_id + 1))
+        folded = [batch for batch in earlier if batch not in live]
+        rows = self.merged(changes, self._read(folded)) if folded else changes
+        self._batches.write(rows.repartition(self._buckets, *KEY), batch_id)
         self._publish(live)
-
-    def earlier_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """What the table held before a batch for the respondents in it.
-
-        Files outside the batch's range of interview numbers are skipped, and the table is not shuffled unless the
-        batch is too large to broadcast.
-        """
-        stored = self._read(live_batches(batch_id, self._fold_every))
-        if batch_id == 0:
-            return stored
-        rows, lowest, highest = changes.agg(F.count("*"), F.min("seqno"), F.max("seqno")).first()
-        keys = changes.select(*KEY)
-        keys = F.broadcast(keys) if fits_broadcast(keys, rows) else keys.distinct()
-        return self.merged(stored.where(F.col("seqno").between(lowest, highest)).join(keys, list(KEY), "left_semi"))
+        self._batches.keep_only([*earlier, *live])
 
     def _read(self, batch_ids: Sequence[int]) -> DataFrame:
         return self._layer.spark.sql(self._batches.sql(batch_ids))
@@ -106,34 +101,14 @@ class RunningTotals:
         if not layer.has(name):
             self._publish([])
 
-    def update(self, batch_id: int, added: DataFrame, withdrawn: DataFrame | None = None) -> None:
+    def update(self, changes: DataFrame, batch_id: int) -> None:
         """Store the totals after a batch, and point the view at them."""
-        parts = [self._layer.spark.sql(self._batches.sql([batch_id - 1])), added]
-        if withdrawn is not None:
-            parts.append(withdrawn.withColumns({column: -F.col(column) for column in self._sums}))
+        parts = [changes, self._layer.spark.sql(self._batches.sql([batch_id - 1]))]
         sums = [F.coalesce(F.sum(column), F.lit(0)).cast("long").alias(column) for column in self._sums]
         self._batches.write(union_all(parts).groupBy(*self._groups).agg(*sums), batch_id)
         self._publish([batch_id])
+        self._batches.keep_only([batch_id - 1, batch_id])
 
     def _publish(self, batch_ids: Sequence[int]) -> None:
         columns = ", ".join([*self._groups, *[f"{formula} AS {name}" for name, formula in self._report.items()]])
         self._layer.publish(self._name, f"SELECT {columns} FROM {self._batches.sql(batch_ids)}")
-
-
-def keep_current(
-    facts: MergedTable, totals: RunningTotals, contribution: Callable[[DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A batch writer for a summary that adds up ``contribution`` over the respondents in ``facts``.
-
-    For the respondents in a batch, it withdraws what they contributed before and adds what they contribute now.
-    """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(facts.merged(batch)) as changes, cached(facts.earlier_rows(changes, batch_id)) as before:
-            if before.isEmpty():
-                totals.update(batch_id, contribution(changes))
-            else:
-                totals.update(batch_id, contribution(facts.merged(before, changes)), contribution(before))
-            facts.upsert(changes, batch_id)
-
-    return write_batch

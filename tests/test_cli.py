@@ -64,6 +64,16 @@ def test_queries_run_on_the_tables_of_the_warehouse(run, tmp_path, awkward_dir):
     assert run("sample", "--one-in", "2").count("|48|") == 1
 
 
+def test_a_load_with_detected_columns_leads_to_the_standard_reports(run, tmp_path, awkward_dir):
+    write_file(tmp_path, "csv/2013/a.csv", "SEQNO,_STATE,SITE,JOB,EMPLOY1,GENHLTH,SMOKDAY2,ASTHMA", "1,48,N,5,4,4,3,1")
+    files = ["--input", str(tmp_path / "csv")]
+    run("ingest", "--detect", *files)
+    run("model", "--detected", "--years", "2013")
+    assert "|48|4|3.0|" in run("query", "smoking_by_general_health")
+    assert "|employment|48|5|1|3.0|" in run("report", *files, "--years", "2013", "--rename", "employ", "job", "2013")
+    assert "|asthma|genhlth|200|1|1.0|" in run("conditions", *files, "--data", awkward_dir, "--conditions", "asthma")
+
+
 def test_the_help_says_what_each_query_does(run, capsys):
     with pytest.raises(SystemExit):
         run("query", "--help")
@@ -76,5 +86,6 @@ def test_jobs_on_a_folder_of_tables(run, awkward_dir):
     source = ["--source", f"SELECT * FROM parquet.`{awkward_dir}/interviews.parquet`"]
     assert "|genhlth|" in run("quarantine", "--data", awkward_dir, *source)
     assert "|inserted|" in run("merge", "tobacco_use", "--data", awkward_dir, *source)
-    run("stream", "latest", "--data", awkward_dir)
+    assert "|version_no|" in run("history", "--data", awkward_dir)
+    run("stream", "latest", "--data", awkward_dir, "--partitions", "3")
     assert "|message_id|" in run("show", "test_jobs_on_a_folder_of_tables_modelled.latest_interviews")

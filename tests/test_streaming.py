@@ -11,7 +11,7 @@ from tallyfield.plans.ingest.staging import Staging
 from tallyfield.schema import ANSWER_ENTITIES
 from tallyfield.sources.catalog import Layer
 from tallyfield.sources.tables import read_table, stream_table
-from tallyfield.streaming import feed, loading, sql, summaries
+from tallyfield.streaming import changes, feed, loading, sql, summaries
 from tallyfield.streaming.tables import live_batches
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.inputs import read_rows, write_file, write_table
@@ -75,7 +75,7 @@ def test_a_redelivered_message_raises_no_second_alert(spark, warehouse, awkward_
 
 
 def test_corrections_leave_the_averages_as_if_they_had_come_first(warehouse, awkward_dir, replay_feed):
-    replay_feed(lambda messages: summaries.track_health_averages(messages, warehouse.reporting, fold_every=2))
+    replay_feed(lambda messages: summaries.track_health_averages(messages, warehouse.reporting))
     assert_matches_sql(warehouse.reporting.read(summaries.HEALTH_AVERAGES), awkward_dir, sql.CURRENT_HEALTH_AVERAGES)
 
 
@@ -105,6 +105,38 @@ def test_sections_wait_for_their_match_across_restarts(spark, warehouse, awkward
     assert_matches_sql(report, awkward_dir, sql.CURRENT_SMOKING_BY_GENERAL_HEALTH)
 
 
+def test_a_batch_touches_only_its_own_state_and_old_totals_go(spark, warehouse, tmp_path):
+    for batch in range(40):
+        numbers = [batch * changes.NUMBERS_PER_ENTRY, batch // 2 * changes.NUMBERS_PER_ENTRY]
+        answers = {"_state": 48, "genhlth": batch}
+        rows = [answers | {"message_id": 2 * batch + at, "seqno": seqno} for at, seqno in enumerate(numbers)]
+        write_table(tmp_path, "interview_feed", rows, f"part{batch}")
+    settings = spark.conf.getAll
+    messages = stream_table(spark, str(tmp_path), "interview_feed", files_per_batch=1)
+    query = summaries.track_health_averages(messages, warehouse.reporting, partitions=1)
+    assert spark.conf.getAll == settings
+    query.awaitTermination()
+
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert len(states) == states[-1].numRowsTotal == 40
+    assert all(state.numRowsUpdated <= 2 and state.numShufflePartitions == 1 for state in states)
+    assert len(list(Path(warehouse.root).glob("reporting/*_batches/batch_id=*"))) == 2
+    assert_matches_sql(warehouse.reporting.read(summaries.HEALTH_AVERAGES), str(tmp_path), sql.CURRENT_HEALTH_AVERAGES)
+
+
+def test_folded_partitions_go_and_the_rest_is_read_without_a_shuffle(spark, warehouse, tmp_path, capsys):
+    for batch in range(7):
+        write_table(tmp_path, "interview_feed", [{"message_id": batch, "seqno": batch % 3, "_state": 48}], f"p{batch}")
+    messages = stream_table(spark, str(tmp_path), "interview_feed", files_per_batch=1)
+    feed.upsert_arriving(messages, warehouse.modelled, partitions=2, fold_every=2).awaitTermination()
+    left = sorted(path.name for path in Path(warehouse.root).glob("modelled/*_batches/batch_id=*"))
+    assert left == ["batch_id=3", "batch_id=5", "batch_id=6"]
+    latest = warehouse.modelled.read(feed.LATEST_INTERVIEWS)
+    assert_same_rows(latest.select("seqno", "message_id"), [(0, 6), (1, 4), (2, 5)])
+    latest.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_each_file_is_loaded_once(warehouse, tmp_path: Path, run_with_a_stop):
     def start():
         return loading.load_arriving_files(warehouse.staging, str(tmp_path))
