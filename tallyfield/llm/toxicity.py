@@ -12,6 +12,7 @@ of them and all sampled positives, and the classifiers are averaged.
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 from math import ceil
 from typing import NamedTuple
 
@@ -36,14 +37,17 @@ _STEPS = 400
 
 
 class ToxicityModel(NamedTuple):
-    """A text's log-odds of being toxic are ``bias`` plus the weights of the stems that it holds."""
+    """A text's log-odds of being toxic are ``bias`` plus the weights of the stems that it holds.
 
-    weights: dict[str, float]
+    A stem's second weight is added if two different words have it, as one alone may be an innocent use.
+    """
+
+    weights: dict[str, tuple[float, float]]
     bias: float
 
 
 class Presence(NamedTuple):
-    """Which stems occur in which of ``count`` texts, as pairs of positions."""
+    """Which weights apply to which of ``count`` texts, as pairs of positions."""
 
     texts: np.ndarray
     stems: np.ndarray
@@ -51,7 +55,7 @@ class Presence(NamedTuple):
 
     @classmethod
     def of(cls, lists: pa.ListArray) -> "Presence":
-        """From one list of stem positions per text."""
+        """From one list of weight positions per text."""
         return cls(np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten().to_numpy(), len(lists))
 
     def scores(self, parameters: np.ndarray) -> np.ndarray:
@@ -82,7 +86,7 @@ def _slopes(scores: np.ndarray, label: int) -> np.ndarray:
 
 
 def fit_non_negative(positives: Presence, unlabelled: Presence, prior: float, penalties: np.ndarray) -> np.ndarray:
-    """The weights and then the bias that minimise the non-negative risk, by Adam, with a ridge penalty for each stem.
+    """The weights and then the bias that minimise the non-negative risk, by Adam, with a ridge penalty on each.
 
     A true loss is never negative. Whenever the estimate of ``clean_risk`` is, the model has begun to memorise the
     positives, and the step raises that estimate instead. Weights stay at or above 0, so padding cannot hide an insult.
@@ -135,13 +139,14 @@ def _telling_stems(positives: DataFrame, unlabelled: DataFrame, ratio: float, mo
 
 
 def _stem_positions(text: Column, stems: Sequence[str]) -> Column:
-    """The sorted positions of the given stems that a whole text holds."""
-    positions, shortest = {stem: at for at, stem in enumerate(stems)}, _STEM_LENGTHS[0]
+    """The sorted positions of the weights that apply to a whole text, where each of the stems has two in a row."""
+    positions, shortest = {stem: 2 * at for at, stem in enumerate(stems)}, _STEM_LENGTHS[0]
     openings = {stem[:shortest] for stem in stems}
 
     def find(text: bytes) -> list[int]:
-        own = _stems(word for word in _words(text) if word[:shortest] in openings)
-        return sorted(positions[stem] for stem in own & positions.keys())
+        likely = (word for word in _words(text) if word[:shortest] in openings)
+        uses = Counter(stem for word in likely for stem in _stems([word]) if stem in positions)
+        return sorted(positions[stem] + more for stem, words in uses.items() for more in range(min(words, 2)))
 
     def convert(pieces: Iterable[pa.Array]) -> Iterator[pa.Array]:
         for piece in pieces:
@@ -203,19 +208,19 @@ def train_toxicity(
     stems = _telling_stems(sample, unlabelled, n_positives / n_unlabelled, max_stems)
     found = _stem_positions(F.col("text"), list(stems)).alias("stems")
     known = Presence.of(sample.select("draw", found).toArrow().sort_by("draw")["stems"].combine_chunks())
-    penalties = shrinkage * prior / n_positives / np.array(list(stems.values())) ** 2
+    penalties = shrinkage * prior / n_positives / np.repeat(list(stems.values()), 2) ** 2
 
     def fit(bag: Presence) -> np.ndarray:
         return fit_non_negative(known, bag, prior, penalties)
 
     rows = unlabelled.select(F.xxhash64("text").alias("text_hash"), found)
     *weights, bias = _average_over_bags(rows, ceil(n_unlabelled / bag_rows), fit)
-    return ToxicityModel({stem: weight for stem, weight in zip(stems, weights) if weight}, bias)
+    return ToxicityModel({stem: pair for stem, pair in zip(stems, batched(weights, 2)) if any(pair)}, bias)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic. Null and empty texts get that of the bias alone."""
-    weights = F.lit(np.array([*model.weights.values(), 0.0]))
+    weights = F.lit(np.append(list(model.weights.values()), 0.0))
     found = _stem_positions(text_of(text).cast("binary"), list(model.weights))
     with_stems = documents.withColumn("score", found)
     log_odds = F.aggregate("score", F.lit(model.bias), lambda total, position: total + weights[position])
