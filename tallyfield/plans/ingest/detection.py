@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallyfield.functions.csv_fields import column_names
-from tallyfield.functions.names import in_backticks
+from tallyfield.functions.names import in_backticks, quoted
 from tallyfield.operators.shaping import aggregate_rows, union_all
 from tallyfield.plans.ingest.parsing import LOADED, ORIGIN_COLUMNS, parse_lines
 from tallyfield.plans.ingest.profile import count_fields
@@ -64,7 +64,7 @@ def ingest_detected(layer: Layer, input_folder: str, years: Sequence[int] | None
 
     def describe(year: int, stored: DataFrame) -> DataFrame:
         columns = {
-            name: {"stored_type": F.lit(data_type), "row_count": F.count("*"), "filled_rows": F.count(in_backticks(name))}
+            name: {"stored_type": F.lit(data_type), "row_count": F.count("*"), "filled_rows": F.count(quoted(name))}
             for name, data_type in stored.drop("survey_year").dtypes
         }
         return aggregate_rows(stored, [], columns, "column_name").withColumn("survey_year", F.lit(year))

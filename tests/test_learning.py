@@ -188,7 +188,8 @@ def test_known_ever_smokers_are_never_imputed_as_never_smokers(spark):
         {"seqno": number, "_state": 48, "survey_year": 2011, "smoke100": ever, "smokday2": now}
         for number, (ever, now) in enumerate(answers * 500)
     ]
-    shares = dict(imputed_state_estimates(frame_of(spark, "interviews", rows)).select("measure", "pooled_share").collect())
+    estimates = imputed_state_estimates(frame_of(spark, "interviews", rows))
+    shares = dict(estimates.select("measure", "pooled_share").collect())
     assert shares["current_smoker"] + shares["former_smoker"] == pytest.approx(0.5)
     assert shares["current_smoker"] == pytest.approx(0.25, abs=0.02) and shares["poor_health"] is None
 
@@ -216,7 +217,8 @@ def test_a_clash_scores_the_same_at_any_codes_and_fieldwork_never_clashes(spark,
 def test_only_equal_scores_share_a_rank(spark):
     scores = [(n, 48, 2011, score) for n, score in enumerate([1.001, 1.002, 1.002, 0.0, 0.0, 7.5])]
     frame = frame_of(spark, "seqno long, _state long, survey_year long, implausibility double", scores)
-    assert rows_of(plausibility.ranked(frame).select("rank", "seqno")) == [(1, 5), (2, 1), (2, 2), (4, 0), (5, 3), (5, 4)]
+    ranks = plausibility.ranked(frame).select("rank", "seqno")
+    assert rows_of(ranks) == [(1, 5), (2, 1), (2, 2), (4, 0), (5, 3), (5, 4)]
 
 
 def test_imputation_covers_every_state_of_awkward_tables(spark, awkward_dir):

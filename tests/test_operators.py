@@ -78,7 +78,7 @@ def test_a_lookup_slices_its_hot_key(one_third_hot):
 @pytest.mark.parametrize("hub", [-5, 10**9])
 def test_the_links_of_a_hub_are_not_left_to_one_task(one_third_hot, hub):
     other = F.when(F.col("seqno") == 0, hub).otherwise(F.col("id") + 10**6)
-    components = connected_components(one_third_hot.select(F.col("id").alias("node"), F.array(other).alias("neighbours")))
+    components = connected_components(one_third_hot.select("id", F.array(other)).toDF("node", "neighbours"))
     assert_evenly_spread(components, 48_000)
     assert components.where(F.col("component") == min(hub, 0)).count() == 16_000
 
