@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Names that the operators use for results or working columns, and two that need quoting.
 CLASHING = (
     "row identity plan Emitted copy rate target size who gone lines counts n_lines n_words kept group fences verdict "
