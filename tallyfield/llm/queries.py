@@ -98,7 +98,7 @@ def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(text_of("text")).cast("long") + 1).alias("size"),
         F.crc32(text_of("text")).alias("text_crc32"),
     )
-    placed = sharding.assign_shards(manifest, SHARDS, order=manifest.columns)
+    placed = sharding.assign_shards(manifest, SHARDS, content=["size", "text_crc32"])
     return placed.select(
         *manifest.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

@@ -54,17 +54,18 @@ def shuffled_position(spark: SparkSession, number: Column, rows: int, seed: int
 
 
 def assign_shards(
-    frame: DataFrame, shards: int, *, seed: int = 0, order: Sequence[str] = ("doc_id", "text")
+    frame: DataFrame, shards: int, *, seed: int = 0, doc_id: str = "doc_id", content: Sequence[str] = ("text",)
 ) -> DataFrame:
     """Add ``row_number``, ``shard`` and ``slot``. Shards differ by one row at most, and slots count from 0.
 
-    Rows are numbered by ``order``, nulls first, so the result does not depend on how the input is partitioned. Rows
-    that are equal in ``order`` each get a place of their own, in either sequence. Equal texts scatter like all others.
+    Rows are numbered by id, null first, and then by the hash of their ``content``, so the result does not depend on
+    how the input is partitioned. Rows that are equal in both each get a place of their own, in either sequence. Equal
+    texts scatter like all others.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     number, position, place = (spare_name(name, frame) for name in ("number", "position", "place"))
-    numbered, rows = number_rows(frame, [quoted(column) for column in order], number)
+    numbered, rows = number_rows(frame, [quoted(doc_id), F.xxhash64(F.lit(0), *map(quoted, content))], number)
     shuffled = numbered.withColumn(position, shuffled_position(frame.sparkSession, F.col(number), rows, seed))
     own_place = F.struct(
         F.col(number).alias("row_number"),
