@@ -76,6 +76,16 @@ version."""
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
+_WHOLE_LICENCES = {
+    "MIT": _MIT,
+    "ISC": _ISC.format(condition=_ISC_CONDITION),
+    "0BSD": _ISC.format(condition=""),
+    "BSD-2-Clause": _BSD.format(third_clause=""),
+    "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
+    "Zlib": _ZLIB,
+}
+# What may stand above a whole licence besides its copyright lines: a title, and then a reservation of rights.
+_HEADING_PARTS = [["", "{0} License", "The {0} License", "The {0} License ({0})"], ["", "All rights reserved."]]
 # The GNU licences by short name: their full name and their versions.
 _GNU = {
     "GPL": ("GNU General Public License", ["2", "3"]),
@@ -117,17 +127,9 @@ def _names() -> dict[str, list[str]]:
 
 def standard_licenses() -> list[tuple[str, str]]:
     """Pairs of identifier and text: whole licences, standard headers, and the usual one-sentence notices."""
-    texts = [
-        ("MIT", _MIT),
-        ("ISC", _ISC.format(condition=_ISC_CONDITION)),
-        ("0BSD", _ISC.format(condition="")),
-        ("BSD-2-Clause", _BSD.format(third_clause="")),
-        ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-        ("Zlib", _ZLIB),
-        ("Apache-2.0", _APACHE_HEADER),
-        ("MPL-2.0", _MPL_HEADER),
-        (ALL_RIGHTS_RESERVED, "All rights reserved."),
-    ]
+    texts = [("Apache-2.0", _APACHE_HEADER), ("MPL-2.0", _MPL_HEADER), (ALL_RIGHTS_RESERVED, "All rights reserved.")]
+    for (identifier, wording), *heading in product(_WHOLE_LICENCES.items(), *_HEADING_PARTS):
+        texts.append((identifier, "\n".join([*heading, wording]).format(identifier).strip()))
     for short, (name, versions) in _GNU.items():
         texts += [(f"{short}-{float(each)}-or-later", _GPL_HEADER.format(name=name, version=each)) for each in versions]
     sentences = [" ".join(parts) for parts in product(*_NOTICE_PARTS)]

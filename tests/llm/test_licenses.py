@@ -27,7 +27,7 @@ def test_whole_texts_passages_and_notices_are_found(spark):
     respelled = WORDING["MIT"].replace("sublicense", "sub-licence")
     rewrapped = "\n".join(f"# {line}" for line in textwrap.wrap(respelled, 37))
     texts = [
-        f"Copyright (c) 2020 Jo Example\n\n{rewrapped.upper()}",
+        f"The MIT Licence (MIT)\n\nCopyright (c) 2020 Jo Example\n\n{rewrapped.upper()}",
         f"Copyright 1999 Example Ltd\nAll rights reserved.\n{WORDING['BSD-3-Clause']}",
         f"{prose(1)}\nReleased under the MIT Licence\nLicensed under CC BY-NC 4.0.\n{prose(2)}",
         f"{prose(1)}\nAll rights reserved.",
@@ -37,7 +37,7 @@ def test_whole_texts_passages_and_notices_are_found(spark):
     found = {row.doc_id: row for row in scan_licenses(frame_of(spark, [*map(document, range(6), texts)])).collect()}
     assert [(found[n].whole_text_license, found[n].licenses) for n in range(6)] == [
         ("MIT", ["MIT"]),
-        (None, ["BSD-3-Clause"]),
+        ("BSD-3-Clause", ["BSD-3-Clause"]),
         (None, ["CC-BY-NC-4.0", "MIT"]),
         (None, [ALL_RIGHTS_RESERVED]),
         (None, []),
