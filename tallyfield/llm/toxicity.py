@@ -31,7 +31,8 @@ MAX_POSITIVES = 5_000
 _WORD = re.compile(r"\w+")
 # A word is followed by a space before it is cut to these lengths, so a short word is also a stem as a whole.
 _STEM_LENGTHS = (4, 5, 6, 7, 8, 24)
-_MOST_CANDIDATE_STEMS = 200_000
+_STEMS_PER_BATCH = 200_000
+# The learning rate falls from this value to 0 over the steps.
 _LEARNING_RATE = 0.3
 _STEPS = 400
 
@@ -118,7 +119,7 @@ def _stem_counts(texts: DataFrame, name: str, wanted: frozenset[str] | None = No
         for text in (text for batch in batches for text in batch["text"]):
             stems = _stems(_words(text.as_py()))
             counts.update(stems if wanted is None else stems & wanted)
-            if len(counts) > _MOST_CANDIDATE_STEMS:
+            if len(counts) > _STEMS_PER_BATCH:
                 yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
                 counts.clear()
         yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
@@ -126,10 +127,12 @@ def _stem_counts(texts: DataFrame, name: str, wanted: frozenset[str] | None = No
     return texts.mapInArrow(count, f"stem string, {name} long").groupBy("stem").agg(F.sum(name).alias(name))
 
 
-def _telling_stems(positives: DataFrame, unlabelled: DataFrame, ratio: float, most: int) -> dict[str, float]:
+def _telling_stems(
+    positives: DataFrame, unlabelled: DataFrame, ratio: float, tried: int, most: int
+) -> dict[str, float]:
     """The stems whose excess among the positives is least likely to be chance, with its log-likelihood ratio."""
     with scratch_table(_stem_counts(positives, "seen").where(F.col("seen") > 1), "toxic-stems") as counted:
-        frequent = counted.orderBy(F.desc("seen"), "stem").limit(_MOST_CANDIDATE_STEMS)
+        frequent = counted.orderBy(F.desc("seen"), "stem").limit(tried)
         candidates = frozenset(frequent.toArrow()["stem"].to_pylist())
         both = frequent.join(_stem_counts(unlabelled, "usual", candidates), "stem", "left")
         seen, expected = F.col("seen"), (F.coalesce("usual", F.lit(0)) + 1) * ratio
@@ -182,6 +185,7 @@ def train_toxicity(
     *,
     max_positives: int = MAX_POSITIVES,
     max_stems: int = 1_000,
+    candidate_stems: int = 200_000,
     bag_rows: int = 20_000,
     shrinkage: float = 6.0,
     text: str = "text",
@@ -189,7 +193,8 @@ def train_toxicity(
     """Learn from toxic ``positives`` and from ``unlabelled`` texts of which the share ``prior`` is toxic.
 
     At most ``max_positives`` positives are used, drawn by hash. All unlabelled texts are used, in bags of about
-    ``bag_rows``. The model weighs up to ``max_stems`` stems, and ``shrinkage`` holds back those with weak evidence.
+    ``bag_rows``. The model weighs the ``max_stems`` most telling of the ``candidate_stems`` that are most frequent
+    among the positives, and ``shrinkage`` holds back those with weak evidence.
 
     Only the text is read; a null one is empty, and repeated ones count each time. Without positives or unlabelled
     texts, or with a prior of 0 or 1, there is nothing to learn and every text gets the prior as its score.
@@ -205,7 +210,7 @@ def train_toxicity(
         with np.errstate(divide="ignore"):
             return ToxicityModel({}, float(np.log(prior) - np.log(1 - prior)))
 
-    stems = _telling_stems(sample, unlabelled, n_positives / n_unlabelled, max_stems)
+    stems = _telling_stems(sample, unlabelled, n_positives / n_unlabelled, candidate_stems, max_stems)
     found = _stem_positions(F.col("text"), list(stems)).alias("stems")
     known = Presence.of(sample.select("draw", found).toArrow().sort_by("draw")["stems"].combine_chunks())
     penalties = shrinkage * prior / n_positives / np.repeat(list(stems.values()), 2) ** 2
