@@ -32,7 +32,7 @@ def unpack(frame: DataFrame, struct: str) -> DataFrame:
     return frame.drop(*fields).select("*", f"{struct}.*").drop(struct)
 
 
-def _pieces(values: pa.Array) -> Iterator[pa.Array]:
+def pieces_of(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of about a million bytes or list items; a longer value ends its slice."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     sizes = lengths.fill_null(0).to_numpy().astype(np.int64)
@@ -48,7 +48,7 @@ def in_pieces(convert: Callable[[Iterable[pa.Array]], Iterator[pa.Array]], value
     """
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from convert(piece for batch in batches for piece in _pieces(batch))
+        yield from convert(piece for batch in batches for piece in pieces_of(batch))
 
     # Otherwise the optimiser copies the call into every filter on its result, and each text is worked on twice.
     return F.arrow_udf(over_batches, result_type).asNondeterministic()(values)

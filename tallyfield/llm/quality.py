@@ -8,12 +8,13 @@ group that is all good, and junk cannot move them far while it is under a quarte
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import count
+from math import log
 from string import ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfield.functions.names import quoted
@@ -105,11 +106,38 @@ def _group_path(groups: Sequence[str]) -> Column:
     return F.array(*(quoted(column).cast("string") for column in groups)).cast("array<string>")
 
 
-def _fence(signal: Signal, width: float, accuracy: int) -> Column:
-    quartiles = F.percentile_approx(signal.name, [0.25, 0.75], accuracy)
-    reach = width * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_spread))
-    low = quartiles[0] - reach if signal.two_sided else F.lit(float("-inf"))
-    return F.struct(low.alias("low"), (quartiles[1] + reach).alias("high")).alias(signal.name)
+def _sketches(rows: DataFrame, groups: Sequence[str], signals: Sequence[Signal], relative_error: float) -> DataFrame:
+    """A DDSketch (Masson, Rim and Lee, 2019) per ``group`` and ``signal``: the ``count`` in each geometric bucket."""
+    growth, value = (1 + relative_error) / (1 - relative_error), F.col("value")
+    middle = F.when(value > 0, (1 - relative_error) * growth ** F.ceil(F.log(value) / log(growth))).otherwise(0.0)
+    values = F.posexplode(F.array(*(signal.value() for signal in signals))).alias("signal", "value")
+    observed = rows.select(_group_path(groups).alias("group"), values)
+    return observed.groupBy("group", "signal", middle.alias("bucket")).count()
+
+
+def _quartiles(sketches: DataFrame) -> DataFrame:
+    """``rows``, ``lower`` and ``upper`` for each group and for each wider one, whose sketch merges those within it."""
+    prefixes = F.transform(F.sequence(F.lit(0), F.size("group")), lambda depth: F.slice("group", 1, depth))
+    merged = sketches.withColumn("group", F.explode(prefixes)).groupBy("group", "signal", "bucket")
+    sketch = Window.partitionBy("group", "signal")
+    reached = F.sum("count").over(sketch.orderBy("bucket")) / F.sum("count").over(sketch)
+    return (
+        merged.agg(F.sum("count").alias("count"))
+        .withColumn("reached", reached)
+        .groupBy("group", "signal")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.min(F.when(F.col("reached") >= 0.25, F.col("bucket"))).alias("lower"),
+            F.min(F.when(F.col("reached") >= 0.75, F.col("bucket"))).alias("upper"),
+        )
+    )
+
+
+def _fence(number: int, signal: Signal, width: float) -> Column:
+    lower, upper = (F.max(F.when(F.col("signal") == number, F.col(quartile))) for quartile in ("lower", "upper"))
+    reach = width * F.greatest(upper - lower, F.lit(signal.least_spread))
+    low = lower - reach if signal.two_sided else F.lit(float("-inf"))
+    return F.struct(low.alias("low"), (upper + reach).alias("high")).alias(signal.name)
 
 
 def learn_thresholds(
@@ -120,21 +148,19 @@ def learn_thresholds(
     base_failed: Column | None = None,
     fence_width: float = 4.0,
     min_group_rows: int = 50,
-    accuracy: int = 2_000,
+    relative_error: float = 0.005,
 ) -> DataFrame:
     """One row per ``group`` (the array of its values, of which null is one) with the ``fences`` of every signal.
 
-    Quartiles come from Greenwald-Khanna sketches of all rows that pass the base rules, within 1 / ``accuracy`` in rank.
-    Each task sketches its own rows and only sketches are shuffled and merged, so a huge group costs no more than a
-    small one. A group with fewer than ``min_group_rows`` such rows takes the fences of its language, or else of the
-    whole corpus; if that is too small as well, it has none.
+    Quartiles come from sketches of all rows that pass the base rules, within ``relative_error``. Sketches merge by
+    adding their buckets, so many tasks share a huge group, and the result does not depend on partitioning. A group with
+    fewer than ``min_group_rows`` such rows takes the fences of its language, or else of the whole corpus; if that is
+    too small as well, it has none.
     """
-    usable = ~(fails_base_rules() if base_failed is None else base_failed)
-    prefixes = F.array(*(F.slice(_group_path(groups), 1, depth) for depth in range(len(groups) + 1)))
-    values = (F.when(usable, signal.value()).alias(signal.name) for signal in signals)
-    levels = measured.select(usable.alias("usable"), *values, F.explode(prefixes).alias("group")).groupBy("group")
-    fences = F.struct(*(_fence(signal, fence_width, accuracy) for signal in signals))
-    sketched = checkpoint(levels.agg(F.when(F.count_if("usable") >= min_group_rows, fences).alias("fences")))
+    usable = measured.where(~(fails_base_rules() if base_failed is None else base_failed))
+    quartiles = _quartiles(_sketches(usable, groups, signals, relative_error)).groupBy("group")
+    fences = F.struct(*(_fence(number, signal, fence_width) for number, signal in enumerate(signals)))
+    sketched = checkpoint(quartiles.agg(F.when(F.max("rows") >= min_group_rows, fences).alias("fences")))
 
     def fall_back(thresholds: DataFrame, depth: int) -> DataFrame:
         wider = sketched.where(F.size("group") == depth).toDF("wider", "wider_fences")

@@ -9,29 +9,24 @@ difference, and it makes scores probabilities. Every unlabelled text takes part:
 of them and all sampled positives, and the classifiers are averaged.
 """
 
-import re
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable
 from itertools import batched
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.names import quoted
-from tallyfield.llm.columns import in_pieces, text_of
+from tallyfield.llm.columns import text_of
+from tallyfield.llm.stems import count_stems, stem_features
 from tallyfield.operators.lookups import shuffle_partitions
 from tallyfield.operators.numbering import number_rows
 from tallyfield.shared import scratch_table
 
 MAX_POSITIVES = 5_000
-_WORD = re.compile(r"\w+")
-# A word is followed by a space before it is cut to these lengths, so a short word is also a stem as a whole.
-_STEM_LENGTHS = (4, 5, 6, 7, 8, 24)
-_STEMS_PER_BATCH = 200_000
 # The learning rate falls from this value to 0 over the steps.
 _LEARNING_RATE = 0.3
 _STEPS = 400
@@ -69,14 +64,6 @@ class Presence(NamedTuple):
         return np.append(np.bincount(self.stems, slopes[self.texts], size - 1), slopes.sum()) / self.count
 
 
-def _words(text: bytes) -> set[str]:
-    return {word + " " for word in set(_WORD.findall(text.decode(errors="replace").casefold()))}
-
-
-def _stems(words: Iterable[str]) -> set[str]:
-    return {word[:length] for word in words for length in _STEM_LENGTHS}
-
-
 def clean_risk(positives: Presence, unlabelled: Presence, prior: float, parameters: np.ndarray) -> float:
     """The loss on clean texts, estimated as that on the unlabelled ones less the toxic share of it."""
     return np.mean(unlabelled.scores(parameters) ** 2) - prior * np.mean(positives.scores(parameters) ** 2)
@@ -111,53 +98,20 @@ def fit_non_negative(positives: Presence, unlabelled: Presence, prior: float, pe
     return parameters
 
 
-def _stem_counts(texts: DataFrame, name: str, wanted: frozenset[str] | None = None) -> DataFrame:
-    """In how many of the texts each stem occurs, or each of the ``wanted`` ones."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, schema = Counter(), pa.schema({"stem": pa.string(), name: pa.int64()})
-        for text in (text for batch in batches for text in batch["text"]):
-            stems = _stems(_words(text.as_py()))
-            counts.update(stems if wanted is None else stems & wanted)
-            if len(counts) > _STEMS_PER_BATCH:
-                yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
-                counts.clear()
-        yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
-
-    return texts.mapInArrow(count, f"stem string, {name} long").groupBy("stem").agg(F.sum(name).alias(name))
-
-
 def _telling_stems(
     positives: DataFrame, unlabelled: DataFrame, ratio: float, tried: int, most: int
 ) -> dict[str, float]:
     """The stems whose excess among the positives is least likely to be chance, with its log-likelihood ratio."""
-    with scratch_table(_stem_counts(positives, "seen").where(F.col("seen") > 1), "toxic-stems") as counted:
+    with scratch_table(count_stems(positives, "seen").where(F.col("seen") > 1), "toxic-stems") as counted:
         frequent = counted.orderBy(F.desc("seen"), "stem").limit(tried)
-        candidates = frozenset(frequent.toArrow()["stem"].to_pylist())
-        both = frequent.join(_stem_counts(unlabelled, "usual", candidates), "stem", "left")
+        candidates = frequent.toArrow()["stem"].combine_chunks()
+        both = frequent.join(count_stems(unlabelled, "usual", candidates), "stem", "left")
         seen, expected = F.col("seen"), (F.coalesce("usual", F.lit(0)) + 1) * ratio
         surprise = (seen * F.log(seen / expected) - seen + expected).alias("surprise")
         ranked = both.where(seen > expected).select("stem", surprise).where(F.col("surprise") > 0)
         return dict(ranked.orderBy(F.desc("surprise"), "stem").take(most))
 
 
-def _stem_positions(text: Column, stems: Sequence[str]) -> Column:
-    """The sorted positions of the weights that apply to a whole text, where each of the stems has two in a row."""
-    positions, shortest = {stem: 2 * at for at, stem in enumerate(stems)}, _STEM_LENGTHS[0]
-    openings = {stem[:shortest] for stem in stems}
-
-    def find(text: bytes) -> list[int]:
-        likely = (word for word in _words(text) if word[:shortest] in openings)
-        uses = Counter(stem for word in likely for stem in _stems([word]) if stem in positions)
-        return sorted(positions[stem] + more for stem, words in uses.items() for more in range(min(words, 2)))
-
-    def convert(pieces: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        for piece in pieces:
-            yield pa.array(map(find, piece.to_pylist()), pa.list_(pa.int32()))
-
-    return in_pieces(convert, text, "array<int>")
-
-
 def _average_over_bags(rows: DataFrame, bags: int, fit: Callable[[Presence], np.ndarray]) -> list[float]:
     """The mean of the parameters fitted to each bag. Dealing sorted rows in turn shares out every group of copies."""
 
@@ -201,7 +155,7 @@ def train_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior must lie between 0 and 1.")
-    only_text = text_of(text).cast("binary").alias("text")
+    only_text = F.make_valid_utf8(text_of(text)).alias("text")
     positives, unlabelled = positives.select(only_text), unlabelled.select(only_text)
     numbered, n_positives = number_rows(positives, [F.xxhash64("text")], "draw")
     sample, n_positives = numbered.where(F.col("draw") < max_positives), min(n_positives, max_positives)
@@ -211,7 +165,7 @@ def train_toxicity(
             return ToxicityModel({}, float(np.log(prior) - np.log(1 - prior)))
 
     stems = _telling_stems(sample, unlabelled, n_positives / n_unlabelled, candidate_stems, max_stems)
-    found = _stem_positions(F.col("text"), list(stems)).alias("stems")
+    found = stem_features(F.col("text"), list(stems)).alias("stems")
     known = Presence.of(sample.select("draw", found).toArrow().sort_by("draw")["stems"].combine_chunks())
     penalties = shrinkage * prior / n_positives / np.repeat(list(stems.values()), 2) ** 2
 
@@ -226,7 +180,7 @@ def train_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic. Null and empty texts get that of the bias alone."""
     weights = F.lit(np.append(list(model.weights.values()), 0.0))
-    found = _stem_positions(text_of(text).cast("binary"), list(model.weights))
+    found = stem_features(F.make_valid_utf8(text_of(text)), list(model.weights))
     with_stems = documents.withColumn("score", found)
     log_odds = F.aggregate("score", F.lit(model.bias), lambda total, position: total + weights[position])
     return with_stems.withColumn("score", 1 / (1 + F.exp(-log_odds)))
