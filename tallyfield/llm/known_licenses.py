@@ -126,7 +126,7 @@ def _names() -> dict[str, list[str]]:
 
 
 def standard_licenses() -> list[tuple[str, str]]:
-    """Pairs of identifier and text: whole licences, standard headers, and the usual one-sentence notices."""
+    """Pairs of identifier and text: whole licences, standard headers, the usual one-sentence notices and SPDX tags."""
     texts = [("Apache-2.0", _APACHE_HEADER), ("MPL-2.0", _MPL_HEADER), (ALL_RIGHTS_RESERVED, "All rights reserved.")]
     for (identifier, wording), *heading in product(_WHOLE_LICENCES.items(), *_HEADING_PARTS):
         texts.append((identifier, "\n".join([*heading, wording]).format(identifier).strip()))
@@ -135,4 +135,5 @@ def standard_licenses() -> list[tuple[str, str]]:
     sentences = [" ".join(parts) for parts in product(*_NOTICE_PARTS)]
     for identifier, names in _names().items():
         texts += [(identifier, sentence.format(name)) for sentence, name in product(sentences, names)]
-    return texts
+    identifiers = dict.fromkeys(identifier for identifier, _ in texts if identifier != ALL_RIGHTS_RESERVED)
+    return texts + [(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in identifiers]

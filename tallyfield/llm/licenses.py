@@ -123,7 +123,8 @@ def scan_licenses(
 
     Null, empty and unlicensed texts get empty lists. Rows with equal ids and equal texts give one row, and a null id is
     an id like any other. A text that is known under several identifiers gets them all, and the first as its
-    ``whole_text_license``. Other columns are ignored.
+    ``whole_text_license``. Texts of any length are scanned whole, other columns are ignored, and an empty table gives
+    no rows.
     """
     spark = documents.sparkSession
     pairs = standard_licenses() if known is None else known

@@ -52,6 +52,14 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
+def contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """The rows that can rank. Equal vectors tie, so those are their ``k`` smallest ids and one for the query's own."""
+    _, group = np.unique(vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, group))
+    ids_so_far = np.cumsum(ids[order] != np.roll(ids[order], 1))
+    return order[ids_so_far - ids_so_far[np.searchsorted(group[order], group[order])] <= k]
+
+
 def prepare_block(ids: np.ndarray, vectors: np.ndarray, basis: np.ndarray, head_width: int) -> Block:
     """Sort vectors by length and rotate them into ``basis``."""
     lengths = np.linalg.norm(vectors, axis=1)
@@ -146,24 +154,27 @@ def top_inner_products(
     ``block_components`` numbers at most, which bounds a task's memory. ``head_energy`` affects only the speed.
 
     Rows with a null id, vector or component take no part. Short vectors count as padded with zeros. A repeated
-    candidate takes a rank each time, and queries that share an id share one list. Other columns are ignored. Vectors so
-    long that a score could exceed BIGINT raise ValueError.
+    candidate takes a rank each time, and queries that share an id share one list. Other columns are ignored, and an
+    empty side gives no rows. Vectors so long that a score could exceed BIGINT raise ValueError.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    asked, n_queries, query_width, longest_query = _usable(queries.select(vec_id, vector).distinct(), vec_id, vector)
+    queries = queries.select(quoted(vec_id), quoted(vector)).distinct()
+    asked, n_queries, query_width, longest_query = _usable(queries, vec_id, vector)
     offered, n_candidates, candidate_width, longest_candidate = _usable(candidates, vec_id, vector)
     if longest_query * longest_candidate * (1 + _SLACK) >= 2**63:
         raise ValueError("The vectors are too long for their inner products to fit a BIGINT.")
     width = max(query_width, candidate_width)
     basis, head_width = _singular_basis(offered, width, head_energy) if n_candidates else (np.eye(width), width)
 
-    def as_block(table: pa.Table) -> Block:
-        vectors = _matrix(table["vector"].combine_chunks(), width)
-        return prepare_block(table["id"].to_numpy(), vectors, basis, head_width)
+    def as_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return table["id"].to_numpy(), _matrix(table["vector"].combine_chunks(), width)
 
     def search_tile(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        own_queries, own_candidates = as_block(query_rows), as_block(candidate_rows)
+        ids, vectors = as_arrays(candidate_rows)
+        able = contenders(ids, vectors, k)
+        own_candidates = prepare_block(ids[able], vectors[able], basis, head_width)
+        own_queries = prepare_block(*as_arrays(query_rows), basis, head_width)
         found = [
             search_block(own_queries.take(slice(start, start + _QUERIES_AT_ONCE)), own_candidates, k, skip_own_id)[0]
             for start in range(0, len(query_rows) or 1, _QUERIES_AT_ONCE)

@@ -33,15 +33,17 @@ def test_whole_texts_passages_and_notices_are_found(spark):
         f"{prose(1)}\nAll rights reserved.",
         WORDING["MIT"].replace("free of charge", "for a fee"),
         "It was not released under the MIT License.\nLicensed under CC BY-NC 9.0.",
+        f"{prose(3, 70_000)}\n/* SPDX-License-Identifier: GPL-2.0-or-later */",
     ]
-    found = {row.doc_id: row for row in scan_licenses(frame_of(spark, [*map(document, range(6), texts)])).collect()}
-    assert [(found[n].whole_text_license, found[n].licenses) for n in range(6)] == [
+    found = {row.doc_id: row for row in scan_licenses(frame_of(spark, [*map(document, range(7), texts)])).collect()}
+    assert [(found[n].whole_text_license, found[n].licenses) for n in range(7)] == [
         ("MIT", ["MIT"]),
         ("BSD-3-Clause", ["BSD-3-Clause"]),
         (None, ["CC-BY-NC-4.0", "MIT"]),
         (None, [ALL_RIGHTS_RESERVED]),
         (None, []),
         (None, []),
+        (None, ["GPL-2.0-or-later"]),
     ]
     assert [tuple(match) for match in found[2].matches] == [(5, 5, "MIT"), (6, 6, "CC-BY-NC-4.0")]
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfield.llm.search import prepare_block, quantise, search_block, top_inner_products
+from tallyfield.llm.search import contenders, prepare_block, quantise, search_block, top_inner_products
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -40,6 +40,13 @@ def test_the_bounds_spare_most_pairs():
     assert scored < 0.02 * 100 * len(vectors)
 
 
+def test_of_many_equal_vectors_only_the_smallest_ids_contend():
+    ids = np.array([9, 3, 3, 3, 7, 5, 8, 6, 9])
+    vectors = np.array([[1, 2]] * 7 + [[2, 1]] * 2)
+    assert sorted(ids[contenders(ids, vectors, 2)]) == [3, 3, 3, 5, 6, 7, 9]
+    assert len(contenders(ids[:0], vectors[:0], 2)) == 0
+
+
 def test_odd_rows_and_clashing_columns(spark):
     nan, infinity = float("nan"), float("inf")
     unusable = [(10, None), (11, [1.0, None]), (12, [nan, 1.0]), (13, [-infinity, 1.0]), (None, [9.0, 9.0])]
@@ -49,6 +56,7 @@ def test_odd_rows_and_clashing_columns(spark):
     usable = [(0, [256, -1]), (0, [256, -1]), (1, [128]), (2, []), (3, [-256, 512, 768])]
     assert_same_rows(top_inner_products(vectors, vectors, 5), brute_force(usable[1:], usable, 5))
     assert top_inner_products(vectors.limit(0), vectors, 5).isEmpty()
+    assert top_inner_products(vectors, vectors.limit(0), 5).isEmpty()
 
 
 def test_scores_that_could_overflow_are_refused(spark):
