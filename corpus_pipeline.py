@@ -5,11 +5,16 @@ the columns that they were given. Extra columns travel in a struct where an oper
 empty table stays empty.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfield.llm import line_dedup, mixing, quality, queries, simhash
-from tallyfield.shared import stored
+from tallyfield.session import build_session
+from tallyfield.shared import fresh_folder
+from tallyfield.sources.files import Folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +55,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a folder. Each result is written to the shared folder and read again."""
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    attempts = (f"{folder}/{name}" for name in Folder(spark, folder).names())
+    return next((attempt for attempt in attempts if "_SUCCESS" in Folder(spark, attempt).names()), None)
+
+
+def resume(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Apply to the ``documents`` of a folder those stages that have no finished result under ``output_dir`` yet.
+
+    Each attempt at a stage writes a Parquet folder of its own, so a stopped run loses only the stage that it was in.
+    Other documents need another ``output_dir``.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        if (result := _finished_attempt(spark, f"{output_dir}/{name}")) is None:
+            result = f"{output_dir}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the ``documents`` of a folder. Each result is written to the shared folder and read again."""
+    return resume(spark, sf_dir, fresh_folder(spark, "corpus"))
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the tokens of a training mix.")
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for all stages' results; finished ones are reused")
+    options = parser.parse_args()
+    tokens = resume(build_session(), options.input, options.output)
+    tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
