@@ -1,5 +1,6 @@
 """Operators that turn raw text into training data for language models.
 
 They share three conventions. Extra columns pass through, except that a result replaces an input column of the same
-name. A null text is treated as an empty one. An empty table gives an empty result with the usual columns.
+name. A text is processed whole however long it is, and a null one is treated as empty. An empty table gives an empty
+result with the usual columns.
 """

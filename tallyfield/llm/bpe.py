@@ -99,7 +99,8 @@ def _decode(decoder: StreamDecoder, ids: np.ndarray) -> str:
 def encode_texts(documents: DataFrame, tokenizer: Mapping, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the ids of each whole text; none for a null or empty one.
 
-    No special token is added, but one that is spelled out in a text gets its id.
+    No special token is added, but one that is spelled out in a text gets its id. Nothing is truncated or padded. Other
+    columns pass through unless they are named like the result, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 

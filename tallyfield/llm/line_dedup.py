@@ -59,7 +59,8 @@ def drop_common_lines(
 
     Every row is returned. A null or empty text is one empty line and becomes empty, as does a text that loses all
     lines. Rows that share an id count as one document and are each rewritten; null is one such id, below all others.
-    Lines are counted as hashes, and the texts are shuffled once at most, to meet their list of positions.
+    Other columns pass through unless they are named like a result, and an empty table stays empty. Lines of any length
+    are counted as hashes, and the texts are shuffled once at most, to meet their list of positions.
     """
     own_identity = F.struct(quoted(doc_id).alias("doc_id"), F.xxhash64(text_of(text)).alias("text_hash"))
     own_lines = F.split(text_of(text), "\n")

@@ -91,8 +91,9 @@ def mix_sources(
     ``targets`` lacks is not taken.
 
     The draw is a hash of the seed, the id and the text, so reruns and retried tasks agree, and repeated rows are
-    each emitted equally often. A null id or text is drawn like any other. The documents are not shuffled as long as
-    the counted table of sources fits a broadcast.
+    each emitted equally often. A null id, and a null, empty or very long text, are drawn like any other. Other columns
+    pass through unless they are named like a result, and an empty table stays empty. The documents are not shuffled as
+    long as the counted table of sources fits a broadcast.
     """
     plan, own_source = spare_name("plan", documents), spare_name("planned_source", documents)
     rates = targets.select(F.col("source").alias(own_source), F.struct("source_size", "target", "rate").alias(plan))

@@ -181,7 +181,8 @@ def judge(
     """Add ``base_failed``, ``kept`` and ``outliers``, the names of the signals beyond their group's fences.
 
     A value on a fence is inside it, and a group without fences is held to the base rules alone. Null and empty texts
-    fail those. Every row is judged by itself, so ids play no part and repeated rows agree.
+    fail those. Every row is judged by itself, so ids play no part and repeated rows agree. Other columns pass through
+    unless they are named like a result, and an empty table stays empty.
     """
     group, fences, verdict = (spare_name(name, measured) for name in ("group", "fences", "verdict"))
     limits = broadcast_if_small(thresholds.toDF(group, fences))

@@ -60,7 +60,8 @@ def assign_shards(
 
     Rows are numbered by id, null first, and then by the hash of their ``content``, so the result does not depend on
     how the input is partitioned. Rows that are equal in both each get a place of their own, in either sequence. Equal
-    texts scatter like all others.
+    texts scatter like all others, and so do null, empty and very long ones. Other columns pass through unless they are
+    named like a result. With fewer rows than shards, or none, the last shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

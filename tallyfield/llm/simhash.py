@@ -138,7 +138,8 @@ def near_duplicate_groups(
     Documents link when their fingerprints differ in at most ``max_distance`` bits. ``component_id`` is the smallest id
     that links reach, and ``is_first`` marks the document that has it; the hash of the text breaks a tie. Null and
     wordless texts have fingerprint 0 and link like any other. A null id ranks last, so it names only a group without
-    any id. Repeated rows get equal results, and other columns are ignored.
+    any id. Every shingle of a long text votes. Repeated rows get equal results, other columns are ignored, and an empty
+    table gives no rows.
     """
     prints = documents.select(
         quoted(doc_id).alias("doc_id"),
@@ -163,7 +164,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 3, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, its first, with all columns as they were."""
+    """Exactly one row of each of the ``near_duplicate_groups``, its first, with all columns as they were.
+
+    That holds for repeated rows too, and for all null and wordless texts together. An empty table stays empty.
+    """
     groups = near_duplicate_groups(
         documents, shingle_words=shingle_words, max_distance=max_distance, doc_id=doc_id, text=text
     )

@@ -178,7 +178,11 @@ def train_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic. Null and empty texts get that of the bias alone."""
+    """Add or replace ``score``, the probability that the whole text, however long, is toxic.
+
+    Null and empty texts get that of the bias alone. No other column is read or changed, so repeated texts tie. An empty
+    table stays empty.
+    """
     weights = F.lit(np.append(list(model.weights.values()), 0.0))
     found = stem_features(F.make_valid_utf8(text_of(text)), list(model.weights))
     with_stems = documents.withColumn("score", found)

@@ -29,6 +29,20 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted(after["bpe_encoding"])
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_it_was_in(spark, tmp_path, monkeypatch):
+    frame_of(spark, [document(n, prose(n)) for n in range(4)]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def resume_with(first: str, second: str) -> list[int]:
+        stages = [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return [row.doc_id for row in corpus_pipeline.resume(spark, str(tmp_path), str(tmp_path / "output")).collect()]
+
+    stopping = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        resume_with("doc_id > 1", stopping)
+    assert resume_with(stopping, "doc_id < 3") == resume_with(stopping, stopping) == [2]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_each_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, name, stage):
     docs = with_clashing_columns(frame_of(spark, odd_documents()))

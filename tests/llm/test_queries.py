@@ -43,8 +43,12 @@ def results(spark, small_dir) -> dict:
 
 @pytest.mark.parametrize(
     "query, statement",
-    [(queries.common_lines, sql.LINES_AFTER_DEDUP), (queries.nearest_vectors, sql.HIGHEST_INNER_PRODUCTS)],
-    ids=["lines", "vectors"],
+    [
+        (queries.warc_round_trip, sql.ARCHIVED_RECORDS),
+        (queries.common_lines, sql.LINES_AFTER_DEDUP),
+        (queries.nearest_vectors, sql.HIGHEST_INNER_PRODUCTS),
+    ],
+    ids=["records", "lines", "vectors"],
 )
 def test_results_equal_their_sql(results, small_dir, query, statement):
     with duckdb.connect() as connection:
@@ -70,12 +74,6 @@ def test_groups_and_counts_equal_their_plain_versions(results, texts):
     assert_same_rows(results[queries.quality_verdicts].select(range(6)), counts)
 
 
-def test_every_page_is_read_back(results, small_dir):
-    pages = pq.read_table(f"{small_dir}/pages.parquet").to_pylist()
-    sizes = [(page["page_id"], len(page["html"].encode())) for page in pages]
-    assert_same_rows(results[queries.warc_round_trip].select(["page_id", "payload_bytes"]), sizes)
-
-
 def test_token_counts_are_those_of_the_tokenizers_library(results, texts):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
     counts = [(n, len(library.encode(text, add_special_tokens=False))) for n, text in texts.items()]
