@@ -1,5 +1,7 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,13 +17,14 @@ SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it is then given a temporary folder.
+    Only a single-machine session may leave it unset; it is then given a temporary folder until the process ends.
     """
     folder = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tallyfield-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
         spark.conf.set(SETTING, folder)
     return folder.rstrip("/")
 

@@ -1,11 +1,13 @@
 """Queries on a few made-up rows, against results worked out by hand."""
 
+from tallyfield.plans.analysis.queries import conditions_by_lifestyle
 from tallyfield.plans.basics.rows import top_k
 from tallyfield.plans.basics.values import weight_to_pounds
 from tallyfield.plans.estimation.queries import raked_poor_health_by_state
+from tallyfield.plans.quality.discovery import table_relationships
 from tallyfield.plans.quality.queries import answer_drift_by_year, discover_skip_rules
 from tests.comparing import assert_same_rows, rows_of
-from tests.inputs import write_table
+from tests.inputs import frame_of, write_table
 
 
 def test_weights_in_kilograms_are_converted_and_sorted_by_their_pounds(spark, tmp_path):
@@ -45,3 +47,25 @@ def test_never_having_smoked_is_found_to_skip_how_often(spark, tmp_path):
     rows = [{"seqno": n, "survey_year": 2011, "smoke100": a, "smokday2": b} for n, (a, b) in enumerate(answers)]
     write_table(tmp_path, "interviews", rows + rows[49:50])
     assert_same_rows(discover_skip_rules(spark, str(tmp_path)), [(2011, "smoke100", 2, "smokday2", 50, 49, 30, 24)])
+
+
+def test_values_relate_tables_only_within_a_state(spark):
+    people = frame_of(spark, "seqno long, _state long", [(1, 48), (1, 48), (2, 48), (3, 25)])
+    calls = frame_of(spark, "seqno long, _state long, day long", [(1, 48, 8), (1, 48, 9), (2, 48, None), (3, 48, 9)])
+    expected = [
+        ("calls.day", "people.seqno", 2, 3, 0, 0, "none"),
+        ("calls.seqno", "people.seqno", 3, 3, 2, 3, "many_to_one"),
+    ]
+    assert_same_rows(table_relationships({"people": people, "calls": calls}), expected)
+
+
+def test_a_condition_is_related_to_a_question_that_only_the_codebook_knows(spark, tmp_path):
+    entries = [(1, 30, "answer"), (88, 88, "none"), (99, 99, "refused")]
+    write_table(tmp_path, "codebook", [(n, "drinkday", *entry, "") for n, entry in enumerate(entries, 1)])
+    answers = [(5, 1), (20, 2), (88, 1), (88, 2), (88, 2), (88, 2), (99, 1), (5, 7), (31, 1)]
+    lines = ["SEQNO,_STATE,DRINKDAY,CANCER", *(f"{n},48,{days},{cancer}" for n, (days, cancer) in enumerate(answers))]
+    file = {"file_name": "a.csv", "survey_year": 2011}
+    rows = [{**file, "line_no": n, "line_text": line} for n, line in enumerate([*lines, "0,48,6,1"])]
+    write_table(tmp_path, "wide_csv_lines", rows)
+    expected = [(2011, "cancer", "drinkday", 1, 2, 0.5, 2.0), (2011, "cancer", "drinkday", 2, 4, 0.25, 0.5)]
+    assert_same_rows(conditions_by_lifestyle(spark, str(tmp_path)), expected)
