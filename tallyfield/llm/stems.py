@@ -14,31 +14,42 @@ from tallyfield.llm.columns import in_pieces, pieces_of
 _BETWEEN_WORDS = r"[^\pL\pM\pN ]+"
 # A word is followed by a space before it is cut to these lengths, which tells a whole word from a beginning.
 _STEM_LENGTHS = (4, 5, 6, 7, 8, 24)
+# The levels of evidence for a stem in a text: how many different words have it, and their share of all its words.
+_LEAST_WORDS, _LEAST_SHARES = (1, 2), (1 / 600, 1 / 150)
+LEVELS = len(_LEAST_WORDS) + len(_LEAST_SHARES)
 
 
 class StemUses(NamedTuple):
-    """For each pair of a text and a stem in it, in order: their positions, and how many different words have it."""
+    """Pairs of a text and a stem in it, in order: their positions, the different words that have it, and all words."""
 
     texts: np.ndarray
     stems: np.ndarray
     words: np.ndarray
+    all_words: np.ndarray
+
+    def levels(self) -> np.ndarray:
+        """Whether each pair reaches each of the ``LEVELS``."""
+        words = self.words[:, None]
+        return np.hstack([words >= _LEAST_WORDS, words >= self.all_words[:, None] * _LEAST_SHARES])
 
 
 def find_stems(texts: pa.Array, wanted: pa.Array | None = None) -> tuple[pa.Array, StemUses]:
     """The ``wanted`` stems, by default all that occur, and their uses. Each different word is cut only once."""
-    split = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), _BETWEEN_WORDS, " "))
-    words = split.flatten().dictionary_encode()
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _BETWEEN_WORDS, " ")
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
+    words, lengths = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
     ended = pc.binary_join_element_wise(words.dictionary.cast(pa.string()), "", " ")
     cut = pa.concat_arrays([pc.utf8_slice_codeunits(ended, 0, length) for length in _STEM_LENGTHS])
     stems = cut.filter(pc.not_equal(cut, " ")).unique() if wanted is None else wanted
     of_word = pc.index_in(cut, stems).fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS), -1)
     of_word = np.where(np.diff(of_word, axis=0, prepend=-1) == 0, -1, of_word)
 
-    word, text = words.indices.to_numpy(), np.repeat(np.arange(len(texts)), split.value_lengths())
+    word, text = words.indices.to_numpy(), np.repeat(np.arange(len(texts)), lengths)
     pairs, _ = np.unique((text << 32 | word)[(of_word >= 0).any(axis=0)[word]], return_counts=True)
     text, word = np.divmod(pairs, 1 << 32)
     pairs, different_words = np.unique((text << 32 | of_word[:, word])[of_word[:, word] >= 0], return_counts=True)
-    return stems, StemUses(*np.divmod(pairs, 1 << 32), different_words)
+    text, stem = np.divmod(pairs, 1 << 32)
+    return stems, StemUses(text, stem, different_words, lengths[text])
 
 
 def count_stems(texts: DataFrame, name: str, wanted: pa.Array | None = None) -> DataFrame:
@@ -57,14 +68,14 @@ def count_stems(texts: DataFrame, name: str, wanted: pa.Array | None = None) ->
 
 
 def stem_features(text: Column, stems: Sequence[str]) -> Column:
-    """The sorted features of a whole text: 2n if it holds stem n, and 2n + 1 if two different words in it do."""
+    """The sorted features of a whole text: ``LEVELS`` * n + m for each level m that stem n reaches in it."""
     wanted = pa.array(stems, pa.string())
 
     def convert(pieces: Iterable[pa.Array]) -> Iterator[pa.Array]:
         for piece in pieces:
             _, uses = find_stems(piece, wanted)
-            pair, level = np.nonzero(uses.words[:, None] > np.arange(2))
+            pair, level = np.nonzero(uses.levels())
             offsets = np.searchsorted(uses.texts[pair], np.arange(len(piece) + 1))
-            yield pa.ListArray.from_arrays(offsets, (2 * uses.stems[pair] + level).astype(np.int32))
+            yield pa.ListArray.from_arrays(offsets, (LEVELS * uses.stems[pair] + level).astype(np.int32))
 
     return in_pieces(convert, text, "array<int>")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyfield.functions.names import quoted
 from tallyfield.llm.columns import text_of
-from tallyfield.llm.stems import count_stems, stem_features
+from tallyfield.llm.stems import LEVELS, count_stems, stem_features
 from tallyfield.operators.lookups import shuffle_partitions
 from tallyfield.operators.numbering import number_rows
 from tallyfield.shared import scratch_table
@@ -35,10 +35,10 @@ _STEPS = 400
 class ToxicityModel(NamedTuple):
     """A text's log-odds of being toxic are ``bias`` plus the weights of the stems that it holds.
 
-    A stem's second weight is added if two different words have it, as one alone may be an innocent use.
+    A stem has a weight for each of its ``LEVELS`` of evidence, as one use in a long text may be an innocent one.
     """
 
-    weights: dict[str, tuple[float, float]]
+    weights: dict[str, tuple[float, ...]]
     bias: float
 
 
@@ -77,7 +77,7 @@ def fit_non_negative(positives: Presence, unlabelled: Presence, prior: float, pe
     """The weights and then the bias that minimise the non-negative risk, by Adam, with a ridge penalty on each.
 
     A true loss is never negative. Whenever the estimate of ``clean_risk`` is, the model has begun to memorise the
-    positives, and the step raises that estimate instead. Weights stay at or above 0, so padding cannot hide an insult.
+    positives, and the step raises that estimate instead. Weights stay at or above 0, so no word cancels an insult.
     """
     size = len(penalties) + 1
     parameters, momentum, scale = np.zeros((3, size))
@@ -141,7 +141,7 @@ def train_toxicity(
     max_stems: int = 1_000,
     candidate_stems: int = 200_000,
     bag_rows: int = 20_000,
-    shrinkage: float = 6.0,
+    shrinkage: float = 20.0,
     text: str = "text",
 ) -> ToxicityModel:
     """Learn from toxic ``positives`` and from ``unlabelled`` texts of which the share ``prior`` is toxic.
@@ -167,14 +167,14 @@ def train_toxicity(
     stems = _telling_stems(sample, unlabelled, n_positives / n_unlabelled, candidate_stems, max_stems)
     found = stem_features(F.col("text"), list(stems)).alias("stems")
     known = Presence.of(sample.select("draw", found).toArrow().sort_by("draw")["stems"].combine_chunks())
-    penalties = shrinkage * prior / n_positives / np.repeat(list(stems.values()), 2) ** 2
+    penalties = shrinkage * prior / n_positives / np.repeat(list(stems.values()), LEVELS) ** 2
 
     def fit(bag: Presence) -> np.ndarray:
         return fit_non_negative(known, bag, prior, penalties)
 
     rows = unlabelled.select(F.xxhash64("text").alias("text_hash"), found)
     *weights, bias = _average_over_bags(rows, ceil(n_unlabelled / bag_rows), fit)
-    return ToxicityModel({stem: pair for stem, pair in zip(stems, batched(weights, 2)) if any(pair)}, bias)
+    return ToxicityModel({stem: own for stem, own in zip(stems, batched(weights, LEVELS)) if any(own)}, bias)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -19,4 +19,10 @@ def test_stems_equal_those_of_a_plain_loop(wanted):
         for stem in {f"{word} "[:length] for length in (4, 5, 6, 7, 8, 24)}
         if wanted is None or stem in wanted
     )
-    assert {(text, stems[stem].as_py()): words for text, stem, words in zip(*uses)} == expected
+    assert {(text, stems[stem].as_py()): words for text, stem, words, _ in zip(*uses)} == expected
+
+
+def test_a_stem_counts_for_more_in_several_words_and_in_a_short_text():
+    texts = ["(walk)" + " on" * 149, "walk" + " on" * 150, "walk walk" + " on" * 599, "walk walks" + " on" * 2000]
+    _, uses = find_stems(pa.array(texts), pa.array(["walk"]))
+    assert uses.levels().tolist() == [[1, 0, 1, 1], [1, 0, 1, 0], [1, 0, 0, 0], [1, 1, 0, 0]]

@@ -42,7 +42,7 @@ def test_the_correction_stops_a_model_from_memorising_its_positives():
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_documents(), document(20, prose(1, 70_000) + " ZWYXES, zwyx!")]
-    scored = score_toxicity(with_clashing_columns(frame_of(spark, rows)), ToxicityModel({"zwyx": (2, 1)}, -3.0))
+    scored = score_toxicity(with_clashing_columns(frame_of(spark, rows)), ToxicityModel({"zwyx": (2, 1, 9, 9)}, -3.0))
     assert sorted(row.score for row in scored.collect()) == pytest.approx([1 / (1 + np.e**3)] * (len(rows) - 1) + [0.5])
     assert_extras_survive(scored, {"score"})
 
