@@ -51,6 +51,7 @@ PAGE_FIELD, ORIGINAL_PAGE_FIELD = "Page-ID", "Refers-To-Page-ID"
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ROWS_AT_ONCE = 256
 _BATCH_BYTES = 4 << 20
+_SHORTEST_RANGE = 1 << 20
 
 
 def _target_uri(url: str | None) -> str:
@@ -189,17 +190,24 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterato
                 yield from _in_batches(url, Archive(file, url).members(start, start + split_bytes))
 
 
+def _range_bytes(files: DataFrame) -> int:
+    spark, total = files.sparkSession, files.agg(F.sum("file_size")).first()[0] or 0
+    return min(max(total // spark.sparkContext.defaultParallelism + 1, _SHORTEST_RANGE), scan_split_bytes(spark))
+
+
 def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
     """Every record of the ``.warc.gz`` files at or under a path, once, with the columns of ``RECORD_SCHEMA``.
 
-    Files are cut into ranges of ``split_bytes``, by default ``spark.sql.files.maxPartitionBytes``. A task scans its
-    range for the gzip magic, decodes each candidate to see whether it is a record, and owns those that start inside.
-    Archives within a payload are not mistaken for records. A damaged file fails the job with its name and the offset.
+    Files are cut into ranges of ``split_bytes``. By default every core gets one, of at most the session's
+    ``spark.sql.files.maxPartitionBytes``. A task scans its range for the gzip magic, decodes each candidate to see
+    whether it is a record, and owns those that start inside, however long they are. Archives within a payload are not
+    mistaken for records. A damaged file fails the job with its name and the offset, and an empty folder gives no rows.
 
     ``payload`` is what follows the HTTP head, and its size and SHA-1 are computed from it. A revisit record has no
     payload, so they are the ones that it states. The names in ``fields`` are in lower case.
     """
-    split_bytes = split_bytes or scan_split_bytes(spark)
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(path)
-    ranges = byte_ranges(listing.select("_metadata.file_path", "_metadata.file_size"), split_bytes)
+    files = listing.select("_metadata.file_path", "_metadata.file_size")
+    split_bytes = split_bytes or _range_bytes(files)
+    ranges = byte_ranges(files, split_bytes)
     return ranges.mapInArrow(lambda batches: _read_ranges(batches, split_bytes), from_arrow_schema(RECORD_SCHEMA))

@@ -84,6 +84,13 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path):
         write_warc(spark.createDataFrame(pages, PAGES), folder)
 
 
+def test_a_single_archive_is_shared_among_the_cores(spark, tmp_path):
+    noise = random.Random(2).randbytes
+    (tmp_path / "one.warc.gz").write_bytes(b"".join(member(noise(30_000)) for _ in range(100)))
+    tasks = [task for (task,) in read_warc(spark, str(tmp_path)).select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 100 and len(set(tasks)) == min(3, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("least, revisits", [(None, 0), (5, 0), (4, 29)])
 def test_small_payloads_are_never_revisits(spark, tmp_path, least, revisits):
     pages = spark.createDataFrame([(n, "https://example.org/", "same") for n in range(30)], PAGES)
