@@ -5,8 +5,9 @@ therefore a hash table, probed with the small Hamming ball around a fingerprint'
 verified on all 64 bits. No link is missed. Copies share a fingerprint and are searched once.
 """
 
+import re
 from collections.abc import Iterable, Iterator
-from itertools import combinations, islice, repeat
+from itertools import chain, combinations, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,20 @@ BITS = 64
 HASH_SEED = 42
 BUCKET_ROWS = 128
 _SHINGLES_AT_ONCE = 60_000
+# A long text is split a stretch of whole words at a time, so that its words are never all in memory.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(width))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).tobytes()
+    words = chain.from_iterable(stretch[0].lower().split() for stretch in _STRETCH.finditer(text))
+    first = list(islice(words, shingle_words))
+    shifted = (islice(copy, start, None) for start, copy in enumerate(tee(chain(first, words), len(first))))
+    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED))
+    votes, shingles = np.zeros(BITS, np.int64), 0
+    while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
+        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        shingles += len(some)
+    return np.packbits(2 * votes > shingles).tobytes()
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
