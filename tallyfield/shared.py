@@ -48,8 +48,13 @@ def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Compute a frame once into a table in the shared folder. Unlike a checkpoint, it is pruned when read."""
-    return _write_and_read(frame, fresh_folder(frame.sparkSession, label))
+    """Compute a frame once into a table in the shared folder, which is removed when the process ends.
+
+    Unlike a checkpoint, it is pruned when read.
+    """
+    path = fresh_folder(frame.sparkSession, label)
+    atexit.register(Folder(frame.sparkSession, path).remove)
+    return _write_and_read(frame, path)
 
 
 @contextmanager

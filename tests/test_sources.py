@@ -144,3 +144,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_working_table_goes_when_the_process_ends_and_nothing_else_does(spark, monkeypatch):
+    folder, at_exit = Path(spark.conf.get("spark.checkpoint.dir")), []
+    lasting = shared.stored(spark.range(3), "lasting")
+    monkeypatch.setattr(shared.atexit, "register", at_exit.append)
+    assert shared.stored(spark.range(3), "passing").count() == 3
+    for step in at_exit:
+        step()
+    assert not any(folder.glob("passing-*")) and lasting.count() == 3
