@@ -148,7 +148,7 @@ def test_detection_loads_hundreds_of_columns(warehouse, tmp_path):
     values = [f"text {number}" if number % 15 == 0 else float(number) for number in range(450)]
     write_file(tmp_path, "2011/a.csv", csv_line(["seqno", "_state", *names]), csv_line([1, 48, *values]))
     ingest_detected(warehouse.staging, str(tmp_path))
-    assert_same_rows(warehouse.staging.read("interviews_2011"), [(1, 48, *values)])
+    assert_same_rows(warehouse.staging.read("interviews_2011"), [(1, 48, *values, 2011)])
 
 
 def test_detection_agrees_with_the_declared_schema_where_that_holds(spark, small_dir, empty_dir):
