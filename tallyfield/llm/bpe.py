@@ -62,9 +62,10 @@ def load_tokenizer(file: str, folder: str | None = None) -> dict:
         "special_ids": {token["content"]: token["id"] for token in config["added_tokens"]},
         "inner_ids": {byte: ids[symbol] for symbol, byte in _byte_alphabet().items()},
         "final_ids": {byte: ids[symbol + word_end] for symbol, byte in _byte_alphabet().items()},
-        "merges": {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(merges)},
+        "lengths": {at: len(token) for token, at in ids.items()},
+        "ranks": {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
+        "merged_ids": [ids[left + right] for left, right in merges],
         "lookahead": sufficient_lookahead(merges),
-        "longest_token": max(map(len, ids)),
         "word_end": word_end,
         "has_decoder": config["decoder"] is not None,
     }

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfield.functions.names import quoted
@@ -118,19 +118,9 @@ def _sketches(rows: DataFrame, groups: Sequence[str], signals: Sequence[Signal],
 def _quartiles(sketches: DataFrame) -> DataFrame:
     """``rows``, ``lower`` and ``upper`` for each group and for each wider one, whose sketch merges those within it."""
     prefixes = F.transform(F.sequence(F.lit(0), F.size("group")), lambda depth: F.slice("group", 1, depth))
-    merged = sketches.withColumn("group", F.explode(prefixes)).groupBy("group", "signal", "bucket")
-    sketch = Window.partitionBy("group", "signal")
-    reached = F.sum("count").over(sketch.orderBy("bucket")) / F.sum("count").over(sketch)
-    return (
-        merged.agg(F.sum("count").alias("count"))
-        .withColumn("reached", reached)
-        .groupBy("group", "signal")
-        .agg(
-            F.sum("count").alias("rows"),
-            F.min(F.when(F.col("reached") >= 0.25, F.col("bucket"))).alias("lower"),
-            F.min(F.when(F.col("reached") >= 0.75, F.col("bucket"))).alias("upper"),
-        )
-    )
+    merged = sketches.withColumn("group", F.explode(prefixes)).groupBy("group", "signal")
+    quartiles = F.percentile("bucket", [0.25, 0.75], F.col("count"))
+    return merged.agg(F.sum("count").alias("rows"), quartiles[0].alias("lower"), quartiles[1].alias("upper"))
 
 
 def _fence(number: int, signal: Signal, width: float) -> Column:

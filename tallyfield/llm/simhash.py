@@ -169,13 +169,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, its first, with all columns as they were.
 
-    That holds for repeated rows too, and for all null and wordless texts together. An empty table stays empty.
+    That holds for repeated rows too, and for all null and wordless texts together. An empty table stays empty. The
+    texts are shuffled only to meet the list of copies, and not at all if Spark finds that list small.
     """
     groups = near_duplicate_groups(
         documents, shingle_words=shingle_words, max_distance=max_distance, doc_id=doc_id, text=text
     )
     identity = spare_name("identity", documents)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias(identity))
+    verdicts = groups.groupBy(F.struct("doc_id", "text_hash").alias(identity), "is_first").count()
+    copies = stored(verdicts.where(~F.col("is_first") | (F.col("count") > 1)), "near-copies")
     own = F.struct(quoted(doc_id).alias("doc_id"), F.xxhash64(text_of(text)).alias("text_hash"))
-    kept = documents.withColumn(identity, own).join(firsts, identity, "left_semi")
-    return kept.dropDuplicates([identity]).drop(identity)
+    identified = documents.withColumn(identity, own)
+    kept = identified.join(copies, identity, "left_anti")
+    if not (repeated := copies.where("is_first")).isEmpty():
+        kept = kept.union(identified.join(repeated, identity, "left_semi").dropDuplicates([identity]))
+    return kept.drop(identity)

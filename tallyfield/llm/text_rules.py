@@ -32,8 +32,8 @@ def _word_pattern(pre_tokenizer: Mapping | None) -> str:
     raise ValueError(f"The lookahead of this pre-tokenizer is not known: {pre_tokenizer}")
 
 
-def _rewrite(position: int, step: Mapping) -> Callable[[str], str]:
-    """A normalising step for text that is composed already."""
+def _rewrite(position: int, step: Mapping, pattern: str) -> Callable[[str], str]:
+    """A normalising step for text that is composed already. White space that ``pattern`` drops is left as it is."""
     match step:
         case {"type": "NFC"} if position == 0:
             return str
@@ -41,7 +41,7 @@ def _rewrite(position: int, step: Mapping) -> Callable[[str], str]:
             # Tokenizers lower-case letter by letter, so a sigma never takes its final form.
             return lambda text: text.replace("Σ", "σ").lower()
         case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-            return partial(regex.compile(r"\s{2,}|[^\S ]").sub, " ")
+            return str if pattern == SPACELESS_WORDS else partial(regex.compile(r"\s{2,}|[^\S ]").sub, " ")
     raise ValueError(f"This normaliser is not supported: {step}")
 
 
@@ -57,8 +57,9 @@ class TextRules:
     """
 
     def __init__(self, config: Mapping):
-        self._rewrites = [_rewrite(*step) for step in enumerate(_steps(config["normalizer"], "normalizers"))]
-        self._pattern = regex.compile(_word_pattern(config["pre_tokenizer"]))
+        pattern = _word_pattern(config["pre_tokenizer"])
+        self._rewrites = [_rewrite(*step, pattern) for step in enumerate(_steps(config["normalizer"], "normalizers"))]
+        self._pattern = regex.compile(pattern)
         self._library = Tokenizer.from_str(json.dumps({**config, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
 
     def normalise(self, text: str) -> str:

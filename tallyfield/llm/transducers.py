@@ -8,7 +8,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Mapping
-from heapq import heapify, heappop, heappush
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -68,49 +68,44 @@ class WordMerger:
     """Merges the bytes of one word after another, holding at most twice the lookahead of any word."""
 
     def __init__(self, model: Mapping):
-        self._merges, self._lookahead = model["merges"], model["lookahead"]
-        self._inner_ids, self._final_ids = model["inner_ids"], model["final_ids"]
-        self._window = 2 * self._lookahead + model["longest_token"]
+        self._ranks, self._merged_ids, self._lengths = model["ranks"], model["merged_ids"], model["lengths"]
+        self._inner_ids, self._final_ids, self._lookahead = model["inner_ids"], model["final_ids"], model["lookahead"]
+        self._window = 2 * self._lookahead + max(self._lengths.values())
         self.held = b""
 
-    def _merge(self, symbols: bytes, ends_word: bool) -> list[int | None]:
-        """Each token at the place of its first byte. Merges go by rank, and from the left within a rank."""
-        rule_for = self._merges.get
+    def _merge(self, symbols: bytes, ends_word: bool) -> list[int]:
+        """The tokens of one window at most. Merges go by rank, and from the left within a rank."""
+        rank_of, never = self._ranks.get, len(self._merged_ids)
         tokens = [*map(self._inner_ids.__getitem__, symbols), None]
         if ends_word:
             tokens[-2] = self._final_ids[symbols[-1]]
-        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens)))
-        waiting = [(rule, at) for at, rule in enumerate(map(rule_for, zip(tokens, tokens[1:]))) if rule]
-        heapify(waiting)
-        while waiting:
-            rule, at = heappop(waiting)
-            partner = after[at]
-            if rule_for((tokens[at], tokens[partner])) is rule:
-                merged, earlier, later = rule[1], before[at], after[partner]
-                tokens[at], tokens[partner], after[at], before[later] = merged, None, later, at
-                if rule := rule_for((tokens[earlier], merged)):
-                    heappush(waiting, (rule, earlier))
-                if rule := rule_for((merged, tokens[later])):
-                    heappush(waiting, (rule, at))
-        return tokens
+        ranks = list(map(rank_of, pairwise(tokens), repeat(never)))
+        while (rank := min(ranks)) < never:
+            at = ranks.index(rank)
+            del tokens[at], ranks[at]
+            merged = tokens[at] = self._merged_ids[rank]
+            ranks[at] = rank_of((merged, tokens[at + 1]), never)
+            if at:
+                ranks[at - 1] = rank_of((tokens[at - 1], merged), never)
+        return tokens[:-1]
 
     def feed(self, symbols: bytes) -> bytes:
         """Take more of the current word and return the tokens that have become stable."""
         symbols, start, stable = self.held + symbols, 0, []
         while len(symbols) - start > self._window:
-            tokens = self._merge(symbols[start : start + self._window], False)
-            cut = self._window - self._lookahead
-            while cut < self._window and tokens[cut] is None:
-                cut -= 1
-            stable += (token for token in tokens[:cut] if token is not None)
-            start += cut
+            in_doubt = start + self._window - self._lookahead
+            for token in self._merge(symbols[start : start + self._window], False):
+                if start + self._lengths[token] > in_doubt:
+                    break
+                stable.append(token)
+                start += self._lengths[token]
         self.held = symbols[start:]
-        return _pack(stable)
+        return _pack(stable) if stable else b""
 
     def finish(self, symbols: bytes) -> bytes:
         """Take the end of the current word and return all of its remaining tokens."""
         stable, rest, self.held = self.feed(symbols), self.held, b""
-        return stable + _pack([token for token in self._merge(rest, True) if token is not None])
+        return stable + _pack(self._merge(rest, True))
 
 
 class StreamEncoder:
