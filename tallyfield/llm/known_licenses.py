@@ -1,9 +1,38 @@
 """The licence texts and notices that a scan knows by default, under their SPDX identifiers."""
 
 from itertools import product
+from typing import NamedTuple
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+
+class KnownText(NamedTuple):
+    """A licence's identifier, and the first characters, length and digest of its canonical text."""
+
+    license: str
+    opening: str
+    length: int
+    digest: str
+
+
+# What ``licenses.describe`` gives for the published texts of long licences. The second entry of a licence stops at
+# "END OF TERMS AND CONDITIONS", as many copies do.
+_LONG_LICENCES = [
+    ("Apache-2.0", "apache licen", 9861, "98caed7ac35c174f1638da71c9dd6dd21d4f3652c42a48f713164c814499a5aa"),
+    ("Apache-2.0", "apache licen", 8845, "852cc24549f646ab9b65658592005764375652e4af5ba4c7401868d63d38a4bc"),
+    ("CC0-1.0", "creative com", 6655, "f721f189d8c3ef7e0229ef8e34b095f9b35763e79a4c1575db17797f40b51690"),
+    ("GFDL-1.3-only", "gnu free doc", 21972, "d1cdc8cc74a75037363b54e2c501d9fae1a8ab26d8dbcd180b466cd09ff23c59"),
+    ("GPL-2.0-only", "gnu general ", 17075, "fec7507c6e0a5956200926eb8021b50e75b7f80f9067152032c968966a58de3e"),
+    ("GPL-2.0-only", "gnu general ", 14441, "29b7dd388e80085f0ecbea8a633e85d9cf96a855f1fa24fbcd6d5da606254504"),
+    ("GPL-3.0-only", "gnu general ", 33329, "542a6dc36cd80af5437a4725c4d77134677df4f6455f5fb598f5847d831b6e8b"),
+    ("GPL-3.0-only", "gnu general ", 30891, "ce135774cdcef10eae47145ca517e23cfda3b421d15817c23d1751e50536b813"),
+    ("LGPL-2.1-only", "gnu lesser g", 25155, "904e1bbb28ed5f203d5e24b328fcf0464eb43613c5d907fb6a324540f8269aad"),
+    ("LGPL-2.1-only", "gnu lesser g", 23303, "478c07816bddb48d206ce89c84826b3d1f0566dfd2e8255133feeebcbd210e4b"),
+    ("LGPL-3.0-only", "gnu lesser g", 7065, "748f481aec30188d96d8cdddd8a9ccf6a702f5f2e6cb1dd8581ad5a5bc84ec8b"),
+    ("MPL-2.0", "mozilla publ", 14299, "30e3d481eb4a8201874b4fc2fe3ecf1ae26fd2e1626f33373c0d9df1ecbd2208"),
+]
+LONG_LICENCES = [KnownText(*entry) for entry in _LONG_LICENCES]
+
 # The published wording of short licences, and of the standard headers of long ones, without their copyright lines.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the

@@ -9,7 +9,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyfield.functions.names import quoted
 from tallyfield.llm.columns import in_pieces, text_of
-from tallyfield.llm.known_licenses import ALL_RIGHTS_RESERVED, standard_licenses
+from tallyfield.llm.known_licenses import ALL_RIGHTS_RESERVED, LONG_LICENCES, KnownText, standard_licenses
 from tallyfield.operators.sizing import fits_broadcast
 
 # Spellings that licence texts use interchangeably, each with the one that stands for it.
@@ -98,6 +98,20 @@ def canonical_digest(canonical: str) -> str:
     return hashlib.sha256(canonical.encode()).hexdigest()
 
 
+def describe(identifier: str, wording: str) -> KnownText:
+    """What a scan needs to know of a licence's text, which must have 12 canonical characters at least."""
+    canonical = "".join(canonical_lines(wording))
+    if len(canonical) < _OPENING_LENGTH:
+        raise ValueError(f"The text of {identifier} is too short to identify a licence.")
+    return KnownText(identifier, canonical[:_OPENING_LENGTH], len(canonical), canonical_digest(canonical))
+
+
+def _catalogue(known: Iterable[tuple[str, str]] | None) -> list[KnownText]:
+    if known is None:
+        return [*_catalogue(standard_licenses()), *LONG_LICENCES]
+    return sorted(set(starmap(describe, known)))
+
+
 def _passages(text: str, known_lengths: Mapping[str, Sequence[int]]) -> list[tuple[str, int | None, int | None]]:
     """The digest of the entire text, then those of the runs of lines that begin and measure like a known text."""
     lines = canonical_lines(text)
@@ -119,21 +133,17 @@ def scan_licenses(
 
     Per document: ``doc_id``, the ``digest`` of its canonical text, ``whole_text_license`` if that is a known one,
     ``matches`` with the first and last line (from 1) of every known text in it, and their sorted ``licenses``. "All
-    rights reserved" counts among those only where nothing else does. Known texts need 12 characters at least.
+    rights reserved" counts among those only where nothing else does, and a text that is a whole licence has only that
+    one, whatever sample notices it quotes.
 
     Null, empty and unlicensed texts get empty lists. Rows with equal ids and equal texts give one row, and a null id is
     an id like any other. A text that is known under several identifiers gets them all, and the first as its
     ``whole_text_license``. Texts of any length are scanned whole, other columns are ignored, and an empty table gives
     no rows.
     """
-    spark = documents.sparkSession
-    pairs = standard_licenses() if known is None else known
-    catalogue = sorted({(identifier, "".join(canonical_lines(wording))) for identifier, wording in pairs})
-    lengths = defaultdict(set)
-    for identifier, canonical in catalogue:
-        if len(canonical) < _OPENING_LENGTH:
-            raise ValueError(f"The text of {identifier} is too short to identify a licence.")
-        lengths[canonical[:_OPENING_LENGTH]].add(len(canonical))
+    spark, catalogue, lengths = documents.sparkSession, _catalogue(known), defaultdict(set)
+    for entry in catalogue:
+        lengths[entry.opening].add(entry.length)
 
     def convert(pieces: Iterable[pa.Array]) -> Iterator[pa.Array]:
         passage = pa.struct({"passage": pa.string(), "first_line": pa.int32(), "last_line": pa.int32()})
@@ -141,7 +151,7 @@ def scan_licenses(
             texts = (each.decode(errors="replace") for each in piece.to_pylist())
             yield pa.array([_passages(each, lengths) for each in texts], pa.list_(passage))
 
-    table = {"license": [row[0] for row in catalogue], "passage": [canonical_digest(row[1]) for row in catalogue]}
+    table = {"license": [entry.license for entry in catalogue], "passage": [entry.digest for entry in catalogue]}
     digests = spark.createDataFrame(pa.table(table, pa.schema({name: pa.string() for name in table})))
     digests = F.broadcast(digests) if fits_broadcast(digests, len(catalogue)) else digests
     scanned = documents.select(
@@ -154,9 +164,12 @@ def scan_licenses(
 
     match = F.when(F.isnotnull("license") & F.isnotnull("first_line"), F.struct("first_line", "last_line", "license"))
     gathered = joined.groupBy("doc_id", "raw", "digest").agg(
-        F.min(F.when(F.isnull("first_line"), F.col("license"))).alias("whole_text_license"),
+        F.sort_array(F.collect_set(F.when(F.isnull("first_line"), F.col("license")))).alias("whole"),
         F.sort_array(F.collect_set(match)).alias("matches"),
     )
     named = F.sort_array(F.array_distinct("matches.license"))
     granted = F.array_remove(named, ALL_RIGHTS_RESERVED)
-    return gathered.drop("raw").withColumn("licenses", F.when(F.size(granted) > 0, granted).otherwise(named))
+    licenses = F.when(F.size("whole") > 0, F.col("whole")).when(F.size(granted) > 0, granted).otherwise(named)
+    return gathered.select(
+        "doc_id", "digest", F.get("whole", 0).alias("whole_text_license"), "matches", licenses.alias("licenses")
+    )

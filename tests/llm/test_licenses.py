@@ -1,12 +1,25 @@
 import textwrap
+from pathlib import Path
 
 import pytest
 
-from tallyfield.llm.known_licenses import ALL_RIGHTS_RESERVED, standard_licenses
+from tallyfield.llm.known_licenses import ALL_RIGHTS_RESERVED, LONG_LICENCES, standard_licenses
 from tallyfield.llm.licenses import canonical_lines, scan_licenses
 from tests.llm.corpus import document, frame_of, odd_documents, prose, with_clashing_columns
 
 WORDING = dict(reversed(standard_licenses()))
+# Where Debian and its derivatives keep the published texts, and what they call them.
+PUBLISHED = Path("/usr/share/common-licenses")
+FILE_NAMES = {
+    "Apache-2.0": "Apache-2.0",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.3-only": "GFDL-1.3",
+    "GPL-2.0-only": "GPL-2",
+    "GPL-3.0-only": "GPL-3",
+    "LGPL-2.1-only": "LGPL-2.1",
+    "LGPL-3.0-only": "LGPL-3",
+    "MPL-2.0": "MPL-2.0",
+}
 
 
 @pytest.mark.parametrize(
@@ -48,6 +61,23 @@ def test_whole_texts_passages_and_notices_are_found(spark):
     assert [tuple(match) for match in found[2].matches] == [(5, 5, "MIT"), (6, 6, "CC-BY-NC-4.0")]
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="needs the system's copies of the licences")
+def test_long_licences_are_known_whole_without_their_appendix_and_inside_other_text(spark):
+    texts = {identifier: (PUBLISHED / name).read_text() for identifier, name in FILE_NAMES.items()}
+    rows = [(identifier, text.upper().replace("LICENSE ", "licence ")) for identifier, text in texts.items()]
+    rows += [(name, "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])) for name, text in texts.items()]
+    # The holder named here is made up.
+    filled_in = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Example Ltd")
+    others = [("quoted", f"{prose(1)}\n{filled_in}\n{prose(2)}"), ("edited", texts["CC0-1.0"].replace("not ", "nor "))]
+    found = scan_licenses(spark.createDataFrame(rows + others, "doc_id string, text string")).collect()
+
+    whole = [row for row in found if row.doc_id in texts]
+    assert all((row.whole_text_license, row.licenses) == (row.doc_id, [row.doc_id]) for row in whole)
+    assert {row.digest for row in whole} == {entry.digest for entry in LONG_LICENCES}
+    rest = {row.doc_id: (row.whole_text_license, row.licenses) for row in found if row not in whole}
+    assert rest == {"quoted": (None, ["Apache-2.0"]), "edited": (None, [])}
+
+
 def test_no_standard_text_stands_for_two_licences():
     canonical = {(identifier, "".join(canonical_lines(text))) for identifier, text in standard_licenses()}
     assert len({text for _, text in canonical}) == len(canonical)
