@@ -1,21 +1,23 @@
 """Exact top-k search by inner product over integer vectors, pruned by length and by partial sums (Li et al., 2017).
 
-Queries and candidates are cut into blocks, and each task searches one block of candidates for one block of queries. It
-takes the candidates by descending length and gives up on a query once no remaining length can reach its k-th score. In
-the basis of the singular vectors, the first components carry most of a product, and by Cauchy-Schwarz the others add at
-most the product of their lengths. Only pairs that survive this bound are scored, in exact integers.
+Candidates are sorted by descending length and cut into blocks. The block of the longest gives each query a floor, its
+k-th score so far, and the query is then sent only to those blocks whose length can reach it. A task searches one block
+for one block of queries, raising their floors as it goes. In the basis of the singular vectors, the first components
+carry most of a product, and by Cauchy-Schwarz the others add at most the product of their lengths. Only pairs that
+survive this bound are scored, in exact integers.
 """
 
-from collections.abc import Iterator
-from math import ceil, prod
+from collections.abc import Callable, Iterator
+from math import ceil, inf
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfield.functions.names import quoted
+from tallyfield.operators.numbering import number_rows
 from tallyfield.shared import stored
 
 # A bound is widened by this share of the two lengths' product, far more than rounding can take from it.
@@ -25,10 +27,12 @@ _CANDIDATES_AT_ONCE = 1_024
 _COMPONENTS_AT_ONCE = 1 << 20
 _MOST_TASKS = 200_000
 
+TileSearch = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def quantise(vector: Column, scale: int = 256) -> Column:
     """floor(``scale`` * x) of each component. Null if the vector is null or has a null or non-finite component."""
-    is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
+    is_finite = F.forall(vector, lambda x: F.abs(x) < inf)
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
@@ -76,9 +80,14 @@ def _exact_scores(queries: Block, rows: np.ndarray, candidates: Block, columns:
     return scores
 
 
-def search_block(queries: Block, candidates: Block, k: int, skip_own_id: bool) -> tuple[np.ndarray, int]:
-    """Rows of query id, candidate id and score for each query's best ``k``, and how many pairs had to be scored."""
-    best, floor = np.empty((0, 3), np.int64), np.full(len(queries.ids), -np.inf)
+def search_block(
+    queries: Block, candidates: Block, k: int, skip_own_id: bool, floors: np.ndarray | float = -inf
+) -> tuple[np.ndarray, int]:
+    """Rows of query id, candidate id and score for each query's best ``k``, and how many pairs had to be scored.
+
+    Scores below the queries' ``floors`` may be left out.
+    """
+    best, floor = np.empty((0, 3), np.int64), np.full(len(queries.ids), floors, float)
     start, scored = 0, 0
     while start < len(candidates.ids):
         # The steps start small, as nothing can be pruned before each query has k scores.
@@ -121,20 +130,65 @@ def _singular_basis(candidates: DataFrame, width: int, head_energy: float) -> tu
 def _usable(frame: DataFrame, vec_id: str, vector: str) -> tuple[DataFrame, int, int, float]:
     """The stored rows that take part, their number, their greatest width and their greatest length."""
     rows = frame.select(quoted(vec_id).cast("long").alias("id"), quoted(vector).cast("array<long>").alias("vector"))
-    rows = stored(rows.where(F.isnotnull("id") & F.forall("vector", F.isnotnull)), "vectors")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    count, width, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
+    complete = rows.where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
+    rows = stored(complete.withColumn("length", length), "vectors")
+    count, width, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max("length")).first()
     return rows, count, width or 1, longest or 0.0
 
 
-def _tiles(rows: DataFrame, own: str, blocks: dict[str, int]) -> GroupedData:
-    """Put each row in one block of its ``own`` side, and pair that with every block of the other side."""
-    for side, count in blocks.items():
-        one = F.pmod(F.xxhash64("id", F.spark_partition_id()), F.lit(count)).cast("int")
-        rows = rows.withColumn(side, one if side == own else F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+def blocks_by_length(candidates: DataFrame, block_rows: int) -> tuple[DataFrame, np.ndarray]:
+    """Add each row's ``block``, 0 for the longest, and list the greatest ``length`` of each. Ties fill blocks too."""
+    numbered, _ = number_rows(candidates, [F.desc("length"), F.col("id")], "block")
+    blocks = numbered.withColumn("block", (F.col("block") / block_rows).cast("int"))
+    return blocks, np.array([length for _, length in sorted(blocks.groupBy("block").max("length").collect())])
+
+
+def blocks_in_reach(queries: DataFrame, longest: np.ndarray) -> DataFrame:
+    """Repeat each query for every ``block`` after the first whose ``longest`` vector could score its ``floor``."""
+    paired = queries.select("*", F.posexplode(F.lit(longest)).alias("block", "longest"))
+    ceiling = F.col("length") * F.col("longest") * (1 + _SLACK)
+    return paired.where((F.col("block") > 0) & (ceiling >= F.col("floor")))
+
+
+def _tile_search(basis: np.ndarray, head_width: int, k: int, skip_own_id: bool) -> TileSearch:
+    """What a task does with a block of queries and a block of candidates."""
+
+    def as_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return table["id"].to_numpy(), _matrix(table["vector"].combine_chunks(), len(basis))
+
+    def search_tile(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
+        ids, vectors = as_arrays(candidate_rows)
+        able = contenders(ids, vectors, k)
+        candidates = prepare_block(ids[able], vectors[able], basis, head_width)
+        queries, by_id = prepare_block(*as_arrays(query_rows), basis, head_width), query_rows.sort_by("id")
+        floors = by_id["floor"].to_numpy()[np.searchsorted(by_id["id"].to_numpy(), queries.ids)]
+        parts = (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(floors) or 1, _QUERIES_AT_ONCE))
+        found = [search_block(queries.take(part), candidates, k, skip_own_id, floors[part])[0] for part in parts]
+        return pa.table(list(np.ascontiguousarray(np.concatenate(found).T)), names=["query_id", "vec_id", "score"])
+
+    return search_tile
+
+
+def _search(queries: DataFrame, candidates: DataFrame, blocks: range, query_blocks: int, tile: TileSearch) -> DataFrame:
+    """Search some ``blocks`` of candidates, each for the queries that name it, in at least one tile per core."""
+    query_blocks = max(query_blocks, ceil(queries.sparkSession.sparkContext.defaultParallelism / len(blocks)))
+    own_block = F.pmod(F.xxhash64("id", "vector"), F.lit(query_blocks)).cast("int")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
+    wanted = candidates.where(F.col("block").between(blocks[0], blocks[-1]))
+    sides = (
+        queries.select("id", "vector", "floor", "block", own_block.alias("query_block")),
+        wanted.select("id", "vector", "block", every_block.alias("query_block")),
+    )
     # A stated number of partitions keeps adaptive execution from merging tiles, which are small but hold much work.
-    tasks = min(2 * prod(blocks.values()), _MOST_TASKS)
-    return rows.repartition(tasks, *blocks).groupBy(*blocks)
+    tasks, key = min(2 * query_blocks * len(blocks), _MOST_TASKS), ("query_block", "block")
+    asked, offered = (side.repartition(tasks, *key).groupBy(*key) for side in sides)
+    return asked.cogroup(offered).applyInArrow(tile, "query_id long, vec_id long, score long")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def top_inner_products(
@@ -166,26 +220,17 @@ def top_inner_products(
         raise ValueError("The vectors are too long for their inner products to fit a BIGINT.")
     width = max(query_width, candidate_width)
     basis, head_width = _singular_basis(offered, width, head_energy) if n_candidates else (np.eye(width), width)
-
-    def as_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return table["id"].to_numpy(), _matrix(table["vector"].combine_chunks(), width)
-
-    def search_tile(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        ids, vectors = as_arrays(candidate_rows)
-        able = contenders(ids, vectors, k)
-        own_candidates = prepare_block(ids[able], vectors[able], basis, head_width)
-        own_queries = prepare_block(*as_arrays(query_rows), basis, head_width)
-        found = [
-            search_block(own_queries.take(slice(start, start + _QUERIES_AT_ONCE)), own_candidates, k, skip_own_id)[0]
-            for start in range(0, len(query_rows) or 1, _QUERIES_AT_ONCE)
-        ]
-        return pa.table(list(np.ascontiguousarray(np.concatenate(found).T)), names=["query_id", "vec_id", "score"])
-
-    query_blocks = max(ceil(n_queries * width / block_components), 1)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(ceil(n_candidates * width / block_components), ceil(cores / query_blocks))
-    blocks = {"query_block": query_blocks, "candidate_block": candidate_blocks}
-    tiles = _tiles(asked, "query_block", blocks).cogroup(_tiles(offered, "candidate_block", blocks))
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    tile, cores = _tile_search(basis, head_width, k, skip_own_id), queries.sparkSession.sparkContext.defaultParallelism
+    block_rows = max(min(block_components // width, ceil(n_candidates / cores)), 1)
+    query_blocks = ceil(n_queries / block_rows)
+    offered, longest = blocks_by_length(offered, block_rows)
+
+    unbounded = asked.withColumns({"floor": F.lit(-inf), "block": F.lit(0)})
+    leading = stored(_best(_search(unbounded, offered, range(1), query_blocks, tile), k), "leading-scores")
+    floors = leading.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
+    bounded = asked.join(floors, "id", "left").withColumn("floor", F.coalesce("score", F.lit(-inf)))
+    reaching = blocks_in_reach(bounded, longest)
+    if (last_block := reaching.agg(F.max("block")).first()[0]) is None:
+        return leading
+    later = _search(reaching, offered, range(1, last_block + 1), query_blocks, tile)
+    return _best(later.unionByName(leading.drop("rank")), k)

@@ -2,7 +2,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfield.llm.search import contenders, prepare_block, quantise, search_block, top_inner_products
+from tallyfield.llm.search import (
+    blocks_by_length,
+    blocks_in_reach,
+    contenders,
+    prepare_block,
+    quantise,
+    search_block,
+    top_inner_products,
+)
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -40,6 +48,22 @@ def test_the_bounds_spare_most_pairs():
     assert scored < 0.02 * 100 * len(vectors)
 
 
+def test_a_query_goes_only_to_the_blocks_that_can_reach_its_floor(spark):
+    lengths = [1.0, 5.0, 9.0, 5.0, 2.0, 5.0, 5.0, 8.0]
+    blocks, longest = blocks_by_length(spark.createDataFrame(enumerate(lengths), "id long, length double"), 2)
+    assert dict(blocks.select("id", "block").collect()) == {2: 0, 7: 0, 1: 1, 3: 1, 5: 2, 6: 2, 4: 3, 0: 3}
+    floors = [(0, 2.0, 11.0), (1, 2.0, 10.0), (2, 0.0, 0.0)]
+    reached = blocks_in_reach(spark.createDataFrame(floors, "id long, length double, floor double"), longest)
+    assert_same_rows(reached.select("id", "block"), [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)])
+
+
+def test_a_short_vector_wins_a_tie_and_beats_negative_scores(spark):
+    candidates = [(9, [3, 50]), (8, [3, 40]), (7, [2, 30]), (6, [2, 20]), (1, [3, 0]), (5, [1, 1])]
+    queries = [(100, [1, 0]), (101, [-1, -1]), (102, [0, 0]), (103, [0, 1])]
+    sides = (spark.createDataFrame(rows, VECTORS) for rows in (queries, candidates))
+    assert_same_rows(top_inner_products(*sides, 1, block_components=4), brute_force(queries, candidates, 1))
+
+
 def test_of_many_equal_vectors_only_the_smallest_ids_contend():
     ids = np.array([9, 3, 3, 3, 7, 5, 8, 6, 9])
     vectors = np.array([[1, 2]] * 7 + [[2, 1]] * 2)
