@@ -202,6 +202,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
     ``spark.sql.files.maxPartitionBytes``. A task scans its range for the gzip magic, decodes each candidate to see
     whether it is a record, and owns those that start inside, however long they are. Archives within a payload are not
     mistaken for records. A damaged file fails the job with its name and the offset, and an empty folder gives no rows.
+    As in all of Spark's readers, names that begin with a dot or an underscore are passed over.
 
     ``payload`` is what follows the HTTP head, and its size and SHA-1 are computed from it. A revisit record has no
     payload, so they are the ones that it states. The names in ``fields`` are in lower case.
