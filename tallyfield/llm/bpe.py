@@ -2,6 +2,7 @@
 
 The vocabulary is read once and broadcast; its size is that of its file. Each task then streams its rows through the
 transducers, so nothing is shuffled. Rows are independent: repeated rows agree, and ids and other columns play no part.
+A mix emits a document's repeats in a row, so a text that equals the one before it is not encoded again.
 """
 
 import codecs
@@ -9,6 +10,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -106,9 +108,9 @@ def encode_texts(documents: DataFrame, tokenizer: Mapping, text: str = "text") -
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def convert(pieces: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        encoder = StreamEncoder(shared.value)
+        encode = lru_cache(maxsize=1)(partial(_encode, StreamEncoder(shared.value)))
         for piece in pieces:
-            yield pa.array([_encode(encoder, each) for each in piece.to_pylist()], pa.list_(pa.int32()))
+            yield pa.array([encode(each) for each in piece.to_pylist()], pa.list_(pa.int32()))
 
     return documents.withColumn("token_ids", in_pieces(convert, text_of(text).cast("binary"), "array<int>"))
 
@@ -135,9 +137,14 @@ def encode_and_decode(documents: DataFrame, tokenizer: Mapping, text: str = "tex
 
     def convert(pieces: Iterable[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = StreamEncoder(shared.value), stream_decoder(shared.value)
+
+        @lru_cache(maxsize=1)
+        def round_trip(whole_text: bytes) -> tuple[np.ndarray, str, str]:
+            ids = _encode(encoder, whole_text)
+            return ids, hashlib.sha256(ids).hexdigest(), _decode(decoder, ids)
+
         for piece in pieces:
-            encoded = (_encode(encoder, each) for each in piece.to_pylist())
-            yield pa.array([(ids, hashlib.sha256(ids).hexdigest(), _decode(decoder, ids)) for ids in encoded], fields)
+            yield pa.array([round_trip(each) for each in piece.to_pylist()], fields)
 
     result = spare_name("round_trip", documents)
     both = in_pieces(convert, text_of(text).cast("binary"), "token_ids array<int>, ids_sha256 string, decoded string")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tallyfield.llm.bpe import decode_tokens, encode_and_decode, encode_texts, load_tokenizer, stream_decoder
 from tallyfield.llm.transducers import StreamEncoder, sufficient_lookahead
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import assert_extras_survive, frame_of, odd_documents, with_clashing_columns
+from tests.llm.corpus import assert_extras_survive, document, frame_of, odd_documents, with_clashing_columns
 
 WORD_ENDS, BYTE_LEVEL = FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 # Fragments that meet every rule: contractions, special tokens, composing marks and jamo, and letters of Unicode 16.
@@ -91,6 +91,15 @@ def test_odd_rows_and_clashing_columns(spark, file):
     assert_extras_survive(together, {"token_ids"})
 
 
+def test_repeats_in_a_row_get_the_tokens_of_their_own_text(spark):
+    tokenizer, library = both(WORD_ENDS)
+    texts = ["one text", "one text", "another", "one text", None, "", "another", "another"]
+    documents = frame_of(spark, [document(n, text) for n, text in enumerate(texts)]).coalesce(1)
+    expected = [(n, library.encode(text or "", add_special_tokens=False).ids) for n, text in enumerate(texts)]
+    for encode in (encode_texts, encode_and_decode):
+        assert_same_rows(encode(documents, tokenizer).select("doc_id", "token_ids"), expected)
+
+
 def test_readable_decoding_skips_null_and_unknown_ids(spark):
     tokenizer, library = both(WORD_ENDS)
     lists = [([None, -1, *library.encode("Café au lait").ids, 10**6],), (None,), ([],)]
