@@ -108,7 +108,8 @@ def near_fingerprints(
     tile = ["bucket", "table_slice", "probe_slice"]
     table = _tile(entries, grid, "table_slice", "probe_slice").groupBy(*tile)
     probes = _tile(_probe(entries, *ball), grid, "probe_slice", "table_slice")
-    fetched = probes.join(table.agg(F.collect_list("fingerprint").alias("candidates")), tile)
+    # Spark sizes the probes as if no row were repeated, and would gather them in one process to broadcast them.
+    fetched = probes.join(table.agg(F.collect_list("fingerprint").alias("candidates")).hint("merge"), tile)
 
     def is_link(candidate: Column) -> Column:
         is_first_sight = (F.col("flip") != 0) | (candidate < F.col("fingerprint"))
