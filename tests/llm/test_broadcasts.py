@@ -5,7 +5,7 @@ import re
 import pytest
 
 import corpus_pipeline
-from tallyfield.llm import simhash
+from tallyfield.llm import queries, simhash
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import document, frame_of, prose
 
@@ -38,3 +38,10 @@ def test_the_pipeline_drops_near_duplicates_without_broadcasting_probes(spark, d
     kept = corpus_pipeline.drop_near_duplicates(spark, documents, "")
     assert probe_joins == ["SortMergeJoin"]
     assert_same_rows(kept.select("doc_id"), [(number,) for number in range(20)])
+
+
+def test_groups_are_reported_without_broadcasting_probes(spark, documents, probe_joins, tmp_path):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    groups = queries.simhash_groups(spark, str(tmp_path))
+    assert probe_joins == ["SortMergeJoin"]
+    assert_same_rows(groups.select("doc_id", "component_id"), [(number, number % 20) for number in range(40)])
