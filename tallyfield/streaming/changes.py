@@ -4,7 +4,9 @@ A micro-batch reads the state of the respondents that it holds and of no others,
 arrived before. A state entry covers a short run of interview numbers, which spares a Python call for each respondent.
 """
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from functools import reduce
 
 import numpy as np
@@ -14,10 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 NUMBERS_PER_ENTRY = 1_024
+_STATE_BYTES_PER_FILLER = 256
 
 Step = Callable[[pd.DataFrame], pd.DataFrame]
 
 
+def _pack(rows: pd.DataFrame) -> bytes:
+    return zlib.compress(rows.to_numpy("<i8").tobytes(), zlib.Z_BEST_SPEED)
+
+
+def _unpack(held: bytes, columns: Sequence[str]) -> pd.DataFrame:
+    """The rows of a state entry. Those that an earlier version stored are not compressed."""
+    with suppress(zlib.error):
+        held = zlib.decompress(held)
+    return pd.DataFrame(np.frombuffer(held, "<i8").reshape(-1, len(columns)), columns=columns)
+
+
 def summary_changes(
     rows: DataFrame, settle: Step, contribution: Step, groups: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:
@@ -29,15 +43,18 @@ def summary_changes(
     columns, output = rows.columns, [*groups, *sums]
 
     def update(_: tuple, arriving: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = np.frombuffer(state.get[0] if state.exists else b"", "<i8")
-        before = pd.DataFrame(held.reshape(-1, len(columns)), columns=columns)
+        before = _unpack(state.get[0] if state.exists else b"", columns)
         after = reduce(lambda kept, more: settle(pd.concat([kept, more[columns]])), arriving, before)
-        state.update((after.to_numpy("<i8").tobytes(),))
-        yield contribution(after)[output]
+        state.update((packed := _pack(after),))
+        yield contribution(after)[output].assign(sign=1)
         if len(before):
-            yield contribution(before)[output] * ([1] * len(groups) + [-1] * len(sums))
+            yield contribution(before)[output].assign(sign=-1)
+        # A worker keeps all updated entries until it has a full batch of output rows, however large the entries are.
+        # Filler rows in proportion to their size make it hand them over every few megabytes.
+        yield pd.DataFrame(0, range(1 + len(packed) // _STATE_BYTES_PER_FILLER), [*output, "sign"])
 
     settled = rows.mapInPandas(lambda batches: map(settle, batches), rows.schema)
     entries = settled.withColumn("entry", F.expr(f"seqno div {NUMBERS_PER_ENTRY}")).groupBy("entry", "_state")
-    changes = ", ".join(f"{column} long" for column in output)
-    return entries.applyInPandasWithState(update, changes, "rows binary", "update", GroupStateTimeout.NoTimeout)
+    schema = ", ".join(f"{column} long" for column in (*output, "sign"))
+    changes = entries.applyInPandasWithState(update, schema, "rows binary", "update", GroupStateTimeout.NoTimeout)
+    return changes.where("sign != 0").select(*groups, *((F.col("sign") * F.col(name)).alias(name) for name in sums))

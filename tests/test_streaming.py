@@ -1,17 +1,20 @@
 """Streams whose input comes in pieces, and which are stopped in the middle of a micro-batch."""
 
 import itertools
+import tracemalloc
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyfield.operators.codebook import Codebook
 from tallyfield.plans.ingest.staging import Staging
 from tallyfield.schema import ANSWER_ENTITIES
 from tallyfield.sources.catalog import Layer
 from tallyfield.sources.tables import read_table, stream_table
-from tallyfield.streaming import changes, feed, loading, sql, summaries
+from tallyfield.streaming import changes, feed, loading, running, sql, summaries
 from tallyfield.streaming.tables import live_batches
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.inputs import read_rows, write_file, write_table
@@ -124,6 +127,38 @@ def test_a_batch_touches_only_its_own_state_and_old_totals_go(spark, warehouse,
     assert_matches_sql(warehouse.reporting.read(summaries.HEALTH_AVERAGES), str(tmp_path), sql.CURRENT_HEALTH_AVERAGES)
 
 
+def test_a_worker_does_not_pile_up_the_state_of_rows_that_change_nothing(spark, warehouse, tmp_path):
+    count, reported = 150 * changes.NUMBERS_PER_ENTRY, []
+    noise = (F.xxhash64("id", F.lit(at)).alias(f"noise{at}") for at in range(20))
+    rows = spark.range(count).select(F.col("id").alias("seqno"), F.lit(48).cast("long").alias("_state"), *noise)
+    rows.write.parquet(str(tmp_path / "rows"))
+
+    def memory_at_the_last_entry(entry: pd.DataFrame) -> pd.DataFrame:
+        measured = []
+        if entry["seqno"].min() == 0:
+            tracemalloc.start()
+        if entry["seqno"].max() == count - 1:
+            measured.append((48, tracemalloc.get_traced_memory()[0]))
+            tracemalloc.stop()
+        return pd.DataFrame(measured, columns=["_state", "held"])
+
+    def keep(batch, _) -> None:
+        reported.extend(batch.collect())
+
+    arriving = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "rows"))
+    memory = changes.summary_changes(arriving, lambda entry: entry, memory_at_the_last_entry, ["_state"], ["held"])
+    running.start(memory, keep, warehouse.reporting, "memory", None, partitions=1).awaitTermination()
+    [(_, held)] = reported
+    assert 0 < held < count * len(rows.columns) * 8 / 3
+
+
+def test_state_entries_are_compressed_and_uncompressed_ones_stay_readable():
+    rows = pd.DataFrame({"seqno": range(changes.NUMBERS_PER_ENTRY), "_state": 48, "genhlth": -(2**63)})
+    packed, plain = changes._pack(rows), rows.to_numpy("<i8").tobytes()
+    assert len(packed) < len(plain) / 5
+    assert all(changes._unpack(held, list(rows)).equals(rows) for held in (packed, plain))
+
+
 def test_folded_partitions_go_and_the_rest_is_read_without_a_shuffle(spark, warehouse, tmp_path, capsys):
     for batch in range(7):
         write_table(tmp_path, "interview_feed", [{"message_id": batch, "seqno": batch % 3, "_state": 48}], f"p{batch}")
