@@ -6,6 +6,7 @@ Without it, each step has a shuffle of its own and reduces a large respondent be
 """
 
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyfield.operators.shaping import union_all
 from tallyfield.schema import KEY
 
-ROWS_PER_PARTITION = 5_000_000
+# A task that pairs three tables keeps this many rows of each in two hash tables and a sort, all at the same time.
+ROWS_PER_PARTITION = 400_000
 _FEWEST_ROWS_PER_CORE = 25_000
 _FEWEST_PARTITIONS, _MOST_PARTITIONS = 2, 100_000
 _BINS = 1_024
@@ -32,7 +34,7 @@ def respondent_partitions(frames: Iterable[DataFrame]) -> int | None:
     largest_respondent = max((fullest - total / _BINS for _, total, fullest in sizes), default=0)
 
     busy_cores = min(keys.sparkSession.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_CORE)
-    partitions = min(max(_FEWEST_PARTITIONS, busy_cores, rows // ROWS_PER_PARTITION), _MOST_PARTITIONS)
+    partitions = min(max(_FEWEST_PARTITIONS, busy_cores, ceil(rows / ROWS_PER_PARTITION)), _MOST_PARTITIONS)
     return partitions if largest_respondent <= rows / partitions / 2 else None
 
 
