@@ -21,11 +21,11 @@ _FEWEST_PARTITIONS, _MOST_PARTITIONS = 2, 100_000
 _BINS = 1_024
 
 
-def respondent_partitions(frames: Iterable[DataFrame]) -> int | None:
+def respondent_partitions(frames: Iterable[DataFrame], fan_out: int = 1) -> int | None:
     """How many partitions by respondent suit all frames; None if one respondent would fill half a partition.
 
     Rows are counted in hash bins, which reads only the key and shuffles next to nothing. The fullest bin exceeds the
-    mean by about the rows of the largest respondent.
+    mean by about the rows of the largest respondent. ``fan_out`` is how many rows a task makes of each that it reads.
     """
     key_bin = F.pmod(F.hash(*KEY), F.lit(_BINS)).alias("bin")
     keys = union_all(frame.select(F.lit(number).alias("frame"), key_bin) for number, frame in enumerate(frames))
@@ -34,8 +34,11 @@ def respondent_partitions(frames: Iterable[DataFrame]) -> int | None:
     largest_respondent = max((fullest - total / _BINS for _, total, fullest in sizes), default=0)
 
     busy_cores = min(keys.sparkSession.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_CORE)
-    partitions = min(max(_FEWEST_PARTITIONS, busy_cores, ceil(rows / ROWS_PER_PARTITION)), _MOST_PARTITIONS)
-    return partitions if largest_respondent <= rows / partitions / 2 else None
+
+    def partitions(held_rows: int) -> int:
+        return min(max(_FEWEST_PARTITIONS, busy_cores, ceil(held_rows / ROWS_PER_PARTITION)), _MOST_PARTITIONS)
+
+    return partitions(rows * fan_out) if largest_respondent <= rows / partitions(rows) / 2 else None
 
 
 def distinct_by_respondent(frame: DataFrame, partitions: int | None) -> DataFrame:

@@ -30,7 +30,7 @@ def prevalence_by_answer(interviews: DataFrame, codebook: Codebook, conditions:
     all_entries = compiled_in_pieces(F.array(*entries.values()).cast("array<long>")).alias("entries")
     rows = labelled.select(*KEY, "survey_year", all_entries, *(flag.alias(name) for name, flag in flags.items()))
     # Shuffling whole rows is much cheaper than shuffling each of their answers, but needs respondents of modest size.
-    if partitions := respondent_partitions([interviews]):
+    if partitions := respondent_partitions([interviews], fan_out=len(entries)):
         rows = rows.repartition(partitions, *KEY)
     answers = rows.withColumn("entry_id", F.explode(F.array_compact("entries")))
     said = answers.groupBy(*KEY, "survey_year", "entry_id").agg(*(F.bool_or(name).alias(name) for name in flags))

@@ -1,9 +1,14 @@
 """Larger inputs get more tasks and not larger ones."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tallyfield.operators import colocation
-from tests.comparing import rows_of
+from tallyfield.operators.codebook import Codebook
+from tallyfield.plans.analysis.conditions import prevalence_by_answer
+from tests.comparing import assert_same_rows, rows_of
+from tests.inputs import frame_of
 
 
 def test_tables_are_paired_in_partitions_of_bounded_size(spark):
@@ -12,3 +17,15 @@ def test_tables_are_paired_in_partitions_of_bounded_size(spark):
     [distinct] = colocation.distinct_for_pairing(people)
     sizes = [size for _, size in rows_of(distinct.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == count and max(sizes) < 450_000
+
+
+def test_prevalence_is_partitioned_by_the_number_of_answers(spark, monkeypatch, capsys):
+    monkeypatch.setattr(colocation, "ROWS_PER_PARTITION", 1_000)
+    questions = dict(enumerate(f"question{at}" for at in range(15)))
+    codebook = Codebook(frame_of(spark, "codebook", [(*entry, 1, 2, "answer", "") for entry in questions.items()]))
+    answers = ["1 + id % 2 AS cancer", *(f"1D AS {name}" for name in questions.values())]
+    rows = spark.range(1_000).selectExpr("id AS seqno", "id % 50 AS _state", "2011 AS survey_year", *answers)
+    prevalence = prevalence_by_answer(rows, codebook, ["cancer"])
+    prevalence.explain()
+    assert re.findall(r"Exchange hashpartitioning\(.*seqno.*, (\d+)\)", capsys.readouterr().out) == ["15"]
+    assert_same_rows(prevalence, [(2011, "cancer", name, at, 1_000, 0.5, None) for at, name in questions.items()])
