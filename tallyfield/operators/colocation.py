@@ -21,24 +21,29 @@ _FEWEST_PARTITIONS, _MOST_PARTITIONS = 2, 100_000
 _BINS = 1_024
 
 
-def respondent_partitions(frames: Iterable[DataFrame], fan_out: int = 1) -> int | None:
-    """How many partitions by respondent suit all frames; None if one respondent would fill half a partition.
+def key_partitions(frames: Iterable[DataFrame], fan_out: int = 1) -> int | None:
+    """How many partitions suit all frames, each keyed by all its columns; None if one key would fill half a partition.
 
     Rows are counted in hash bins, which reads only the key and shuffles next to nothing. The fullest bin exceeds the
-    mean by about the rows of the largest respondent. ``fan_out`` is how many rows a task makes of each that it reads.
+    mean by about the rows of the largest key. ``fan_out`` is how many rows a task makes of each that it reads.
     """
-    key_bin = F.pmod(F.hash(*KEY), F.lit(_BINS)).alias("bin")
+    key_bin = F.pmod(F.hash("*"), F.lit(_BINS)).alias("bin")
     keys = union_all(frame.select(F.lit(number).alias("frame"), key_bin) for number, frame in enumerate(frames))
     sizes = keys.groupBy("frame", "bin").count().groupBy("frame").agg(F.sum("count"), F.max("count")).collect()
     rows = max((total for _, total, _ in sizes), default=0)
-    largest_respondent = max((fullest - total / _BINS for _, total, fullest in sizes), default=0)
+    largest_key = max((fullest - total / _BINS for _, total, fullest in sizes), default=0)
 
     busy_cores = min(keys.sparkSession.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_CORE)
 
     def partitions(held_rows: int) -> int:
         return min(max(_FEWEST_PARTITIONS, busy_cores, ceil(held_rows / ROWS_PER_PARTITION)), _MOST_PARTITIONS)
 
-    return partitions(rows * fan_out) if largest_respondent <= rows / partitions(rows) / 2 else None
+    return partitions(rows * fan_out) if largest_key <= rows / partitions(rows) / 2 else None
+
+
+def respondent_partitions(frames: Iterable[DataFrame], fan_out: int = 1) -> int | None:
+    """How many partitions by respondent suit all frames; None if one respondent would fill half a partition."""
+    return key_partitions((frame.select(*KEY) for frame in frames), fan_out)
 
 
 def distinct_by_respondent(frame: DataFrame, partitions: int | None) -> DataFrame:

@@ -8,19 +8,33 @@ from pyspark.sql import functions as F
 from tallyfield.functions.names import quoted
 from tallyfield.functions.wide import compiled_in_pieces
 from tallyfield.operators.codebook import Codebook
+from tallyfield.operators.colocation import key_partitions
+from tallyfield.operators.lookups import spare_name
 from tallyfield.operators.shaping import literal_rows, union_all
 from tallyfield.shared import checkpoint
 
 
 def _value_profiles(tables: Mapping[str, DataFrame], columns: list[tuple[str, str]]) -> DataFrame:
-    """How many ``values`` have each list of ``holders``: the numbers of the columns that hold them, with their rows."""
+    """How many ``values`` have each list of ``holders``: the numbers of the columns that hold them, with their rows.
 
-    def cells(name: str) -> DataFrame:
+    Equal rows meet in one slice of their table, where their values are counted. Slices, and the tasks that add up their
+    counts, grow in number and not in size. If one row has too many repeats for a slice, Spark chooses the tasks.
+    """
+    slices, own_slice = key_partitions(tables.values()), spare_name("slice", *tables.values())
+    cell = ["value", "_state", "column"]
+
+    def counts_per_slice(name: str) -> DataFrame:
         own = [(at, column) for at, (table, column) in enumerate(columns) if table == name]
         numbered = (F.struct(F.lit(at).alias("column"), quoted(column).alias("value")) for at, column in own)
-        return tables[name].distinct().select("_state", F.inline(F.array(*numbered))).dropna()
+        rows = tables[name].withColumn(own_slice, F.pmod(F.hash("*"), F.lit(slices or 1)))
+        distinct = (rows.repartitionById(slices, own_slice) if slices else rows).distinct()
+        cells = distinct.select(own_slice, "_state", F.inline(F.array(*numbered))).dropna(subset=cell)
+        return cells.groupBy(own_slice, *cell).count().drop(own_slice)
 
-    counted = union_all(map(cells, tables)).groupBy("value", "_state", "column").agg(F.count("*").alias("rows"))
+    counts = union_all(map(counts_per_slice, tables))
+    if slices:
+        counts = counts.repartition(slices * len(tables), "value", "_state")
+    counted = counts.groupBy(*cell).agg(F.sum("count").alias("rows"))
     holders = F.sort_array(F.collect_list(F.struct("column", "rows"))).alias("holders")
     profiles = counted.groupBy("value", "_state").agg(holders)
     return checkpoint(profiles.groupBy("holders").agg(F.count("*").alias("values")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallyfield.operators import colocation
 from tallyfield.operators.codebook import Codebook
 from tallyfield.plans.analysis.conditions import prevalence_by_answer
+from tallyfield.plans.quality import discovery
 from tests.comparing import assert_same_rows, rows_of
 from tests.inputs import frame_of
 
@@ -29,3 +30,18 @@ def test_prevalence_is_partitioned_by_the_number_of_answers(spark, monkeypatch,
     prevalence.explain()
     assert re.findall(r"Exchange hashpartitioning\(.*seqno.*, (\d+)\)", capsys.readouterr().out) == ["15"]
     assert_same_rows(prevalence, [(2011, "cancer", name, at, 1_000, 0.5, None) for at, name in questions.items()])
+
+
+def test_the_values_of_related_tables_are_counted_in_slices(spark, monkeypatch, capsys):
+    monkeypatch.setattr(colocation, "ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(discovery, "checkpoint", lambda frame: frame.explain() or frame)
+    people = spark.range(1_200).selectExpr("id % 600 AS seqno", "48L AS _state")
+    calls = spark.range(900).selectExpr("id % 300 AS seqno", "48L AS _state", "id DIV 300 AS slice")
+    related = discovery.table_relationships({"people": people, "calls": calls})
+    tasks = re.findall(r"Exchange (?!.*holders).*, (\d+)\), [A-Z]", capsys.readouterr().out)
+    assert sorted(tasks) == ["12", "12", "24"]
+    expected = [
+        ("calls.seqno", "people.seqno", 300, 600, 300, 900, "many_to_one"),
+        ("calls.slice", "people.seqno", 3, 600, 3, 900, "many_to_one"),
+    ]
+    assert_same_rows(related, expected)
