@@ -121,7 +121,7 @@ def near_fingerprints(
 
 def _first_of_component(distinct: DataFrame, components: DataFrame) -> DataFrame:
     """Replace the ``first`` document of each fingerprint by the first of its whole component."""
-    labelled = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    labelled = distinct.join(components.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
     groups = checkpoint(labelled.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("members")))
     named = look_up(labelled.drop("first"), groups, ["component"], "members", distinct.count(), F.col("fingerprint"))

@@ -140,7 +140,7 @@ def write_warc(
     keyed = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     originals = keyed.groupBy("content").agg(F.max("page").alias("original"), F.count("*").alias("uses"))
     with scratch_table(originals.where(F.col("uses") > 1), "repeated-payloads") as repeated:
-        found = look_up(keyed, repeated, ["content"], "uses", pages.count(), F.col("page"))
+        found = look_up(keyed, repeated, ["content"], "uses", pages.count(), F.col("page"), may_broadcast=True)
         is_revisit = (F.length("payload") >= min_revisit_bytes) & ~F.col("page.id").eqNullSafe(F.col("original.id"))
         return write(found.select("page", F.when(is_revisit, F.col("original")).alias("original"), "payload"))
 

@@ -1,4 +1,4 @@
-"""The search for near duplicates repeats each fingerprint dozens of times, which must never be broadcast."""
+"""The probes, links and labels of the search for near duplicates grow with the corpus, and must never be broadcast."""
 
 import re
 
@@ -6,8 +6,11 @@ import pytest
 
 import corpus_pipeline
 from tallyfield.llm import queries, simhash
+from tallyfield.operators.components import connected_components
+from tallyfield.shared import checkpoint
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import document, frame_of, prose
+from tests.llm.test_simhash import plain_groups
 
 
 @pytest.fixture
@@ -45,3 +48,43 @@ def test_groups_are_reported_without_broadcasting_probes(spark, documents, probe
     groups = queries.simhash_groups(spark, str(tmp_path))
     assert probe_joins == ["SortMergeJoin"]
     assert_same_rows(groups.select("doc_id", "component_id"), [(number, number % 20) for number in range(40)])
+
+
+@pytest.fixture
+def broadcasts_behind(monkeypatch, capsys, setting):
+    """Lists what is broadcast to compute a result and its checkpoints, apart from the bounded lists of hot keys."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "10m")
+    sent = []
+
+    def record(frame):
+        computed = checkpoint(frame)
+        frame.explain()
+        executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+        sent.extend(re.findall(r"BroadcastExchange .*\n(.*)", executed))
+        return computed
+
+    def behind(result) -> list[str]:
+        record(result)
+        assert any(" AS slices#" in table for table in sent)
+        return [table for table in sent if " AS slices#" not in table]
+
+    monkeypatch.setattr("tallyfield.llm.simhash.checkpoint", record)
+    monkeypatch.setattr("tallyfield.operators.components.checkpoint", record)
+    return behind
+
+
+def test_groups_are_reported_without_broadcasting_labels(spark, broadcasts_behind, tmp_path):
+    near_copies = [document(number, f"{prose(number % 3, 400)} ending{number}") for number in range(30)]
+    rows = [*near_copies, *(document(number, prose(9)) for number in range(30, 45))]
+    frame_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    groups = queries.simhash_groups(spark, str(tmp_path))
+    assert broadcasts_behind(groups) == []
+    assert_same_rows(groups, plain_groups(rows))
+
+
+def test_a_chain_of_links_is_followed_without_broadcasting_its_nodes(spark, broadcasts_behind):
+    scattered = [(node, [node + 1]) for start in range(4) for node in range(start, 40, 4)]
+    links = spark.sparkContext.parallelize(scattered, 4).toDF("node long, neighbours array<long>")
+    components = connected_components(links)
+    assert broadcasts_behind(components) == []
+    assert_same_rows(components, [(node, 0) for node in range(1, 41)])
