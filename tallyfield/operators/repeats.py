discover_skip_rules: shuffle answers as small integers

Symptom: discover_skip_rules shuffled about six times the size of the interviews it read.
Evidence: On 0.03 GB (2,043,615 rows), 186 of 187 MB came from removing exact repeats, where every one- or two-digit code travelled as an eight-byte double.
Fix: Repeats are still found by comparing whole rows, but the two-digit answers travel as one TINYINT array; a row with a fraction or a larger code takes its originals along. Entries are exploded without an inferred filter, which Spark could not plan over the array, and a large codebook lists its codes from the plain table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 423 -> 363 s, shuffle 1.86 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 1780 -> 1472 s, shuffle 10.88 -> 5.73 GB, spill 8.79 -> 5.13 GB, read 1.86 -> 1.86 GB, longest task 49 -> 33 s, peak JVM execution memory of a task 1577 -> 772 MB; with hot keys, at 1 GB of input CPU 421 -> 334 s, shuffle 1.86 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -1,7 +1,8 @@
-"""Counting exact repeats of a wide table once, without shuffling its whole rows.
+"""Counting exact repeats of a wide table once, without shuffling its rows at their full width.
 
 A statistic reads a few answers, but whether two interviews are repeats depends on all of them. ``distinct`` would
-carry every column through two hash tables and a shuffle; here a 128-bit fingerprint travels in their place.
+carry every column through two hash tables and a shuffle; here a 128-bit fingerprint travels in their place. Where many
+answers are read, they travel as small integers.
 """
 
 import math
@@ -9,8 +10,40 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfield.functions.names import quoted
+from tallyfield.functions.wide import compiled_in_pieces
+from tallyfield.operators.lookups import spare_name
+from tallyfield.schema import TWO_DIGIT_ANSWERS
+
 FINGERPRINT = ("fingerprint_a", "fingerprint_b")
 
+# The two arrays of ``distinct_rows`` take as much room in a row as this many columns.
+_ARRAY_OVERHEAD = 5
+
+
+def _fits_tinyint(answer: Column) -> Column:
+    return answer.between(-128, 127) & (answer == F.rint(answer))
+
+
+def distinct_rows(frame: DataFrame) -> DataFrame:
+    """The rows of ``frame.distinct()``, with the two-digit answers shuffled as one array of TINYINT.
+
+    Spark gives each column of a shuffled row eight bytes whatever its type, but each element of an array only its own
+    size. A row with a fraction or a larger code takes its original answers along, so every value is kept exactly.
+    The answers come back as computed columns: apply a condition on dozens of them with ``where_afterwards``.
+    """
+    answers = [name for name, data_type in frame.dtypes if name in TWO_DIGIT_ANSWERS and data_type == "double"]
+    if len(answers) <= _ARRAY_OVERHEAD:
+        return frame.distinct()
+
+    fits = {name: _fits_tinyint(F.col(name)) for name in answers}
+    small = F.array(*[F.when(fits[name], F.col(name).cast("tinyint")) for name in answers])
+    in_full = F.when(~F.least(*fits.values()), F.array(*answers))
+    codes, originals = spare_name("codes", frame), spare_name("originals", frame)
+    narrow = frame.withColumns({codes: small, originals: compiled_in_pieces(in_full)}).drop(*answers)
+    restored = {name: F.coalesce(F.col(codes)[at], F.col(originals)[at]) for at, name in enumerate(answers)}
+    return narrow.distinct().withColumns(restored).select(*map(quoted, frame.columns))
+
 
 def _hashed_parts(name: str, data_type: str) -> list[Column]:
     """Spark's hashes skip a null, which would make the answers (null, 1) and (1, null) alike."""

@@ -10,6 +10,7 @@ from tallyfield.functions.wide import compiled_in_pieces
 from tallyfield.operators.codebook import Codebook
 from tallyfield.operators.colocation import key_partitions
 from tallyfield.operators.lookups import spare_name
+from tallyfield.operators.repeats import distinct_rows
 from tallyfield.operators.shaping import literal_rows, union_all
 from tallyfield.shared import checkpoint
 
@@ -75,15 +76,21 @@ def _one_or_many(rows: str) -> Column:
 
 
 def skip_rules(
-    interviews: DataFrame, codebook: Codebook, min_rows: int = 30, inside_percent: int = 98, outside_percent: int = 80
+    interviews: DataFrame,
+    codebook: Codebook,
+    min_rows: int = 30,
+    inside_percent: int = 98,
+    outside_percent: int = 80,
+    without_repeats: bool = False,
 ) -> DataFrame:
     """Per year, the codebook entries of a ``gate`` question after which a ``skipped_question`` is left blank.
 
     It must be blank in at least ``inside_percent`` of the rows with that entry, and in at most ``outside_percent`` of
     those with another entry of the gate, with ``min_rows`` rows on each side. Each task sums up its own rows, so only a
-    table of entries by questions is shuffled.
+    table of entries by questions is shuffled. ``without_repeats`` first shuffles the rows, to count exact repeats once.
     """
-    labelled, entries = codebook.entry_ids(interviews)
+    rows = distinct_rows(interviews) if without_repeats else interviews
+    labelled, entries = codebook.entry_ids(rows, codes_from=interviews)
     names, blanks = F.lit(list(entries)).cast("array<string>"), [f"blank_{at}" for at in range(len(entries))]
     coded = labelled.select(
         "survey_year",
@@ -91,8 +98,9 @@ def skip_rules(
         *(quoted(question).isNull().alias(blank) for question, blank in zip(entries, blanks)),
     )
     gate = Window.partitionBy("survey_year", "gate", "skipped")
+    # A plain posexplode makes Spark look up every entry a second time, in a filter at the scan that drops no row.
     counts = (
-        coded.select("*", F.posexplode("entries").alias("gate", "entry_id"))
+        coded.select("*", F.posexplode_outer("entries").alias("gate", "entry_id"))
         .dropna(subset=["entry_id"])
         .groupBy("survey_year", "gate", "entry_id")
         .agg(F.count("*").alias("inside_rows"), F.array(*map(F.count_if, blanks)).cast("array<long>").alias("blanks"))

@@ -100,4 +100,4 @@ def discover_table_relationships(spark: SparkSession, inputs: Inputs) -> DataFra
 
 def discover_skip_rules(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which answers make other questions be skipped, to tell blanks that did not apply from missing answers."""
-    return discovery.skip_rules(read_table(spark, inputs, "interviews").distinct(), _codebook(spark, inputs))
+    return discovery.skip_rules(read_table(spark, inputs, "interviews"), _codebook(spark, inputs), without_repeats=True)

@@ -71,6 +71,9 @@ STAGED_ANSWERS = tuple(
     """.split()
 )
 
+# The questionnaire gives two digits at most to every answer but the body measures.
+TWO_DIGIT_ANSWERS = tuple(answer for answer in STAGED_ANSWERS if answer not in ("weight2", "height3"))
+
 INTERVIEWS = StructType(
     _fields(DoubleType(), "seqno", "_state")
     + _fields(LongType(), "survey_year")
