answer_correlations: shuffle the selected answers as small integers

Symptom: answer_correlations shuffled about three times the size of the interviews it read.
Evidence: On 0.03 GB (2,043,615 rows), all 98 MB came from removing exact repeats, which sent each of the eight answers as an eight-byte double beside the key and the fingerprint.
Fix: select_distinct_rows now removes repeats through distinct_rows, so six or more two-digit answers travel as one TINYINT array and come back exactly. Other statistics with that many answers get this too; those with fewer keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 257 -> 250 s, shuffle 1.01 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 907 -> 880 s, shuffle 6.05 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 262 -> 257 s, shuffle 1.01 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -64,4 +64,4 @@ def select_distinct_rows(frame: DataFrame, *columns: Column | str) -> DataFrame:
     The selected columns are compared in full. With the key among them, the fingerprint only has to tell apart the
     versions of one respondent. Repeats are merged inside each task before the shuffle, however many there are.
     """
-    return with_fingerprint(frame).select(*columns, *FINGERPRINT).distinct().drop(*FINGERPRINT)
+    return distinct_rows(with_fingerprint(frame).select(*columns, *FINGERPRINT)).drop(*FINGERPRINT)

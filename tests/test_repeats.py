@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyfield.operators import codebook
-from tallyfield.operators.repeats import distinct_rows
+from tallyfield.operators.repeats import distinct_rows, select_distinct_rows
+from tallyfield.plans.analysis.associations import ORDERED_QUESTIONS
+from tallyfield.plans.analysis.queries import answer_correlations
 from tallyfield.plans.quality.discovery import skip_rules
 from tallyfield.plans.quality.queries import discover_skip_rules
-from tallyfield.schema import STAGED_ANSWERS
-from tallyfield.sources.tables import read_table
+from tallyfield.schema import KEY, STAGED_ANSWERS
+from tallyfield.sources.tables import read_distinct_interviews, read_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.inputs import frame_of, write_table
 
@@ -70,3 +72,22 @@ def test_skip_rules_tell_odd_codes_from_blanks(spark, tmp_path, monkeypatch, cap
     assert re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out) == looked_up
     assert_same_rows(rules, [(None, "smoke100", 2, "smokday2", 4, 4, 4, 1)])
     assert_same_rows(skip_rules(interviews, book, min_rows=1), [(None, "smoke100", 2, "smokday2", 8, 8, 8, 2)])
+
+
+def test_correlations_shuffle_no_answer_as_a_column(spark, small_dir, shuffled_by):
+    shuffled = shuffled_by(answer_correlations(spark, small_dir))
+    assert "codes" in shuffled and shuffled.isdisjoint(STAGED_ANSWERS)
+
+
+def test_many_selected_answers_come_back_exactly(odd_interviews):
+    columns = (*KEY, "survey_year", *ORDERED_QUESTIONS)
+    for frame in (odd_interviews, odd_interviews.limit(0)):
+        assert_identical(select_distinct_rows(frame, *columns), frame.distinct().select(*columns))
+
+
+def test_filters_on_many_selected_answers_run_before_the_shuffle(spark, small_dir, setting, capsys):
+    setting("spark.sql.maxMetadataStringLength", 10_000)
+    interviews = read_distinct_interviews(spark, small_dir, *ORDERED_QUESTIONS)
+    interviews.where("survey_year = 2011 AND _state = 48 AND age > 40").explain()
+    after, before = capsys.readouterr().out.split("Exchange ")
+    assert "Filter" not in after and "EqualTo(survey_year,2011)" in before
