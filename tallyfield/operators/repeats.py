risk_factor_associations: keep the interview number out of the shuffle

Symptom: risk_factor_associations shuffled about three times the size of the interviews it read.
Evidence: On 0.03 GB (2,043,615 rows), all 99 MB came from removing exact repeats. Beside ten answers, each row carried its interview number, which hardly compresses, is never read afterwards and is already part of the 128-bit fingerprint.
Fix: Where answers travel as an array, select_distinct_rows leaves the interview number to the fingerprint, so Spark prunes it unless a later step reads it. State, year and answers are still compared, and filters on them still run before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 198 -> 240 s, shuffle 1.03 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 336 -> 269 MB; at 6 GB of input CPU 733 -> 689 s, shuffle 6.19 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 211 -> 250 s, shuffle 1.03 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 336 -> 269 MB.

@@ -6,6 +6,7 @@ answers are read, they travel as small integers.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,14 @@ def _fits_tinyint(answer: Column) -> Column:
     return answer.between(-128, 127) & (answer == F.rint(answer))
 
 
-def distinct_rows(frame: DataFrame) -> DataFrame:
+def distinct_rows(frame: DataFrame, implied: Sequence[str] = ()) -> DataFrame:
     """The rows of ``frame.distinct()``, with the two-digit answers shuffled as one array of TINYINT.
 
     Spark gives each column of a shuffled row eight bytes whatever its type, but each element of an array only its own
     size. A row with a fraction or a larger code takes its original answers along, so every value is kept exactly.
     The answers come back as computed columns: apply a condition on dozens of them with ``where_afterwards``.
+
+    Columns that are ``implied`` by the others are not compared beside the array, and are shuffled only if read later.
     """
     answers = [name for name, data_type in frame.dtypes if name in TWO_DIGIT_ANSWERS and data_type == "double"]
     if len(answers) <= _ARRAY_OVERHEAD:
@@ -41,8 +44,9 @@ def distinct_rows(frame: DataFrame) -> DataFrame:
     in_full = F.when(~F.least(*fits.values()), F.array(*answers))
     codes, originals = spare_name("codes", frame), spare_name("originals", frame)
     narrow = frame.withColumns({codes: small, originals: compiled_in_pieces(in_full)}).drop(*answers)
+    distinct = narrow.dropDuplicates([name for name in narrow.columns if name not in implied])
     restored = {name: F.coalesce(F.col(codes)[at], F.col(originals)[at]) for at, name in enumerate(answers)}
-    return narrow.distinct().withColumns(restored).select(*map(quoted, frame.columns))
+    return distinct.withColumns(restored).select(*map(quoted, frame.columns))
 
 
 def _hashed_parts(name: str, data_type: str) -> list[Column]:
@@ -61,7 +65,9 @@ def with_fingerprint(frame: DataFrame) -> DataFrame:
 def select_distinct_rows(frame: DataFrame, *columns: Column | str) -> DataFrame:
     """The rows of ``frame.distinct().select(*columns)``.
 
-    The selected columns are compared in full. With the key among them, the fingerprint only has to tell apart the
-    versions of one respondent. Repeats are merged inside each task before the shuffle, however many there are.
+    The selected columns are compared in full, which lets filters on them run before the shuffle. Only ``seqno``, which
+    few statistics read and which hardly compresses, may be left to the fingerprint. Repeats are merged inside each task
+    before the shuffle, however many there are.
     """
-    return distinct_rows(with_fingerprint(frame).select(*columns, *FINGERPRINT)).drop(*FINGERPRINT)
+    selected = with_fingerprint(frame).select(*columns, *FINGERPRINT)
+    return distinct_rows(selected, implied=["seqno"]).drop(*FINGERPRINT)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from tallyfield.operators import codebook
 from tallyfield.operators.repeats import distinct_rows, select_distinct_rows
 from tallyfield.plans.analysis.associations import ORDERED_QUESTIONS
-from tallyfield.plans.analysis.queries import answer_correlations
+from tallyfield.plans.analysis.queries import answer_correlations, risk_factor_associations
+from tallyfield.plans.analysis.sql import FACTOR_ASSOCIATIONS
 from tallyfield.plans.quality.discovery import skip_rules
 from tallyfield.plans.quality.queries import discover_skip_rules
 from tallyfield.schema import KEY, STAGED_ANSWERS
 from tallyfield.sources.tables import read_distinct_interviews, read_table
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.inputs import frame_of, write_table
 
 _ODD_CODES = (None, 0.0, -0.0, 1.0, 1.5, 127.0, 128.0, -128.0, -129.0, 257.0, 1e14, 1e14 + 1, math.inf, math.nan)
@@ -91,3 +92,20 @@ def test_filters_on_many_selected_answers_run_before_the_shuffle(spark, small_di
     interviews.where("survey_year = 2011 AND _state = 48 AND age > 40").explain()
     after, before = capsys.readouterr().out.split("Exchange ")
     assert "Filter" not in after and "EqualTo(survey_year,2011)" in before
+
+
+def test_associations_leave_the_interview_number_out_of_the_shuffle(spark, small_dir, capsys):
+    risk_factor_associations(spark, small_dir).explain()
+    steps = " ".join(re.findall(r"\b(?:Exchange |HashAggregate).*", capsys.readouterr().out))
+    assert "fingerprint_a" in steps and "seqno" not in steps
+
+
+def test_associations_count_interviews_that_differ_only_in_their_number(spark, tmp_path):
+    names = ("seqno", "_state", "smoke100", "genhlth")
+    rows = list(itertools.product((None, 0, 1, 1.25, 999_999_999_999_999), (None, 48), (None, 1, 2, 257), (None, 1, 5)))
+    rows += [(seqno, 48, 1, 5) for seqno in range(2, 12)]
+    write_table(tmp_path, "interviews", [dict(zip(names, row)) for row in rows], "first")
+    write_table(tmp_path, "interviews", [dict(zip(names, row)) for row in rows[::2]], "again")
+    associations = risk_factor_associations(spark, str(tmp_path))
+    assert rows_of(associations.where("row_count > 0").select("factor", "row_count")) == [("smoke100", 50)]
+    assert_matches_sql(associations, str(tmp_path), FACTOR_ASSOCIATIONS)
